@@ -1,0 +1,17 @@
+"""Exact counts of distinct serial numbers that still combine before the shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_serials(frame: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
+    """Partial counts of ``rows`` and of distinct ``serials`` per group, to be summed at any coarser level.
+
+    A distinct count ships every value across the network. Here 64 neighbouring numbers share one row, as the bits
+    of a long, so the plays of a game travel as two or three rows and copies of a play collapse where they are read.
+    """
+    blocks = frame.groupBy(*keys, F.shiftright(serial, 6).alias("_block"))
+    seen = F.expr(f"bit_count(bit_or(shiftleft(1L, int(`{serial}` & 63))))")
+    return blocks.agg(F.count("*").alias("rows"), seen.cast("bigint").alias("serials")).drop("_block")

@@ -1,0 +1,252 @@
+"""Predictions: what was to be expected of a play or a week, so that what happened can be set against it.
+
+Every model is learned from counts. Plays are first reduced to a fixed number of situations, or to one row per team,
+and per-team terms stay in tables that are joined, since the number of teams has no bound.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from playmix.catalog import CHARTED_PASS, QB_POSITION_CODES, SHELL_CODES
+from playmix.functions.cleaning import standard_team_code
+from playmix.operators.joins import union_all
+from playmix.operators.logistic import fit_logistic, log_odds, probability
+from playmix.plans.plays import PLAY_KEY, current_season, offense_plays, pass_counts, scrimmage_plays
+from playmix.sources.tables import read_table, read_tables
+from playmix.workspace import materialize, new_folder, write_table
+
+# What is known before the snap, coarsened to some thirty thousand situations. A missing value takes a typical one.
+SITUATION = {
+    "down": "least(greatest(down, 1), 4)",
+    "distance": "least(greatest(coalesce(ydstogo, 10), 1), 20)",
+    "zone": "CASE WHEN yardline_100 <= 5 THEN 0 WHEN yardline_100 <= 20 THEN 1 ELSE 2 END",
+    "quarter": "least(greatest(coalesce(qtr, 2), 1), 4)",
+    "outlook": "int(rint(10 * least(greatest(coalesce(wp, 0.5), 0), 1))) - 5",
+    "hurry": "no_huddle <=> 1",
+}
+PASS_FEATURES = {
+    "second_down": "down = 2",
+    "third_down": "down = 3",
+    "fourth_down": "down = 4",
+    "distance_on_first": "IF(down = 1, distance / 10, 0)",
+    "distance_later": "IF(down > 1, distance / 10, 0)",
+    "very_long": "greatest(distance - 15, 0) / 10",
+    "goal_line": "zone = 0",
+    "red_zone": "zone = 1",
+    "outlook": "outlook / 5",
+    "outlook_by_quarter": "outlook * quarter / 20",
+    "hurry": "hurry",
+}
+# The ridge on a team's log-odds, worth about fifty plays.
+TEAM_RIDGE = 10.0
+
+PRESSURE_FEATURES = {
+    **{f"rushers_{count}": f"rushers <=> {count}" for count in (3, 5, 6, 7)},
+    "rushers_unknown": "rushers IS NULL",
+    "box": "box - 6",
+    "play_action": "play_action",
+    **{f"position_{code}": f"qb_pos <=> '{code}'" for code in QB_POSITION_CODES},
+    **{f"shell_{code}": f"shell <=> '{code}'" for code in SHELL_CODES},
+}
+
+SHELLS = list(SHELL_CODES)
+# A clue's coverage mix is pulled towards the overall mix as if by this many plays.
+SHELL_PRIOR_PLAYS = 20
+
+# A week of this many plays carries half the weight of an endless one, and a season back halves it again.
+HALF_WEIGHT_PLAYS = 60
+SEASON_DECAY = 0.5
+# The league's rate weighs as much as one such week.
+LEAGUE_WEIGHT = 0.5
+
+# Longer distances to a first down are too rare to tell apart.
+LONGEST_DISTANCE = 20
+
+
+def snap_situations(pbp: DataFrame) -> DataFrame:
+    """Each scrimmage play once, with its two teams, its ``SITUATION`` and the label ``is_pass``."""
+    situation = [f"{sql} AS {name}" for name, sql in SITUATION.items()]
+    plays = scrimmage_plays(pbp).selectExpr("game_id", "play_id", "seas", "off", "def", "int(pass = 1) AS is_pass", *situation)
+    return plays.distinct()
+
+
+@dataclass(frozen=True)
+class PassCallModel:
+    """A logistic model of the situation, plus a shrunken offset in log-odds for each offence and each defence."""
+
+    weights: dict[str, float]
+    offenses: DataFrame
+    defenses: DataFrame
+
+    @classmethod
+    def train(cls, snaps: DataFrame, folder: str) -> "PassCallModel":
+        """Learn from ``snap_situations`` in two passes, and save the model in ``folder``."""
+        counted = snaps.groupBy(*SITUATION).agg(F.count("*").alias("trials"), F.sum("is_pass").alias("hits"))
+        weights = fit_logistic(materialize(counted, "situations"), PASS_FEATURES)
+        write_table(snaps.sparkSession.range(0, 1, 1, 1).select(*(F.lit(w).alias(n) for n, w in weights.items())), f"{folder}/weights")
+
+        # One Newton step fits the offences to what the situations leave unexplained, and another the defences.
+        expected = snaps.withColumn("p", probability(log_odds(weights, PASS_FEATURES)))
+        sums = F.expr("sum(is_pass - p) AS surplus"), F.expr("sum(p * (1 - p)) AS information")
+        pairs = materialize(expected.groupBy("off", "def").agg(*sums), "team-pairs")
+
+        def offsets(side: str, surplus: str, frame: DataFrame) -> DataFrame:
+            offset = F.expr(f"sum({surplus}) / (sum(information) + {TEAM_RIDGE}) AS {side}_offset")
+            return write_table(frame.dropna(subset=side).groupBy(side).agg(offset), f"{folder}/{side}")
+
+        offenses = offsets("off", "surplus", pairs)
+        return cls(weights, offenses, offsets("def", "surplus - information * off_offset", pairs.join(offenses, "off")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PassCallModel":
+        """The model that ``train`` saved in ``folder``."""
+        weights, offenses, defenses = (spark.read.parquet(f"{folder}/{part}") for part in ("weights", "off", "def"))
+        return cls(weights.first().asDict(), offenses, defenses)
+
+    def score(self, snaps: DataFrame) -> DataFrame:
+        """Add ``p_pass`` to ``snap_situations``. A team the model has not seen counts as average."""
+        known = snaps.join(self.offenses, "off", "left").join(self.defenses, "def", "left")
+        odds = log_odds(self.weights, PASS_FEATURES) + F.expr("coalesce(off_offset, 0) + coalesce(def_offset, 0)")
+        return known.select(*snaps.columns, probability(odds).alias("p_pass"))
+
+
+def expect_pressure(charts: DataFrame) -> DataFrame:
+    """Each offence's pressures by number of rushers, beside those that a model blind to teams expects."""
+    passes = charts.where(CHARTED_PASS).where("off IS NOT NULL")
+    look = {
+        "rushers": F.expr("IF(pru IS NOT NULL, least(greatest(pru, 3), 7), NULL)"),
+        "box": F.expr("least(greatest(coalesce(box, 6), 5), 8)"),
+        "play_action": F.expr("pap <=> 1"),
+        "qb_pos": F.when(F.col("qb_pos").isin(*QB_POSITION_CODES), F.col("qb_pos")),
+        "shell": F.when(F.col("shell").isin(*SHELL_CODES), F.col("shell")),
+    }
+    looks = passes.withColumns({**look, "team": standard_team_code("off")})
+    counted = looks.groupBy(*look).agg(F.count("*").alias("trials"), F.expr("count_if(qbp = 1) AS hits"))
+    weights = fit_logistic(materialize(counted, "looks"), PRESSURE_FEATURES)
+    return looks.groupBy("team", "rushers").agg(
+        F.count("*").alias("plays"),
+        F.expr("count_if(qbp = 1) AS pressures"),
+        F.sum(probability(log_odds(weights, PRESSURE_FEATURES))).alias("expected_pressures"),
+    )
+
+
+def _coverage_clues() -> dict[str, Column]:
+    """What hints at a coverage: who is defending, and the front it showed."""
+    front = "format_string('%s %s %s', least(greatest(pru, 0), 8), least(greatest(box, 0), 9), qbp <=> 1)"
+    return {"defense": standard_team_code("def"), "front": F.expr(front)}
+
+
+@dataclass(frozen=True)
+class CoverageModel:
+    """Naive Bayes over a few clues. ``evidence`` counts the ``SHELLS`` seen with each ``value`` of each ``clue``."""
+
+    evidence: DataFrame
+
+    @classmethod
+    def train(cls, passes: DataFrame, folder: str) -> "CoverageModel":
+        """Learn from the charted passes with a known shell in one pass, and save the model in ``folder``."""
+        clues = {**_coverage_clues(), "any": F.lit("")}
+        labelled = passes.where(F.col("shell").isin(SHELLS)).withColumns(clues)
+        seen = labelled.unpivot("shell", list(clues), "clue", "value").groupBy("clue", "value")
+        counts = F.array(*(F.count_if(F.col("shell") == shell) for shell in SHELLS))
+        return cls(write_table(seen.agg(counts.alias("counts"), F.count("*").alias("total")), f"{folder}/evidence"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CoverageModel":
+        """The model that ``train`` saved in ``folder``."""
+        return cls(spark.read.parquet(f"{folder}/evidence"))
+
+    def predict(self, passes: DataFrame) -> DataFrame:
+        """Add ``predicted_shell``. A clue that is missing or was never seen says nothing either way."""
+        overall = self.evidence.where("clue = 'any'").first()
+        counts = overall.counts if overall else [0] * len(SHELLS)
+        prior = [(count + 1) / (sum(counts) + len(SHELLS)) for count in counts]
+        shrunk = [f"(counts[{i}] / {p!r}D + {SHELL_PRIOR_PLAYS}) / (total + {SHELL_PRIOR_PLAYS})" for i, p in enumerate(prior)]
+
+        clues = _coverage_clues()
+        scored = passes.withColumns(clues)
+        for clue in clues:
+            lifts = self.evidence.where(F.col("clue") == clue)
+            scored = scored.join(lifts.selectExpr(f"value AS {clue}", f"array({', '.join(shrunk)}) AS {clue}_lift"), clue, "left")
+        odds = [" * ".join([f"{p!r}D", *(f"coalesce({clue}_lift[{i}], 1)" for clue in clues)]) for i, p in enumerate(prior)]
+        scored = scored.withColumn("odds", F.array(*map(F.expr, odds)))
+        best = F.element_at(F.lit(SHELLS), F.expr("int(array_position(odds, array_max(odds)))"))
+        return scored.select(*passes.columns, best.alias("predicted_shell"))
+
+
+def forecast_pass_rates(pbp: DataFrame, season: int | None) -> DataFrame:
+    """Each offence's weekly pass rate in ``season`` beside a forecast from what came strictly before.
+
+    The forecast is a weighted mean of the team's earlier weeks and the rate of all teams in earlier seasons.
+    """
+    plays = offense_plays(pbp.where(F.col("season") <= season))
+    weeks = materialize(plays.groupBy("seas", "week", "team").agg(*pass_counts()), "team-weeks")
+    league_rate = F.coalesce(weeks.where(F.col("seas") < season).agg(F.avg("pass_rate")).scalar(), F.lit(0.5))
+    weight = F.pow(F.lit(SEASON_DECAY), F.lit(season) - F.col("seas")) * F.expr(f"plays / (plays + {HALF_WEIGHT_PLAYS})")
+    earlier = Window.partitionBy("team").orderBy("seas", "week").rowsBetween(Window.unboundedPreceding, -1)
+    weighted_rates = F.zeroifnull(F.sum(weight * F.col("pass_rate")).over(earlier)) + LEAGUE_WEIGHT * league_rate
+    forecast = weighted_rates / (F.zeroifnull(F.sum(weight).over(earlier)) + LEAGUE_WEIGHT)
+    rates = weeks.select("seas", "week", "team", "plays", F.col("pass_rate").alias("actual_rate"), forecast.alias("forecast_rate"))
+    return rates.where(F.col("seas") == season)
+
+
+def conversion_odds(pbp: DataFrame) -> DataFrame:
+    """The chance of a first down from each down and distance, by backward induction from fourth down.
+
+    The plays shrink to counts of moves between states, fewer than two thousand a season, before anything is chained.
+    """
+    plays = scrimmage_plays(pbp).where("down BETWEEN 1 AND 4 AND ydstogo >= 1 AND yards_gained IS NOT NULL")
+    moves = plays.selectExpr(
+        "seas AS season",
+        "down",
+        f"least(ydstogo, {LONGEST_DISTANCE}) AS distance",
+        f"IF(interception = 1, NULL, least(greatest(bigint(ydstogo) - yards_gained, 0), {LONGEST_DISTANCE})) AS remaining",
+    )
+    moves = materialize(moves.groupBy(*moves.columns).count(), "moves")
+
+    downs = []
+    onward = moves.selectExpr("season", "remaining", "0D AS onward_odds").limit(0)
+    for down in (4, 3, 2, 1):
+        odds = F.expr("sum(count * IF(remaining = 0, 1, coalesce(onward_odds, 0))) / sum(count) AS odds")
+        outcomes = moves.where(F.col("down") == down).join(onward, ["season", "remaining"], "left")
+        downs.append(outcomes.groupBy("season", "down", "distance").agg(F.sum("count").alias("plays"), odds))
+        onward = downs[-1].selectExpr("season", "distance AS remaining", "odds AS onward_odds")
+    return union_all(downs)
+
+
+def series_conversion_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each down and distance is worth in a season: the chance that the series ends in a first down."""
+    return conversion_odds(read_table(spark, data_dir, "pbp"))
+
+
+def pass_call_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from earlier seasons when offences drop back, save the model, and score the current season's plays."""
+    pbp = read_table(spark, data_dir, "pbp")
+    season = current_season(pbp)
+    history = materialize(snap_situations(pbp.where(F.col("season") < season)), "snaps")
+    model = PassCallModel.train(history, output_dir or new_folder(spark, "pass-call-model"))
+    scored = model.score(snap_situations(pbp.where(F.col("season") == season)))
+    return scored.selectExpr("game_id", "play_id", "off AS team", "is_pass", "p_pass")
+
+
+def pressure_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pressure each offence allowed against what the looks it faced would lead one to expect."""
+    return expect_pressure(read_table(spark, data_dir, "charts"))
+
+
+def coverage_fill_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn coverages from earlier seasons, save the model, and predict the latest season's, to fill in blanks."""
+    charts, games = read_tables(spark, data_dir, "charts", "games")
+    seasons = games.groupBy("gid").agg(F.max("seas").alias("seas"))
+    latest = games.agg(F.max("seas")).first()[0]
+    passes = charts.where(CHARTED_PASS).join(seasons, "gid")
+    model = CoverageModel.train(passes.where(F.col("seas") < latest), output_dir or new_folder(spark, "coverage-model"))
+    return model.predict(passes.where(F.col("seas") == latest)).select(*PLAY_KEY, "shell", "predicted_shell")
+
+
+def weekly_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offence's dropback share in every week of the current season, beside what its past predicted."""
+    pbp = read_table(spark, data_dir, "pbp")
+    return forecast_pass_rates(pbp, current_season(pbp))

@@ -1,0 +1,22 @@
+"""The conversion odds in DuckDB SQL, valuing every single play."""
+
+from playmix.plans.plays_sql import SCRIMMAGE_PLAYS
+
+
+def odds_on(down: int) -> str:
+    """SQL for the odds on one down, given the table of the next."""
+    return f"""
+    SELECT p.season, p.down, least(ydstogo, 20) AS distance, count(*) AS plays,
+           avg(CASE WHEN interception = 1 THEN 0 WHEN yards_gained >= ydstogo THEN 1
+                    ELSE coalesce(n.odds, 0) END) AS odds
+    FROM ({SCRIMMAGE_PLAYS}) p
+    LEFT JOIN down{down + 1} n ON n.season = p.season AND n.distance = least(ydstogo::BIGINT - yards_gained, 20)
+    WHERE p.down = {down} AND ydstogo >= 1 AND yards_gained IS NOT NULL GROUP BY ALL
+    """
+
+
+CONVERSION_ODDS = f"""
+WITH down5 AS (SELECT 0 AS season, 0 AS distance, 0::DOUBLE AS odds WHERE false),
+     down4 AS ({odds_on(4)}), down3 AS ({odds_on(3)}), down2 AS ({odds_on(2)}), down1 AS ({odds_on(1)})
+FROM down1 UNION ALL FROM down2 UNION ALL FROM down3 UNION ALL FROM down4
+"""
