@@ -35,7 +35,7 @@ def result_color(result: Column) -> Column:
 
 
 def _whole_percent(rate: Column) -> Column:
-    # rint rounds halves to even like bround, without going through a decimal for every row.
+    # rint takes a half to the even side like bround, without going through a decimal for every row.
     return F.rint(rate * 100).cast("int").cast("string")
 
 

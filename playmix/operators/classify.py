@@ -6,20 +6,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmix.functions.sql_text import sql_literal
+
 OFFENSE = "off"
 DEFENSE = "def"
 OTHER_SIDE = {OFFENSE: DEFENSE, DEFENSE: OFFENSE}
 
 
-def sql_literal(value: str | int | None) -> str:
-    """A label or code as a Spark SQL literal."""
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    if isinstance(value, int):
-        return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def by_code(column: str, labels: Mapping[str | int, str]) -> dict[str, str]:
     """Rules that map the exact codes of one column to labels. Several codes may share a label."""
     codes: dict[str, list[str]] = {}
@@ -64,6 +57,11 @@ class Metric:
         """Every category, the default last. A category's place in this list is its slot."""
         return [*self.rules, self.default]
 
+    @property
+    def total_side(self) -> str:
+        """The side whose plays in a week the rates are shares of."""
+        return OTHER_SIDE[self.side] if self.of_opponent else self.side
+
     def slot_sql(self) -> str:
         """SQL for the slot of a play's category; null for a play that does not count."""
         return f"IF({self.keep}, {self._first_match(range(len(self.labels)))}, NULL)"

@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmix.operators.joins import join_null_safe
 from playmix.workspace import materialize
 
 HOPS_PER_STEP = 3
@@ -41,6 +42,6 @@ def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
     lowest = F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("target")
     best = edges.selectExpr("node", "explode(array(node, other)) AS target").groupBy("node").agg(lowest)
     for _ in range(HOPS_PER_STEP - 1):
-        offers = edges.join(best, "node").selectExpr("explode(array(node, other)) AS node", "target")
+        offers = join_null_safe(edges, best, ["node"]).selectExpr("explode(array(node, other)) AS node", "target")
         best = offers.groupBy("node").agg(lowest)
     return best

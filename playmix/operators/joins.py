@@ -1,4 +1,8 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other.
+
+They also suit a key that may be hot. Adaptive execution splits a skewed partition only if both sides of the join come
+straight from a shuffle, and a null-safe join shuffles even a side that was just grouped by the same columns.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce

@@ -5,76 +5,75 @@ Chebyshev sweeps. A sweep needs no global sum, so a run of them is one lazy plan
 table and fetch three numbers.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmix.operators.joins import join_null_safe
-from playmix.workspace import materialize, new_folder, write_table
+from playmix.workspace import new_folder, write_table
 
-SWEEPS_PER_STEP = 8
+SWEEPS_PER_STEP = 11
 MAX_STEPS = 500
 
+# Sums z over each node's links. A node's own columns travel along its link to itself, so the input appears once and
+# a chain of sweeps grows linearly. The null-safe join shuffles both sides, which lets adaptive execution split a hub.
+NEIGHBOR_SUM = """
+SELECT l.other AS node, sum(l.weight * s.z) AS neighbors, max(l.diagonal) AS diagonal,
+       max(IF(l.diagonal > 0, s.residual, NULL)) AS residual, max(IF(l.diagonal > 0, s.z, NULL)) AS z,
+       max(IF(l.diagonal > 0, s.last_z, NULL)) AS last_z, max(s.omega) AS omega
+FROM (%s) s JOIN {links} l ON l.node <=> s.node
+GROUP BY l.other
+"""
+
 
-def solve(unknowns: DataFrame, links: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+def solve(unknowns: DataFrame, links: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Find each node's ``value`` such that ``diagonal * value = rhs + sum(weight * value of other)``.
 
     Args:
         unknowns: One row per ``node``, with ``diagonal`` and ``rhs``. Further columns are passed through.
         links: ``node``, ``other`` and ``weight``, in both directions. A node's diagonal must exceed the sum of its
             absolute weights, as it does in any ridge regression on pairs.
-        tolerance: The largest error left in any equation, relative to its margin of dominance.
+        tolerance: The largest error left in any value. It is proven from the residuals and that margin.
     """
-    unknowns = materialize(unknowns, "unknowns")
-    loops = unknowns.selectExpr("node", "node AS other", "0D AS weight")
-    links = materialize(links.selectExpr("node", "other", "double(weight) AS weight").unionByName(loops), "links")
-    radius = _estimate_radius(unknowns, links)
-
     folder = new_folder(unknowns.sparkSession, "solver")
-    state = unknowns.selectExpr("node", "diagonal", "0D AS value", "double(rhs) AS residual", "0D AS direction", "0D AS image")
+    unknowns = write_table(unknowns, f"{folder}/unknowns")
+    loops = unknowns.selectExpr("node", "node AS other", "0D AS weight", "double(diagonal)", "double(rhs)")
+    links = write_table(loops.unionByName(links.select("node", "other", "weight"), True), f"{folder}/links")
+    return unknowns.join(_iterate(links, folder, tolerance), "node")
+
+
+def _iterate(links: DataFrame, folder: str, tolerance: float) -> DataFrame:
+    own = F.max("diagonal").alias("diagonal"), F.max("rhs").alias("rhs")
+    nodes = links.groupBy("node").agg(*own, F.sum(F.abs("weight")).alias("pull"))
+    # How strongly a typical node depends on the others. A poor estimate costs steps, never accuracy.
+    radius = nodes.selectExpr("avg(pull / diagonal)").first()[0] or 0.0
+
+    zeros = ["0D AS value", "0D AS direction", "0D AS image"]
+    state = nodes.selectExpr("node", "diagonal", "diagonal - pull AS margin", "rhs AS residual", *zeros)
     gamma, alpha = 0.0, 1.0
     for step in range(MAX_STEPS):
         # Two tables take turns, so that a step never overwrites what it reads.
-        state = write_table(state.join(_precondition(state, links, radius), "node"), f"{folder}/{step % 2}")
-        new_gamma, delta, change = state.selectExpr("sum(residual * z)", "sum(az * z)", "max(abs(z))").first()
-        if not change or change <= tolerance:
-            return unknowns.join(state.selectExpr("node", "value + z AS value"), "node")
+        state = write_table(state.join(_precondition(state, links, radius), "node"), f"{folder}/state-{step % 2}")
+        sums = state.selectExpr("sum(residual * z)", "sum(az * z)", "max(abs(residual - az) / margin)")
+        new_gamma, delta, error = sums.first()
+        if error is None or error <= tolerance:
+            return state.selectExpr("node", "value + z AS value")
         beta = new_gamma / gamma if gamma else 0.0
         gamma, alpha = new_gamma, new_gamma / (delta - beta * new_gamma / alpha)
-        direction, image = F.col("z") + beta * F.col("direction"), F.col("az") + beta * F.col("image")
-        moved = {"value": F.col("value") + alpha * direction, "residual": F.col("residual") - alpha * image}
-        state = state.withColumns({**moved, "direction": direction, "image": image}).drop("z", "az")
+        direction, image = f"(z + {beta}D * direction)", f"(az + {beta}D * image)"
+        moved = [f"value + {alpha}D * {direction} AS value", f"residual - {alpha}D * {image} AS residual"]
+        state = state.selectExpr("node", "diagonal", "margin", *moved, f"{direction} AS direction", f"{image} AS image")
     raise RuntimeError(f"The system did not converge in {MAX_STEPS} steps.")
 
 
-def _estimate_radius(unknowns: DataFrame, links: DataFrame) -> float:
-    """How strongly a typical node depends on the others. A poor estimate costs steps, never accuracy."""
-    pull = links.groupBy("node").agg(F.sum(F.abs("weight")).alias("pull"))
-    return unknowns.join(pull, "node").selectExpr("avg(pull / diagonal)").first()[0] or 0.0
-
-
 def _precondition(state: DataFrame, links: DataFrame, radius: float) -> DataFrame:
     """``z``, an approximate solution for the current residual, and ``az``, the system's matrix times ``z``."""
-    sweep = state.selectExpr("node", "diagonal", "residual", "residual / diagonal AS z", "0D AS last_z", "2D AS omega")
-    omega = f"1 / (1 - {radius * radius / 4}D * omega)"
+    damping = radius * radius / 4
+    first_omega = 1 / (1 - 2 * damping)
+    sweep = f"SELECT node, residual, residual / diagonal AS z, 0D AS last_z, {first_omega}D AS omega FROM {{state}}"
     for _ in range(SWEEPS_PER_STEP):
-        sweep = _with_neighbor_sum(sweep, links).selectExpr(
-            "node",
-            "diagonal",
-            "residual",
-            f"last_z + {omega} * ((residual + neighbors) / diagonal - last_z) AS z",
-            "z AS last_z",
-            f"{omega} AS omega",
-        )
-    return _with_neighbor_sum(sweep, links).selectExpr("node", "z", "diagonal * z - neighbors AS az")
-
-
-def _with_neighbor_sum(sweep: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``neighbors``, the weighted sum of ``z`` over each node's links.
-
-    A node's own columns travel along its loop, so ``sweep`` appears in the plan once and chains grow linearly.
-    """
-    own = [F.expr(f"max(IF(node = other, {column}, NULL)) AS {column}") for column in sweep.columns if column != "node"]
-    messages = join_null_safe(links, sweep, ["node"])
-    return messages.groupBy("other").agg(F.expr("sum(weight * z) AS neighbors"), *own).withColumnRenamed("other", "node")
+        sweep = f"""
+            SELECT node, residual, n.last_z + n.omega * ((residual + neighbors) / diagonal - n.last_z) AS z,
+                   n.z AS last_z, 1 / (1 - n.omega * {damping}D) AS omega
+            FROM ({NEIGHBOR_SUM % sweep}) n
+        """
+    product = f"SELECT node, z, diagonal * z - neighbors AS az FROM ({NEIGHBOR_SUM % sweep})"
+    return state.sparkSession.sql(product, state=state, links=links)

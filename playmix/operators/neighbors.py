@@ -9,17 +9,21 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmix.operators.joins import join_null_safe
 from playmix.workspace import materialize
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+POINT = ["group", "id"]
+CELL = ["group", "cell"]
+
 CELL_SIZE = 1024
-VISITORS_PER_TASK = 4096
-CUT_POINTS = [0.25, 0.5, 0.75]
+VISITORS_PER_SEARCH = 4096
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def nearest_neighbors(points: DataFrame, k: int, slack: float = 0.0, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -33,58 +37,62 @@ def nearest_neighbors(points: DataFrame, k: int, slack: float = 0.0, cell_size:
         cell_size: The most points that one cell may hold.
     """
     members, levels = _split_into_cells(points, cell_size)
-    found = _search(members, members.withColumn("reach", F.lit(float("inf"))), ["group", "cell"], k)
+    found = _search(members, members.withColumn("reach", F.lit(float("inf"))), CELL, k)
     if levels:
         found = materialize(found, "neighbors-at-home")
         visits = materialize(_route(_with_reach(members, found, k), levels, slack), "visits")
-        found = found.unionByName(_search(*_share_out(members, visits), ["group", "cell", "share"], k))
-    nearest_first = Window.partitionBy("group", "id").orderBy("distance", "neighbor")
+        found = found.unionByName(_search(*_share_out(members, visits), [*CELL, "share"], k))
+    nearest_first = Window.partitionBy(*POINT).orderBy("distance", "neighbor")
     ranked = found.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k)
-    return ranked.select("group", "id", "place", "neighbor", "distance")
+    return ranked.select(*POINT, "place", "neighbor", "distance")
 
 
 def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Quarter every crowded cell along its widest axis until none is left. Returns the members and each level's cuts."""
-    members = materialize(points.select("group", "id", "vector", F.lit("").alias("cell")), "cells")
+    """Quarter crowded cells along their widest axis until none is left. Returns the members and each level's cuts."""
+    members = materialize(points.select(*POINT, "vector", F.lit("").alias("cell")), "cells")
+    crowded = F.col("count") > cell_size
     levels = []
-    while crowded := members.groupBy("group", "cell", F.size("vector").alias("axes")).count().where(F.col("count") > cell_size).first():
-        spreads = F.array(*(F.var_pop(F.col("vector")[axis]) for axis in range(crowded.axes)))
+    while example := members.groupBy(*CELL, F.size("vector").alias("axes")).count().where(crowded).first():
+        spreads = F.array(*(F.var_pop(F.col("vector")[axis]) for axis in range(example.axes)))
         widest = (F.array_position(spreads, F.array_max(spreads)) - 1).cast("int")
-        axes = members.groupBy("group", "cell").agg(widest.alias("axis"), F.count("*").alias("size"))
-        # A nudge far below any meaningful distance lets a cut divide even a crowd of identical points.
-        position = F.expr(f"vector[axis] + (1 + abs(vector[axis])) * 1e-12 * xxhash64(id, {len(levels)}) / pow(2, 63)")
-        cuts = materialize(
-            members.join(axes.where(F.col("size") > cell_size), ["group", "cell"])
-            .groupBy("group", "cell", "axis")
-            .agg(F.percentile_approx(position, CUT_POINTS, 100).alias("cuts")),
-            "cuts",
-        )
-        part = F.size(F.filter("cuts", lambda cut: cut < position))
-        child = F.when(F.col("cuts").isNull(), F.col("cell")).otherwise(F.concat("cell", part.cast("string")))
-        placed = members.join(cuts, ["group", "cell"], "left").select("group", "id", "vector", child.alias("cell"))
-        members = materialize(placed, "cells")
+        axes = members.groupBy(*CELL).agg(widest.alias("axis"), F.count("*").alias("count")).where(crowded)
+
+        position = _position_on_axis(seed=len(levels))
+        quartiles = F.percentile_approx(position, QUARTILES, accuracy=100)
+        cuts = materialize(members.join(axes, CELL).groupBy(*CELL, "axis").agg(quartiles.alias("cuts")), "cuts")
         levels.append(cuts)
+
+        part = F.array_size(F.filter("cuts", lambda cut: cut < F.col("position")))
+        placed = members.join(cuts, CELL, "left").withColumn("position", position).withColumn("part", part)
+        members = materialize(placed.selectExpr(*POINT, "vector", "concat_ws('', cell, part) AS cell"), "cells")
     return members, levels
 
 
+def _position_on_axis(seed: int) -> Column:
+    """A point's coordinate, nudged by far less than any real distance so that a cut can divide identical points."""
+    return F.expr(f"vector[axis] + (1 + abs(vector[axis])) * 1e-12 * xxhash64(id, {seed}) / pow(2, 63)")
+
+
 def _with_reach(members: DataFrame, at_home: DataFrame, k: int) -> DataFrame:
     """Add ``reach``: the distance of the k-th neighbour in the point's own cell, or infinity if it has fewer."""
-    kth = at_home.groupBy("group", "id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("reach"))
-    return members.join(kth, ["group", "id"], "left").fillna({"reach": float("inf")})
+    kth = at_home.groupBy(*POINT).agg(F.when(F.count("*") >= k, F.max("distance")).alias("reach"))
+    return members.join(kth, POINT, "left").fillna({"reach": float("inf")})
 
 
 def _route(members: DataFrame, levels: list[DataFrame], slack: float) -> DataFrame:
     """One row for each point and each other cell within its reach, found by descending the levels of cuts."""
-    visits = members.selectExpr("* EXCEPT (cell)", "cell AS home", "'' AS cell", "array_repeat(0D, size(vector)) AS gaps")
+    # gaps holds a point's distance from the cell's box along each axis.
+    gap_to_part = "greatest(gap, get(cuts, part - 1) - vector[axis], vector[axis] - get(cuts, part))"
+    distance_to_box = F.expr("sqrt(aggregate(gaps, 0D, (total, gap) -> total + gap * gap))")
+    at_root = {"home": F.col("cell"), "cell": F.lit(""), "gaps": F.expr("array_repeat(0D, size(vector))")}
+    visits = members.withColumns(at_root)
     for cuts in levels:
-        # gaps holds the distance to the cell's box along each axis. A cell that was not cut has a single part.
-        gap = "greatest(gap, get(cuts, part - 1) - vector[axis], vector[axis] - get(cuts, part))"
         visits = (
-            visits.join(cuts, ["group", "cell"], "left")
-            .selectExpr("*", "explode(sequence(0, coalesce(array_size(cuts), 0))) AS part")
-            .withColumn("gaps", F.expr(f"transform(gaps, (gap, i) -> IF(i = axis, {gap}, gap))"))
-            .withColumn("cell", F.expr("IF(cuts IS NULL, cell, concat(cell, part))"))
-            .where(F.expr("sqrt(aggregate(gaps, 0D, (total, gap) -> total + gap * gap))") * (1 + slack) < F.col("reach"))
+            visits.join(cuts, CELL, "left")
+            .selectExpr("*", "explode_outer(sequence(0, array_size(cuts))) AS part")
+            .withColumn("gaps", F.expr(f"transform(gaps, (gap, i) -> IF(i = axis, {gap_to_part}, gap))"))
+            .withColumn("cell", F.expr("concat_ws('', cell, part)"))
+            .where(distance_to_box * (1 + slack) < F.col("reach"))
             .drop("axis", "cuts", "part")
         )
     return visits.where("cell <> home").drop("home", "gaps")
@@ -92,14 +100,14 @@ def _route(members: DataFrame, levels: list[DataFrame], slack: float) -> DataFra
 
 def _share_out(members: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide a popular cell's visitors into shares, and give each share its own copy of the cell."""
-    shares = visits.groupBy("group", "cell").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("shares"))
-    copies = members.join(shares, ["group", "cell"]).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
-    return copies, visits.join(shares, ["group", "cell"]).selectExpr("*", "pmod(xxhash64(id), shares) AS share")
+    shares = visits.groupBy(*CELL).agg(F.ceil(F.count("*") / VISITORS_PER_SEARCH).alias("shares"))
+    copies = members.join(shares, CELL).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+    return copies, join_null_safe(visits, shares, CELL).selectExpr("*", "pmod(xxhash64(id), shares) AS share")
 
 
 def _search(members: DataFrame, visitors: DataFrame, keys: list[str], k: int) -> DataFrame:
-    schema = members.select("group", "id", F.col("id").alias("neighbor"), F.lit(None).cast("double").alias("distance")).schema
-    hosts = members.select(*keys, "id", "vector").toDF(*(f"host_{name}" for name in (*keys, "id", "vector")))
+    schema = members.selectExpr(*POINT, "id AS neighbor", "double(NULL) AS distance").schema
+    hosts = members.select(*(F.col(name).alias(f"host_{name}") for name in (*keys, "id", "vector")))
     meetings = hosts.groupBy(*(f"host_{key}" for key in keys)).cogroup(visitors.groupBy(*keys))
     return meetings.applyInArrow(lambda cell, guests: _nearest_in_cell(cell, guests, k), schema)
 
@@ -109,15 +117,15 @@ def _nearest_in_cell(hosts: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
     here, there = _matrix(hosts["host_vector"]), _matrix(visitors["vector"])
     # One more than k is shortlisted, since a visitor may be a member of the cell itself.
     take = min(k + 1, len(here))
-    centre = here.mean(axis=0)
-    closeness = ((here - centre) ** 2).sum(axis=1) - 2 * (there - centre) @ (here - centre).T
-    shortlist = np.argpartition(closeness, take - 1, axis=1)[:, :take]
+    center = here.mean(axis=0)
+    remoteness = ((here - center) ** 2).sum(axis=1) - 2 * (there - center) @ (here - center).T
+    shortlist = np.argpartition(remoteness, take - 1, axis=1)[:, :take]
+
     distance = np.linalg.norm(here[shortlist] - there[:, None, :], axis=2)
     distance[hosts["host_id"].to_numpy()[shortlist] == visitors["id"].to_numpy()[:, None]] = np.inf
     among_best = distance.argsort(axis=1).argsort(axis=1) < k
     rows, columns = np.nonzero(among_best & (distance < visitors["reach"].to_numpy()[:, None]))
-    pairs = visitors.select(["group", "id"]).take(rows)
-    pairs = pairs.append_column("neighbor", hosts["host_id"].take(shortlist[rows, columns]))
+    pairs = visitors.select(POINT).take(rows).append_column("neighbor", hosts["host_id"].take(shortlist[rows, columns]))
     return pairs.append_column("distance", pa.array(distance[rows, columns]))
 
 

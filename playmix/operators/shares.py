@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmix.operators.classify import OFFENSE
+from playmix.functions.sql_text import sql_array, sql_literal, sql_rows
+from playmix.operators.classify import OFFENSE, Metric
 from playmix.operators.joins import join_null_safe, with_group_totals
-from playmix.operators.tally import Tally, unpivot_mixes
+from playmix.operators.tally import Tally, total_sql, unpivot_mixes
 
 MATCHUP = ("seas", "week", "off", "def")
+# The week of the team whose plays a rate is a share of, and the side it was on.
+OWNER_WEEK = ("owner", "seas", "week", "side")
 SHARE_COLUMNS = ["seas", "team", "opp", "week", "category", "plays", "rate", "metric_type"]
 
 
@@ -31,17 +34,30 @@ def weekly_shares(matchups: Tally) -> DataFrame:
     small and never gathers the thousands of matchups of a shared guest code in one task.
     """
     metrics = matchups.metrics
-    reports_offense = F.col("metric").isin([i for i, metric in enumerate(metrics) if metric.side == OFFENSE])
-    of_opponent = F.col("metric").isin([i for i, metric in enumerate(metrics) if metric.of_opponent])
-    team = F.when(reports_offense, F.col("off")).otherwise(F.col("def"))
-    opp = F.when(reports_offense, F.col("def")).otherwise(F.col("off"))
-    mixes = matchups.mixes().withColumns({"team": team, "opp": opp, "owner": F.when(of_opponent, opp).otherwise(team)})
-
-    owner_week = ["metric", "seas", "week", "owner"]
-    busy_weeks = (
-        mixes.groupBy(*owner_week)
-        .agg(F.sum("total").alias("week_total"), F.count("*").alias("matchups"))
-        .where("matchups > 1")
+    # Season and week pass through the generator so that a later filter on them stays above it. Pushed down in only
+    # one side of the join, it would keep Spark from sharing their scan of the plays.
+    owners = [[side, "seas", "week", f"'{side}'"] for side in sorted({metric.total_side for metric in metrics})]
+    owned = matchups.frame.selectExpr("* EXCEPT (seas, week)", sql_rows(OWNER_WEEK, owners))
+    mixes = Tally(join_null_safe(owned, _busy_weeks(owned, metrics), OWNER_WEEK, "left"), metrics).mixes()
+
+    reports_offense = f"{sql_array(metric.side == OFFENSE for metric in metrics)}[metric]"
+    own_mixes = mixes.where(f"side = {sql_array(sql_literal(metric.total_side) for metric in metrics)}[metric]")
+    sided = own_mixes.selectExpr(
+        "seas",
+        f"IF({reports_offense}, off, def) AS team",
+        f"IF({reports_offense}, def, off) AS opp",
+        "week",
+        "metric",
+        "counts",
+        "coalesce(week_totals[metric], total) AS total",
     )
-    rows = unpivot_mixes(join_null_safe(mixes, busy_weeks, owner_week, "left"), metrics)
-    return rows.withColumn("rate", F.expr("plays / coalesce(week_total, total)")).select(*SHARE_COLUMNS)
+    return unpivot_mixes(sided, metrics).withColumn("rate", F.expr("plays / total")).selectExpr(*SHARE_COLUMNS)
+
+
+def _busy_weeks(owned: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The weeks in which no one matchup has all of an owner's plays, with ``week_totals`` by metric."""
+    totals = {f"total_{index}": total_sql(metric) for index, metric in enumerate(metrics)}
+    week_totals = F.expr(f"{sql_array(f'sum({name})' for name in totals)} AS week_totals")
+    busy = F.expr(f"sum({' + '.join(totals)}) > max({' + '.join(totals)}) AS busy")
+    matchup_totals = owned.selectExpr(*OWNER_WEEK, *(f"{sql} AS {name}" for name, sql in totals.items()))
+    return matchup_totals.groupBy(*OWNER_WEEK).agg(week_totals, busy).where("busy")

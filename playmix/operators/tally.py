@@ -1,8 +1,8 @@
 """Counting the categories of many metrics in one pass over the plays.
 
-A tally is wide: one row per group, with one counter column for each category of each metric. A play therefore
-costs one hash lookup however many metrics there are, and a group crosses the network as one row. The long form,
-with a row per category, is some forty times as many rows and is produced only after the last shuffle.
+A tally is wide: one row per group, and for each metric a column with an array of counts, one per category. A play
+therefore costs one hash lookup however many metrics there are, and a group crosses the network as one row. The long
+form, with a row per category, has some forty times as many rows and is produced only after the last shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,29 +11,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmix.operators.classify import Metric, keep_counted, sql_literal
+from playmix.functions.sql_text import sql_array, sql_literal, sql_rows
+from playmix.operators.classify import Metric, keep_counted
 
 
-def _slot(metric: Metric) -> str:
-    return f"`{metric.name}`"
-
+def assign_slots(plays: DataFrame, metrics: Sequence[Metric], carry: Sequence[str]) -> DataFrame:
+    """Shrink each play to the ``carry`` columns and one small number per metric, ready for ``Tally.of``."""
+    return keep_counted(plays, metrics).selectExpr(*carry, *(f"{m.slot_sql()} AS `{m.name}`" for m in metrics))
 
-def _counter(metric: Metric, slot: int) -> str:
-    return f"`{metric.name} #{slot}`"
 
+def total_sql(metric: Metric) -> str:
+    """SQL for a tally row's plays in all categories of a metric."""
+    return " + ".join(f"`{metric.name}`[{slot}]" for slot in range(len(metric.labels)))
 
-def _counters(metric: Metric) -> list[str]:
-    return [_counter(metric, slot) for slot in range(len(metric.labels))]
 
+def total_plays(metric: Metric) -> Column:
+    """A tally row's plays in all categories of a metric."""
+    return F.expr(total_sql(metric))
 
-def _array(items) -> str:
-    return f"array({', '.join(items)})"
 
-
-def assign_slots(plays: DataFrame, metrics: Sequence[Metric], carry: Sequence[str]) -> DataFrame:
-    """Shrink each play to the ``carry`` columns and one small number per metric, ready for ``Tally.of``."""
-    slots = [f"{metric.slot_sql()} AS {_slot(metric)}" for metric in metrics]
-    return keep_counted(plays, metrics).selectExpr(*carry, *slots)
+def category_plays(metric: Metric, label: str | None) -> Column:
+    """A tally row's plays in one category."""
+    return F.expr(f"`{metric.name}`[{metric.labels.index(label)}]")
 
 
 @dataclass(frozen=True)
@@ -51,82 +50,70 @@ class Tally:
     def of(cls, slots: DataFrame, metrics: Sequence[Metric], by: Sequence[str], weight: str | None = None) -> "Tally":
         """Count the output of ``assign_slots``. A row stands for ``weight`` plays; a negative one takes them back."""
 
-        def count(metric: Metric, slot: int, applies: str) -> str:
-            hit = f"{applies} AND {_slot(metric)} = {slot}"
-            return f"sum(IF({hit}, {weight}, 0L))" if weight else f"count(IF({hit}, 1, NULL))"
+        def count(column: str, slot: int) -> str:
+            return f"sum(IF({column} = {slot}, {weight}, 0L))" if weight else f"count(IF({column} = {slot}, 1, NULL))"
 
         return cls(_aggregate(slots, metrics, by, count), metrics)
 
-    def regroup(self, by: Sequence[str], weight: str = "1") -> "Tally":
+    def regroup(self, by: Sequence[str], weight: str = "1L") -> "Tally":
         """Add the rows up into other groups, each row ``weight`` times."""
 
-        def add(metric: Metric, slot: int, applies: str) -> str:
-            return f"sum(IF({applies}, {_counter(metric, slot)} * {weight}, 0L))"
+        def add(column: str, slot: int) -> str:
+            return f"coalesce(sum({column}[{slot}] * {weight}), 0L)"
 
         return Tally(_aggregate(self.frame, self.metrics, by, add), self.metrics)
 
     def transform(self, step: Callable[..., DataFrame], *args) -> "Tally":
-        """Filter, join or store the rows, leaving the counters as they are."""
+        """Filter, join or store the rows, leaving the counts as they are."""
         return Tally(step(self.frame, *args), self.metrics)
 
-    @property
-    def keys(self) -> list[str]:
-        """The columns that are not counters."""
-        counters = {counter for metric in self.metrics for counter in _counters(metric)}
-        return [column for column in self.frame.columns if f"`{column}`" not in counters]
-
-    @staticmethod
-    def plays(metric: Metric, label: str | None) -> Column:
-        """A row's plays in one category."""
-        return F.col(_counter(metric, metric.labels.index(label)))
-
-    @staticmethod
-    def total(metric: Metric) -> Column:
-        """A row's plays in all categories of a metric."""
-        return F.expr(" + ".join(_counters(metric)))
-
     def mixes(self) -> DataFrame:
         """One row per group and metric with plays: ``metric`` (its index), ``counts`` by slot, and ``total``."""
-        # The keys pass through the generator so that a later filter on them stays above it. Pushed further down
-        # in only one of two branches that share this tally, it would make Spark scan the plays twice.
-        keys = "".join(f"`{key}`, " for key in self.keys)
-        structs = (
-            f"struct({keys}{index} AS metric, {_array(_counters(m))} AS counts, {' + '.join(_counters(m))} AS total)"
-            for index, m in enumerate(self.metrics)
-        )
-        return self.frame.selectExpr(f"inline({_array(structs)})").where("total > 0")
+        columns = ", ".join(f"`{metric.name}`" for metric in self.metrics)
+        rows = [[index, f"`{metric.name}`", total_sql(metric)] for index, metric in enumerate(self.metrics)]
+        mixes = self.frame.selectExpr(f"* EXCEPT ({columns})", sql_rows(["metric", "counts", "total"], rows))
+        return mixes.where("total > 0")
 
     def categories(self) -> DataFrame:
         """The long form: the keys, ``metric_type``, ``category``, its ``plays`` and the metric's ``total``."""
         return unpivot_mixes(self.mixes(), self.metrics).drop("slot")
 
 
+def metric_name(metrics: Sequence[Metric]) -> Column:
+    """The display name that belongs to a mix's ``metric``."""
+    return F.expr(f"{sql_array(sql_literal(metric.name) for metric in metrics)}[metric]")
+
+
+def mix_distance(one: Column, other: Column) -> Column:
+    """The total variation distance of two structs of ``counts`` and ``total``: 0 if alike, 1 if they share nothing."""
+    gaps = F.zip_with(one["counts"], other["counts"], lambda a, b: F.abs(a / one["total"] - b / other["total"]))
+    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap) / 2
+
+
 def unpivot_mixes(mixes: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Turn ``metric`` and ``counts`` into ``metric_type``, ``slot``, ``category`` and ``plays``, skipping zeros."""
-    names = _array(sql_literal(metric.name) for metric in metrics)
-    labels = _array(_array(map(sql_literal, metric.labels)) for metric in metrics)
-    return (
-        mixes.selectExpr("*", "posexplode(counts) AS (slot, plays)")
-        .where("plays > 0")
-        .selectExpr("* EXCEPT (metric, counts)", f"{names}[metric] AS metric_type", f"{labels}[metric][slot] AS category")
-    )
+    labels = sql_array(sql_array(map(sql_literal, metric.labels)) for metric in metrics)
+    slots = mixes.selectExpr("*", "posexplode(counts) AS (slot, plays)").where("plays > 0")
+    named = slots.withColumns({"metric_type": metric_name(metrics), "category": F.expr(f"{labels}[metric][slot]")})
+    return named.drop("metric", "counts")
 
 
 def _aggregate(
-    frame: DataFrame, metrics: Sequence[Metric], by: Sequence[str], counter_sql: Callable[[Metric, int, str], str]
+    frame: DataFrame, metrics: Sequence[Metric], by: Sequence[str], counter_sql: Callable[[str, int], str]
 ) -> DataFrame:
-    sides = sorted({metric.side for metric in metrics})
-    applies = dict.fromkeys(sides, "true")
     if "team" in by and "team" not in frame.columns:
-        if len(sides) == 1:
-            frame = frame.withColumn("team", F.col(sides[0]))
-        else:
-            roles = _array(f"struct({index} AS side, `{side}` AS team)" for index, side in enumerate(sides))
-            frame = frame.selectExpr("*", f"inline({roles})")
-            applies = {side: f"side = {index}" for index, side in enumerate(sides)}
-    counters = [
-        F.expr(f"{counter_sql(metric, slot, applies[metric.side])} AS {counter}")
-        for metric in metrics
-        for slot, counter in enumerate(_counters(metric))
+        frame = _per_side(frame, metrics)
+    counts = [
+        F.expr(f"{sql_array(counter_sql(f'`{m.name}`', slot) for slot in range(len(m.labels)))} AS `{m.name}`")
+        for m in metrics
     ]
-    return frame.groupBy(*by).agg(*counters)
+    return frame.groupBy(*by).agg(*counts)
+
+
+def _per_side(frame: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """One row for each side that has metrics, with its ``team`` and with null for the other side's metrics."""
+    sides = sorted({metric.side for metric in metrics})
+    if len(sides) == 1:
+        return frame.withColumn("team", F.col(sides[0]))
+    both = frame.selectExpr("*", sql_rows(["side", "team"], ([f"'{side}'", side] for side in sides)))
+    return both.withColumns({m.name: F.expr(f"IF(side = '{m.side}', `{m.name}`, NULL)") for m in metrics})

@@ -11,43 +11,17 @@ from playmix.operators.joins import join_null_safe, union_all
 from playmix.operators.shares import SHARE_COLUMNS, weekly_shares
 from playmix.plans.ingest import ingest_feeds
 from playmix.plans.metrics import Sources, tally_pbp
-from playmix.plans.plays import clean_charts, current_season
+from playmix.plans.plays import clean_charts, current_season, is_late
 from playmix.sources import feeds
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import SHARE_KEY
 from playmix.sources.store import MetricStore
-from playmix.sources.tables import read_tables
+from playmix.sources.tables import read_table, read_tables
 from playmix.workspace import materialize, new_folder, write_table
 
 
-def build_metric_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
-) -> DataFrame:
-    """The batch build: store the twenty metrics singly and combined, and return the combined table.
-
-    Without a season the whole store is replaced; with one, only that season.
-    """
-    store = MetricStore(spark, output_dir or new_folder(spark, "store"))
-    sources = Sources.read(spark, data_dir)
-    if season is None:
-        store.write(sources.shares())
-    else:
-        refresh_season(store, sources, season)
-    return store.combined.read()
-
-
-def build_store_from_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole batch job from the provider's raw responses: ingest and snapshot them, then build the store."""
-    output_dir = output_dir or new_folder(spark, "store")
-    pages, pbp = read_tables(spark, data_dir, "feed_pages", "pbp")
-    charts, plays, games = ingest_feeds(pages, [feeds.CHARTS, feeds.PLAYS, feeds.GAMES], output_dir)
-    store = MetricStore(spark, output_dir)
-    store.write(Sources(clean_charts(charts), plays, games, pbp).shares())
-    return store.combined.read()
-
-
 def refresh_season(store: MetricStore, sources: Sources, season: int | None = None) -> None:
-    """The weekly run: rebuild one season, by default the current one, and leave the others' files alone."""
+    """Rebuild one season, by default the current one, and leave the others' files alone."""
     season = current_season(sources.pbp) if season is None else season
     if season is not None:
         store.replace_season(sources.of_season(season).shares(), season)
@@ -94,18 +68,72 @@ def merge_late_plays(table: PartitionedTable, pbp: DataFrame, late: DataFrame) -
     The team-weeks that the late rows touch are counted afresh rather than added to, so applying a batch twice
     changes nothing. Only their weeks are read from ``pbp`` and rewritten in the table.
     """
-    team_week = ["season", "week", "posteam"]
-    touched = materialize(late.select(*team_week).distinct(), "late-team-weeks")
-    weeks = table.partitions_of(touched.withColumnRenamed("season", "seas"))
-    nearby = F.col("season").isin({week["seas"] for week in weeks}) & F.col("week").isin({week["week"] for week in weeks})
-    recounted = weekly_shares(tally_pbp(join_null_safe(pbp.where(nearby), touched, team_week, "left_semi"), PBP_METRICS))
-
-    stored = table.read(weeks).withColumnsRenamed({"plays": "old_plays", "rate": "old_rate"})
-    changes = materialize(
-        join_null_safe(recounted, stored, SHARE_KEY, "left")
+    play_key, share_key = ["posteam", "season", "week"], ["team", "seas", "week"]
+    touched = materialize(late.select(*play_key).distinct(), "late-team-weeks")
+    partitions = table.partitions_of(touched.toDF(*share_key))
+    seasons, weeks = ({partition[column] for partition in partitions} for column in ("seas", "week"))
+
+    nearby = pbp.where(F.col("season").isin(seasons) & F.col("week").isin(weeks))
+    new = weekly_shares(tally_pbp(join_null_safe(nearby, touched, play_key, "left_semi"), PBP_METRICS))
+    old = join_null_safe(table.read(partitions), touched.toDF(*share_key), share_key, "left_semi")
+    changes = materialize(changed_shares(old, new), "changes")
+    table.upsert(changes.select(*SHARE_COLUMNS), SHARE_KEY)
+    return changes
+
+
+def changed_shares(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``new`` that ``old`` lacks or has other figures for, with ``action`` and the old figures."""
+    return (
+        join_null_safe(new, old.withColumnsRenamed({"plays": "old_plays", "rate": "old_rate"}), SHARE_KEY, "left")
         .where("NOT (plays <=> old_plays AND rate <=> old_rate)")
-        .selectExpr(*SHARE_COLUMNS, "IF(old_plays IS NULL, 'insert', 'update') AS action", "old_plays", "old_rate"),
-        "changes",
+        .selectExpr(*SHARE_COLUMNS, "IF(old_plays IS NULL, 'insert', 'update') AS action", "old_plays", "old_rate")
     )
-    table.upsert(changes.select(*SHARE_COLUMNS), SHARE_KEY)
+
+
+def build_metric_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
+) -> DataFrame:
+    """The batch build: store the twenty metrics singly and combined, and return the combined table.
+
+    Without a season the whole store is replaced; with one, only that season.
+    """
+    store = MetricStore(spark, output_dir or new_folder(spark, "store"))
+    sources = Sources.read(spark, data_dir)
+    if season is None:
+        store.write(sources.shares())
+    else:
+        refresh_season(store, sources, season)
+    return store.combined.read()
+
+
+def build_store_from_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole batch job from the provider's raw responses: ingest and snapshot them, then build the store."""
+    output_dir = output_dir or new_folder(spark, "store")
+    pages, pbp = read_tables(spark, data_dir, "feed_pages", "pbp")
+    charts, plays, games = ingest_feeds(pages, [feeds.CHARTS, feeds.PLAYS, feeds.GAMES], output_dir)
+    store = MetricStore(spark, output_dir)
+    store.write(Sources(clean_charts(charts), plays, games, pbp).shares())
+    return store.combined.read()
+
+
+def refresh_store(spark: SparkSession, data_dir: str, store_dir: str, season: int | None = None) -> DataFrame:
+    """The weekly run: rebuild the current season, or a given one, in an existing store and return the store."""
+    store = MetricStore(spark, store_dir)
+    refresh_season(store, Sources.read(spark, data_dir), season)
+    return store.combined.read()
+
+
+def backfill_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Fill a store season by season and return its manifest. Run it again to resume after a stop."""
+    return backfill(MetricStore(spark, store_dir), Sources.read(spark, data_dir))
+
+
+def upsert_store(spark: SparkSession, data_dir: str, store_dir: str, loaded_since: str | None = None) -> DataFrame:
+    """Merge late plays into a store, or all plays loaded since a given time, and return the rows that changed."""
+    store, pbp = MetricStore(spark, store_dir), read_table(spark, data_dir, "pbp")
+    late = pbp.where(F.col("loaded_at") >= F.to_timestamp(F.lit(loaded_since)) if loaded_since else is_late())
+    changes = merge_late_plays(store.combined, pbp, late)
+    # Going by the plays and not the changes lets a rerun finish the work of a run that died at this point.
+    for (season,) in late.select("season").distinct().collect():
+        store.publish_season(season)
     return changes

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from playmix.catalog import STORED_METRICS
 from playmix.functions.display import chart_subtitle, chart_title, export_name, label_size, result_color
-from playmix.operators.classify import sql_literal
+from playmix.functions.sql_text import sql_literal
 from playmix.operators.running import running_total
 from playmix.plans.views import (
     RANK_DECIMALS,
     VIEW,
-    as_views,
     open_store,
+    per_request,
     read_requested_metrics,
     read_slices,
     requested_slices,
@@ -88,13 +88,13 @@ def with_label_size(slices: DataFrame) -> DataFrame:
 
 def legend_table(legends: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request and category of ``view_legends``."""
-    return legends.join(as_views(requests), VIEW).select("request_id", "category", "category_rank", "fill")
+    return per_request(legends, requests).select("request_id", "category", "category_rank", "fill")
 
 
 def caption_table(slices: DataFrame, requests: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per request whose slice has rows, with the columns of its view."""
     metric, first, last = F.col("metric_type"), F.col("first_week"), F.col("last_week")
-    return with_team_details(week_extents(slices), teams).join(as_views(requests), VIEW).select(
+    return per_request(with_team_details(week_extents(slices), teams), requests).select(
         "request_id",
         *VIEW,
         first,
@@ -110,7 +110,7 @@ def footer_table(slices: DataFrame, requests: DataFrame, teams: DataFrame, sched
     """One row per request, week, opponent and game. What a request's switches hide is null."""
     bars = with_opponent_color(with_games(slices.select(*VIEW, "week", "opp").distinct(), schedules), teams)
     result = F.when(F.col("show_scores"), F.col("result"))
-    return bars.join(as_views(requests), VIEW).select(
+    return per_request(bars, requests).select(
         "request_id",
         "week",
         "opp",
@@ -127,7 +127,7 @@ def segment_table(slices: DataFrame, legends: DataFrame, captions: DataFrame) ->
     segments = with_label_size(stack_bars(with_rate_labels(slices, legends)))
     values = ["request_id", "week", "opp", "category", "plays", "rate", "rate2"]
     drawing = ["category_rank", "fill", "bottom", "top", "mid", "label_size", "title", "subtitle"]
-    return segments.join(captions, VIEW).select(*values, *drawing)
+    return per_request(segments, captions).select(*values, *drawing)
 
 
 def write_charts(
@@ -142,22 +142,22 @@ def write_charts(
     return write_table(segment_table(slices, legends, captions), f"{output_dir}/segments")
 
 
-def chart_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_legend(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The order and colour of the categories in every requested chart."""
     requests, palette = read_tables(spark, data_dir, "view_requests", "palette")
-    return legend_table(view_legends(read_slices(spark, data_dir), palette), requests)
+    return legend_table(view_legends(read_slices(spark, data_dir, store_dir), palette), requests)
 
 
-def chart_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_captions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The title, subtitle, export name and logo of every requested chart. They name the weeks really shown."""
     requests, teams = read_tables(spark, data_dir, "view_requests", "teams")
-    return caption_table(read_slices(spark, data_dir), requests, teams).drop(*VIEW)
+    return caption_table(read_slices(spark, data_dir, store_dir), requests, teams).drop(*VIEW)
 
 
-def chart_footers(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_footers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The opponent, result and score under each bar of every requested chart."""
     requests, teams, schedules = read_tables(spark, data_dir, "view_requests", "teams", "schedules")
-    return footer_table(read_slices(spark, data_dir), requests, teams, schedules)
+    return footer_table(read_slices(spark, data_dir, store_dir), requests, teams, schedules)
 
 
 def chart_table(

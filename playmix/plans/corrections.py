@@ -7,6 +7,7 @@ from playmix.functions.cleaning import week_start
 from playmix.plans.plays import CHARTED_COLUMNS, PLAY_KEY
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import TABLES
+from playmix.sources.tables import read_table
 
 # Versions of a play compare by these columns in turn, null lowest. Beyond the time they only break ties, which makes
 # the winner independent of the order in which deliveries arrive.
@@ -61,3 +62,10 @@ class CurrentCharts:
 def _with_week(charts: DataFrame) -> DataFrame:
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(charted_at) / 86400)))")
     return charts.withColumn("charted_week", week_start(utc_day))
+
+
+def merge_charts(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Merge the charting in an input folder into the table of current versions, and return that table."""
+    current = CurrentCharts(spark, table_dir)
+    current.merge(read_table(spark, data_dir, "charts"))
+    return current.read()

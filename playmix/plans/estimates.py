@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmix.catalog import AIR_YARDS, CHARTED_PASS, RUN_GAP
 from playmix.operators.bootstrap import share_errors
 from playmix.operators.classify import Metric
-from playmix.operators.tally import Tally, assign_slots, unpivot_mixes
+from playmix.operators.tally import Tally, assign_slots, category_plays, total_plays, unpivot_mixes
 from playmix.plans.metrics import Sources
 from playmix.plans.plays import CHARTED_TIMES, clean_charts, live_plays
 from playmix.sources.tables import read_table
@@ -59,10 +59,10 @@ def sample_shares(pbp: DataFrame, metric: Metric, fraction: float, seed: int, id
     seasons = Tally.of(assign_slots(plays, [metric], ["seas", "drawn"]), [metric], ["seas"], weight="drawn")
 
     def category(label: str | None) -> Column:
-        return F.struct(F.lit(label).alias("category"), Tally.plays(metric, label).alias("sample_plays"))
+        return F.struct(F.lit(label).alias("category"), category_plays(metric, label).alias("sample_plays"))
 
     categories = F.inline(F.array(*map(category, metric.labels)))
-    counts = seasons.frame.select("seas", categories, Tally.total(metric).alias("sample_total"))
+    counts = seasons.frame.select("seas", categories, total_plays(metric).alias("sample_total"))
     return counts.withColumn("est_share", F.try_divide("sample_plays", "sample_total"))
 
 
@@ -112,7 +112,9 @@ def sampled_shares(
     return sample_shares(pbp, metric, fraction, seed, identity=["game_id", "play_id", "row_index"])
 
 
-def share_standard_errors(spark: SparkSession, data_dir: str, metric: Metric = AIR_YARDS, seed: int = SEED) -> DataFrame:
+def share_standard_errors(
+    spark: SparkSession, data_dir: str, metric: Metric = AIR_YARDS, seed: int = SEED
+) -> DataFrame:
     """How uncertain each team's season shares are, so that noise is not read as a tendency."""
     (weekly,) = Sources.read(spark, data_dir).tallies([metric], ("seas", "team", "week"))
     return resample_weeks(weekly, seed).drop("metric_type")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.functions.json_text import STRICT
-from playmix.operators.joins import union_all
+from playmix.operators.joins import join_null_safe, union_all
 from playmix.sources.feeds import PAGE, PAGED_FEEDS, PULL, page_log, page_records, walk_pulls
 from playmix.sources.tables import read_table
 from playmix.workspace import materialize
@@ -33,11 +33,12 @@ def find_drift(pages: DataFrame) -> DataFrame:
     """One row per page and top-level field that it has and its pull's first good page lacks, or the reverse."""
     keys = F.transform(F.from_json("body", "ARRAY<MAP<STRING, STRING>>", STRICT), F.map_keys)
     fields = F.array_sort(F.array_distinct(F.flatten(keys)))
-    shapes = materialize(pages.where(page_records() > 0).select(*PAGE, fields.alias("fields")).distinct(), "page-fields")
+    good = pages.where(page_records() > 0)
+    shapes = materialize(good.select(*PAGE, fields.alias("fields")).distinct(), "page-fields")
     bases = shapes.groupBy(*PULL).agg(F.min("start").alias("base_start"), F.min_by("fields", "start").alias("base"))
     differences = "concat(array_except(fields, base), array_except(base, fields))"
     return (
-        shapes.join(bases, PULL)
+        join_null_safe(shapes, bases, PULL)
         .selectExpr("*", f"explode({differences}) AS field")
         .selectExpr(*PAGE, "field", "base_start", "IF(array_contains(fields, field), 'added', 'dropped') AS change")
     )
@@ -69,9 +70,11 @@ def profile_fields(pages: DataFrame) -> DataFrame:
 
 
 def _count_members(members: DataFrame) -> DataFrame:
+    """Count values by path and by the ``initial`` of their JSON text. An object keeps its text as ``nested``."""
     return (
-        members.selectExpr("feed", "path", "copies", "coalesce(to_json(value), 'null') AS text")
-        .groupBy("feed", "path", F.expr("left(text, 1) AS initial"), F.expr("IF(left(text, 1) = '{', text, NULL) AS nested"))
+        members.withColumn("text", F.expr("coalesce(to_json(value), 'null')"))
+        .withColumn("initial", F.expr("left(text, 1)"))
+        .groupBy("feed", "path", "initial", F.expr("IF(initial = '{', text, NULL) AS nested"))
         .agg(F.sum("copies").alias("copies"))
     )
 

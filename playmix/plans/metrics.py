@@ -74,7 +74,8 @@ class Sources:
         if metric.of_opponent:
             return self
         pbp_side = "posteam" if metric.side == OFFENSE else "defteam"
-        return replace(self, charts=self.charts.where(F.col(metric.side) == team), pbp=self.pbp.where(F.col(pbp_side) == team))
+        charts, pbp = self.charts.where(F.col(metric.side) == team), self.pbp.where(F.col(pbp_side) == team)
+        return replace(self, charts=charts, pbp=pbp)
 
     def tallies(self, metrics: Sequence[Metric] = catalog.STORED_METRICS, by: Sequence[str] = MATCHUP) -> list[Tally]:
         """One tally for each source that the metrics need. Each table is scanned once."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmix.catalog import RUN_OR_PASS
 from playmix.functions.cleaning import hours_between, nan_as_null, plain_decimal, standard_team_code
 from playmix.operators.joins import join_null_safe, with_group_totals
+from playmix.operators.serials import repeated_serials
 from playmix.sources.tables import read_table, read_tables
 
 PLAY_KEY = ["gid", "pid"]
@@ -77,7 +78,7 @@ def attach_games(frame: DataFrame, games: DataFrame) -> DataFrame:
 
 def repeated_plays(plays: DataFrame) -> DataFrame:
     """The keys that the play log holds more than once, about one in a hundred, with their ``log_rows``."""
-    return plays.groupBy(*PLAY_KEY).agg(F.count("*").alias("log_rows")).where("log_rows > 1")
+    return repeated_serials(plays, ["gid"], "pid").withColumnRenamed("rows", "log_rows")
 
 
 def weigh_by_play_log(charts: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def seconds(column: str) -> str:
 
 LIVE_PLAYS = """
 SELECT * EXCLUDE (air_yards, wp), season AS seas, posteam AS off, defteam AS def,
-       nullif(air_yards, 'NaN') AS air_yards, nullif(wp, 'NaN') AS wp
+       if(isnan(air_yards), NULL, air_yards) AS air_yards, if(isnan(wp), NULL, wp) AS wp
 FROM pbp WHERE NOT isnan(epa) AND down IS NOT NULL
 """
 

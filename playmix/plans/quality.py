@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmix import catalog
 from playmix.functions.cleaning import is_present, plain_decimal, standard_team_code
-from playmix.operators.distinct import count_serials
+from playmix.operators.serials import count_serials
 from playmix.plans.metrics import Sources
 from playmix.plans.plays import PLAY_KEY, is_late, offense_plays
 from playmix.sources.tables import read_table, read_tables
@@ -22,9 +22,10 @@ KNOWN_CODES = {
 def audit_fanout(charts: DataFrame, plays: DataFrame, games: DataFrame) -> DataFrame:
     """Per charted game, the rows that the three-table join would make, worked out from counts alone."""
     keys = charts.select(*PLAY_KEY, F.lit(True).alias("charted")).union(plays.select(*PLAY_KEY, F.lit(False)))
-    per_key = keys.groupBy(*PLAY_KEY).agg(F.expr("count_if(charted) AS rows"), F.expr("count_if(NOT charted) AS matches"))
     per_game = (
-        per_key.where("rows > 0")
+        keys.groupBy(*PLAY_KEY)
+        .agg(F.expr("count_if(charted) AS rows"), F.expr("count_if(NOT charted) AS matches"))
+        .where("rows > 0")
         .groupBy("gid")
         .agg(
             F.expr("sum(rows) AS chart_rows"),
@@ -94,9 +95,9 @@ def account_for_rows(pbp: DataFrame) -> DataFrame:
 
 def count_unmapped(charts: DataFrame) -> DataFrame:
     """Each raw code that no rule knows, with the number of rows and games that use it."""
-    unknown = [F.when(~F.col(field).isin("", *codes), F.col(field)).alias(field) for field, codes in KNOWN_CODES.items()]
+    unknown = {field: F.when(~F.col(field).isin("", *codes), F.col(field)) for field, codes in KNOWN_CODES.items()}
     return (
-        charts.select("gid", *unknown)
+        charts.withColumns(unknown)
         .unpivot("gid", list(KNOWN_CODES), "field", "raw_value")
         .where("raw_value IS NOT NULL")
         .groupBy("field", "raw_value")

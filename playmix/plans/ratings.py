@@ -62,8 +62,11 @@ def rate_teams(schedules: DataFrame) -> DataFrame:
         "season", f"stack(2, home_team, away_team, {margin}, away_team, home_team, -({margin})) AS (team, opp, margin)"
     )
     sides = sides.withColumns({"node": _node("season", "team"), "other": _node("season", "opp")})
-    records = sides.groupBy("node", "season", "team").agg(F.count("*").alias("game_count"), F.sum("margin").alias("point_diff"))
-    unknowns = records.withColumns({"diagonal": F.col("game_count") + PRIOR_GAMES, "rhs": F.col("point_diff")})
+    unknowns = (
+        sides.groupBy("node", "season", "team")
+        .agg(F.count("*").alias("game_count"), F.sum("margin").alias("point_diff"))
+        .withColumns({"diagonal": F.col("game_count") + PRIOR_GAMES, "rhs": F.col("point_diff")})
+    )
     links = sides.groupBy("node", "other").agg(F.count("*").alias("weight"))
     # A team's own equation gives the sum of its opponents' values, so they need not be joined once more.
     return solve(unknowns, links).selectExpr(

@@ -19,7 +19,12 @@ from playmix.sources.tables import read_table
 LEADERS = 5
 LEADER_MIN_PLAYS = 50
 
-ROLLUP_LEVELS = {"team": ["league", "division", "team"], "division": ["league", "division"], "league": ["league"], "all": []}
+ROLLUP_LEVELS = {
+    "team": ["league", "division", "team"],
+    "division": ["league", "division"],
+    "league": ["league"],
+    "all": [],
+}
 
 
 def season_counts(sources: Sources, metrics: Sequence[Metric] = STORED_METRICS) -> DataFrame:
@@ -32,7 +37,8 @@ def compare_with_league(counts: DataFrame, teams: DataFrame) -> DataFrame:
     placed = counts.join(teams.selectExpr("team_abbr AS team", "league"), "team", "left")
     league = ["metric_type", "seas", "league"]
     share = F.sum("plays") / F.sum(F.sum("plays")).over(Window.partitionBy(*league))
-    league_shares = placed.groupBy(*league, "category").agg(F.when(F.col("league").isNotNull(), share).alias("league_share"))
+    league_share = F.when(F.col("league").isNotNull(), share).alias("league_share")
+    league_shares = placed.groupBy(*league, "category").agg(league_share)
     return join_null_safe(placed, league_shares, [*league, "category"], "left").selectExpr(
         "metric_type",
         "seas",
@@ -46,7 +52,9 @@ def compare_with_league(counts: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def top_teams(counts: DataFrame, teams: DataFrame, places: int = LEADERS, min_plays: int = LEADER_MIN_PLAYS) -> DataFrame:
+def top_teams(
+    counts: DataFrame, teams: DataFrame, places: int = LEADERS, min_plays: int = LEADER_MIN_PLAYS
+) -> DataFrame:
     """The listed teams with the highest share of each category, among those with enough plays to mean something."""
     contenders = (
         counts.where(F.col("category").isNotNull() & (F.col("total") >= min_plays))
@@ -56,7 +64,9 @@ def top_teams(counts: DataFrame, teams: DataFrame, places: int = LEADERS, min_pl
     order = Window.partitionBy("metric_type", "seas", "category").orderBy(F.desc("share"), F.desc("total"), "team")
     # Spark applies the limit on the rank in every task before the shuffle, so no task sees all teams.
     leaders = contenders.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
-    return leaders.selectExpr("metric_type", "seas", "category", "place", "team", "plays", "total AS total_plays", "share")
+    return leaders.selectExpr(
+        "metric_type", "seas", "category", "place", "team", "plays", "total AS total_plays", "share"
+    )
 
 
 def roll_up(counts: DataFrame, teams: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Steps between the weekly shares and the drawn chart. Most give one result per distinct requested view."""
+"""Steps between the weekly shares and the drawn chart.
+
+Most give one result per distinct requested view. They read the shares from ``store_dir``, or compute them without it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +16,22 @@ ROW = [*VIEW, "week", "opp", "category"]
 CATEGORY = [*VIEW, "category"]
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize_categories(read_slices(spark, data_dir))
+def _row_keys(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    return read_slices(spark, data_dir, store_dir).select(*ROW)
+
 
+def _summary(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    return summarize_categories(read_slices(spark, data_dir, store_dir))
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    slices = materialize(read_slices(spark, data_dir), "slices")
+
+def _labelled(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    slices = materialize(read_slices(spark, data_dir, store_dir), "slices")
     return views.with_rate_labels(slices, charts.with_category_rank(summarize_categories(slices)))
 
 
-def filter_team_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_team_weeks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The share rows that each view selects."""
-    return read_slices(spark, data_dir).select(*ROW, "plays", "rate")
+    return read_slices(spark, data_dir, store_dir).select(*ROW, "plays", "rate")
 
 
 def filter_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,89 +46,89 @@ def lookup_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.with_team_details(requests.select("request_id", "team"), teams)
 
 
-def join_team_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_team_attributes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each selected share row with its team's details."""
-    return views.with_team_details(read_slices(spark, data_dir).select(*ROW), read_table(spark, data_dir, "teams"))
+    return views.with_team_details(_row_keys(spark, data_dir, store_dir), read_table(spark, data_dir, "teams"))
 
 
-def join_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each selected share row with every game its team played that week."""
-    return views.with_games(read_slices(spark, data_dir).select(*ROW), read_table(spark, data_dir, "schedules"))
+    return views.with_games(_row_keys(spark, data_dir, store_dir), read_table(spark, data_dir, "schedules"))
 
 
-def lookup_opponent_color(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_opponent_color(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each selected share row with its opponent's colour."""
-    return charts.with_opponent_color(read_slices(spark, data_dir).select(*ROW), read_table(spark, data_dir, "teams"))
+    return charts.with_opponent_color(_row_keys(spark, data_dir, store_dir), read_table(spark, data_dir, "teams"))
 
 
-def lookup_category_color(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_category_color(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each selected share row with its category's fill."""
-    return charts.with_fill(read_slices(spark, data_dir).select(*ROW), read_table(spark, data_dir, "palette"))
+    return charts.with_fill(_row_keys(spark, data_dir, store_dir), read_table(spark, data_dir, "palette"))
 
 
-def lookup_category_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_category_total(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each selected share row with the sum of its category's rates in the view."""
-    return _labelled(spark, data_dir).select(*ROW, "total_rate")
+    return _labelled(spark, data_dir, store_dir).select(*ROW, "total_rate")
 
 
-def category_avg_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_avg_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each selected share row with the mean of its category's rates in the view."""
-    return _labelled(spark, data_dir).select(*ROW, "avg_rate")
+    return _labelled(spark, data_dir, store_dir).select(*ROW, "avg_rate")
 
 
-def percent_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def percent_label(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The text printed on each segment."""
-    return _labelled(spark, data_dir).select(*ROW, "rate2")
+    return _labelled(spark, data_dir, store_dir).select(*ROW, "rate2")
 
 
-def label_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_size(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The size of the text printed on each segment."""
-    return charts.with_label_size(read_slices(spark, data_dir)).select(*ROW, "label_size")
+    return charts.with_label_size(read_slices(spark, data_dir, store_dir)).select(*ROW, "label_size")
 
 
-def sort_by_avg_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_avg_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The place of each row in its view, rarest category first."""
-    return views.rank_rows(_labelled(spark, data_dir)).select(*ROW, "row_rank")
+    return views.rank_rows(_labelled(spark, data_dir, store_dir)).select(*ROW, "row_rank")
 
 
-def stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_offsets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Where each segment begins and ends within its bar."""
-    return charts.stack_bars(_labelled(spark, data_dir)).select(*ROW, "bottom", "top", "mid")
+    return charts.stack_bars(_labelled(spark, data_dir, store_dir)).select(*ROW, "bottom", "top", "mid")
 
 
-def category_total_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_total_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The sum of each category's weekly rates in a view."""
-    return _summary(spark, data_dir).select(*CATEGORY, "total_rate")
+    return _summary(spark, data_dir, store_dir).select(*CATEGORY, "total_rate")
 
 
-def sort_by_total_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_total_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A view's categories from the largest total to the smallest."""
-    return views.rank_category_totals(_summary(spark, data_dir)).select(*CATEGORY, "total_rank")
+    return views.rank_category_totals(_summary(spark, data_dir, store_dir)).select(*CATEGORY, "total_rank")
 
 
-def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_categories(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A view's categories in the order in which its sorted rows first show them."""
-    return views.rank_category_totals(_summary(spark, data_dir)).select(*CATEGORY, "mean_rank")
+    return views.rank_category_totals(_summary(spark, data_dir, store_dir)).select(*CATEGORY, "mean_rank")
 
 
-def order_fixed_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fixed_levels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each category's place in its metric's fixed order; null for a metric without one."""
-    return _summary(spark, data_dir).select(*CATEGORY, charts.fixed_rank().alias("fixed_rank"))
+    return _summary(spark, data_dir, store_dir).select(*CATEGORY, charts.fixed_rank().alias("fixed_rank"))
 
 
-def order_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_by_weight(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each labelled category's place by its total in the view."""
-    return _summary(spark, data_dir).select(*CATEGORY, charts.weight_rank().alias("weight_rank"))
+    return _summary(spark, data_dir, store_dir).select(*CATEGORY, charts.weight_rank().alias("weight_rank"))
 
 
-def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_categories(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The legend order: the fixed one where there is one, else by weight."""
-    return charts.with_category_rank(_summary(spark, data_dir)).select(*CATEGORY, "category_rank")
+    return charts.with_category_rank(_summary(spark, data_dir, store_dir)).select(*CATEGORY, "category_rank")
 
 
-def week_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_extent(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The first and last week for which each view has a bar."""
-    return charts.week_extents(read_slices(spark, data_dir))
+    return charts.week_extents(read_slices(spark, data_dir, store_dir))
 
 
 def game_result(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +149,12 @@ def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title of each request, whether or not it has any bars."""
-    named = views.with_team_details(as_views(read_table(spark, data_dir, "view_requests")), read_table(spark, data_dir, "teams"))
+    requests, teams = read_tables(spark, data_dir, "view_requests", "teams")
+    named = views.with_team_details(as_views(requests), teams)
     title = display.chart_title(F.col("title"), F.col("team_name"), F.col("metric_type"))
     return named.select("request_id", title.alias("title"))
 
 
-def view_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_captions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The subtitle and export name of each request that has bars."""
-    return charts.chart_captions(spark, data_dir).select("request_id", "subtitle", "file_name")
+    return charts.chart_captions(spark, data_dir, store_dir).select("request_id", "subtitle", "file_name")

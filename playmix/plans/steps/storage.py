@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmix.catalog import STORED_METRICS
 from playmix.functions.display import storage_name
+from playmix.operators.classify import Metric
 from playmix.plans.ingest import with_plain_names
 from playmix.plans.metrics import Sources
 from playmix.plans.views import DEFAULT_METRIC, TEAM_DETAILS, open_store
@@ -49,9 +50,11 @@ def scan_games_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(spark, data_dir, feeds.GAMES)
 
 
-def scan_entity_json(spark: SparkSession, data_dir: str, feed: feeds.Feed = feeds.PLAYERS) -> DataFrame:
-    """The records of a feed without seasons, by default the players."""
-    return _records(spark, data_dir, feed)
+def scan_entity_json(
+    spark: SparkSession, data_dir: str, name: str = feeds.PLAYERS.name, record: str = feeds.PLAYERS.record
+) -> DataFrame:
+    """The records of any feed without seasons, read with the schema ``record``; by default the players."""
+    return _records(spark, data_dir, feeds.Feed(name, record, seasonal=False))
 
 
 def scan_pbp(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
@@ -86,9 +89,11 @@ def sink_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_store(spark, data_dir).read_metrics([metric.name for metric in STORED_METRICS])
 
 
-def scan_metric(spark: SparkSession, data_dir: str, store_dir: str | None = None, name: str = DEFAULT_METRIC.name) -> DataFrame:
+def scan_metric(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, metric: Metric = DEFAULT_METRIC
+) -> DataFrame:
     """One stored metric, found by its display name."""
-    return open_store(spark, data_dir, store_dir).read_metrics([name])
+    return open_store(spark, data_dir, store_dir).read_metrics([metric.name])
 
 
 def metric_slug(spark: SparkSession, data_dir: str) -> DataFrame:

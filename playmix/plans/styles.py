@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmix.catalog import AIR_YARDS, RUN_GAP, RUN_VS_PASS
 from playmix.operators.neighbors import nearest_neighbors
-from playmix.operators.tally import Tally
+from playmix.operators.tally import category_plays, total_plays
 from playmix.plans.metrics import tally_pbp
 from playmix.plans.plays import offense_plays
 from playmix.sources.tables import read_table
@@ -27,8 +27,13 @@ STYLE_MIN_PLAYS = 50
 def share_profiles(pbp: DataFrame) -> DataFrame:
     """Each offence's season as a ``vector`` of its shares in the ``PROFILE_METRICS``, if it has plays in all."""
     seasons = tally_pbp(pbp.where("posteam IS NOT NULL"), PROFILE_METRICS, ("seas", "team")).frame
-    shares = [Tally.plays(m, label) / Tally.total(m) for m in PROFILE_METRICS for label in m.labels if label is not None]
-    complete = F.least(*map(Tally.total, PROFILE_METRICS)) > 0
+    shares = [
+        category_plays(metric, label) / total_plays(metric)
+        for metric in PROFILE_METRICS
+        for label in metric.labels
+        if label is not None
+    ]
+    complete = F.least(*map(total_plays, PROFILE_METRICS)) > 0
     return seasons.where(complete).select("seas", "team", F.array(*shares).alias("vector"))
 
 
@@ -42,7 +47,8 @@ def style_shares(pbp: DataFrame) -> DataFrame:
 def cluster_styles(shares: DataFrame, styles: int, seed: int) -> DataFrame:
     """Add ``style``, a k-means cluster of the unscaled ``STYLE_SHARES`` over all seasons together."""
     shares = materialize(shares, "style-shares")
-    if shares.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if len(shares.select(*STYLE_SHARES).distinct().take(2)) < 2:
         return shares.withColumn("style", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*STYLE_SHARES)))
     return KMeans(k=styles, seed=seed, predictionCol="style").fit(points).transform(points).drop("features")
@@ -50,7 +56,8 @@ def cluster_styles(shares: DataFrame, styles: int, seed: int) -> DataFrame:
 
 def describe_styles(clustered: DataFrame) -> DataFrame:
     """Each style's mean shares and its ``size`` in team seasons."""
-    return clustered.groupBy("style").agg(*(F.avg(name).alias(name) for name in STYLE_SHARES), F.count("*").alias("size"))
+    means = [F.avg(name).alias(name) for name in STYLE_SHARES]
+    return clustered.groupBy("style").agg(*means, F.count("*").alias("size"))
 
 
 def similar_teams(spark: SparkSession, data_dir: str, neighbors: int = 5, slack: float = 0.5) -> DataFrame:

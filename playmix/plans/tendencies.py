@@ -50,7 +50,10 @@ def pass_rate_by_situation(pbp: DataFrame) -> DataFrame:
     # The subtotals multiply rows by four, so the plays are counted first.
     counts = offense_plays(pbp).groupBy("seas", "team", *situation).agg(*pass_counts())
     levels = [["seas", "team", *keys] for keys in (["down", "to_go"], ["down"], ["to_go"], [])]
-    labels = [f"IF(grouping(down) = 1, '{SUBTOTAL}', down) AS down_label", f"IF(grouping(to_go) = 1, '{SUBTOTAL}', to_go) AS distance"]
+    labels = [
+        f"IF(grouping(down) = 1, '{SUBTOTAL}', down) AS down_label",
+        f"IF(grouping(to_go) = 1, '{SUBTOTAL}', to_go) AS distance",
+    ]
     subtotals = counts.groupingSets(levels, *levels[0]).agg(*map(F.expr, [*labels, *SUMMED_PASS_COUNTS]))
     return subtotals.drop("down", "to_go")
 

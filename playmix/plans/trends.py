@@ -14,7 +14,7 @@ from playmix.functions.cleaning import is_present, week_start
 from playmix.operators.classify import Metric
 from playmix.operators.joins import union_all
 from playmix.operators.shares import category_shares
-from playmix.operators.tally import Tally, unpivot_mixes
+from playmix.operators.tally import Tally, category_plays, metric_name, mix_distance, total_plays, unpivot_mixes
 from playmix.plans.metrics import Sources, tally_pbp
 from playmix.sources.tables import read_table, read_tables
 
@@ -40,7 +40,7 @@ def _slot_counts(tally: Tally) -> list[Column]:
 
 def roll_weeks(weekly: Tally, span: int) -> DataFrame:
     """For each week a team played, its mix over the last ``span`` week numbers. A bye shortens the window."""
-    recent = Window.partitionBy("metric", "seas", "team").orderBy("week").rangeBetween(1 - span, 0)
+    recent = Window.partitionBy("team", "seas", "metric").orderBy("week").rangeBetween(1 - span, 0)
     rolled = weekly.mixes().where(KNOWN_TEAM_WEEK).select(
         "metric",
         *TEAM_WEEK,
@@ -61,16 +61,15 @@ def roll_weeks(weekly: Tally, span: int) -> DataFrame:
 
 
 def mix_shifts(weekly: Tally) -> DataFrame:
-    """The total variation distance between a team's mix and that of its previous game week, from 0 to 1."""
-    by_week = Window.partitionBy("metric", "seas", "team").orderBy("week")
-    gaps = "zip_with(counts, prev.counts, (now, before) -> abs(now / total - before / prev.total))"
-    return (
-        weekly.mixes()
-        .where(KNOWN_TEAM_WEEK)
-        .withColumn("prev", F.lag(F.struct("week", "counts", "total")).over(by_week))
-        .where("prev IS NOT NULL")
-        .withColumn("metric_type", F.lit([metric.name for metric in weekly.metrics])[F.col("metric")])
-        .selectExpr("metric_type", *TEAM_WEEK, "prev.week AS prev_week", f"aggregate({gaps}, 0D, (a, b) -> a + b) / 2 AS shift")
+    """The distance between a team's mix and that of its previous game week, from 0 to 1. Byes are skipped."""
+    by_week = Window.partitionBy("team", "seas", "metric").orderBy("week")
+    mixes = weekly.mixes().where(KNOWN_TEAM_WEEK).withColumn("mix", F.struct("week", "counts", "total"))
+    paired = mixes.withColumn("prev", F.lag("mix").over(by_week)).where("prev IS NOT NULL")
+    return paired.select(
+        metric_name(weekly.metrics).alias("metric_type"),
+        *TEAM_WEEK,
+        F.col("prev.week").alias("prev_week"),
+        mix_distance(F.col("mix"), F.col("prev")).alias("shift"),
     )
 
 
@@ -78,7 +77,7 @@ def profile_weeks(pbp: DataFrame) -> DataFrame:
     """One row per team and week with the ``PROFILE_COLUMNS``; null where the team has no plays in a metric."""
     weekly = tally_pbp(pbp.where("posteam IS NOT NULL"), [AIR_YARDS, RUN_VS_PASS, NO_HUDDLE], TEAM_WEEK)
     shares = [
-        F.try_divide(Tally.plays(metric, label), Tally.total(metric)).alias(name)
+        F.try_divide(category_plays(metric, label), total_plays(metric)).alias(name)
         for name, (metric, label) in PROFILE_COLUMNS.items()
     ]
     return weekly.frame.select(*TEAM_WEEK, *shares)
@@ -90,25 +89,28 @@ def preview_games(pbp: DataFrame, schedules: DataFrame, metric: Metric) -> DataF
     weekly = tally_pbp(pbp, [metric, faced]).regroup(TEAM_WEEK)
     history = weekly.mixes().withColumnsRenamed({"team": "subject", "week": "played_in"})
 
+    # A side looks up the first metric for its team and the second for its opponent, a row per week played.
     both_sides = "stack(2, 'home', home_team, away_team, 'away', away_team, home_team) AS (side, team, opp)"
     sides = schedules.selectExpr("game_id", "season AS seas", "week", both_sides)
     lookups = sides.selectExpr("*", "posexplode(array(team, opp)) AS (metric, subject)")
-    earlier = lookups.join(history, ["seas", "metric", "subject"]).where("played_in < week")
+    earlier = lookups.join(history, ["subject", "seas", "metric"]).where("played_in < week")
 
-    def summed(index: int, plays: Column) -> Column:
-        return F.sum(F.when(F.col("metric") == index, plays).otherwise(0))
+    def sums(plays: Column, name: str) -> list[Column]:
+        return [
+            F.sum(F.when(F.col("metric") == index, plays).otherwise(0)).alias(f"{role}_{name}")
+            for index, role in enumerate(("off", "def"))
+        ]
 
     categories = [
-        F.struct(F.lit(label).alias("category"), summed(0, count).alias("off_plays"), summed(1, count).alias("def_plays"))
+        F.struct(F.lit(label).alias("category"), *sums(count, "plays"))
         for label, count in zip(metric.labels, _slot_counts(weekly))
     ]
-    totals = summed(0, F.col("total")).alias("off_total"), summed(1, F.col("total")).alias("def_total")
     return (
         earlier.groupBy("game_id", "side", "team", "opp")
-        .agg(F.array(*categories).alias("categories"), *totals)
+        .agg(F.array(*categories).alias("categories"), *sums(F.col("total"), "total"))
         .select("*", F.inline("categories"))
         .where("off_plays + def_plays > 0")
-        .withColumns({f"{side}_share": F.try_divide(f"{side}_plays", f"{side}_total") for side in ("off", "def")})
+        .withColumns({f"{role}_share": F.try_divide(f"{role}_plays", f"{role}_total") for role in ("off", "def")})
         .select("game_id", "side", "category", "team", "opp", "off_plays", "off_share", "def_plays", "def_share")
     )
 

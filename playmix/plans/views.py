@@ -21,7 +21,7 @@ from playmix.sources.store import MetricStore
 from playmix.sources.tables import read_table, read_tables
 from playmix.workspace import materialize, new_folder
 
-TEAM_METRIC = ["metric_type", "seas", "team"]
+TEAM_METRIC = ["team", "metric_type", "seas"]
 VIEW = [*TEAM_METRIC, "week_lo", "week_hi"]
 
 # What the dashboard opens with.
@@ -64,6 +64,11 @@ def requested_slices(shares: DataFrame, requests: DataFrame) -> DataFrame:
     return shares.join(views, TEAM_METRIC).where("week BETWEEN week_lo AND week_hi")
 
 
+def per_request(per_view: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give each request the rows of its view. The many requests for a popular view are split over several tasks."""
+    return join_null_safe(per_view, as_views(requests), VIEW)
+
+
 def slices_of_weeks(shares: DataFrame, weeks: tuple[int, int]) -> DataFrame:
     """The slices of every metric, season and team for one range of weeks, ends included."""
     week_lo, week_hi = weeks
@@ -72,7 +77,7 @@ def slices_of_weeks(shares: DataFrame, weeks: tuple[int, int]) -> DataFrame:
 
 
 def summarize_categories(slices: DataFrame) -> DataFrame:
-    """One row per view and category: plain sums and means of its rates, and the extremes of the whole view.
+    """One row per view and category: plain sums and means of its rates, and the whole view's ``top_rate``.
 
     Weeks in which a category is absent do not count as zeros. A metric has at most fourteen categories, so windows
     over a view of this table stay small even if the slice is huge.
@@ -99,14 +104,14 @@ def with_team_details(frame: DataFrame, teams: DataFrame) -> DataFrame:
 
 def with_games(frame: DataFrame, schedules: DataFrame) -> DataFrame:
     """Add every game that ``team`` played that week: two games double a row, and none leaves nulls."""
-    return frame.join(games_by_team(schedules).withColumnRenamed("season", "seas"), ["seas", "team", "week"], "left")
+    return frame.join(games_by_team(schedules).withColumnRenamed("season", "seas"), ["team", "seas", "week"], "left")
 
 
 def answer_requests(shares: DataFrame, requests: DataFrame, teams: DataFrame, schedules: DataFrame) -> DataFrame:
     """One row per request, row of its slice and game of that week."""
     slices = requested_slices(shares, requests)
     rows = with_games(with_rate_labels(slices, summarize_categories(slices)), schedules)
-    answered = rows.join(with_team_details(as_views(requests), teams), VIEW)
+    answered = per_request(rows, with_team_details(requests, teams))
     shown = ["request_id", "week", "opp", "category", "game_id", "plays", "rate", "avg_rate", "rate2"]
     return answered.select(*shown, *TEAM_DETAILS, *GAME_DETAILS)
 
@@ -153,9 +158,12 @@ def read_requested_metrics(store: MetricStore, requests: DataFrame) -> DataFrame
     return store.read_metrics([name for (name,) in stored.select("metric").distinct().collect()])
 
 
-def read_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slices of an input folder's requests, computed from its plays without a store."""
-    return requested_slices(Sources.read(spark, data_dir).shares(), read_table(spark, data_dir, "view_requests"))
+def read_slices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The slice of every requested view, from a store if one is given and otherwise straight from the plays."""
+    requests = read_table(spark, data_dir, "view_requests")
+    if store_dir:
+        return requested_slices(read_requested_metrics(MetricStore(spark, store_dir), requests), requests)
+    return requested_slices(Sources.read(spark, data_dir).shares(), requests)
 
 
 def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,17 +196,23 @@ def default_team_view(
     return with_team_details(ranked, read_table(spark, data_dir, "teams")).select(*shown)
 
 
-def publish_team_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_team_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Precompute every listed team's full-season views, so that serving one is a read of one metric and season."""
-    teams, schedules = read_tables(spark, data_dir, "teams", "schedules")
+    if store_dir:
+        shares = MetricStore(spark, store_dir).read_metrics([metric.name for metric in MENU_METRICS])
+    else:
+        shares = Sources.read(spark, data_dir).shares(MENU_METRICS)
     path = f"{output_dir or new_folder(spark, 'published')}/team_views"
     table = PartitionedTable(spark, path, PUBLISHED_VIEWS, ("metric_type", "seas"))
-    table.overwrite(season_views(Sources.read(spark, data_dir).shares(MENU_METRICS), teams, schedules))
+    table.overwrite(season_views(shares, *read_tables(spark, data_dir, "teams", "schedules")))
     return table.read()
 
 
-def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How much of each requested chart every category takes up, and the two orders that follow from it."""
     requests = read_table(spark, data_dir, "view_requests")
-    ranked = rank_category_totals(summarize_categories(read_slices(spark, data_dir))).join(as_views(requests), VIEW)
+    summary = summarize_categories(read_slices(spark, data_dir, store_dir))
+    ranked = per_request(rank_category_totals(summary), requests)
     return ranked.select("request_id", "category", "row_count", "total_rate", "avg_rate", "total_rank", "mean_rank")

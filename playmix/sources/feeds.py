@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmix.functions.json_text import flatten_record, parse_records, record_count
-from playmix.operators.joins import with_group_totals
+from playmix.operators.joins import join_null_safe, with_group_totals
 
 PAGE_SIZE = 1000
 PAGED_FEEDS = ("charts", "plays", "participation")
@@ -120,7 +120,7 @@ def walk_pulls(log: DataFrame) -> DataFrame:
         .groupBy(*PULL)
         .agg(F.min("stop").alias("stop"), F.min_by("stop_state", "stop").alias("stop_state"))
     )
-    return log.join(stops, PULL).withColumn("kept", is_in_sequence() & (F.col("start") < F.col("stop")))
+    return join_null_safe(log, stops, PULL, "left").withColumn("kept", is_in_sequence() & F.expr("start < stop"))
 
 
 def current_pages(log: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Listing and marker files on whichever file system Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take patterns, while its writers take paths."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern."""
     file_system, path = _locate(spark, pattern)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playmix.operators.joins import join_null_safe
-from playmix.sources.files import glob
+from playmix.sources.files import glob, literal
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -18,7 +18,7 @@ Partition = Mapping[str, object]
 class PartitionedTable:
     """A folder of Parquet files with a declared schema and one writer at a time.
 
-    Partial updates use dynamic partition overwrite, so the old files stay in place until the job that replaces them
+    Every write is a dynamic partition overwrite, so the old files stay in place until the job that replaces them
     has succeeded, and losing an executor only costs a retry.
     """
 
@@ -29,11 +29,11 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or only some partitions; no rows where nothing has been written yet."""
-        folders = glob(self.spark, self.path) if partitions is None else self._glob(partitions)
+        folders = glob(self.spark, literal(self.path)) if partitions is None else self._glob(partitions)
         if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self._no_rows().columns)
+        return reader.parquet(*map(literal, folders)).select(*self._no_rows().columns)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. There is a folder for each, so they are few."""
@@ -41,12 +41,12 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self.replace(rows, [{}])
 
     def replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get no rows. Others are not touched."""
         old_files = set(self._glob(partitions, "/part-*"))
-        self._write(rows, "dynamic")
+        self._write(rows)
         # Dynamic overwrite passes over a partition without new rows, which shows in its files keeping their names.
         passed_over = old_files.intersection(self._glob(partitions, "/part-*")) if old_files else ()
         for folder in {file.rpartition("/")[0] for file in passed_over}:
@@ -58,19 +58,20 @@ class PartitionedTable:
         ``rows`` is read several times, so pass a written table.
         """
         unchanged = join_null_safe(self.read(self.partitions_of(rows)), rows.select(*key), key, "left_anti")
-        self._write(unchanged.unionByName(rows), "dynamic")
+        self._write(unchanged.unionByName(rows))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _glob(self, partitions: Sequence[Partition], suffix: str = "") -> list[str]:
         def pattern(partition: Partition) -> str:
             values = {column: partition.get(column, "*") for column in self.partition_by}
             return "/".join(f"{column}={NULL_FOLDER if value is None else value}" for column, value in values.items())
 
-        return glob(self.spark, f"{self.path}/{{{','.join(map(pattern, partitions))}}}{suffix}") if partitions else []
+        any_of = "{" + ",".join(map(pattern, partitions)) + "}"
+        return glob(self.spark, f"{literal(self.path)}/{any_of}{suffix}") if partitions else []
 
     def _no_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet().limit(0)

@@ -41,4 +41,5 @@ TABLES = {
 }
 
 SHARES = "seas INT, team STRING, opp STRING, week INT, category STRING, plays BIGINT, rate DOUBLE, metric_type STRING"
-SHARE_KEY = ["metric_type", "seas", "team", "opp", "week", "category"]
+# Sorts and merge joins compare fastest when the most selective column comes first.
+SHARE_KEY = ["team", "opp", "seas", "week", "metric_type", "category"]

@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playmix.sources.files import literal
+
 CSV_DIALECT = {
     "header": "true",
     "nullValue": "NA",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -30,4 +33,4 @@ def write_snapshot(rows: DataFrame, folder: str, name: str, partition_by: Sequen
 def read_snapshot(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
     """The rows of a snapshot. A header or value that does not fit ``schema`` fails the read."""
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine="true", mode="FAILFAST", enforceSchema="false")
-    return reader.csv(f"{folder}/{name}")
+    return reader.csv(literal(f"{folder}/{name}"))

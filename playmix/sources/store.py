@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.functions.display import storage_name
-from playmix.sources.files import glob, touch
+from playmix.sources.files import glob, literal, touch
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import SHARES
 
@@ -64,7 +64,7 @@ class MetricStore:
 
     def finished_seasons(self) -> set[int | None]:
         """The seasons recorded by ``mark_finished``."""
-        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{self.root}/finished/*"))
+        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{literal(self.root)}/finished/*"))
         return {None if name == NO_SEASON else int(name) for name in names}
 
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmix.sources.files import literal
 from playmix.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -21,4 +22,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     # No file is too old: one that is copied in with its original modification time must still be read.
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a folder or a pattern, and this pattern matches a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal(data_dir)}/{{{name}.parquet}}")

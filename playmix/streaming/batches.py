@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmix.operators.joins import join_null_safe
-from playmix.sources.files import glob
+from playmix.sources.files import glob, literal
 from playmix.workspace import write_table
 
 
@@ -49,10 +49,10 @@ class BatchTable:
     def read(self, schema: StructType | str, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches or of some."""
         if batch_ids is None:
-            folders = glob(self.spark, f"{self.path}/batch=*")
+            folders = glob(self.spark, f"{literal(self.path)}/batch=*")
         else:
             folders = [f"{self.path}/batch={batch_id}" for batch_id in batch_ids]
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*map(literal, folders))
         return rows if folders else rows.limit(0)
 
 

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.operators.running import running_total
-from playmix.sources.feeds import PAGE, PAGE_COLUMNS, PULL, explode_records, is_in_sequence, page_bodies, page_log, walk_pulls
+from playmix.sources.feeds import (
+    PAGE,
+    PAGE_COLUMNS,
+    PULL,
+    explode_records,
+    is_in_sequence,
+    page_bodies,
+    page_log,
+    walk_pulls,
+)
 from playmix.sources.tables import stream_table
 from playmix.streaming.batches import BatchTable, History, run_batches
 from playmix.workspace import materialize, new_folder
@@ -39,6 +48,9 @@ def follow_pages(pages: DataFrame, folder: str, every: str | None = None) -> Dat
     return released.read(RELEASED_PAGES)
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Ingest pages as they land, so that consumers never see a download with a hole in it."""
-    return follow_pages(stream_table(spark, data_dir, "feed_pages"), output_dir or new_folder(spark, "page-stream"), every)
+    folder = output_dir or new_folder(spark, "page-stream")
+    return follow_pages(stream_table(spark, data_dir, "feed_pages"), folder, every)

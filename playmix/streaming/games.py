@@ -14,7 +14,9 @@ from playmix.workspace import new_folder, write_table
 # A row of state holds the plays of 2 ** 10 consecutive ids: a whole side of any real game, and never more than that.
 BLOCK_BITS = 10
 BLOCK_KEY = ["seas", "week", "game_id", "team", "block"]
-BLOCK_TOTALS = "seas INT, week INT, game_id BIGINT, team STRING, block BIGINT, plays BIGINT, dropbacks BIGINT, yards BIGINT"
+BLOCK_TOTALS = """
+    seas INT, week INT, game_id BIGINT, team STRING, block BIGINT, plays BIGINT, dropbacks BIGINT, yards BIGINT
+"""
 
 PAIR_WITHIN_HOURS = 7 * 24
 PAIRS = "gid BIGINT, pid BIGINT, off STRING, def STRING, type STRING, type_y STRING, dwn INT, ytg INT"
@@ -74,12 +76,17 @@ def follow_pairs(charts: DataFrame, plays: DataFrame, folder: str, every: str |
     return pairs.read(PAIRS)
 
 
-def stream_game_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_game_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Running run and pass totals for each side of each game, unaffected by plays delivered twice."""
-    return follow_game_totals(stream_table(spark, data_dir, "pbp"), output_dir or new_folder(spark, "game-totals"), every)
+    folder = output_dir or new_folder(spark, "game-totals")
+    return follow_game_totals(stream_table(spark, data_dir, "pbp"), folder, every)
 
 
-def stream_charts_plays_join(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_charts_plays_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Attach down and distance to charted plays while both feeds are still arriving."""
     charts, plays = (stream_table(spark, data_dir, name) for name in ("charts", "plays"))
     return follow_pairs(charts, plays, output_dir or new_folder(spark, "pair-stream"), every)

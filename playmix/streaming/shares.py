@@ -44,10 +44,16 @@ def follow_pbp(pbp: DataFrame, folder: str, every: str | None = None) -> DataFra
     return follow_shares(pbp, lambda batch, _: tally_pbp(batch, PBP_METRICS), folder, every)
 
 
-def follow_charts(charts: DataFrame, plays: DataFrame, games: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def follow_charts(
+    charts: DataFrame, plays: DataFrame, games: DataFrame, folder: str, every: str | None = None
+) -> DataFrame:
     """The charted metrics of a stream of raw charting. The play log is reduced once, not once per batch."""
     repeats = materialize(repeated_plays(plays), "repeated-plays")
-    return follow_shares(charts, lambda batch, _: tally_charts(clean_charts(batch), repeats, games, CHARTED_METRICS), folder, every)
+
+    def tally_batch(batch: DataFrame, _: int) -> Tally:
+        return tally_charts(clean_charts(batch), repeats, games, CHARTED_METRICS)
+
+    return follow_shares(charts, tally_batch, folder, every)
 
 
 def follow_corrections(charts: DataFrame, games: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -71,19 +77,27 @@ def follow_corrections(charts: DataFrame, games: DataFrame, folder: str, every:
     return follow_shares(charts, tally_changes, folder, every)
 
 
-def stream_pbp_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_pbp_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the ten stored play-by-play metrics current as files of plays arrive."""
     return follow_pbp(stream_table(spark, data_dir, "pbp"), output_dir or new_folder(spark, "pbp-stream"), every)
 
 
-def stream_charted_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_charted_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the ten charted metrics current as charting arrives, against the loaded play log and games."""
     plays, games = read_tables(spark, data_dir, "plays", "games")
     folder = output_dir or new_folder(spark, "charts-stream")
     return follow_charts(stream_table(spark, data_dir, "charts"), plays, games, folder, every)
 
 
-def stream_corrected_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_corrected_shares(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep weekly coverage shares current while re-charted plays take back what their earlier versions added."""
     folder = output_dir or new_folder(spark, "corrections-stream")
-    return follow_corrections(stream_table(spark, data_dir, "charts"), read_table(spark, data_dir, "games"), folder, every)
+    return follow_corrections(
+        stream_table(spark, data_dir, "charts"), read_table(spark, data_dir, "games"), folder, every
+    )

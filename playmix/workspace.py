@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmix.sources.files import literal
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +30,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path`` and return the table."""
     frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal(path))
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
