@@ -28,6 +28,15 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -
     return join_null_safe(frame, groups, keys, "left")
 
 
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out over all tasks ahead of joins that multiply them.
+
+    Adaptive execution sizes tasks by their input. Left alone, it would pack a few rows that are about to become
+    very many into one task; it does not merge partitions whose number was asked for.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. Differing columns are an error."""
     return reduce(DataFrame.unionByName, frames)

@@ -1,11 +1,13 @@
 """Jobs that fill the metric store and keep it current."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.catalog import PBP_METRICS
+from playmix.concurrency import side_by_side
 from playmix.functions.display import storage_name
 from playmix.operators.joins import join_null_safe, union_all
 from playmix.operators.shares import SHARE_COLUMNS, weekly_shares
@@ -33,13 +35,17 @@ def fill_seasons(store: MetricStore, sources: Sources) -> Iterator[int | None]:
     The caller may stop at any point. A season that was only half written has no record, so the next run replaces
     it. The sources are scanned once for all seasons, as charted plays cannot be read by season.
     """
-    finished = [F.col("seas").eqNullSafe(season) for season in store.finished_seasons()]
-    pending = ~F.array_contains(F.array(F.lit(False), *finished), True)
-    tallies = [tally.transform(lambda rows: materialize(rows.where(pending), "tally")) for tally in sources.tallies()]
-    seasons = union_all(tally.frame.select("seas") for tally in tallies).distinct()
-    for (season,) in seasons.orderBy(F.asc_nulls_last("seas")).collect():
-        in_season = F.col("seas").eqNullSafe(season)
-        store.replace_season(union_all(weekly_shares(t.transform(DataFrame.where, in_season)) for t in tallies), season)
+
+    def keep_pending(rows: DataFrame) -> DataFrame:
+        for finished in store.finished_seasons():
+            rows = rows.where(~F.col("seas").eqNullSafe(finished))
+        return materialize(rows, "tally")
+
+    tallies = side_by_side(store.spark, *(partial(tally.transform, keep_pending) for tally in sources.tallies()))
+    pending = union_all(tally.frame.select("seas") for tally in tallies).distinct()
+    for (season,) in pending.orderBy(F.asc_nulls_last("seas")).collect():
+        of_season = [tally.transform(DataFrame.where, F.col("seas").eqNullSafe(season)) for tally in tallies]
+        store.replace_season(union_all(map(weekly_shares, of_season)), season)
         store.mark_finished(season)
         yield season
 

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmix.catalog import STORED_METRICS
+from playmix.concurrency import side_by_side
 from playmix.functions.display import chart_subtitle, chart_title, export_name, label_size, result_color
 from playmix.functions.sql_text import sql_literal
+from playmix.operators.joins import spread
 from playmix.operators.running import running_total
 from playmix.plans.views import (
+    BAR,
     RANK_DECIMALS,
     VIEW,
     open_store,
@@ -108,7 +111,7 @@ def caption_table(slices: DataFrame, requests: DataFrame, teams: DataFrame) -> D
 
 def footer_table(slices: DataFrame, requests: DataFrame, teams: DataFrame, schedules: DataFrame) -> DataFrame:
     """One row per request, week, opponent and game. What a request's switches hide is null."""
-    bars = with_opponent_color(with_games(slices.select(*VIEW, "week", "opp").distinct(), schedules), teams)
+    bars = with_opponent_color(with_games(spread(slices.select(*BAR).distinct(), BAR), schedules), teams)
     result = F.when(F.col("show_scores"), F.col("result"))
     return per_request(bars, requests).select(
         "request_id",
@@ -135,11 +138,18 @@ def write_charts(
 ) -> DataFrame:
     """Write ``segments``, ``legend``, ``footers`` and ``captions`` under ``output_dir`` and return the segments."""
     slices = materialize(requested_slices(shares, requests), "slices")
-    legends = materialize(view_legends(slices, palette), "legends")
-    captions = write_table(caption_table(slices, requests, teams), f"{output_dir}/captions")
-    write_table(legend_table(legends, requests), f"{output_dir}/legend")
-    write_table(footer_table(slices, requests, teams, schedules), f"{output_dir}/footers")
-    return write_table(segment_table(slices, legends, captions), f"{output_dir}/segments")
+    legends, captions, _ = side_by_side(
+        shares.sparkSession,
+        lambda: materialize(view_legends(slices, palette), "legends"),
+        lambda: write_table(caption_table(slices, requests, teams), f"{output_dir}/captions"),
+        lambda: write_table(footer_table(slices, requests, teams, schedules), f"{output_dir}/footers"),
+    )
+    segments, _ = side_by_side(
+        shares.sparkSession,
+        lambda: write_table(segment_table(slices, legends, captions), f"{output_dir}/segments"),
+        lambda: write_table(legend_table(legends, requests), f"{output_dir}/legend"),
+    )
+    return segments
 
 
 def chart_legend(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmix.concurrency import side_by_side
 from playmix.functions.cleaning import week_start
 from playmix.plans.plays import CHARTED_COLUMNS, PLAY_KEY
 from playmix.sources.partitioned import PartitionedTable
@@ -48,15 +49,21 @@ class CurrentCharts:
     def merge(self, delivery: DataFrame) -> None:
         """Upsert a delivery. Rows that are older than the stored version, or were merged before, change nothing."""
         delivery = _with_week(delivery)
-        keyed, unkeyed = delivery.where("pid IS NOT NULL"), delivery.where("pid IS NULL")
-
-        contested = self._current.read().join(keyed.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
-        weeks = self._current.partitions_of(keyed.unionByName(contested))
-        candidates = self._current.read(weeks).unionByName(keyed).drop("charted_week")
+        side_by_side(
+            delivery.sparkSession,
+            lambda: self._upsert(delivery.where("pid IS NOT NULL")),
+            lambda: self._set_aside(delivery.where("pid IS NULL")),
+        )
+
+    def _upsert(self, rows: DataFrame) -> None:
+        contested = self._current.read().join(rows.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
+        weeks = self._current.partitions_of(rows.unionByName(contested))
+        candidates = self._current.read(weeks).unionByName(rows).drop("charted_week")
         self._current.replace(_with_week(latest_versions(candidates)), weeks)
 
-        weeks = self._unkeyed.partitions_of(unkeyed)
-        self._unkeyed.replace(self._unkeyed.read(weeks).unionByName(unkeyed).distinct(), weeks)
+    def _set_aside(self, rows: DataFrame) -> None:
+        weeks = self._unkeyed.partitions_of(rows)
+        self._unkeyed.replace(self._unkeyed.read(weeks).unionByName(rows).distinct(), weeks)
 
 
 def _with_week(charts: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Ingestion: landed pages become typed tables, raw CSV snapshots and a report of bad pages."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmix.concurrency import side_by_side
 from playmix.plans.plays import clean_charts
 from playmix.sources import feeds
 from playmix.sources.feeds import PAGE_COLUMNS, Feed, page_log, read_feed
@@ -23,13 +25,17 @@ def ingest_feeds(pages: DataFrame, wanted: Sequence[Feed], output_dir: str) -> l
     - ``bad_pages/FEED``: every failed or malformed page with its HTTP status, in CSV.
     """
     log = materialize(page_log(pages.where(F.col("feed").isin([feed.name for feed in wanted]))), "page-log")
-    return [_ingest_feed(pages, log, feed, output_dir) for feed in wanted]
+    imports = [partial(_import_records, pages, log, feed, output_dir) for feed in wanted]
+    reports = [partial(_report_bad_pages, log, feed, output_dir) for feed in wanted]
+    return side_by_side(pages.sparkSession, *imports, *reports)[: len(wanted)]
 
 
-def _ingest_feed(pages: DataFrame, log: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
+def _report_bad_pages(log: DataFrame, feed: Feed, output_dir: str) -> None:
     bad_pages = log.where((F.col("feed") == feed.name) & F.col("state").isin("failed", "malformed"))
     write_snapshot(bad_pages.drop("records"), f"{output_dir}/bad_pages", feed.name)
 
+
+def _import_records(pages: DataFrame, log: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     records = write_table(read_feed(pages, feed, log), f"{output_dir}/records/{feed.name}")
     if feed.snapshot:
         folders = ["season"] if feed.seasonal else []

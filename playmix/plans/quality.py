@@ -1,10 +1,14 @@
 """Data-quality reports: what the metrics drop, double or misplace, and why."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmix import catalog
-from playmix.functions.cleaning import is_present, plain_decimal, standard_team_code
+from playmix.concurrency import side_by_side
+from playmix.functions.cleaning import PLAIN_DECIMAL, is_present, standard_team_code
 from playmix.operators.serials import count_serials
 from playmix.plans.metrics import Sources
 from playmix.plans.plays import PLAY_KEY, is_late, offense_plays
@@ -44,16 +48,13 @@ def audit_fanout(charts: DataFrame, plays: DataFrame, games: DataFrame) -> DataF
     )
 
 
-def with_failed_checks(charts: DataFrame, games: DataFrame) -> DataFrame:
-    """Add ``reasons``, the checks that a raw charted row fails; empty for a clean row."""
-    dated = games.where("seas IS NOT NULL AND week IS NOT NULL")
-    # Few games lack a date. Joining those rather than all games usually spares shuffling the charted rows.
-    undated = materialize(charts.select("gid").distinct().subtract(dated.select("gid")), "undated-games")
+def chart_checks() -> dict[str, Column]:
+    """When a raw charted row fails, by reason. The column ``undated`` marks the rows of games without a week."""
 
     def bad_time(column: str) -> Column:
-        return is_present(column) & plain_decimal(F.col(column)).isNull()
+        return is_present(column) & ~F.col(column).rlike(PLAIN_DECIMAL)
 
-    checks = {
+    return {
         "no_pid": F.col("pid").isNull(),
         "no_side": ~(is_present("off") & is_present("def")),
         "no_game": F.col("undated"),
@@ -61,17 +62,25 @@ def with_failed_checks(charts: DataFrame, games: DataFrame) -> DataFrame:
         "bad_flag": F.expr("pap NOT IN (0, 1) OR qbp NOT IN (0, 1)"),
         "bad_count": F.expr("pru NOT BETWEEN 0 AND 11 OR box NOT BETWEEN 0 AND 11"),
     }
-    failed = F.concat_ws(" ", *(F.when(check, reason) for reason, check in checks.items()))
-    reasons = F.when(failed != "", F.split(failed, " ")).otherwise(F.array())
-    flagged = charts.join(undated.withColumn("undated", F.lit(True)), "gid", "left")
-    return flagged.select(*charts.columns, reasons.alias("reasons"))
 
 
 def quarantine_charts(charts: DataFrame, games: DataFrame, output_dir: str) -> DataFrame:
-    """Write every charted row to either ``clean`` or ``quarantine`` under ``output_dir``, and return the latter."""
-    checked = with_failed_checks(charts, games)
-    write_table(checked.where("size(reasons) = 0").drop("reasons"), f"{output_dir}/clean")
-    return write_table(checked.where("size(reasons) > 0"), f"{output_dir}/quarantine")
+    """Write every charted row to ``clean``, or with its ``reasons`` to ``quarantine``, and return the latter."""
+    dated = games.where("seas IS NOT NULL AND week IS NOT NULL")
+    # Few games lack a date. Joining those rather than all games usually spares shuffling the charted rows.
+    undated = materialize(charts.select("gid").distinct().subtract(dated.select("gid")), "undated-games")
+    marked = charts.join(undated.withColumn("undated", F.lit(True)), "gid", "left")
+
+    checks = chart_checks()
+    fails = reduce(or_, checks.values()).eqNullSafe(True)
+    reasons = F.array_compact(F.array(*(F.when(check, reason) for reason, check in checks.items())))
+    failing = marked.where(fails).select(*charts.columns, reasons.alias("reasons"))
+    quarantined, _ = side_by_side(
+        charts.sparkSession,
+        lambda: write_table(failing, f"{output_dir}/quarantine"),
+        lambda: write_table(marked.where(~fails).select(*charts.columns), f"{output_dir}/clean"),
+    )
+    return quarantined
 
 
 def account_for_rows(pbp: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmix.catalog import AIR_YARDS, MENU_METRICS, STORED_METRICS
 from playmix.functions.display import game_result, percent_label, score_text
 from playmix.operators.classify import Metric
-from playmix.operators.joins import join_null_safe
+from playmix.operators.joins import join_null_safe, spread
 from playmix.operators.running import running_total
 from playmix.operators.shares import SHARE_COLUMNS
 from playmix.plans.metrics import Sources
@@ -23,6 +23,7 @@ from playmix.workspace import materialize, new_folder
 
 TEAM_METRIC = ["team", "metric_type", "seas"]
 VIEW = [*TEAM_METRIC, "week_lo", "week_hi"]
+BAR = [*VIEW, "week", "opp"]
 
 # What the dashboard opens with.
 DEFAULT_METRIC = AIR_YARDS
@@ -110,7 +111,8 @@ def with_games(frame: DataFrame, schedules: DataFrame) -> DataFrame:
 def answer_requests(shares: DataFrame, requests: DataFrame, teams: DataFrame, schedules: DataFrame) -> DataFrame:
     """One row per request, row of its slice and game of that week."""
     slices = requested_slices(shares, requests)
-    rows = with_games(with_rate_labels(slices, summarize_categories(slices)), schedules)
+    labelled = with_rate_labels(slices, summarize_categories(slices))
+    rows = with_games(spread(labelled, [*BAR, "category"]), schedules)
     answered = per_request(rows, with_team_details(requests, teams))
     shown = ["request_id", "week", "opp", "category", "game_id", "plays", "rate", "avg_rate", "rate2"]
     return answered.select(*shown, *TEAM_DETAILS, *GAME_DETAILS)
