@@ -1,14 +1,16 @@
 """Expressions over JSON text: strict checks, typed parsing and flattening."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType, StructType, VariantType
+from pyspark.sql.types import DataType, IntegralType, StructType, VariantType
 
 # Spark's parser accepts both of these by default; JSON does not.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def record_count(body: Column) -> Column:
     """The number of objects in a well-formed JSON array of objects; null for any other text."""
@@ -23,8 +25,15 @@ def record_count(body: Column) -> Column:
         ended = (F.size(pair) == 2) & (F.get(F.get(pair, 1), 0)["end of page"] == marker)
         return F.when(ended & F.forall(records, lambda record: record.isNotNull()), F.size(records))
 
-    # A lambda's argument is computed once, however often it is used.
-    return F.transform(F.array(parsed), count)[0]
+    return _once(parsed, count)
+
+
+def mark_strings(document: Column) -> Column:
+    """Well-formed JSON with a quote put at the start of every string and key.
+
+    Values read from it as text show their JSON type in their first character, which tells "1" from 1.
+    """
+    return F.regexp_replace(document, STRING_TOKEN, r'"\\"$1"')
 
 
 def parse_records(body: Column, record: StructType) -> Column:
@@ -45,23 +54,30 @@ def flatten_record(value: Column, record: StructType, prefix: str = "") -> Itera
         elif isinstance(field.dataType, VariantType):
             yield _as_text(leaf).alias(name)
         elif isinstance(field.dataType, IntegralType):
-            whole = leaf.try_cast(field.dataType)
-            yield F.when(whole == leaf, whole).alias(name)
+            yield _as_whole_number(leaf, field.dataType).alias(name)
         else:
             yield leaf.alias(name)
 
 
 def _wire_type(declared: DataType) -> str:
-    """The type to parse a value as. Whole numbers are read more widely, since JSON may spell 4 as 4.0."""
+    """The type to parse a value as. Whole numbers are read as text, since a feed may send 4.0 or "4" for 4."""
     if isinstance(declared, StructType):
         return f"STRUCT<{', '.join(f'`{field.name}`: {_wire_type(field.dataType)}' for field in declared)}>"
-    if isinstance(declared, IntegralType):
-        return "DECIMAL(38, 18)" if isinstance(declared, LongType) else "DOUBLE"
-    return declared.simpleString()
+    return "STRING" if isinstance(declared, IntegralType) else declared.simpleString()
+
+
+def _as_whole_number(text: Column, declared: DataType) -> Column:
+    exact = text.try_cast("DECIMAL(38, 18)")
+    return F.coalesce(text.try_cast(declared), F.when(exact == F.floor(exact), exact.try_cast(declared)))
 
 
 def _as_text(value: Column) -> Column:
     """Text as it is, and a number as a plain numeral even if it came with an exponent."""
-    text = value.try_cast("string")
     in_full = F.regexp_replace(F.format_string("%.340f", value.try_cast("double")), r"\.?0+$", "")
-    return F.when(text.contains("E") & (F.schema_of_variant(value) == "DOUBLE"), in_full).otherwise(text)
+    is_float = F.schema_of_variant(value) == "DOUBLE"
+    return _once(value.try_cast("string"), lambda text: F.when(text.contains("E") & is_float, in_full).otherwise(text))
+
+
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, computing ``costly`` a single time however often ``use`` mentions it."""
+    return F.transform(F.array(costly), use)[0]

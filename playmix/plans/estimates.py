@@ -116,7 +116,7 @@ def share_standard_errors(
     spark: SparkSession, data_dir: str, metric: Metric = AIR_YARDS, seed: int = SEED
 ) -> DataFrame:
     """How uncertain each team's season shares are, so that noise is not read as a tendency."""
-    (weekly,) = Sources.read(spark, data_dir).tallies([metric], ("seas", "team", "week"))
+    (weekly,) = Sources.read(spark, data_dir, [metric]).tallies(by=("seas", "team", "week"))
     return resample_weeks(weekly, seed).drop("metric_type")
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmix.functions.json_text import STRICT
+from playmix.functions.json_text import STRICT, mark_strings
 from playmix.operators.joins import join_null_safe, union_all
 from playmix.sources.feeds import PAGE, PAGED_FEEDS, PULL, page_log, page_records, walk_pulls
 from playmix.sources.tables import read_table
 from playmix.workspace import materialize
 
+OBJECT = "MAP<STRING, STRING>"
+
 # How the JSON text of a value begins, for each kind of leaf.
 LEAF_KINDS = {"number": "-0123456789", "text": '"', "null": "n", "other": "tf["}
 
@@ -31,7 +33,7 @@ def summarize_pulls(pages: DataFrame) -> DataFrame:
 
 def find_drift(pages: DataFrame) -> DataFrame:
     """One row per page and top-level field that it has and its pull's first good page lacks, or the reverse."""
-    keys = F.transform(F.from_json("body", "ARRAY<MAP<STRING, STRING>>", STRICT), F.map_keys)
+    keys = F.transform(F.from_json("body", f"ARRAY<{OBJECT}>", STRICT), F.map_keys)
     fields = F.array_sort(F.array_distinct(F.flatten(keys)))
     good = pages.where(page_records() > 0)
     shapes = materialize(good.select(*PAGE, fields.alias("fields")).distinct(), "page-fields")
@@ -51,17 +53,16 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     only once in the next pass.
     """
     good = pages.select(*PAGE, "body").dropDuplicates(PAGE).where(page_records() > 0)
-    records = good.select("feed", F.explode(F.from_json("body", "ARRAY<MAP<STRING, VARIANT>>")).alias("members"))
-    members = records.selectExpr("feed", "explode(members) AS (path, value)", "1L AS copies")
+    records = F.explode(F.from_json(mark_strings(F.col("body")), f"ARRAY<{OBJECT}>"))
+    objects = good.select("feed", F.lit("").alias("prefix"), F.lit(1).alias("copies"), records.alias("members"))
     levels = []
     while True:
-        level = materialize(_count_members(members), "field-level")
+        level = materialize(_count_members(objects), "field-level")
         levels.append(level.where("nested IS NULL"))
         nested = level.where("nested IS NOT NULL")
         if nested.isEmpty():
             break
-        members = nested.selectExpr("*", "explode(from_json(nested, 'MAP<STRING, VARIANT>')) AS (name, value)")
-        members = members.selectExpr("feed", "concat(path, '.', name) AS path", "value", "copies")
+        objects = nested.withColumns({"prefix": F.expr("concat(path, '.')"), "members": F.from_json("nested", OBJECT)})
     counts = [
         F.sum(F.when(F.col("initial").isin(*initials), F.col("copies")).otherwise(0)).alias(f"{kind}_values")
         for kind, initials in LEAF_KINDS.items()
@@ -69,14 +70,16 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     return union_all(levels).groupBy("feed", "path").agg(*counts)
 
 
-def _count_members(members: DataFrame) -> DataFrame:
+def _count_members(objects: DataFrame) -> DataFrame:
     """Count values by path and by the ``initial`` of their JSON text. An object keeps its text as ``nested``."""
-    return (
-        members.withColumn("text", F.expr("coalesce(to_json(value), 'null')"))
-        .withColumn("initial", F.expr("left(text, 1)"))
-        .groupBy("feed", "path", "initial", F.expr("IF(initial = '{', text, NULL) AS nested"))
-        .agg(F.sum("copies").alias("copies"))
+    members = objects.selectExpr("feed", "prefix", "copies", "explode(members) AS (marked_key, value)").selectExpr(
+        "feed",
+        "concat(prefix, substr(marked_key, 2)) AS path",
+        "left(coalesce(value, 'null'), 1) AS initial",
+        "IF(startswith(value, '{'), value, NULL) AS nested",
+        "copies",
     )
+    return members.groupBy("feed", "path", "initial", "nested").agg(F.sum("copies").alias("copies"))
 
 
 def feed_pull_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,23 @@ FROM (SELECT *, CASE WHEN json_type(document) = 'ARRAY' THEN json_extract(docume
             FROM feed_pages))
 """
 
-KEPT_PAGES = f"""
-WITH RECURSIVE good AS (SELECT * FROM ({PAGE_STATES}) WHERE state = 'good'),
-walk AS (SELECT * FROM good WHERE start = 0
-         UNION ALL
-         SELECT good.* FROM walk JOIN good USING (run_id, feed)
-         WHERE good.start = walk.start + 1000 AND good.feed IN ('charts', 'plays', 'participation'))
-SELECT * FROM walk
-"""
+
+def walk(same_pull: str) -> str:
+    """SQL for the good pages that follow on from page 0 among those that agree in the columns ``same_pull``."""
+    return f"""
+    WITH RECURSIVE good AS (SELECT *, row({same_pull}) AS pull FROM ({PAGE_STATES}) WHERE state = 'good'),
+    walk AS (SELECT * FROM good WHERE start = 0
+             UNION ALL
+             SELECT good.* FROM walk JOIN good ON good.pull IS NOT DISTINCT FROM walk.pull
+             WHERE good.start = walk.start + 1000 AND good.feed IN ('charts', 'plays', 'participation'))
+    SELECT * FROM walk
+    """
+
+
+KEPT_PAGES = walk("run_id, feed")
 
 CURRENT_PAGES = f"""
-SELECT * FROM ({KEPT_PAGES}) k
+SELECT * FROM ({walk("run_id, feed, league, season")}) k
 WHERE run_id = (SELECT max(run_id) FROM feed_pages p
                 WHERE p.feed = k.feed AND p.league = k.league AND p.season IS NOT DISTINCT FROM k.season)
 """

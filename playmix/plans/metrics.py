@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix import catalog
-from playmix.operators.classify import OFFENSE, Metric
+from playmix.operators.classify import Metric
 from playmix.operators.joins import join_null_safe, union_all
 from playmix.operators.shares import MATCHUP, weekly_shares
 from playmix.operators.tally import Tally, assign_slots
@@ -20,7 +20,8 @@ from playmix.plans.plays import (
     weigh_by_games,
     weigh_by_play_log,
 )
-from playmix.sources.tables import read_table, read_tables
+from playmix.sources.schemas import TABLES
+from playmix.sources.tables import no_rows, read_table
 
 GAME_SIDE = ("gid", "off", "def")
 
@@ -50,62 +51,64 @@ def place_games(per_game: Tally, games: DataFrame, by: Sequence[str] = MATCHUP)
 
 @dataclass(frozen=True)
 class Sources:
-    """The four tables behind the metrics. ``charts`` has standard team codes and numeric times."""
+    """Some metrics with the four tables behind them. ``charts`` has standard team codes and numeric times."""
 
     charts: DataFrame
     plays: DataFrame
     games: DataFrame
     pbp: DataFrame
+    metrics: Sequence[Metric] = catalog.STORED_METRICS
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
-        """The sources in an input folder."""
-        charts, plays, games, pbp = read_tables(spark, data_dir, "charts", "plays", "games", "pbp")
-        return cls(clean_charts(charts), plays, games, pbp)
+    def read(cls, spark: SparkSession, data_dir: str, metrics: Sequence[Metric] = catalog.STORED_METRICS) -> "Sources":
+        """The sources in an input folder, which need not hold the tables that none of the metrics reads."""
+
+        def table(name: str) -> DataFrame:
+            needed = any(metric.charted == (name != "pbp") for metric in metrics)
+            return read_table(spark, data_dir, name) if needed else no_rows(spark, TABLES[name])
+
+        return cls(clean_charts(table("charts")), table("plays"), table("games"), table("pbp"), metrics)
 
     def of_season(self, season: int | None) -> "Sources":
         """Only what counts towards one season. Charted plays carry no season, so they go by their game."""
         games = self.games.where(F.col("seas") == season)
-        charts, plays = (join_null_safe(rows, games, ["gid"], "left_semi") for rows in (self.charts, self.plays))
-        return Sources(charts, plays, games, self.pbp.where(F.col("season") == season))
+        charts = join_null_safe(self.charts, games, ["gid"], "left_semi")
+        return replace(self, charts=charts, games=games, pbp=self.pbp.where(F.col("season") == season))
 
-    def of_team(self, team: str, metric: Metric) -> "Sources":
-        """Without the plays that cannot affect one team's shares of a metric."""
-        if metric.of_opponent:
+    def of_team(self, team: str) -> "Sources":
+        """Without the plays that cannot affect one team's share rows."""
+        if any(metric.of_opponent for metric in self.metrics):
             return self
-        pbp_side = "posteam" if metric.side == OFFENSE else "defteam"
-        charts, pbp = self.charts.where(F.col(metric.side) == team), self.pbp.where(F.col(pbp_side) == team)
+        charts = self.charts.where((F.col("off") == team) | (F.col("def") == team))
+        pbp = self.pbp.where((F.col("posteam") == team) | (F.col("defteam") == team))
         return replace(self, charts=charts, pbp=pbp)
 
-    def tallies(self, metrics: Sequence[Metric] = catalog.STORED_METRICS, by: Sequence[str] = MATCHUP) -> list[Tally]:
+    def tallies(self, by: Sequence[str] = MATCHUP) -> list[Tally]:
         """One tally for each source that the metrics need. Each table is scanned once."""
         tallies = []
-        if charted := [metric for metric in metrics if metric.charted]:
+        if charted := [metric for metric in self.metrics if metric.charted]:
             tallies.append(tally_charts(self.charts, repeated_plays(self.plays), self.games, charted, by))
-        if public := [metric for metric in metrics if not metric.charted]:
+        if public := [metric for metric in self.metrics if not metric.charted]:
             tallies.append(tally_pbp(self.pbp, public, by))
         return tallies
 
-    def shares(self, metrics: Sequence[Metric] = catalog.STORED_METRICS) -> DataFrame:
+    def shares(self) -> DataFrame:
         """One row per metric, season, team, opponent, week and category, with its ``plays`` and ``rate``."""
-        return union_all(weekly_shares(tally) for tally in self.tallies(metrics))
+        return union_all(weekly_shares(tally) for tally in self.tallies())
 
-    def categories(self, by: Sequence[str], metrics: Sequence[Metric] = catalog.STORED_METRICS) -> DataFrame:
+    def categories(self, by: Sequence[str]) -> DataFrame:
         """``plays`` per group, metric and category, with the group's ``total`` for the metric."""
-        return union_all(tally.categories() for tally in self.tallies(metrics, by))
+        return union_all(tally.categories() for tally in self.tallies(by))
 
 
 def metric_shares(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
     """The weekly shares of any one metric, from the catalogue or the caller's own."""
-    if metric.charted:
-        return Sources.read(spark, data_dir).shares([metric])
-    return weekly_shares(tally_pbp(read_table(spark, data_dir, "pbp"), [metric]))
+    return Sources.read(spark, data_dir, [metric]).shares()
 
 
 def defense_faced_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stored play-by-play metrics with the sides swapped: what each defence faced each week."""
-    faced = [metric.from_other_side() for metric in catalog.PBP_METRICS]
-    return weekly_shares(tally_pbp(read_table(spark, data_dir, "pbp"), faced))
+    return Sources.read(spark, data_dir, [metric.from_other_side() for metric in catalog.PBP_METRICS]).shares()
 
 
 def metric_run_concepts(spark: SparkSession, data_dir: str) -> DataFrame:

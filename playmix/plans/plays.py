@@ -8,6 +8,7 @@ from playmix.functions.cleaning import hours_between, nan_as_null, plain_decimal
 from playmix.operators.joins import join_null_safe, with_group_totals
 from playmix.operators.serials import repeated_serials
 from playmix.sources.tables import read_table, read_tables
+from playmix.workspace import materialize
 
 PLAY_KEY = ["gid", "pid"]
 CHARTED_TIMES = ["ttp", "ttpr"]
@@ -77,8 +78,12 @@ def attach_games(frame: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def repeated_plays(plays: DataFrame) -> DataFrame:
-    """The keys that the play log holds more than once, about one in a hundred, with their ``log_rows``."""
-    return repeated_serials(plays, ["gid"], "pid").withColumnRenamed("rows", "log_rows")
+    """The keys that the play log holds more than once, about one in a hundred, with their ``log_rows``.
+
+    They are written down first. If they turn out few enough to broadcast, the charted plays are not shuffled at all.
+    """
+    repeats = repeated_serials(plays, ["gid"], "pid").withColumnRenamed("rows", "log_rows")
+    return materialize(repeats, "repeated-plays")
 
 
 def weigh_by_play_log(charts: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ SELECT c.gid, c.pid, g.seas, g.week, {standard_code("c.off")} AS off, {standard_
        p.off AS off_y, p.def AS def_y, p.type AS type_y, concept, shell, rte,
        {seconds("ttp")} AS ttp, {seconds("ttpr")} AS ttpr, pap, qbp, pru, box, qb_pos
 FROM charts c
-LEFT JOIN plays p ON c.gid = p.gid AND c.pid IS NOT DISTINCT FROM p.pid
-LEFT JOIN games g ON c.gid = g.gid
+LEFT JOIN plays p ON c.gid IS NOT DISTINCT FROM p.gid AND c.pid IS NOT DISTINCT FROM p.pid
+LEFT JOIN games g ON c.gid IS NOT DISTINCT FROM g.gid
 """
 
 SNAP_COUNTS = f"""

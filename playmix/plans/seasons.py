@@ -5,12 +5,10 @@ The functions take *season counts*: one row per ``metric_type``, ``seas``, ``tea
 fourteen rows at most.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmix.catalog import RUN_CONCEPTS, RUN_GAP, STORED_METRICS
+from playmix.catalog import RUN_CONCEPTS, RUN_GAP
 from playmix.operators.classify import Metric
 from playmix.operators.joins import join_null_safe
 from playmix.plans.metrics import Sources
@@ -27,9 +25,9 @@ ROLLUP_LEVELS = {
 }
 
 
-def season_counts(sources: Sources, metrics: Sequence[Metric] = STORED_METRICS) -> DataFrame:
+def season_counts(sources: Sources) -> DataFrame:
     """Season counts straight from the plays, without making the weekly rows first."""
-    return sources.categories(("seas", "team"), metrics).where("seas IS NOT NULL AND team IS NOT NULL")
+    return sources.categories(by=("seas", "team")).where("seas IS NOT NULL AND team IS NOT NULL")
 
 
 def compare_with_league(counts: DataFrame, teams: DataFrame) -> DataFrame:
@@ -112,9 +110,9 @@ def category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def division_rollup(spark: SparkSession, data_dir: str, metric: Metric = RUN_GAP) -> DataFrame:
     """Season shares of one metric for teams, divisions, leagues and everyone, in one table to drill down in."""
-    return roll_up(season_counts(Sources.read(spark, data_dir), [metric]), read_table(spark, data_dir, "teams"))
+    return roll_up(season_counts(Sources.read(spark, data_dir, [metric])), read_table(spark, data_dir, "teams"))
 
 
 def season_over_season(spark: SparkSession, data_dir: str, metric: Metric = RUN_CONCEPTS) -> DataFrame:
     """How each team's mix moved since the season before, including categories it adopted or gave up."""
-    return compare_with_last_season(season_counts(Sources.read(spark, data_dir), [metric]))
+    return compare_with_last_season(season_counts(Sources.read(spark, data_dir, [metric])))

@@ -124,7 +124,7 @@ def weekly_event_shares(events: DataFrame, entity: str, time: str, category: str
 
 def rolling_shares(spark: SparkSession, data_dir: str, metric: Metric = SHELL_COVERAGES, span: int = 4) -> DataFrame:
     """A team's weekly mix smoothed over the last few weeks, by default each defence's coverages over four."""
-    (weekly,) = Sources.read(spark, data_dir).tallies([metric], TEAM_WEEK)
+    (weekly,) = Sources.read(spark, data_dir, [metric]).tallies(by=TEAM_WEEK)
     return roll_weeks(weekly, span).drop("metric_type")
 
 

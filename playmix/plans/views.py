@@ -189,9 +189,9 @@ def default_team_view(
     weeks: tuple[int, int] = REGULAR_SEASON,
 ) -> DataFrame:
     """One view straight from the plays, without a store. The defaults give the dashboard's opening view."""
-    sources = Sources.read(spark, data_dir)
+    sources = Sources.read(spark, data_dir, [metric])
     season = current_season(sources.pbp) if season is None else season
-    shares = sources.of_season(season).of_team(team, metric).shares([metric]).where(F.col("team") == team)
+    shares = sources.of_season(season).of_team(team).shares().where(F.col("team") == team)
     rows = materialize(slices_of_weeks(shares, weeks), "slice")
     ranked = rank_rows(with_rate_labels(rows, summarize_categories(rows)))
     shown = ["seas", "week", "opp", "category", "plays", "rate", "avg_rate", "rate2", "team_name", "row_rank"]
@@ -205,7 +205,7 @@ def publish_team_views(
     if store_dir:
         shares = MetricStore(spark, store_dir).read_metrics([metric.name for metric in MENU_METRICS])
     else:
-        shares = Sources.read(spark, data_dir).shares(MENU_METRICS)
+        shares = Sources.read(spark, data_dir, MENU_METRICS).shares()
     path = f"{output_dir or new_folder(spark, 'published')}/team_views"
     table = PartitionedTable(spark, path, PUBLISHED_VIEWS, ("metric_type", "seas"))
     table.overwrite(season_views(shares, *read_tables(spark, data_dir, "teams", "schedules")))

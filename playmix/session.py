@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A micro-batch or a season of a backfill runs more generated classes than Spark keeps compiled by default.
+STARTUP = {"spark.sql.codegen.cache.maxEntries": "2000"}
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,7 +24,7 @@ TUNING = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and the cluster's own configuration both win over ``TUNING``."""
-    builder = SparkSession.builder.appName("playmix").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("playmix").config(map={**STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in TUNING.items():

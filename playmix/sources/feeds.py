@@ -5,6 +5,7 @@ absent, failed, malformed or empty. Which pages those are is worked out on a log
 bodies move only once they are known to count.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,7 +104,7 @@ def page_log(pages: DataFrame) -> DataFrame:
     return counted.distinct().withColumn("state", F.expr(state))
 
 
-def walk_pulls(log: DataFrame) -> DataFrame:
+def walk_pulls(log: DataFrame, pull: Sequence[str] = PULL) -> DataFrame:
     """Add to a page log where each pull stops (``stop``, ``stop_state``) and whether a page is ``kept``.
 
     The first bad offset is 0, a landed page or the one after a landed page. Taking the least of those that are not
@@ -113,20 +114,21 @@ def walk_pulls(log: DataFrame) -> DataFrame:
     unknown = F.lit(None).cast("string")
     candidates = [(F.lit(0).cast("bigint"), unknown), (offset, F.col("state")), (offset + PAGE_SIZE, unknown)]
     stops = (
-        log.select(*PULL, F.inline(F.array(*(F.struct(o.alias("stop"), s.alias("state")) for o, s in candidates))))
-        .groupBy(*PULL, "stop")
+        log.select(*pull, F.inline(F.array(*(F.struct(o.alias("stop"), s.alias("state")) for o, s in candidates))))
+        .groupBy(*pull, "stop")
         .agg(F.coalesce(F.max("state"), F.lit("absent")).alias("stop_state"))
         .where("stop IS NOT NULL AND stop_state <> 'good'")
-        .groupBy(*PULL)
+        .groupBy(*pull)
         .agg(F.min("stop").alias("stop"), F.min_by("stop_state", "stop").alias("stop_state"))
     )
-    return join_null_safe(log, stops, PULL, "left").withColumn("kept", is_in_sequence() & F.expr("start < stop"))
+    return join_null_safe(log, stops, pull, "left").withColumn("kept", is_in_sequence() & F.expr("start < stop"))
 
 
 def current_pages(log: DataFrame) -> DataFrame:
     """The kept pages of the latest pull of each feed, league and season. An earlier pull never stands in."""
-    latest = with_group_totals(log, ["feed", "league", "season"], latest_run=F.max("run_id"))
-    return walk_pulls(latest.where("run_id = latest_run").drop("latest_run")).where("kept")
+    subject = ["feed", "league", "season"]
+    latest = with_group_totals(log, subject, latest_run=F.max("run_id")).where("run_id = latest_run")
+    return walk_pulls(latest.drop("latest_run"), ["run_id", *subject]).where("kept")
 
 
 def page_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:

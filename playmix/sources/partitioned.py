@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmix.operators.joins import join_null_safe
 from playmix.sources.files import glob, literal
+from playmix.sources.tables import no_rows
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -30,10 +31,11 @@ class PartitionedTable:
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or only some partitions; no rows where nothing has been written yet."""
         folders = glob(self.spark, literal(self.path)) if partitions is None else self._glob(partitions)
+        declared = no_rows(self.spark, self.schema)
         if not folders:
-            return self._no_rows()
+            return declared
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(literal, folders)).select(*self._no_rows().columns)
+        return reader.parquet(*map(literal, folders)).select(*declared.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. There is a folder for each, so they are few."""
@@ -50,7 +52,7 @@ class PartitionedTable:
         # Dynamic overwrite passes over a partition without new rows, which shows in its files keeping their names.
         passed_over = old_files.intersection(self._glob(partitions, "/part-*")) if old_files else ()
         for folder in {file.rpartition("/")[0] for file in passed_over}:
-            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+            no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` in place of those with the same key, which must include the partition columns.
@@ -72,6 +74,3 @@ class PartitionedTable:
 
         any_of = "{" + ",".join(map(pattern, partitions)) + "}"
         return glob(self.spark, f"{literal(self.path)}/{any_of}{suffix}") if partitions else []
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet().limit(0)

@@ -3,6 +3,7 @@
 Null is written as NA and empty text as "", so the only value that does not survive is the text 'NA'.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ ROWS_PER_FILE = 2_000_000
 
 
 def write_snapshot(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one."""
+    """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one but nothing beside it."""
+    if not re.fullmatch(r"\w[\w-]*", name):
+        raise ValueError(f"A snapshot's name must be a plain word, not {name!r}.")
     writer = rows.write.partitionBy(*partition_by).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(f"{folder}/{name}")
 

@@ -1,6 +1,7 @@
 """The input folder: one Parquet file, or folder of Parquet files, called ``NAME.parquet`` for each table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playmix.sources.files import literal
 from playmix.sources.schemas import TABLES
@@ -16,6 +17,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The files of an input table as they arrive. A backlog is worked off ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from playmix.operators.joins import join_null_safe
 from playmix.sources.files import glob, literal
+from playmix.sources.tables import no_rows
 from playmix.workspace import write_table
 
 
@@ -52,8 +53,9 @@ class BatchTable:
             folders = glob(self.spark, f"{literal(self.path)}/batch=*")
         else:
             folders = [f"{self.path}/batch={batch_id}" for batch_id in batch_ids]
-        rows = self.spark.read.schema(schema).parquet(*map(literal, folders))
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(literal, folders))
 
 
 class History:

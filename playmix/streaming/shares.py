@@ -19,7 +19,7 @@ from playmix.plans.plays import PLAY_KEY, clean_charts, repeated_plays, sided_ch
 from playmix.sources.store import share_table
 from playmix.sources.tables import read_table, read_tables, stream_table
 from playmix.streaming.batches import History, run_batches
-from playmix.workspace import materialize, new_folder
+from playmix.workspace import new_folder
 
 
 def follow_shares(
@@ -48,7 +48,7 @@ def follow_charts(
     charts: DataFrame, plays: DataFrame, games: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
     """The charted metrics of a stream of raw charting. The play log is reduced once, not once per batch."""
-    repeats = materialize(repeated_plays(plays), "repeated-plays")
+    repeats = repeated_plays(plays)
 
     def tally_batch(batch: DataFrame, _: int) -> Tally:
         return tally_charts(clean_charts(batch), repeats, games, CHARTED_METRICS)

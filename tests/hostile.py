@@ -153,7 +153,8 @@ class Generator:
                 for start in self.random.sample([0, 1000, 2000, 3000, 4000, 500, 1500, -1000], 7):
                     good = json.dumps([self.record(feed) for _ in range(self.random.choice([1, 2, 30]))])
                     page = self.row(status=[200] * 18 + [503, None], body=[good] * 60 + broken)
-                    pages.append(pull | {"feed": feed, "start": start} | page)
+                    misfiled = {"season": None} if self.random.random() < 0.05 else {}
+                    pages.append(pull | {"feed": feed, "start": start} | page | misfiled)
         return self.with_copies(pages)
 
     def scheduled_game(self) -> dict:

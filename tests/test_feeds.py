@@ -57,7 +57,8 @@ def test_values_are_typed_by_the_declared_schema(spark, tmp_path):
         {"pid": 2.5, "shell": "", "ttp": "1e1", "pru": 3000000000},
         {"pid": 1e30, "shell": null, "ttp": " +2 ", "pru": "many", "off": "NYG"},
         {"pid": [1], "ttp": 1.5E20, "pru": {"n": 1}, "PRU": 5, "off": ""},
-        {"pid": true, "ttp": true, "pru": ""}
+        {"pid": true, "ttp": true, "pru": ""},
+        {"pid": 900000156886.0, "ttp": 3, "pru": "4"}
     ]"""
     rows = ingest.ingest_charts_feed(spark, write_tables(tmp_path, feed_pages=[{"body": body}]))
     assert values(rows, "position", "pid", "shell", "ttp", "pru", "off") == [
@@ -67,6 +68,7 @@ def test_values_are_typed_by_the_declared_schema(spark, tmp_path):
         (4, None, None, 2.0, None, "NYG"),
         (5, None, None, 1.5e20, None, ""),
         (6, None, None, None, None, None),
+        (7, 900000156886, None, 3.0, 4, None),
     ]
 
 
@@ -96,6 +98,11 @@ def test_an_earlier_run_never_stands_in_for_a_failed_one(spark):
     assert values(feeds.read_feed(pages, feeds.GAMES), "gid") == [(3,)]
 
 
+def test_a_page_filed_under_another_season_leaves_a_hole(spark):
+    pages = frame(spark, "feed_pages", [page({"pid": 1}), page({"pid": 2}, season=None), page({"pid": 3})])
+    assert values(feeds.read_feed(pages, feeds.CHARTS), "pid") == [(1,)]
+
+
 def test_nested_fields_have_dots_in_the_snapshot_and_underscores_in_the_table(spark, tmp_path):
     records = {"id": 1, "draft": {"pick": {"number": 3}}}, {"id": 2, "draft": None}, {"id": 3, "draft": {"pick": 7}}
     data_dir = write_tables(tmp_path, feed_pages=[page(*records, feed="players", season=None)])
@@ -144,6 +151,13 @@ def test_the_profile_goes_to_any_depth(spark):
     assert counts == [("a", 1, 1, 1, 1), ("a.b.c.d.e", 2, 0, 0, 0)]
 
 
+def test_the_profile_copes_with_repeated_keys_and_heavy_escaping(spark):
+    awkward = page({'q"\\': '\\"' * 50_000, "": {"": ""}})
+    pages = frame(spark, "feed_pages", [{"body": '[{"o": {"a": 1, "a": "1"}}]'}, awkward])
+    counts = values(feed_audits.profile_fields(pages), "path", "number_values", "text_values")
+    assert counts == [(".", 0, 1), ("o.a", 1, 1), ('q"\\', 0, 1)]
+
+
 def test_any_text_survives_a_snapshot(spark, tmp_path):
     pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "😀", " ", "﻿", "\0", "N", "x", "null"]
     chance = random.Random(3)
@@ -166,3 +180,9 @@ def test_a_snapshot_with_other_columns_is_refused(spark, tmp_path):
     write_snapshot(frame(spark, "games", [{}]), str(tmp_path), "games")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_snapshot(spark, str(tmp_path), "games", "gid BIGINT, week INT, seas INT").collect()
+
+
+@pytest.mark.parametrize("name", ["", ".", "../other"])
+def test_a_snapshot_cannot_replace_the_folder_it_is_given(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="plain word"):
+        write_snapshot(spark.range(1), str(tmp_path / "snapshots"), name)

@@ -107,6 +107,11 @@ def test_a_metric_of_ones_own(spark):
     ]
 
 
+def test_a_metric_needs_only_the_tables_of_its_source(spark, tmp_path):
+    frame(spark, "pbp", [{}]).write.parquet(str(tmp_path / "pbp.parquet"))
+    assert values(metrics.metric_downs(spark, str(tmp_path)), "category", "rate") == [("1st", 1.0)]
+
+
 def test_negative_weights_take_plays_back(spark):
     plays = live_plays(frame(spark, "pbp", [{"down": 1}, {"down": 2}, {"down": 2}]))
     signed = plays.withColumn("sign", F.expr("IF(play_id = 3, -1, 1)"))

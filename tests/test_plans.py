@@ -23,10 +23,12 @@ from playmix.sources.store import MetricStore
 from playmix.sources.tables import read_table
 from tests.helpers import assert_same_rows, write_tables
 
-SOURCES = ["charts", "plays", "games", "pbp"]
+# The play log is reduced to its repeated keys beforehand, so a metric's own plan must not read it again.
+SOURCES = ["charts", "games", "pbp"]
+LARGE_TABLES = [*SOURCES, "plays", "events", "feed_pages"]
 SINGLE_PASS_JOBS = {
     metrics.metric_air_yards: ["pbp"],
-    metrics.metric_shell_coverages: ["charts", "plays", "games"],
+    metrics.metric_shell_coverages: ["charts", "games"],
     storage.union_metrics: SOURCES,
     views.category_totals: SOURCES,
     charts.chart_footers: SOURCES,
@@ -76,8 +78,8 @@ def executed_nodes(frame) -> list[str]:
 def test_large_tables_are_scanned_once_and_nothing_needs_a_broadcast(spark, tiny_dir, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
     plan = "\n".join(executed_nodes(job(spark, tiny_dir)))
-    scans = Counter(re.findall(r"FileScan parquet .*/(\w+)\.parquet", plan))
-    assert [scans[table] for table in SINGLE_PASS_JOBS[job]] == [1] * len(SINGLE_PASS_JOBS[job])
+    scans = [table for table in re.findall(r"FileScan parquet .*/(\w+)\.parquet", plan) if table in LARGE_TABLES]
+    assert Counter(scans) == Counter(SINGLE_PASS_JOBS[job])
     assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
 
 
