@@ -124,7 +124,7 @@ def build_store_from_feeds(spark: SparkSession, data_dir: str, output_dir: str |
 
 def refresh_store(spark: SparkSession, data_dir: str, store_dir: str, season: int | None = None) -> DataFrame:
     """The weekly run: rebuild the current season, or a given one, in an existing store and return the store."""
-    store = MetricStore(spark, store_dir)
+    store = MetricStore.existing(spark, store_dir)
     refresh_season(store, Sources.read(spark, data_dir), season)
     return store.combined.read()
 
@@ -136,7 +136,7 @@ def backfill_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFr
 
 def upsert_store(spark: SparkSession, data_dir: str, store_dir: str, loaded_since: str | None = None) -> DataFrame:
     """Merge late plays into a store, or all plays loaded since a given time, and return the rows that changed."""
-    store, pbp = MetricStore(spark, store_dir), read_table(spark, data_dir, "pbp")
+    store, pbp = MetricStore.existing(spark, store_dir), read_table(spark, data_dir, "pbp")
     late = pbp.where(F.col("loaded_at") >= F.to_timestamp(F.lit(loaded_since)) if loaded_since else is_late())
     changes = merge_late_plays(store.combined, pbp, late)
     # Going by the plays and not the changes lets a rerun finish the work of a run that died at this point.

@@ -36,8 +36,9 @@ GAME_DETAILS = ["home_team", "home_score", "away_team", "away_score", "result",
 # Sums of rates are compared at this precision, so that the order of addition cannot change a rank.
 RANK_DECIMALS = 9
 
-PUBLISHED_VIEWS = f"""{SHARES}, game_id BIGINT, avg_rate DOUBLE, rate2 STRING, team_name STRING, result STRING,
-    score_text STRING"""
+PUBLISHED_VIEWS = f"""
+    {SHARES}, game_id BIGINT, avg_rate DOUBLE, rate2 STRING, team_name STRING, result STRING, score_text STRING
+"""
 
 
 def games_by_team(schedules: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def season_views(shares: DataFrame, teams: DataFrame, schedules: DataFrame) -> D
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> MetricStore:
     """The store in ``store_dir``, or else a new one with the per-metric tables of the input folder."""
     if store_dir:
-        return MetricStore(spark, store_dir)
+        return MetricStore.existing(spark, store_dir)
     store = MetricStore(spark, new_folder(spark, "store"))
     store.write_metrics(Sources.read(spark, data_dir).shares())
     return store
@@ -164,7 +165,7 @@ def read_slices(spark: SparkSession, data_dir: str, store_dir: str | None = None
     """The slice of every requested view, from a store if one is given and otherwise straight from the plays."""
     requests = read_table(spark, data_dir, "view_requests")
     if store_dir:
-        return requested_slices(read_requested_metrics(MetricStore(spark, store_dir), requests), requests)
+        return requested_slices(read_requested_metrics(MetricStore.existing(spark, store_dir), requests), requests)
     return requested_slices(Sources.read(spark, data_dir).shares(), requests)
 
 
@@ -203,7 +204,7 @@ def publish_team_views(
 ) -> DataFrame:
     """Precompute every listed team's full-season views, so that serving one is a read of one metric and season."""
     if store_dir:
-        shares = MetricStore(spark, store_dir).read_metrics([metric.name for metric in MENU_METRICS])
+        shares = MetricStore.existing(spark, store_dir).read_metrics([metric.name for metric in MENU_METRICS])
     else:
         shares = Sources.read(spark, data_dir, MENU_METRICS).shares()
     path = f"{output_dir or new_folder(spark, 'published')}/team_views"

@@ -35,6 +35,13 @@ class MetricStore:
         self.combined = share_table(spark, f"{root}/combined")
         self._by_metric = PartitionedTable(spark, f"{root}/metrics", f"{SHARES}, name STRING", ("name", "seas"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "MetricStore":
+        """A store that has been built before, so that a mistyped folder is an error and not an empty chart."""
+        if not glob(spark, f"{literal(root)}/metrics"):
+            raise FileNotFoundError(f"There is no metric store in {root}.")
+        return cls(spark, root)
+
     def write(self, shares: DataFrame) -> None:
         """Replace all rows. ``shares`` is computed once; the metric tables are cut from the combined one."""
         self.combined.overwrite(shares)

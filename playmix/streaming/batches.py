@@ -1,8 +1,8 @@
 """What the streaming jobs share: running a stream batch by batch, and tables that a replayed batch cannot double.
 
-None of these jobs may drop a row for being late, so no watermark could ever release what they remember. Whatever
-grows with the plays is therefore kept in Parquet and not in the executors' state stores. Each batch is then plain
-batch work, with adaptive execution to split hot keys.
+None of these jobs may drop a row for being late, so no watermark could ever release what they remember. Earlier
+rows are therefore kept in Parquet and not in the executors' state stores. Each batch is then plain batch work, with
+adaptive execution to split hot keys.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,9 @@ from playmix.sources.files import glob, literal
 from playmix.sources.tables import no_rows
 from playmix.workspace import write_table
 
+# Every so many batches a history's index is written out in full, so that a lookup never opens more folders than this.
+FULL_INDEX_EVERY = 20
+
 
 def run_batches(
     stream: DataFrame,
@@ -72,16 +75,23 @@ class History:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Remember one batch's rows and return them as written."""
         written = self._rows.append(rows, batch_id)
-        self._index.append(self._entries(written, batch_id), batch_id)
+        entries = self._entries(written, batch_id)
+        if batch_id % FULL_INDEX_EVERY == 0:
+            entries = entries.unionByName(self._index_before(batch_id, entries.schema))
+        self._index.append(entries, batch_id)
         return written
 
     def before(self, batch_id: int, probe: DataFrame, schema: StructType | None = None) -> DataFrame:
         """The rows of earlier batches that share their keys with a row of ``probe``, by default in its schema."""
         wanted = self._entries(probe, batch_id)
-        index = self._index.read(wanted.schema, range(batch_id))
+        index = self._index_before(batch_id, wanted.schema)
         holders = join_null_safe(index, wanted, self._keys, "left_semi").select("batch_id").distinct().collect()
         rows = self._rows.read(schema or probe.schema, [holder.batch_id for holder in holders])
         return join_null_safe(rows, wanted, self._keys, "left_semi")
 
+    def _index_before(self, batch_id: int, schema: StructType) -> DataFrame:
+        last_full = max(batch_id - 1, 0) // FULL_INDEX_EVERY * FULL_INDEX_EVERY
+        return self._index.read(schema, range(last_full, batch_id))
+
     def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._keys).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))

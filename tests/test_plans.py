@@ -37,7 +37,7 @@ SINGLE_PASS_JOBS = {
     trends.event_weekly_shares: ["events"],
     tendencies.play_call_sequences: ["pbp"],
     feed_audits.feed_pull_report: ["feed_pages"],
-    quality.join_fanout_audit: ["charts", "plays"],
+    quality.join_fanout_audit: ["charts", "plays", "games"],
     estimates.frequent_looks: ["charts"],
 }
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from playmix.plans import metrics_sql
 from playmix.sources.tables import stream_table
 from playmix.streaming import batches, feeds, feeds_sql, games, games_sql, shares, shares_sql
-from tests.helpers import KICKOFF, arrow_table, assert_same_rows, files_under, run_sql, values
+from tests.helpers import KICKOFF, arrow_table, assert_same_rows, files_under, frame, run_sql, values
 
 STREAMS = {
     feeds.stream_feed_ingest: (feeds, ["feed_pages"], feeds_sql.RELEASED_PAGES),
@@ -92,3 +92,15 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
     totals = games.follow_game_totals(stream_table(spark, str(tmp_path), "pbp", batch_bytes=1), str(tmp_path / "out"))
     assert values(totals, "plays", "yards") == [(2, 10)]
     assert (tmp_path / "out/checkpoint/commits/2").exists()
+
+
+def test_a_history_opens_only_the_batches_that_hold_a_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FULL_INDEX_EVERY", 2)
+    history = batches.History(spark, str(tmp_path), ["gid"])
+    gids = [None, 7, 8, None, 7, None]
+    for batch_id, gid in enumerate(gids):
+        rows = history.append(frame(spark, "games", [{"gid": gid, "week": batch_id}]).coalesce(1), batch_id)
+        earlier = history.before(batch_id, rows)
+        expected = [before for before in range(batch_id) if gids[before] == gid]
+        assert [week for (week,) in values(earlier, "week")] == expected
+        assert len(set(earlier.inputFiles()) - set(rows.inputFiles())) == len(expected)

@@ -99,3 +99,8 @@ def test_publishing_again_replaces_the_views(spark, two_weeks, tmp_path):
     assert spark.read.parquet(str(tmp_path / "team_views/metric_type=Air Yards/seas=2024")).count() == 7
     other = write_tables(tmp_path / "other", pbp=[{"season": 2023}], teams=[{"team_abbr": "NYG"}])
     assert values(views.publish_team_views(spark, other, str(tmp_path)).select("seas").distinct(), "seas") == [(2023,)]
+
+
+def test_a_mistyped_store_is_an_error(spark, two_weeks, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no metric store"):
+        views.team_view(spark, two_weeks, store_dir=str(tmp_path / "stroe"))
