@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmix.functions.sql_text import sql_array, sql_literal, sql_rows
 from playmix.operators.classify import Metric, keep_counted
+from playmix.operators.joins import join_null_safe
 
 
 def assign_slots(plays: DataFrame, metrics: Sequence[Metric], carry: Sequence[str]) -> DataFrame:
@@ -67,6 +68,14 @@ class Tally:
         """Filter, join or store the rows, leaving the counts as they are."""
         return Tally(step(self.frame, *args), self.metrics)
 
+    def only(self, wanted: DataFrame) -> "Tally":
+        """The groups that match a row of ``wanted`` in all its columns.
+
+        If ``wanted`` is small enough to broadcast, Spark moves this ahead of the counting. Otherwise it stays behind,
+        where it shuffles counts and not plays.
+        """
+        return self.transform(join_null_safe, wanted, wanted.columns, "left_semi")
+
     def mixes(self) -> DataFrame:
         """One row per group and metric with plays: ``metric`` (its index), ``counts`` by slot, and ``total``."""
         columns = ", ".join(f"`{metric.name}`" for metric in self.metrics)

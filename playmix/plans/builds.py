@@ -18,7 +18,7 @@ from playmix.sources import feeds
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import SHARE_KEY
 from playmix.sources.store import MetricStore
-from playmix.sources.tables import read_table, read_tables
+from playmix.sources.tables import read_table
 from playmix.workspace import materialize, new_folder, write_table
 
 
@@ -74,14 +74,13 @@ def merge_late_plays(table: PartitionedTable, pbp: DataFrame, late: DataFrame) -
     The team-weeks that the late rows touch are counted afresh rather than added to, so applying a batch twice
     changes nothing. Only their weeks are read from ``pbp`` and rewritten in the table.
     """
-    play_key, share_key = ["posteam", "season", "week"], ["team", "seas", "week"]
-    touched = materialize(late.select(*play_key).distinct(), "late-team-weeks")
-    partitions = table.partitions_of(touched.toDF(*share_key))
+    touched = materialize(late.selectExpr("posteam AS team", "season AS seas", "week").distinct(), "late-team-weeks")
+    partitions = table.partitions_of(touched)
     seasons, weeks = ({partition[column] for partition in partitions} for column in ("seas", "week"))
 
     nearby = pbp.where(F.col("season").isin(seasons) & F.col("week").isin(weeks))
-    new = weekly_shares(tally_pbp(join_null_safe(nearby, touched, play_key, "left_semi"), PBP_METRICS))
-    old = join_null_safe(table.read(partitions), touched.toDF(*share_key), share_key, "left_semi")
+    new = weekly_shares(tally_pbp(nearby, PBP_METRICS).only(touched.withColumnRenamed("team", "off")))
+    old = join_null_safe(table.read(partitions), touched, touched.columns, "left_semi")
     changes = materialize(changed_shares(old, new), "changes")
     table.upsert(changes.select(*SHARE_COLUMNS), SHARE_KEY)
     return changes
@@ -115,7 +114,7 @@ def build_metric_store(
 def build_store_from_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole batch job from the provider's raw responses: ingest and snapshot them, then build the store."""
     output_dir = output_dir or new_folder(spark, "store")
-    pages, pbp = read_tables(spark, data_dir, "feed_pages", "pbp")
+    pages, pbp = feeds.read_pages(spark, data_dir), read_table(spark, data_dir, "pbp")
     charts, plays, games = ingest_feeds(pages, [feeds.CHARTS, feeds.PLAYS, feeds.GAMES], output_dir)
     store = MetricStore(spark, output_dir)
     store.write(Sources(clean_charts(charts), plays, games, pbp).shares())

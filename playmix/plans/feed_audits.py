@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from playmix.functions.json_text import STRICT, mark_strings
 from playmix.operators.joins import join_null_safe, union_all
-from playmix.sources.feeds import PAGE, PAGED_FEEDS, PULL, page_log, page_records, walk_pulls
-from playmix.sources.tables import read_table
+from playmix.sources.feeds import PAGE, PAGED_FEEDS, PULL, page_log, page_records, read_pages, walk_pulls
 from playmix.workspace import materialize
 
 OBJECT = "MAP<STRING, STRING>"
@@ -84,14 +83,14 @@ def _count_members(objects: DataFrame) -> DataFrame:
 
 def feed_pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each download got, why it stopped and where to restart it."""
-    return summarize_pulls(read_table(spark, data_dir, "feed_pages"))
+    return summarize_pulls(read_pages(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that come or go within a download, which a declared schema would silently ignore or leave null."""
-    return find_drift(read_table(spark, data_dir, "feed_pages"))
+    return find_drift(read_pages(spark, data_dir))
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened columns of every feed and the JSON types in them, as the basis for declaring its schema."""
-    return profile_fields(read_table(spark, data_dir, "feed_pages"))
+    return profile_fields(read_pages(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from playmix.concurrency import side_by_side
 from playmix.plans.plays import clean_charts
 from playmix.sources import feeds
-from playmix.sources.feeds import PAGE_COLUMNS, Feed, page_log, read_feed
+from playmix.sources.feeds import PAGE_COLUMNS, Feed, page_log, read_feed, read_pages
+from playmix.sources.files import subfolder
 from playmix.sources.snapshots import read_snapshot, write_snapshot
 from playmix.sources.tables import read_table
 from playmix.workspace import materialize, new_folder, write_table
@@ -36,7 +37,7 @@ def _report_bad_pages(log: DataFrame, feed: Feed, output_dir: str) -> None:
 
 
 def _import_records(pages: DataFrame, log: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
-    records = write_table(read_feed(pages, feed, log), f"{output_dir}/records/{feed.name}")
+    records = write_table(read_feed(pages, feed, log), subfolder(f"{output_dir}/records", feed.name))
     if feed.snapshot:
         folders = ["season"] if feed.seasonal else []
         bookkeeping = [column for column in (*PAGE_COLUMNS, "position") if column not in ("league", *folders)]
@@ -50,7 +51,7 @@ def with_plain_names(records: DataFrame) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
-    pages = read_table(spark, data_dir, "feed_pages")
+    pages = read_pages(spark, data_dir)
     return ingest_feeds(pages, [feed], output_dir or new_folder(spark, "ingest"))[0]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmix import catalog
 from playmix.operators.classify import Metric
-from playmix.operators.joins import join_null_safe, union_all
+from playmix.operators.joins import union_all
 from playmix.operators.shares import MATCHUP, weekly_shares
 from playmix.operators.tally import Tally, assign_slots
 from playmix.plans.plays import (
@@ -31,17 +31,14 @@ def tally_pbp(pbp: DataFrame, metrics: Sequence[Metric], by: Sequence[str] = MAT
     return Tally.of(assign_slots(live_plays(pbp), metrics, MATCHUP), metrics, by)
 
 
-def tally_charts(
-    charts: DataFrame, repeats: DataFrame, games: DataFrame, metrics: Sequence[Metric], by: Sequence[str] = MATCHUP
-) -> Tally:
-    """Count charted metrics over cleaned charts, as if they were joined to the play log and the games.
+def tally_charts(charts: DataFrame, repeats: DataFrame, metrics: Sequence[Metric]) -> Tally:
+    """Count charted metrics by ``GAME_SIDE`` over cleaned charts, as if they were joined to the play log.
 
-    Those joins only multiply rows, so they become weights. The play log shrinks to its ``repeated_plays``, and the
-    games are joined once the plays have been counted per game. However often a key repeats, no row is copied.
+    That join only multiplies rows, so it becomes a weight taken from the log's ``repeated_plays``. However often a
+    key repeats, no row is copied.
     """
     slots = assign_slots(sided_charts(charts), metrics, [*PLAY_KEY, "off", "def"])
-    per_game = Tally.of(weigh_by_play_log(slots, repeats), metrics, GAME_SIDE, weight="log_rows")
-    return place_games(per_game, games, by)
+    return Tally.of(weigh_by_play_log(slots, repeats), metrics, GAME_SIDE, weight="log_rows")
 
 
 def place_games(per_game: Tally, games: DataFrame, by: Sequence[str] = MATCHUP) -> Tally:
@@ -58,6 +55,7 @@ class Sources:
     games: DataFrame
     pbp: DataFrame
     metrics: Sequence[Metric] = catalog.STORED_METRICS
+    count_unlisted_games: bool = True
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, metrics: Sequence[Metric] = catalog.STORED_METRICS) -> "Sources":
@@ -71,9 +69,8 @@ class Sources:
 
     def of_season(self, season: int | None) -> "Sources":
         """Only what counts towards one season. Charted plays carry no season, so they go by their game."""
-        games = self.games.where(F.col("seas") == season)
-        charts = join_null_safe(self.charts, games, ["gid"], "left_semi")
-        return replace(self, charts=charts, games=games, pbp=self.pbp.where(F.col("season") == season))
+        games, pbp = self.games.where(F.col("seas") == season), self.pbp.where(F.col("season") == season)
+        return replace(self, games=games, pbp=pbp, count_unlisted_games=False)
 
     def of_team(self, team: str) -> "Sources":
         """Without the plays that cannot affect one team's share rows."""
@@ -87,7 +84,10 @@ class Sources:
         """One tally for each source that the metrics need. Each table is scanned once."""
         tallies = []
         if charted := [metric for metric in self.metrics if metric.charted]:
-            tallies.append(tally_charts(self.charts, repeated_plays(self.plays), self.games, charted, by))
+            per_game = tally_charts(self.charts, repeated_plays(self.plays), charted)
+            if not self.count_unlisted_games:
+                per_game = per_game.only(self.games.select("gid"))
+            tallies.append(place_games(per_game, self.games, by))
         if public := [metric for metric in self.metrics if not metric.charted]:
             tallies.append(tally_pbp(self.pbp, public, by))
         return tallies

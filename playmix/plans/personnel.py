@@ -8,8 +8,7 @@ from playmix.operators.tally import Tally, assign_slots
 from playmix.plans.ingest import with_plain_names
 from playmix.plans.metrics import GAME_SIDE, place_games
 from playmix.plans.plays import sided_charts, with_standard_team_codes
-from playmix.sources.feeds import GAMES, PARTICIPATION, read_feed
-from playmix.sources.tables import read_table
+from playmix.sources.feeds import GAMES, PARTICIPATION, read_feed, read_pages
 from playmix.workspace import materialize
 
 # A grouping is named by its numbers of backs and tight ends, and a front by its linemen and linebackers.
@@ -44,5 +43,5 @@ def participation_shares(participation: DataFrame, games: DataFrame) -> DataFram
 
 def personnel_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offence's personnel groupings and each defence's fronts by week, in the shape of the stored metrics."""
-    pages = read_table(spark, data_dir, "feed_pages")
+    pages = read_pages(spark, data_dir)
     return participation_shares(with_plain_names(read_feed(pages, PARTICIPATION)), read_feed(pages, GAMES))

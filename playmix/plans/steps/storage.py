@@ -10,7 +10,7 @@ from playmix.plans.ingest import with_plain_names
 from playmix.plans.metrics import Sources
 from playmix.plans.views import DEFAULT_METRIC, TEAM_DETAILS, open_store
 from playmix.sources import feeds
-from playmix.sources.feeds import PAGE_COLUMNS, current_pages, page_log, read_feed
+from playmix.sources.feeds import PAGE_COLUMNS, current_pages, page_log, read_feed, read_pages
 from playmix.sources.snapshots import read_snapshot, write_snapshot
 from playmix.sources.store import MetricStore
 from playmix.sources.tables import read_table
@@ -18,7 +18,7 @@ from playmix.workspace import new_folder
 
 
 def _records(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
-    return with_plain_names(read_feed(read_table(spark, data_dir, "feed_pages"), feed))
+    return with_plain_names(read_feed(read_pages(spark, data_dir), feed))
 
 
 def _in_season(rows: DataFrame, season: int | None) -> DataFrame:
@@ -27,7 +27,7 @@ def _in_season(rows: DataFrame, season: int | None) -> DataFrame:
 
 def scan_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that ingestion will read: those of each latest pull that come before its first bad page."""
-    return current_pages(page_log(read_table(spark, data_dir, "feed_pages"))).select(*PAGE_COLUMNS, "records")
+    return current_pages(page_log(read_pages(spark, data_dir))).select(*PAGE_COLUMNS, "records")
 
 
 def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most joins have one pre-aggregated side. Hashing it when it measures small spares sorting the plays.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A feed page can be 200 KB, and the default batch of 4096 rows of them would not fit a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The running game totals never forget a game, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }

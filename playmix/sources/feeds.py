@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from playmix.functions.json_text import flatten_record, parse_records, record_count
 from playmix.operators.joins import join_null_safe, with_group_totals
+from playmix.sources.files import exists, literal
+from playmix.sources.tables import read_table
 
 PAGE_SIZE = 1000
 PAGED_FEEDS = ("charts", "plays", "participation")
@@ -63,13 +65,20 @@ PLAYERS = Feed(
 )
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages of an input folder: its ``feed_pages`` table, or else the files in ``feed_pages/``."""
+    if exists(spark, f"{data_dir}/feed_pages.parquet"):
+        return read_table(spark, data_dir, "feed_pages")
+    return read_page_files(spark, f"{data_dir}/feed_pages")
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as ``feed=F/league=L/season=S/run_id=R/START.json``, in the shape of the ``feed_pages`` table.
 
     A downloader that saves only good responses needs no table: a failed request is simply an absent file.
     """
     schema = "value STRING, feed STRING, league STRING, season STRING, run_id BIGINT"
-    return spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
+    return spark.read.schema(schema).text(literal(folder), wholetext=True, pathGlobFilter="*.json").selectExpr(
         "run_id",
         "league",
         "feed",

@@ -1,27 +1,41 @@
-"""Listing and marker files on whichever file system Spark is configured for."""
+"""Listing and marker files on whichever file system Spark is configured for. Nothing here deletes."""
 
 import re
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def literal(path: str) -> str:
     """The pattern that matches just this path. Spark's readers take patterns, while its writers take paths."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def subfolder(folder: str, name: str) -> str:
+    """A path just inside ``folder``. Overwriting it can never reach the folder itself or anything outside."""
+    if not re.fullmatch(r"\w[\w-]*", name):
+        raise ValueError(f"A table's name must be a plain word, not {name!r}.")
+    return f"{folder}/{name}"
+
+
+def glob(spark: SparkSession, pattern: str, at_most: int | None = None) -> list[str]:
     """The full paths that match a Hadoop glob pattern."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    return [status.getPath().toString() for status in islice(file_system.globStatus(path) or [], at_most)]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, hadoop_path = _locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playmix.operators.joins import join_null_safe
-from playmix.sources.files import glob, literal
+from playmix.sources.files import exists, glob, literal
 from playmix.sources.tables import no_rows
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -30,7 +30,7 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or only some partitions; no rows where nothing has been written yet."""
-        folders = glob(self.spark, literal(self.path)) if partitions is None else self._glob(partitions)
+        folders = glob(self.spark, literal(self.path)) if partitions is None else self._folders(partitions)
         declared = no_rows(self.spark, self.schema)
         if not folders:
             return declared
@@ -47,12 +47,17 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get no rows. Others are not touched."""
-        old_files = set(self._glob(partitions, "/part-*"))
+        witnesses = [
+            file
+            for folder in self._folders(partitions)
+            for file in glob(self.spark, f"{literal(folder)}/part-*", at_most=1)
+        ]
         self._write(rows)
-        # Dynamic overwrite passes over a partition without new rows, which shows in its files keeping their names.
-        passed_over = old_files.intersection(self._glob(partitions, "/part-*")) if old_files else ()
-        for folder in {file.rpartition("/")[0] for file in passed_over}:
-            no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+        # Dynamic overwrite passes over a partition without new rows, which shows in an old file still being there.
+        for file in witnesses:
+            if exists(self.spark, file):
+                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.mode("overwrite").parquet(file.rpartition("/")[0])
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` in place of those with the same key, which must include the partition columns.
@@ -67,10 +72,10 @@ class PartitionedTable:
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _glob(self, partitions: Sequence[Partition], suffix: str = "") -> list[str]:
+    def _folders(self, partitions: Sequence[Partition]) -> list[str]:
         def pattern(partition: Partition) -> str:
             values = {column: partition.get(column, "*") for column in self.partition_by}
             return "/".join(f"{column}={NULL_FOLDER if value is None else value}" for column, value in values.items())
 
         any_of = "{" + ",".join(map(pattern, partitions)) + "}"
-        return glob(self.spark, f"{literal(self.path)}/{any_of}{suffix}") if partitions else []
+        return glob(self.spark, f"{literal(self.path)}/{any_of}") if partitions else []

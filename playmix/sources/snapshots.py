@@ -3,13 +3,12 @@
 Null is written as NA and empty text as "", so the only value that does not survive is the text 'NA'.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playmix.sources.files import literal
+from playmix.sources.files import literal, subfolder
 
 CSV_DIALECT = {
     "header": "true",
@@ -27,13 +26,11 @@ ROWS_PER_FILE = 2_000_000
 
 def write_snapshot(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one but nothing beside it."""
-    if not re.fullmatch(r"\w[\w-]*", name):
-        raise ValueError(f"A snapshot's name must be a plain word, not {name!r}.")
     writer = rows.write.partitionBy(*partition_by).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(f"{folder}/{name}")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(subfolder(folder, name))
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
     """The rows of a snapshot. A header or value that does not fit ``schema`` fails the read."""
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine="true", mode="FAILFAST", enforceSchema="false")
-    return reader.csv(literal(f"{folder}/{name}"))
+    return reader.csv(literal(subfolder(folder, name)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.functions.display import storage_name
-from playmix.sources.files import glob, literal, touch
+from playmix.sources.files import exists, glob, literal, touch
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import SHARES
 
@@ -38,7 +38,7 @@ class MetricStore:
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "MetricStore":
         """A store that has been built before, so that a mistyped folder is an error and not an empty chart."""
-        if not glob(spark, f"{literal(root)}/metrics"):
+        if not exists(spark, f"{root}/metrics"):
             raise FileNotFoundError(f"There is no metric store in {root}.")
         return cls(spark, root)
 

@@ -51,7 +51,7 @@ def follow_charts(
     repeats = repeated_plays(plays)
 
     def tally_batch(batch: DataFrame, _: int) -> Tally:
-        return tally_charts(clean_charts(batch), repeats, games, CHARTED_METRICS)
+        return place_games(tally_charts(clean_charts(batch), repeats, CHARTED_METRICS), games)
 
     return follow_shares(charts, tally_batch, folder, every)
 

@@ -112,11 +112,11 @@ def test_nested_fields_have_dots_in_the_snapshot_and_underscores_in_the_table(sp
 
 
 def test_pages_saved_as_files(spark, tmp_path):
-    pull = tmp_path / "feed=plays/league=007/season=2024/run_id=5"
+    pull = tmp_path / "feed_pages/feed=plays/league=007/season=2024/run_id=5"
     pull.mkdir(parents=True)
     for start in (0, 1000, 3000):
         (pull / f"{start}.json").write_text(json.dumps([{"pid": start}], indent=2))
-    rows = feeds.read_feed(feeds.read_page_files(spark, str(tmp_path)), feeds.PLAYS)
+    rows = ingest.ingest_plays_feed(spark, str(tmp_path))
     assert values(rows, "league", "season", "pid") == [("007", 2024, 0), ("007", 2024, 1000)]
 
 
