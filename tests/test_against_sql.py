@@ -40,6 +40,27 @@ from playmix.streaming import feeds, feeds_sql, games, games_sql, shares, shares
 from tests.helpers import assert_same_rows, run_sql
 
 METRICS = {
+    metrics.metric_run_concepts: metrics_sql.RUN_CONCEPTS,
+    metrics.metric_shell_coverages: metrics_sql.SHELL_COVERAGES,
+    metrics.metric_targeted_routes: metrics_sql.TARGETED_ROUTES,
+    metrics.metric_time_to_pass: metrics_sql.TIME_TO_PASS,
+    metrics.metric_time_to_pressure: metrics_sql.TIME_TO_PRESSURE,
+    metrics.metric_play_action: metrics_sql.PLAY_ACTION,
+    metrics.metric_pressure_allowed: metrics_sql.PRESSURE_ALLOWED,
+    metrics.metric_pass_rushers: metrics_sql.PASS_RUSHERS,
+    metrics.metric_men_in_box: metrics_sql.MEN_IN_BOX,
+    metrics.metric_qb_position: metrics_sql.QB_POSITION,
+    metrics.metric_air_yards: metrics_sql.AIR_YARDS,
+    metrics.metric_downs: metrics_sql.DOWNS,
+    metrics.metric_yards_to_go: metrics_sql.YARDS_TO_GO,
+    metrics.metric_run_gap: metrics_sql.RUN_GAP,
+    metrics.metric_win_probability: metrics_sql.WIN_PROBABILITY,
+    metrics.metric_yards_gained: metrics_sql.YARDS_GAINED,
+    metrics.metric_field_position: metrics_sql.FIELD_POSITION,
+    metrics.metric_run_vs_pass: metrics_sql.RUN_VS_PASS,
+    metrics.metric_dropback_result: metrics_sql.DROPBACK_RESULT,
+    metrics.metric_no_huddle: metrics_sql.NO_HUDDLE,
+    metrics.metric_distance_to_sticks: metrics_sql.DISTANCE_TO_STICKS,
 }
 
 JOBS = {
@@ -177,6 +198,6 @@ def test_on_hostile_tables(spark, hostile_dir, hostile_store, job, sql):
     assert_same_rows(job(spark, hostile_dir, **options), expected)
 
 
-@each(JOBS)
+@each(METRICS | JOBS)
 def test_on_supplied_tables(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), run_sql(small_dir, sql))
