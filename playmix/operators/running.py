@@ -6,38 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmix.operators.joins import join_null_safe
-from playmix.workspace import materialize
-
-ROWS_PER_TASK = 1_000_000
 
 
 def running_total(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, rows_per_task: int = ROWS_PER_TASK
+    frame: DataFrame, keys: Sequence[str], blocks: Sequence[Column], order: Sequence[Column], value: Column
 ) -> DataFrame:
     """Add ``running``, the sum of ``value`` up to and including each row of its group, and the group's ``total``.
 
-    The groups are measured first, so ``frame`` should be cheap to read twice. If all fit in a task, this is a plain
-    window. Otherwise the rows are cut into ranges of the order; each range sums itself and adds those before it.
+    A group's rows go by the ascending values of ``blocks``, and within a block by ``order``. Each block sums itself in
+    its own task and adds the sums of those before it, so no task holds more than one block or one row per block.
+    ``frame`` is read twice.
     """
-    sizes = frame.groupBy(*keys).count().agg(F.max("count"), F.sum("count"))
-    largest, rows = sizes.first()
-    if (largest or 0) <= rows_per_task:
-        return _accumulate(frame, keys, order, value)
-
-    cut = frame.repartitionByRange(rows // rows_per_task + 1, *keys, *order)
-    # The cuts come from a sample. Writing them down keeps a retried task from seeing other ones.
-    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()), "ranges")
-    range_keys = [*keys, "_range"]
-    sums = ranged.groupBy(*range_keys).agg(F.sum(value).alias("_sum"))
-    offsets = _accumulate(sums, keys, [F.col("_range")], F.col("_sum"))
-    offsets = offsets.selectExpr(*range_keys, "running - _sum AS _before", "total")
-    within = _accumulate(ranged, range_keys, order, value).drop("total")
-    joined = join_null_safe(within, offsets, range_keys, "left")
-    return joined.withColumn("running", F.expr("_before + running")).drop("_range", "_before")
-
-
-def _accumulate(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return frame.withColumns({"running": F.sum(value).over(so_far), "total": F.sum(value).over(whole)})
+    names = [f"_block_{number}" for number in range(len(blocks))]
+    cut = frame.withColumns(dict(zip(names, blocks)))
+    across = Window.partitionBy(*keys).orderBy(*names)
+    before = F.sum(F.sum(value)).over(across.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum(F.sum(value)).over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    offsets = cut.groupBy(*keys, *names).agg(F.coalesce(before, F.lit(0)).alias("_before"), total.alias("total"))
+
+    within = Window.partitionBy(*keys, *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = cut.withColumn("running", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    joined = join_null_safe(summed, offsets, [*keys, *names])
+    return joined.withColumn("running", F.expr("_before + running")).drop(*names, "_before")

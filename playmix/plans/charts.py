@@ -75,9 +75,8 @@ def stack_bars(ranked: DataFrame) -> DataFrame:
 
     Plays are accumulated rather than rates, so a bar ends at exactly 1.
     """
-    upwards = [F.desc_nulls_first("category_rank"), F.asc_nulls_last("opp")]
     return (
-        running_total(ranked, [*VIEW, "week"], upwards, F.col("plays"))
+        running_total(ranked, [*VIEW, "week"], [-F.col("category_rank")], [F.asc_nulls_last("opp")], F.col("plays"))
         .withColumns({"bottom": F.expr("(running - plays) / total"), "top": F.expr("running / total")})
         .withColumn("mid", F.expr("(bottom + top) / 2"))
         .drop("running", "total")

@@ -132,8 +132,8 @@ def rank_category_totals(summary: DataFrame) -> DataFrame:
 
 def rank_rows(labelled: DataFrame) -> DataFrame:
     """Add ``row_rank``, which numbers the rows of a view from the rarest category to the most common."""
-    order = [F.round("avg_rate", RANK_DECIMALS), *map(F.asc_nulls_last, ("category", "week", "opp"))]
-    numbered = running_total(labelled, VIEW, order, F.lit(1))
+    blocks = [F.round("avg_rate", RANK_DECIMALS), F.isnull("category"), F.col("category"), F.col("week")]
+    numbered = running_total(labelled, VIEW, blocks, [F.asc_nulls_last("opp")], F.lit(1))
     return numbered.withColumn("row_rank", F.col("running").cast("int")).drop("running", "total")
 
 

@@ -19,6 +19,7 @@ from playmix.streaming.batches import BatchTable, History, run_batches
 from playmix.workspace import materialize, new_folder
 
 RELEASED_PAGES = "run_id BIGINT, feed STRING, start BIGINT, records BIGINT, records_so_far BIGINT"
+OFFSETS_PER_BLOCK = 10_000_000
 
 
 def follow_pages(pages: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -35,7 +36,8 @@ def follow_pages(pages: DataFrame, folder: str, every: str | None = None) -> Dat
         arrived = landed.append(page_log(batch), batch_id)
         known = landed.before(batch_id, arrived)
         walked = materialize(walk_pulls(known.unionByName(arrived).distinct()), "pulls")
-        numbered = running_total(walked.where("kept"), PULL, [F.col("start")], F.col("records"))
+        ranges = [F.expr(f"start DIV {OFFSETS_PER_BLOCK}")]
+        numbered = running_total(walked.where("kept"), PULL, ranges, [F.col("start")], F.col("records"))
         due = numbered.join(walk_pulls(known).where("kept").select(*PAGE), PAGE, "left_anti")
         due = released.append(due.selectExpr(*PAGE, "records", "running AS records_so_far"), batch_id)
 

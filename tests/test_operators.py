@@ -19,12 +19,19 @@ from playmix.operators.serials import count_serials
 from tests.helpers import assert_same_rows, values
 
 
-def test_running_totals_are_the_same_when_a_hot_group_is_cut_into_ranges(spark):
+def test_running_totals_by_blocks_equal_one_window_over_each_group(spark):
     rows = spark.range(600).selectExpr(
         "IF(id % 3 = 0, NULL, id % 7) AS key", "nullif(id * 37 % 601, 0) AS position", "id % 5 AS plays"
     )
-    arguments = rows, ["key"], [F.desc_nulls_first("position")], F.col("plays")
-    assert_same_rows(running_total(*arguments, rows_per_task=50), running_total(*arguments))
+    so_far = "sum(plays) OVER (PARTITION BY key ORDER BY position DESC NULLS FIRST) AS running"
+    expected = rows.selectExpr("*", so_far, "sum(plays) OVER (PARTITION BY key) AS total")
+    blocks = [F.expr("-(position DIV 50)")]
+    assert_same_rows(running_total(rows, ["key"], blocks, [F.desc("position")], F.col("plays")), expected)
+
+
+def test_running_totals_start_no_job(spark):
+    unreadable = spark.range(1).where("raise_error('computed too early') IS NULL")
+    assert "running" in running_total(unreadable, [], [F.col("id")], [F.col("id")], F.lit(1)).columns
 
 
 def test_consecutive_pairs_cross_blocks_and_gaps_and_skip_copies(spark):
