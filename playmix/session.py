@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark settings that these jobs rely on, and a session that suits them.
+
+Each group of settings is applied by the code that needs it, so a job is as safe in a session made by its caller.
+"""
 
 from collections.abc import Mapping
 
@@ -6,30 +9,35 @@ from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Totals are joined back to rows, so a hot key shows up as a skewed join partition. Always split it.
+HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# A feed page or a text can be hundreds of KB, and the default batches of them would not fit a task's memory.
+WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "512", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+# State that is never forgotten belongs on disk and not on the heap.
+LARGE_STATE = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
+
 # A micro-batch or a season of a backfill runs more generated classes than Spark keeps compiled by default.
 STARTUP = {"spark.sql.codegen.cache.maxEntries": "2000"}
 
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Totals are joined back to rows, so a hot team shows up as a skewed join partition. Always split it.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most joins have one pre-aggregated side. Hashing it when it measures small spares sorting the plays.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A feed page can be 200 KB, and the default batch of 4096 rows of them would not fit a task's memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The running game totals never forget a game, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` for which neither the caller nor the cluster has chosen a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and the cluster's own configuration both win over ``TUNING``."""
     builder = SparkSession.builder.appName("playmix").config(map={**STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in TUNING.items():
-        if not configured.contains(key):
-            spark.conf.set(key, value)
+    prefer(spark, TUNING)
     return spark

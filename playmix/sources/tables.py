@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playmix.session import HOT_KEYS, WIDE_ROWS, prefer
 from playmix.sources.files import literal
 from playmix.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
+    _prepare_session(spark, name)
     return spark.read.schema(TABLES[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
 
 
@@ -24,8 +26,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The files of an input table as they arrive. A backlog is worked off ``batch_bytes`` at a time."""
+    _prepare_session(spark, name)
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # No file is too old: one that is copied in with its original modification time must still be read.
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a folder or a pattern, and this pattern matches a single file as well as a folder.
     return reader.parquet(f"{literal(data_dir)}/{{{name}.parquet}}")
+
+
+def _prepare_session(spark: SparkSession, name: str) -> None:
+    prefer(spark, HOT_KEYS | WIDE_ROWS if name == "feed_pages" else HOT_KEYS)
