@@ -4,6 +4,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,11 +52,11 @@ ARGUMENT_HELP = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir, ...)`` that return a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -65,11 +66,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, program: str = "playmix") -> argparse.ArgumentParser:
     """A parser whose result holds the chosen ``job`` and its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="playmix", description="Weekly category shares of football plays.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -90,9 +91,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, program: str = "playmix"
+) -> None:
     """Run one job, then save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules, program).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result")
     result = job(build_session(), **arguments)
     if result_dir:

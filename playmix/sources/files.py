@@ -36,6 +36,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for new files and return it ``qualified``. It is an error if it already holds anything."""
+    if glob(spark, f"{literal(path)}/*", at_most=1):
+        raise FileExistsError(f"The folder {path} is not empty.")
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    return qualified(spark, path)
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
