@@ -1,7 +1,5 @@
 """Bootstrap standard errors of shares, resampling whole weeks because plays within a game are not independent."""
 
-import itertools
-import math
 import sys
 from collections.abc import Iterator
 
@@ -14,10 +12,8 @@ from pyspark.sql import functions as F
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RESAMPLES = 2000
 
-
-def share_errors(weeks: Column, seed: int) -> Column:
+def share_errors(weeks: Column, seed: int, resamples: int) -> Column:
     """The standard error of each category's share, given one team's array of weekly arrays of counts."""
 
     @F.pandas_udf("ARRAY<DOUBLE>")
@@ -25,26 +21,39 @@ def share_errors(weeks: Column, seed: int) -> Column:
         plans = {}
         for batch in batches:
             for size in set(batch.map(len)) - set(plans):
-                plans[size] = _resampling_plan(size, seed)
-            yield batch.map(lambda counts: _deviations(np.stack(counts), *plans[len(counts)]))
+                plans[size] = resampling_plan(size, seed, resamples)
+            yield batch.map(lambda counts: deviations(np.stack(counts), *plans[len(counts)]))
 
     return errors(weeks)
 
 
-def _resampling_plan(weeks: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each resample draws each week, and the resample's probability.
+def resampling_plan(weeks: int, seed: int, resamples: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each of about ``resamples`` resamples draws each week, and the probability that it stands for.
 
-    With few weeks a rare resample can dominate the spread, so all of them are listed instead of drawn.
+    A rare resample of very few weeks can dominate the spread, and plain draws would miss it. So resamples are
+    stratified by their number of distinct weeks, and each is used in every rotation so that all weeks take all roles.
     """
-    if math.comb(2 * weeks - 1, weeks) > RESAMPLES:
-        draws = np.random.default_rng([seed, weeks]).multinomial(weeks, [1 / weeks] * weeks, RESAMPLES)
-        return draws.astype(float), np.full(RESAMPLES, 1 / RESAMPLES)
-    choices = itertools.combinations_with_replacement(range(weeks), weeks)
-    draws = np.array([np.bincount(choice, minlength=weeks) for choice in choices])
-    orderings = [math.factorial(weeks) / math.prod(map(math.factorial, row)) for row in draws]
-    return draws.astype(float), np.array(orderings) / weeks**weeks
-
-
-def _deviations(counts: np.ndarray, draws: np.ndarray, probability: np.ndarray) -> np.ndarray:
+    chance, distinct = np.random.default_rng([seed, weeks]), np.arange(weeks + 1)
+    one_draw = np.diag(distinct / weeks) + np.diag(1 - distinct[:-1] / weeks, 1)
+    # ahead[n][a, b] is the chance that n more draws lead from a distinct weeks to b.
+    ahead = [np.linalg.matrix_power(one_draw, draws) for draws in range(weeks + 1)]
+    strata = ahead[weeks][0, 1:]
+    sizes = np.ceil(resamples / weeks * (strata + 1 / weeks) / 2).astype(int)
+
+    goal = np.repeat(distinct[1:], sizes)
+    draws, seen = np.zeros((len(goal), weeks)), np.zeros(len(goal), int)
+    for left in reversed(range(weeks)):
+        again = chance.random(len(goal)) * ahead[left + 1][seen, goal] < seen / weeks * ahead[left][seen, goal]
+        draws[np.arange(len(goal)), np.where(again, chance.integers(np.maximum(seen, 1)), seen)] += 1
+        seen += ~again
+    draws = chance.permuted(draws, axis=1)
+    rotations = np.vstack([np.roll(draws, turn, axis=1) for turn in range(weeks)])
+    return rotations, np.tile(np.repeat(strata / sizes, sizes), weeks) / weeks
+
+
+def deviations(counts: np.ndarray, draws: np.ndarray, probability: np.ndarray) -> np.ndarray:
+    """The standard deviation of each category's share under a plan, given the counts by week and category."""
     shares = (draws @ counts) / (draws @ counts.sum(axis=1))[:, None]
+    # Measuring from one of the resamples makes the result exactly 0 where they all agree.
+    shares -= shares[0].copy()
     return np.sqrt(probability @ (shares - probability @ shares) ** 2)

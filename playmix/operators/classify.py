@@ -74,6 +74,11 @@ class Metric:
         """The same categories, reported for the team that faced the plays."""
         return replace(self, side=OTHER_SIDE[self.side])
 
+    def require_play_by_play(self) -> None:
+        """Refuse a charted metric in a job that reads only the play-by-play."""
+        if self.charted:
+            raise ValueError(f"This job reads only the play-by-play, but {self.name} is a charted metric.")
+
     def _first_match(self, results: Sequence[str | int | None]) -> str:
         cases = " ".join(f"WHEN {rule} THEN {sql_literal(r)}" for rule, r in zip(self.rules.values(), results))
         return f"CASE {cases} ELSE {sql_literal(results[-1])} END"

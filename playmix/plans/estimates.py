@@ -46,7 +46,10 @@ def estimate_distinct(pbp: DataFrame) -> DataFrame:
     sketches = [F.theta_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()]
     weekly = pbp.groupBy("season", "week").agg(F.count("*").alias("row_count"), *sketches)
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in counted]
-    return weekly.rollup("season", "week").agg(F.sum("row_count").alias("row_count"), *estimates)
+    totals = [F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), *estimates]
+    by_season = weekly.groupingSets([["season", "week"], ["season"]], "season", "week").agg(*totals)
+    # Unlike the last level of a rollup, a global aggregate has a row even if there are no plays.
+    return by_season.unionByName(weekly.agg(*totals), allowMissingColumns=True)
 
 
 def sample_shares(pbp: DataFrame, metric: Metric, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
@@ -54,6 +57,7 @@ def sample_shares(pbp: DataFrame, metric: Metric, fraction: float, seed: int, id
 
     A row is drawn by a hash of its ``identity`` columns, so neither partitioning nor a retried task changes the draw.
     """
+    metric.require_play_by_play()
     drawn = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 40)) < fraction * (1 << 40)
     plays = live_plays(pbp.withColumn("drawn", drawn.cast("bigint")))
     seasons = Tally.of(assign_slots(plays, [metric], ["seas", "drawn"]), [metric], ["seas"], weight="drawn")
@@ -66,7 +70,7 @@ def sample_shares(pbp: DataFrame, metric: Metric, fraction: float, seed: int, id
     return counts.withColumn("est_share", F.try_divide("sample_plays", "sample_total"))
 
 
-def resample_weeks(weekly: Tally, seed: int) -> DataFrame:
+def resample_weeks(weekly: Tally, seed: int, resamples: int) -> DataFrame:
     """Season shares with their bootstrap ``std_error``, from a tally by season, team and week."""
     # A team has one row per week here, so its list of weeks is as short as a season.
     seasons = (
@@ -76,9 +80,8 @@ def resample_weeks(weekly: Tally, seed: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("counts")).alias("weeks"), F.sum("total").alias("total"))
     )
     summed = "aggregate(slice(weeks, 2, size(weeks)), weeks[0], (sums, week) -> zip_with(sums, week, (a, b) -> a + b))"
-    estimated = seasons.withColumns(
-        {"counts": F.expr(summed), "errors": share_errors(F.col("weeks"), seed), "week_count": F.size("weeks")}
-    )
+    errors = share_errors(F.col("weeks"), seed, resamples)
+    estimated = seasons.withColumns({"counts": F.expr(summed), "errors": errors, "week_count": F.size("weeks")})
     return unpivot_mixes(estimated, weekly.metrics).selectExpr(
         "metric_type", "seas", "team", "category", "week_count", "plays / total AS share", "errors[slot] AS std_error"
     )
@@ -113,11 +116,11 @@ def sampled_shares(
 
 
 def share_standard_errors(
-    spark: SparkSession, data_dir: str, metric: Metric = AIR_YARDS, seed: int = SEED
+    spark: SparkSession, data_dir: str, metric: Metric = AIR_YARDS, seed: int = SEED, resamples: int = 4000
 ) -> DataFrame:
     """How uncertain each team's season shares are, so that noise is not read as a tendency."""
     (weekly,) = Sources.read(spark, data_dir, [metric]).tallies(by=("seas", "team", "week"))
-    return resample_weeks(weekly, seed).drop("metric_type")
+    return resample_weeks(weekly, seed, resamples).drop("metric_type")
 
 
 def frequent_looks(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:

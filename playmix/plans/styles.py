@@ -60,8 +60,8 @@ def describe_styles(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("style").agg(*means, F.count("*").alias("size"))
 
 
-def similar_teams(spark: SparkSession, data_dir: str, neighbors: int = 5, slack: float = 0.5) -> DataFrame:
-    """For each offence, those in any league that play most like it that season. ``slack=0`` searches exactly."""
+def similar_teams(spark: SparkSession, data_dir: str, neighbors: int = 5, slack: float = 0.0) -> DataFrame:
+    """For each offence, those in any league that play most like it that season. Exact unless ``slack`` is given."""
     points = share_profiles(read_table(spark, data_dir, "pbp")).toDF("group", "id", "vector")
     return nearest_neighbors(points, neighbors, slack).withColumnsRenamed({"group": "seas", "id": "team"})
 

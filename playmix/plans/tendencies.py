@@ -122,7 +122,8 @@ def situational_tendencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routes_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which routes each offence targets against each coverage, and how much more often than it does overall."""
-    crossed = cross_charted(Sources.read(spark, data_dir), SHELL_COVERAGES, TARGETED_ROUTES)
+    metrics = SHELL_COVERAGES, TARGETED_ROUTES
+    crossed = cross_charted(Sources.read(spark, data_dir, metrics), *metrics)
     return crossed.withColumnsRenamed({"given": "coverage", "outcome": "route"})
 
 

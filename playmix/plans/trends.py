@@ -85,6 +85,7 @@ def profile_weeks(pbp: DataFrame) -> DataFrame:
 
 def preview_games(pbp: DataFrame, schedules: DataFrame, metric: Metric) -> DataFrame:
     """For both sides of every game, the offence's mix in earlier weeks beside the mix its opponent has faced."""
+    metric.require_play_by_play()
     faced = replace(metric.from_other_side(), name=f"{metric.name} Faced")
     weekly = tally_pbp(pbp, [metric, faced]).regroup(TEAM_WEEK)
     history = weekly.mixes().withColumnsRenamed({"team": "subject", "week": "played_in"})
