@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType, VariantType
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+STRING_MARK = "~"
 
 
 def record_count(body: Column) -> Column:
@@ -29,11 +30,11 @@ def record_count(body: Column) -> Column:
 
 
 def mark_strings(document: Column) -> Column:
-    """Well-formed JSON with a quote put at the start of every string and key.
+    """Well-formed JSON with ``STRING_MARK`` put at the start of every string and key.
 
-    Values read from it as text show their JSON type in their first character, which tells "1" from 1.
+    A value read from it as text starts with the mark exactly if it was sent as a string, which tells "1" from 1.
     """
-    return F.regexp_replace(document, STRING_TOKEN, r'"\\"$1"')
+    return F.regexp_replace(document, STRING_TOKEN, f'"{STRING_MARK}$1"')
 
 
 def parse_records(body: Column, record: StructType) -> Column:
@@ -60,22 +61,30 @@ def flatten_record(value: Column, record: StructType, prefix: str = "") -> Itera
 
 
 def _wire_type(declared: DataType) -> str:
-    """The type to parse a value as. Whole numbers are read as text, since a feed may send 4.0 or "4" for 4."""
+    """The type to parse a value as. Whole numbers keep their JSON type at first, since 4.0 is one and "4" is not."""
     if isinstance(declared, StructType):
         return f"STRUCT<{', '.join(f'`{field.name}`: {_wire_type(field.dataType)}' for field in declared)}>"
-    return "STRING" if isinstance(declared, IntegralType) else declared.simpleString()
+    return "VARIANT" if isinstance(declared, IntegralType) else declared.simpleString()
 
 
-def _as_whole_number(text: Column, declared: DataType) -> Column:
+def _as_whole_number(value: Column, declared: DataType) -> Column:
+    text = value.try_cast("string")
     exact = text.try_cast("DECIMAL(38, 18)")
-    return F.coalesce(text.try_cast(declared), F.when(exact == F.floor(exact), exact.try_cast(declared)))
+    whole = F.coalesce(text.try_cast(declared), F.when(exact == F.floor(exact), exact.try_cast(declared)))
+    # Only a string can be cast to bytes, and trying that is far cheaper than asking for the value's schema.
+    return F.when(value.try_cast("binary").isNull(), whole)
 
 
 def _as_text(value: Column) -> Column:
-    """Text as it is, and a number as a plain numeral even if it came with an exponent."""
-    in_full = F.regexp_replace(F.format_string("%.340f", value.try_cast("double")), r"\.?0+$", "")
+    """Text as it is, and a number as a plain numeral, without an exponent or a fraction of zeros."""
+    in_full = F.format_string("%.340f", value.try_cast("double"))
     is_float = F.schema_of_variant(value) == "DOUBLE"
-    return _once(value.try_cast("string"), lambda text: F.when(text.contains("E") & is_float, in_full).otherwise(text))
+
+    def plain(text: Column) -> Column:
+        trimmed = F.regexp_replace(in_full, r"\.?0+$", "")
+        return F.when((text.contains("E") | text.endswith(".0")) & is_float, trimmed).otherwise(text)
+
+    return _once(value.try_cast("string"), plain)
 
 
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmix.functions.json_text import STRICT, mark_strings
+from playmix.functions.json_text import STRICT, STRING_MARK, mark_strings
 from playmix.operators.joins import join_null_safe, union_all
-from playmix.sources.feeds import PAGE, PAGED_FEEDS, PULL, page_log, page_records, read_pages, walk_pulls
+from playmix.sources.feeds import PAGE, PAGED_FEEDS, PULL, page_bodies, page_log, page_records, read_pages, walk_pulls
 from playmix.workspace import materialize
 
 OBJECT = "MAP<STRING, STRING>"
 
-# How the JSON text of a value begins, for each kind of leaf.
-LEAF_KINDS = {"number": "-0123456789", "text": '"', "null": "n", "other": "tf["}
+# How the text of a marked value begins, for each kind of leaf. Whatever else is a number, however it gets printed.
+LEAF_KINDS = {"text": STRING_MARK, "null": "n", "other": "tf["}
 
 
 def summarize_pulls(pages: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     Each pass opens one level of objects. Its leaves shrink to counts at once, and equal nested objects are opened
     only once in the next pass.
     """
-    good = pages.select(*PAGE, "body").dropDuplicates(PAGE).where(page_records() > 0)
+    good = page_bodies(pages, pages.where(page_records() > 0))
     records = F.explode(F.from_json(mark_strings(F.col("body")), f"ARRAY<{OBJECT}>"))
     objects = good.select("feed", F.lit("").alias("prefix"), F.lit(1).alias("copies"), records.alias("members"))
     levels = []
@@ -62,10 +62,9 @@ def profile_fields(pages: DataFrame) -> DataFrame:
         if nested.isEmpty():
             break
         objects = nested.withColumns({"prefix": F.expr("concat(path, '.')"), "members": F.from_json("nested", OBJECT)})
-    counts = [
-        F.sum(F.when(F.col("initial").isin(*initials), F.col("copies")).otherwise(0)).alias(f"{kind}_values")
-        for kind, initials in LEAF_KINDS.items()
-    ]
+    kinds = {"number": ~F.col("initial").isin(*"".join(LEAF_KINDS.values()))}
+    kinds |= {kind: F.col("initial").isin(*initials) for kind, initials in LEAF_KINDS.items()}
+    counts = [F.sum(F.when(test, F.col("copies")).otherwise(0)).alias(f"{kind}_values") for kind, test in kinds.items()]
     return union_all(levels).groupBy("feed", "path").agg(*counts)
 
 

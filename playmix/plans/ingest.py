@@ -7,42 +7,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.concurrency import side_by_side
-from playmix.plans.plays import clean_charts
+from playmix.operators.joins import union_all
+from playmix.plans.plays import clean_charts, current_season
 from playmix.sources import feeds
-from playmix.sources.feeds import PAGE_COLUMNS, Feed, page_log, read_feed, read_pages
-from playmix.sources.files import subfolder
-from playmix.sources.snapshots import read_snapshot, write_snapshot
+from playmix.sources.feeds import PAGE_COLUMNS, SEASONAL_FEEDS, Feed, page_log, read_feed, read_pages
+from playmix.sources.files import literal, subfolder
+from playmix.sources.snapshots import overwriting, read_snapshot, write_snapshot
 from playmix.sources.tables import read_table
-from playmix.workspace import materialize, new_folder, write_table
+from playmix.workspace import materialize, new_folder
 
 
-def ingest_feeds(pages: DataFrame, wanted: Sequence[Feed], output_dir: str) -> list[DataFrame]:
-    """Ingest some feeds and return their records, with nested fields named ``parent_child``.
+def ingest_feeds(
+    pages: DataFrame, wanted: Sequence[Feed], output_dir: str, season: int | None = None
+) -> list[DataFrame]:
+    """Ingest some feeds and return all their stored records, with nested fields named ``parent_child``.
 
-    For each feed this replaces three outputs under ``output_dir``:
+    For each feed this replaces three outputs under ``output_dir``, each with a folder per season:
 
     - ``records/FEED``: the records as Parquet, so that no body is parsed again;
-    - ``snapshots/FEED``: the records as received, in CSV, a folder per season;
+    - ``snapshots/FEED``: the records as received, in CSV;
     - ``bad_pages/FEED``: every failed or malformed page with its HTTP status, in CSV.
+
+    With a ``season``, only its pages are read and only its folders are replaced, even by nothing.
     """
-    log = materialize(page_log(pages.where(F.col("feed").isin([feed.name for feed in wanted]))), "page-log")
-    imports = [partial(_import_records, pages, log, feed, output_dir) for feed in wanted]
-    reports = [partial(_report_bad_pages, log, feed, output_dir) for feed in wanted]
+    pages = pages.where(F.col("feed").isin([feed.name for feed in wanted]))
+    if season is not None:
+        if not all(feed.seasonal for feed in wanted):
+            raise ValueError("A feed without seasons cannot be ingested for one season.")
+        pages = pages.where(F.col("season") == season)
+    log = materialize(page_log(pages), "page-log")
+    imports = [partial(_import_records, pages, log, feed, output_dir, season) for feed in wanted]
+    reports = [partial(_report_bad_pages, log, feed, output_dir, season) for feed in wanted]
     return side_by_side(pages.sparkSession, *imports, *reports)[: len(wanted)]
 
 
-def _report_bad_pages(log: DataFrame, feed: Feed, output_dir: str) -> None:
+def _report_bad_pages(log: DataFrame, feed: Feed, output_dir: str, season: int | None) -> None:
     bad_pages = log.where((F.col("feed") == feed.name) & F.col("state").isin("failed", "malformed"))
-    write_snapshot(bad_pages.drop("records"), f"{output_dir}/bad_pages", feed.name)
+    write_snapshot(bad_pages.drop("records"), f"{output_dir}/bad_pages", feed.name, feed.folders, season)
 
 
-def _import_records(pages: DataFrame, log: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
-    records = write_table(read_feed(pages, feed, log), subfolder(f"{output_dir}/records", feed.name))
+def _import_records(pages: DataFrame, log: DataFrame, feed: Feed, output_dir: str, season: int | None) -> DataFrame:
+    parsed, table = read_feed(pages, feed, log), subfolder(f"{output_dir}/records", feed.name)
+    writer, path = overwriting(parsed, table, feed.folders, season)
+    writer.parquet(path)
+    stored = pages.sparkSession.read.schema(parsed.schema).parquet(literal(table))
     if feed.snapshot:
-        folders = ["season"] if feed.seasonal else []
-        bookkeeping = [column for column in (*PAGE_COLUMNS, "position") if column not in ("league", *folders)]
-        write_snapshot(records.drop(*bookkeeping), f"{output_dir}/snapshots", feed.name, folders)
-    return with_plain_names(records)
+        fresh = stored if season is None else stored.where(F.col("season") == season)
+        bookkeeping = [column for column in (*PAGE_COLUMNS, "position") if column not in ("league", *feed.folders)]
+        write_snapshot(fresh.drop(*bookkeeping), f"{output_dir}/snapshots", feed.name, feed.folders, season)
+    return with_plain_names(stored)
+
+
+def list_records(records: Sequence[DataFrame]) -> DataFrame:
+    """The records of several feeds as one table of where each came from, its game and, if it has one, its play."""
+    no_play = F.lit(None).cast("bigint").alias("pid")
+    origin = ["feed", "league", "season", "start", "position", "run_id", "gid"]
+    return union_all(rows.select(*origin, "pid" if "pid" in rows.columns else no_play) for rows in records)
 
 
 def with_plain_names(records: DataFrame) -> DataFrame:
@@ -50,9 +70,9 @@ def with_plain_names(records: DataFrame) -> DataFrame:
     return records.toDF(*(column.replace(".", "_") for column in records.columns))
 
 
-def _ingest(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None, season: int | None) -> DataFrame:
     pages = read_pages(spark, data_dir)
-    return ingest_feeds(pages, [feed], output_dir or new_folder(spark, "ingest"))[0]
+    return ingest_feeds(pages, [feed], output_dir or new_folder(spark, "ingest"), season)[0]
 
 
 def _keyed_by(records: DataFrame, *key: str) -> DataFrame:
@@ -60,24 +80,36 @@ def _keyed_by(records: DataFrame, *key: str) -> DataFrame:
     return records.select(*key, "position", *fields)
 
 
-def ingest_charts_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_charts_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
+) -> DataFrame:
     """Charted plays from their pages, with standard team codes and numeric times. The snapshot stays raw."""
-    return clean_charts(_keyed_by(_ingest(spark, data_dir, feeds.CHARTS, output_dir), "league", "season", "start"))
+    records = _ingest(spark, data_dir, feeds.CHARTS, output_dir, season)
+    return clean_charts(_keyed_by(records, "league", "season", "start"))
 
 
-def ingest_plays_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_plays_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
+) -> DataFrame:
     """The provider's play log from its pages. A pull that broke off counts as far as it got."""
-    return _keyed_by(_ingest(spark, data_dir, feeds.PLAYS, output_dir), "league", "season", "start")
+    records = _ingest(spark, data_dir, feeds.PLAYS, output_dir, season)
+    return _keyed_by(records, "league", "season", "start")
 
 
-def ingest_participation_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_participation_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
+) -> DataFrame:
     """The personnel on the field for each play, with its nested objects flattened."""
-    return _keyed_by(_ingest(spark, data_dir, feeds.PARTICIPATION, output_dir), "league", "season", "start")
+    records = _ingest(spark, data_dir, feeds.PARTICIPATION, output_dir, season)
+    return _keyed_by(records, "league", "season", "start")
 
 
-def ingest_games_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_games_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
+) -> DataFrame:
     """Each season's list of games from its single document; no rows if that request went wrong."""
-    return _keyed_by(_ingest(spark, data_dir, feeds.GAMES, output_dir), "league", "season")
+    records = _ingest(spark, data_dir, feeds.GAMES, output_dir, season)
+    return _keyed_by(records, "league", "season")
 
 
 def ingest_players_feed(
@@ -85,7 +117,22 @@ def ingest_players_feed(
 ) -> DataFrame:
     """The players of each league, flattened. ``record`` names the fields to read and their types."""
     feed = Feed(feeds.PLAYERS.name, record, seasonal=False)
-    return _keyed_by(_ingest(spark, data_dir, feed, output_dir), "league", "run_id")
+    return _keyed_by(_ingest(spark, data_dir, feed, output_dir, None), "league", "run_id")
+
+
+def ingest_season(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    season: int | None = None,
+    feed_names: tuple[str, ...] = tuple(SEASONAL_FEEDS),
+) -> DataFrame:
+    """The weekly load: replace one season, by default the latest, of some feeds, and list all their stored records."""
+    pages = read_pages(spark, data_dir)
+    season = current_season(pages) if season is None else season
+    if season is None:
+        raise ValueError(f"No page in {data_dir} has a season.")
+    return list_records(ingest_feeds(pages, [SEASONAL_FEEDS[name] for name in feed_names], output_dir, season))
 
 
 def csv_snapshot_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

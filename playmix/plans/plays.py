@@ -46,9 +46,14 @@ def is_late() -> Column:
     return hours_between("kickoff_at", "loaded_at") > LATE_AFTER_HOURS
 
 
-def current_season(pbp: DataFrame) -> int | None:
-    """The latest season with plays; None if there are none."""
-    return pbp.agg(F.max("season")).first()[0]
+def current_season(rows: DataFrame) -> int | None:
+    """The latest ``season`` of a table; None if it has none."""
+    return rows.agg(F.max("season")).first()[0]
+
+
+def between_gids_of(rows: DataFrame) -> Column:
+    """Whether a ``gid`` is within the range of those in ``rows``. Unlike a join, this lets a scan skip whole files."""
+    return F.col("gid").between(*rows.agg(F.min("gid"), F.max("gid")).first())
 
 
 def with_standard_team_codes(frame: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A *pull* is one download of one feed (``run_id``, ``feed``). Its pages count from offset 0 up to the first that is
 absent, failed, malformed or empty. Which pages those are is worked out on a log that holds a few numbers per page;
-bodies move only once they are known to count.
+only the bodies of those are then parsed into records.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from playmix.functions.json_text import flatten_record, parse_records, record_count
 from playmix.operators.joins import join_null_safe, with_group_totals
+from playmix.session import HOT_KEYS, prefer
 from playmix.sources.files import exists, literal
 from playmix.sources.tables import read_table
+from playmix.workspace import materialize
 
 PAGE_SIZE = 1000
 PAGED_FEEDS = ("charts", "plays", "participation")
@@ -42,10 +44,15 @@ class Feed:
     seasonal: bool = True
     snapshot: bool = True
 
+    @property
+    def folders(self) -> list[str]:
+        """The columns by which its outputs are divided into folders."""
+        return ["season"] if self.seasonal else []
+
 
 CHARTS = Feed(
     "charts",
-    """gid BIGINT, pid BIGINT, off STRING, def STRING, type STRING, concept STRING, shell STRING, rte STRING,
+    """gid BIGINT, pid BIGINT, off STRING, def STRING, type STRING, concept STRING, shell VARIANT, rte STRING,
     ttp VARIANT, ttpr VARIANT, pap INT, qbp INT, pru INT, box INT, qb_pos STRING""",
 )
 PLAYS = Feed(
@@ -63,6 +70,7 @@ PLAYERS = Feed(
     draft STRUCT<year: INT, pick: STRUCT<round: INT, number: INT>>""",
     seasonal=False,
 )
+SEASONAL_FEEDS = {feed.name: feed for feed in (CHARTS, PLAYS, PARTICIPATION, GAMES)}
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +85,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A downloader that saves only good responses needs no table: a failed request is simply an absent file.
     """
+    prefer(spark, HOT_KEYS)
     schema = "value STRING, feed STRING, league STRING, season STRING, run_id BIGINT"
     return spark.read.schema(schema).text(literal(folder), wholetext=True, pathGlobFilter="*.json").selectExpr(
         "run_id",
@@ -141,8 +150,15 @@ def current_pages(log: DataFrame) -> DataFrame:
 
 
 def page_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The pages whose keys are in ``wanted``, each once."""
-    return pages.select(*PAGE_COLUMNS, "body").dropDuplicates(PAGE).join(wanted.select(*PAGE), PAGE, "left_semi")
+    """The pages whose keys are in ``wanted``, each once.
+
+    Landings are counted on the keys alone and written down. If Spark finds that list small enough to broadcast, no
+    body is shuffled but those of the few wanted pages that landed twice.
+    """
+    landings = materialize(pages.groupBy(*PAGE).count().join(wanted.select(*PAGE), PAGE, "left_semi"), "landings")
+    bodies = pages.select(*PAGE_COLUMNS, "body")
+    once, repeated = (bodies.join(landings.where(count), PAGE, "left_semi") for count in ("count = 1", "count > 1"))
+    return once.unionByName(repeated.dropDuplicates(PAGE))
 
 
 def explode_records(pages: DataFrame, records: Column) -> DataFrame:
@@ -162,4 +178,5 @@ def read_feed(pages: DataFrame, feed: Feed, log: DataFrame | None = None) -> Dat
     """The records of a feed's ``current_pages``, as received. Pass the ``page_log`` if it is already at hand."""
     of_feed = F.col("feed") == feed.name
     log = page_log(pages.where(of_feed)) if log is None else log.where(of_feed)
-    return flat_records(page_bodies(pages.where(of_feed), current_pages(log)), feed)
+    answered = pages.where(of_feed & (F.col("status") == HTTP_OK))
+    return flat_records(page_bodies(answered, current_pages(log)), feed)

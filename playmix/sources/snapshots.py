@@ -5,7 +5,7 @@ Null is written as NA and empty text as "", so the only value that does not surv
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playmix.sources.files import literal, subfolder
@@ -24,10 +24,21 @@ CSV_DIALECT = {
 ROWS_PER_FILE = 2_000_000
 
 
-def write_snapshot(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one but nothing beside it."""
-    writer = rows.write.partitionBy(*partition_by).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(subfolder(folder, name))
+def write_snapshot(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), season: int | None = None
+) -> None:
+    """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one, or just one season of it."""
+    writer, path = overwriting(rows, subfolder(folder, name), partition_by, season)
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def overwriting(
+    rows: DataFrame, path: str, partition_by: Sequence[str], season: int | None
+) -> tuple[DataFrameWriter, str]:
+    """A writer and its target that replace the table at ``path``, or else only the folder of one ``season`` in it."""
+    if season is not None:
+        return rows.drop("season").write.mode("overwrite"), f"{path}/season={season:d}"
+    return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static"), path
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:

@@ -11,7 +11,7 @@ from playmix.functions.json_text import record_count
 from playmix.plans import feed_audits, ingest
 from playmix.sources import feeds
 from playmix.sources.snapshots import read_snapshot, write_snapshot
-from tests.helpers import arrow_table, assert_same_rows, frame, values, write_tables
+from tests.helpers import arrow_table, assert_same_rows, files_under, frame, values, write_tables
 
 
 def page(*records: dict, **columns) -> dict:
@@ -58,7 +58,9 @@ def test_values_are_typed_by_the_declared_schema(spark, tmp_path):
         {"pid": 1e30, "shell": null, "ttp": " +2 ", "pru": "many", "off": "NYG"},
         {"pid": [1], "ttp": 1.5E20, "pru": {"n": 1}, "PRU": 5, "off": ""},
         {"pid": true, "ttp": true, "pru": ""},
-        {"pid": 900000156886.0, "ttp": 3, "pru": "4"}
+        {"pid": 900000156886.0, "shell": 3.0, "ttp": 3, "pru": "4"},
+        {"pid": " 7 ", "shell": 3e1, "pru": 1e1},
+        {"pid": "1e1", "shell": "3.0", "pru": 10.00}
     ]"""
     rows = ingest.ingest_charts_feed(spark, write_tables(tmp_path, feed_pages=[{"body": body}]))
     assert values(rows, "position", "pid", "shell", "ttp", "pru", "off") == [
@@ -68,7 +70,9 @@ def test_values_are_typed_by_the_declared_schema(spark, tmp_path):
         (4, None, None, 2.0, None, "NYG"),
         (5, None, None, 1.5e20, None, ""),
         (6, None, None, None, None, None),
-        (7, 900000156886, None, 3.0, 4, None),
+        (7, 900000156886, "3", 3.0, None, None),
+        (8, None, "30", None, 10, None),
+        (9, None, "3.0", None, 10, None),
     ]
 
 
@@ -88,6 +92,27 @@ def test_ingestion_stops_at_a_bad_page_reports_it_and_replaces_its_snapshot(spar
     assert not csv_rows(output / "bad_pages")
 
 
+def test_loading_one_season_replaces_it_even_by_nothing_and_leaves_the_others_alone(spark, tmp_path):
+    def pull(run_id: int, season: int | None, feed: str, **columns) -> dict:
+        return page({"gid": run_id, "pid": 1}, run_id=run_id, season=season, feed=feed, start=0, **columns)
+
+    output = tmp_path / "out"
+    older = [pull(1, 2023, "charts"), pull(2, None, "charts"), pull(3, 2024, "charts"), pull(3, 2024, "games")]
+    pages = frame(spark, "feed_pages", [*older, pull(1, 2023, "games", status=404)])
+    ingest.ingest_feeds(pages, [feeds.CHARTS, feeds.GAMES], str(output))
+    untouched = {path for path in files_under(output) if "season=2024" not in str(path)}
+
+    newer = [pull(4, 2023, "charts"), pull(5, 2024, "charts", status=500), pull(5, 2024, "games")]
+    data_dir = write_tables(tmp_path / "in", feed_pages=older + newer)
+    for _ in range(2):
+        records = ingest.ingest_season(spark, data_dir, str(output), feed_names=("charts", "games"))
+        expected = [("charts", None, 2, 1), ("charts", 2023, 1, 1), ("games", 2024, 5, None)]
+        assert values(records, "feed", "season", "gid", "pid") == expected
+    assert untouched <= files_under(output)
+    assert sorted(row["gid"] for row in csv_rows(output / "snapshots")) == ["1", "2"]
+    assert sorted(row["status"] for row in csv_rows(output / "bad_pages")) == ["404", "500"]
+
+
 def test_an_earlier_run_never_stands_in_for_a_failed_one(spark):
     pages = [
         page({"gid": 1}, run_id=1),
@@ -158,6 +183,12 @@ def test_the_profile_copes_with_repeated_keys_and_heavy_escaping(spark):
     assert counts == [(".", 0, 1), ("o.a", 1, 1), ('q"\\', 0, 1)]
 
 
+def test_the_profile_goes_by_the_type_that_was_sent(spark):
+    body = '[{"a": 1e400, "o": {"b": -1e999}}, {"a": "Infinity", "o": {"b": "~"}}]'
+    profile = feed_audits.profile_fields(frame(spark, "feed_pages", [{"body": body}]))
+    assert values(profile, "path", "number_values", "text_values") == [("a", 1, 1), ("o.b", 1, 1)]
+
+
 def test_any_text_survives_a_snapshot(spark, tmp_path):
     pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "😀", " ", "﻿", "\0", "N", "x", "null"]
     chance = random.Random(3)
