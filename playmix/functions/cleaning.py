@@ -37,6 +37,11 @@ def hours_between(start: str, end: str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_HOUR
 
 
+def utc_day(timestamp: str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds(`{timestamp}`) / 86400)))")
+
+
 def week_start(timestamp: Column) -> Column:
     """The date of the Monday on or before a timestamp."""
     return F.trunc(timestamp.cast("date"), "week")

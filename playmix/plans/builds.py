@@ -102,22 +102,27 @@ def build_metric_store(
 
     Without a season the whole store is replaced; with one, only that season.
     """
-    store = MetricStore(spark, output_dir or new_folder(spark, "store"))
-    sources = Sources.read(spark, data_dir)
-    if season is None:
-        store.write(sources.shares())
-    else:
-        refresh_season(store, sources, season)
-    return store.combined.read()
+    return _build(MetricStore(spark, output_dir or new_folder(spark, "store")), Sources.read(spark, data_dir), season)
 
 
-def build_store_from_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole batch job from the provider's raw responses: ingest and snapshot them, then build the store."""
+def build_store_from_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int | None = None
+) -> DataFrame:
+    """The whole batch job from the provider's raw responses: ingest and snapshot them, then build the store.
+
+    With a season, only its pages are parsed and only its rows of the store are replaced.
+    """
     output_dir = output_dir or new_folder(spark, "store")
     pages, pbp = feeds.read_pages(spark, data_dir), read_table(spark, data_dir, "pbp")
-    charts, plays, games = ingest_feeds(pages, [feeds.CHARTS, feeds.PLAYS, feeds.GAMES], output_dir)
-    store = MetricStore(spark, output_dir)
-    store.write(Sources(clean_charts(charts), plays, games, pbp).shares())
+    charts, plays, games = ingest_feeds(pages, [feeds.CHARTS, feeds.PLAYS, feeds.GAMES], output_dir, season)
+    return _build(MetricStore(spark, output_dir), Sources(clean_charts(charts), plays, games, pbp), season)
+
+
+def _build(store: MetricStore, sources: Sources, season: int | None) -> DataFrame:
+    if season is None:
+        store.write(sources.shares())
+    else:
+        refresh_season(store, sources, season)
     return store.combined.read()
 
 
@@ -134,11 +139,20 @@ def backfill_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFr
 
 
 def upsert_store(spark: SparkSession, data_dir: str, store_dir: str, loaded_since: str | None = None) -> DataFrame:
-    """Merge late plays into a store, or all plays loaded since a given time, and return the rows that changed."""
+    """Merge late plays into a store and return the rows that changed.
+
+    The store remembers how far it has got, so a run takes only the late plays that arrived since the last one. With
+    ``loaded_since`` it takes all plays from that time on, late or not.
+    """
     store, pbp = MetricStore.existing(spark, store_dir), read_table(spark, data_dir, "pbp")
     late = pbp.where(F.col("loaded_at") >= F.to_timestamp(F.lit(loaded_since)) if loaded_since else is_late())
+    if not loaded_since and (merged := store.merged_up_to()) is not None:
+        late = late.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(merged)))
+    newest = dict(late.groupBy("season").agg(F.max(F.unix_micros("loaded_at"))).collect())
     changes = merge_late_plays(store.combined, pbp, late)
     # Going by the plays and not the changes lets a rerun finish the work of a run that died at this point.
-    for (season,) in late.select("season").distinct().collect():
-        store.publish_season(season)
+    for season in newest:
+        store.publish_season(season, [metric.name for metric in PBP_METRICS])
+    if newest and not loaded_since:
+        store.mark_merged(max(newest.values()))
     return changes

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.concurrency import side_by_side
-from playmix.functions.cleaning import week_start
-from playmix.plans.plays import CHARTED_COLUMNS, PLAY_KEY
+from playmix.functions.cleaning import utc_day, week_start
+from playmix.plans.plays import CHARTED_COLUMNS, PLAY_KEY, between_gids_of
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import TABLES
 from playmix.sources.tables import read_table
+from playmix.workspace import materialize
 
 # Versions of a play compare by these columns in turn, null lowest. Beyond the time they only break ties, which makes
 # the winner independent of the order in which deliveries arrive.
@@ -56,10 +57,14 @@ class CurrentCharts:
         )
 
     def _upsert(self, rows: DataFrame) -> None:
-        contested = self._current.read().join(rows.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
-        weeks = self._current.partitions_of(rows.unionByName(contested))
-        candidates = self._current.read(weeks).unionByName(rows).drop("charted_week")
-        self._current.replace(_with_week(latest_versions(candidates)), weeks)
+        keys = rows.select(*PLAY_KEY).distinct()
+        nearby = self._current.read().where(between_gids_of(rows))
+        contested = materialize(nearby.join(keys, PLAY_KEY, "left_semi"), "contested-plays")
+        candidates = rows.unionByName(contested)
+        weeks = self._current.partitions_of(candidates)
+        unchallenged = self._current.read(weeks).join(contested, PLAY_KEY, "left_anti")
+        winners = _with_week(latest_versions(candidates.drop("charted_week")))
+        self._current.replace(winners.unionByName(unchallenged), weeks)
 
     def _set_aside(self, rows: DataFrame) -> None:
         weeks = self._unkeyed.partitions_of(rows)
@@ -67,8 +72,7 @@ class CurrentCharts:
 
 
 def _with_week(charts: DataFrame) -> DataFrame:
-    utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(charted_at) / 86400)))")
-    return charts.withColumn("charted_week", week_start(utc_day))
+    return charts.withColumn("charted_week", week_start(utc_day("charted_at")))
 
 
 def merge_charts(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from playmix import catalog
 from playmix.operators.classify import Metric
-from playmix.operators.joins import union_all
+from playmix.operators.joins import join_null_safe, union_all
 from playmix.operators.shares import MATCHUP, weekly_shares
 from playmix.operators.tally import Tally, assign_slots
 from playmix.plans.plays import (
     PLAY_KEY,
+    between_gids_of,
     clean_charts,
     live_plays,
     repeated_plays,
@@ -55,7 +56,6 @@ class Sources:
     games: DataFrame
     pbp: DataFrame
     metrics: Sequence[Metric] = catalog.STORED_METRICS
-    count_unlisted_games: bool = True
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, metrics: Sequence[Metric] = catalog.STORED_METRICS) -> "Sources":
@@ -67,10 +67,15 @@ class Sources:
 
         return cls(clean_charts(table("charts")), table("plays"), table("games"), table("pbp"), metrics)
 
-    def of_season(self, season: int | None) -> "Sources":
-        """Only what counts towards one season. Charted plays carry no season, so they go by their game."""
+    def of_season(self, season: int) -> "Sources":
+        """Only what counts towards one season. The provider's plays carry no season, so they go by their game."""
         games, pbp = self.games.where(F.col("seas") == season), self.pbp.where(F.col("season") == season)
-        return replace(self, games=games, pbp=pbp, count_unlisted_games=False)
+        if not any(metric.charted for metric in self.metrics):
+            return replace(self, pbp=pbp)
+        in_range, gids = between_gids_of(games), games.select("gid").distinct()
+        charts, plays = (rows.where(in_range) for rows in (self.charts, self.plays))
+        charts, plays = (join_null_safe(rows, gids, ["gid"], "left_semi") for rows in (charts, plays))
+        return replace(self, charts=charts, plays=plays, games=games, pbp=pbp)
 
     def of_team(self, team: str) -> "Sources":
         """Without the plays that cannot affect one team's share rows."""
@@ -85,8 +90,6 @@ class Sources:
         tallies = []
         if charted := [metric for metric in self.metrics if metric.charted]:
             per_game = tally_charts(self.charts, repeated_plays(self.plays), charted)
-            if not self.count_unlisted_games:
-                per_game = per_game.only(self.games.select("gid"))
             tallies.append(place_games(per_game, self.games, by))
         if public := [metric for metric in self.metrics if not metric.charted]:
             tallies.append(tally_pbp(self.pbp, public, by))

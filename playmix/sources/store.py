@@ -5,6 +5,7 @@
     combined/seas=2024/week=3/           all metrics; what builds and updates write
     metrics/name=Air_Yards/seas=2024/    one metric; what the dashboard reads
     finished/2024                        a backfill has completed this season
+    merged/1730566800000000              late plays have been merged up to this time, in microseconds
     manifest/                            what the store held after the last backfill
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playmix.functions.display import storage_name
 from playmix.sources.files import exists, glob, literal, touch
-from playmix.sources.partitioned import PartitionedTable
+from playmix.sources.partitioned import Partition, PartitionedTable
 from playmix.sources.schemas import SHARES
 
 NO_SEASON = "none"
@@ -56,15 +57,32 @@ class MetricStore:
         self.combined.replace(shares.where(F.col("seas").eqNullSafe(season)), [{"seas": season}])
         self.publish_season(season)
 
-    def publish_season(self, season: int | None) -> None:
-        """Bring one season of the per-metric tables in line with the combined table."""
-        self._by_metric.replace(_with_name(self.combined.read([{"seas": season}])), [{"seas": season}])
+    def publish_season(self, season: int | None, names: Sequence[str] | None = None) -> None:
+        """Bring one season of the per-metric tables, or of those named, in line with the combined table."""
+        shares, partitions = self.combined.read([{"seas": season}]), [{"seas": season}]
+        if names is not None:
+            shares = shares.where(F.col("metric_type").isin(*names))
+            partitions = [_partition(name, season) for name in names]
+        self._by_metric.replace(_with_name(shares), partitions)
 
     def read_metrics(self, names: Sequence[str]) -> DataFrame:
         """The tables of the metrics with these display names. No other metric's files are opened."""
         wanted = F.col("name").isin([storage_name(F.lit(name)) for name in names]) & F.col("metric_type").isin(*names)
         return self._by_metric.read().where(wanted).drop("name")
 
+    def read_season(self, name: str, season: int) -> DataFrame:
+        """One season of one metric. No other folder is even listed."""
+        return self._by_metric.read([_partition(name, season)]).where(F.col("metric_type") == name).drop("name")
+
+    def mark_merged(self, micros: int) -> None:
+        """Record that both tables hold the late plays that were loaded up to a time."""
+        touch(self.spark, f"{self.root}/merged/{micros}")
+
+    def merged_up_to(self) -> int | None:
+        """The latest time recorded by ``mark_merged``."""
+        marks = glob(self.spark, f"{literal(self.root)}/merged/*")
+        return max((int(mark.rpartition("/")[2]) for mark in marks), default=None)
+
     def mark_finished(self, season: int | None) -> None:
         """Record that both tables hold all of a season."""
         touch(self.spark, f"{self.root}/finished/{NO_SEASON if season is None else season}")
@@ -77,3 +95,7 @@ class MetricStore:
 
 def _with_name(shares: DataFrame) -> DataFrame:
     return shares.withColumn("name", storage_name(F.col("metric_type")))
+
+
+def _partition(name: str, season: int | None) -> Partition:
+    return {"name": literal(name.replace(" ", "_")), "seas": season}

@@ -81,6 +81,7 @@ def test_late_plays_change_the_rates_of_their_whole_team_week_once(spark, tmp_pa
     charted = {"charts": [{}], "games": [{}]}
     builds.build_metric_store(spark, write_tables(tmp_path / "before", pbp=on_time, **charted), str(root))
     other_week = files_under(root / "combined/seas=2024/week=2")
+    charted_metric = files_under(root / "metrics/name=Play_Action")
 
     data_dir = write_tables(tmp_path / "after", pbp=on_time + late, **charted)
     changes = builds.upsert_store(spark, data_dir, str(root)).where("metric_type = 'Downs'")
@@ -94,6 +95,19 @@ def test_late_plays_change_the_rates_of_their_whole_team_week_once(spark, tmp_pa
     assert builds.upsert_store(spark, data_dir, str(root), loaded_since="2024-11-03").isEmpty()
     assert combined == files_under(root / "combined")
     assert_store_holds(spark, root, run_sql(data_dir, STORED_SHARES))
+    assert charted_metric and charted_metric <= files_under(root)
+
+
+def test_an_upsert_starts_where_the_last_one_ended(spark, tmp_path):
+    root, rows = tmp_path / "store", [{}]
+    builds.build_metric_store(spark, write_tables(tmp_path / "0", pbp=rows), str(root))
+    for run, arrivals in enumerate([{2022: 5, 2023: 6}, {2024: 7}], 1):
+        settled = files_under(root / "metrics/name=Downs/seas=2022")
+        rows += [{"season": season, "loaded_at": KICKOFF + timedelta(days)} for season, days in arrivals.items()]
+        data_dir = write_tables(tmp_path / str(run), pbp=rows)
+        builds.upsert_store(spark, data_dir, str(root))
+    assert settled and settled <= files_under(root)
+    assert_store_holds(spark, root, run_sql(data_dir, STORED_SHARES))
 
 
 def test_a_failed_job_leaves_the_old_partition_in_place(spark, tmp_path):
