@@ -37,6 +37,19 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def fan_out(shared: DataFrame, takers: DataFrame, keys: Sequence[str], salt: str, takers_per_lane: int) -> DataFrame:
+    """An inner join that gives each of the ``takers`` all ``shared`` rows of its key, which is never null.
+
+    Both sides may be small while the result is huge, which adaptive execution cannot foresee. So a popular key's takers
+    are dealt into lanes by their ``salt`` column, each lane gets a copy of the shared rows, and the lanes are spread.
+    """
+    lanes = takers.groupBy(*keys).agg(F.ceil(F.count("*") / takers_per_lane).alias("_lanes"))
+    copies = join_null_safe(shared, lanes, keys).withColumn("_lane", F.explode(F.expr("sequence(0L, _lanes - 1)")))
+    dealt = join_null_safe(takers, lanes, keys).withColumn("_lane", F.pmod(F.xxhash64(salt), "_lanes"))
+    left, right = (spread(side.drop("_lanes"), [*keys, "_lane"]) for side in (copies, dealt))
+    return left.join(right, [*keys, "_lane"]).drop("_lane")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. Differing columns are an error."""
     return reduce(DataFrame.unionByName, frames)

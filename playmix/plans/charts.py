@@ -7,7 +7,6 @@ from playmix.catalog import STORED_METRICS
 from playmix.concurrency import side_by_side
 from playmix.functions.display import chart_subtitle, chart_title, export_name, label_size, result_color
 from playmix.functions.sql_text import sql_literal
-from playmix.operators.joins import spread
 from playmix.operators.running import running_total
 from playmix.plans.views import (
     BAR,
@@ -110,7 +109,7 @@ def caption_table(slices: DataFrame, requests: DataFrame, teams: DataFrame) -> D
 
 def footer_table(slices: DataFrame, requests: DataFrame, teams: DataFrame, schedules: DataFrame) -> DataFrame:
     """One row per request, week, opponent and game. What a request's switches hide is null."""
-    bars = with_opponent_color(with_games(spread(slices.select(*BAR).distinct(), BAR), schedules), teams)
+    bars = with_opponent_color(with_games(slices.select(*BAR).distinct(), schedules, requests), teams)
     result = F.when(F.col("show_scores"), F.col("result"))
     return per_request(bars, requests).select(
         "request_id",

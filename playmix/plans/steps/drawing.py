@@ -53,7 +53,8 @@ def join_team_attributes(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def join_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each selected share row with every game its team played that week."""
-    return views.with_games(_row_keys(spark, data_dir, store_dir), read_table(spark, data_dir, "schedules"))
+    schedules, requests = read_tables(spark, data_dir, "schedules", "view_requests")
+    return views.with_games(_row_keys(spark, data_dir, store_dir), schedules, requests)
 
 
 def lookup_opponent_color(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def scan_page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charting feed's records as received, before team codes and times are cleaned. Nothing is written."""
+    """The charting feed's records as received, before team codes and times are cleaned."""
     return _records(spark, data_dir, feeds.CHARTS)
 
 
@@ -93,7 +93,7 @@ def scan_metric(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, metric: Metric = DEFAULT_METRIC
 ) -> DataFrame:
     """One stored metric, found by its display name."""
-    return open_store(spark, data_dir, store_dir).read_metrics([metric.name])
+    return open_store(spark, data_dir, store_dir, [metric]).read_metrics([metric.name])
 
 
 def metric_slug(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ A *view* is the five columns of ``VIEW``, and its *slice* is the share rows it s
 over and over, so each distinct view is worked out once and handed to its requests in the last join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmix.catalog import AIR_YARDS, MENU_METRICS, STORED_METRICS
 from playmix.functions.display import game_result, percent_label, score_text
 from playmix.operators.classify import Metric
-from playmix.operators.joins import join_null_safe, spread
+from playmix.operators.joins import fan_out, join_null_safe
 from playmix.operators.running import running_total
 from playmix.operators.shares import SHARE_COLUMNS
 from playmix.plans.metrics import Sources
@@ -18,7 +20,7 @@ from playmix.plans.plays import current_season
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import SHARES
 from playmix.sources.store import MetricStore
-from playmix.sources.tables import read_table, read_tables
+from playmix.sources.tables import no_rows, read_table, read_tables
 from playmix.workspace import materialize, new_folder
 
 TEAM_METRIC = ["team", "metric_type", "seas"]
@@ -32,10 +34,13 @@ REGULAR_SEASON = (1, 18)
 
 TEAM_DETAILS = ["team_name", "team_color", "team_color2", "team_color3", "team_division", "team_logo_espn"]
 GAME_DETAILS = ["home_team", "home_score", "away_team", "away_score", "result", "score_text"]
+SHOWN = ["week", "opp", "category", "game_id", "plays", "rate", "avg_rate", "rate2", *TEAM_DETAILS, *GAME_DETAILS]
 
 # Sums of rates are compared at this precision, so that the order of addition cannot change a rank.
 RANK_DECIMALS = 9
 
+REQUESTS_PER_LANE = 256
+
 PUBLISHED_VIEWS = f"""
     {SHARES}, game_id BIGINT, avg_rate DOUBLE, rate2 STRING, team_name STRING, result STRING, score_text STRING
 """
@@ -68,7 +73,7 @@ def requested_slices(shares: DataFrame, requests: DataFrame) -> DataFrame:
 
 def per_request(per_view: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each request the rows of its view. The many requests for a popular view are split over several tasks."""
-    return join_null_safe(per_view, as_views(requests), VIEW)
+    return fan_out(per_view, as_views(requests), VIEW, "request_id", REQUESTS_PER_LANE)
 
 
 def slices_of_weeks(shares: DataFrame, weeks: tuple[int, int]) -> DataFrame:
@@ -104,19 +109,26 @@ def with_team_details(frame: DataFrame, teams: DataFrame) -> DataFrame:
     return frame.join(teams.select(F.col("team_abbr").alias("team"), *TEAM_DETAILS), "team", "left")
 
 
-def with_games(frame: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Add every game that ``team`` played that week: two games double a row, and none leaves nulls."""
-    return frame.join(games_by_team(schedules).withColumnRenamed("season", "seas"), ["team", "seas", "week"], "left")
+def with_games(frame: DataFrame, schedules: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add every game that ``team`` played that week: two games double a row, and none leaves nulls.
+
+    ``wanted`` must hold every ``team`` of the frame. The other teams' games are dropped first, because the right side
+    of a left join cannot be split, and all guest games of a week would meet in one task.
+    """
+    games = join_null_safe(games_by_team(schedules), wanted.select("team").distinct(), ["team"], "left_semi")
+    return frame.join(games.withColumnRenamed("season", "seas"), ["team", "seas", "week"], "left")
+
+
+def label_slices(slices: DataFrame) -> DataFrame:
+    """The slices with their categories' sums and means and their percent labels. They are computed only once."""
+    slices = materialize(slices, "slices")
+    return with_rate_labels(slices, summarize_categories(slices))
 
 
 def answer_requests(shares: DataFrame, requests: DataFrame, teams: DataFrame, schedules: DataFrame) -> DataFrame:
     """One row per request, row of its slice and game of that week."""
-    slices = requested_slices(shares, requests)
-    labelled = with_rate_labels(slices, summarize_categories(slices))
-    rows = with_games(spread(labelled, [*BAR, "category"]), schedules)
-    answered = per_request(rows, with_team_details(requests, teams))
-    shown = ["request_id", "week", "opp", "category", "game_id", "plays", "rate", "avg_rate", "rate2"]
-    return answered.select(*shown, *TEAM_DETAILS, *GAME_DETAILS)
+    rows = with_games(label_slices(requested_slices(shares, requests)), schedules, requests)
+    return per_request(with_team_details(rows, teams), requests).select("request_id", *SHOWN)
 
 
 def rank_category_totals(summary: DataFrame) -> DataFrame:
@@ -139,19 +151,20 @@ def rank_rows(labelled: DataFrame) -> DataFrame:
 
 def season_views(shares: DataFrame, teams: DataFrame, schedules: DataFrame) -> DataFrame:
     """The regular-season view of every listed team, for each metric and season in ``shares``."""
-    slices = slices_of_weeks(shares, REGULAR_SEASON)
-    labelled = with_rate_labels(slices, summarize_categories(slices))
-    listed = labelled.join(teams.selectExpr("team_abbr AS team", "team_name"), "team")
+    listed = teams.selectExpr("team_abbr AS team", "team_name")
+    labelled = label_slices(slices_of_weeks(shares, REGULAR_SEASON).join(listed, "team"))
     shown = ["game_id", "avg_rate", "rate2", "team_name", "result", "score_text"]
-    return with_games(listed, schedules).select(*SHARE_COLUMNS, *shown)
+    return with_games(labelled, schedules, listed).select(*SHARE_COLUMNS, *shown)
 
 
-def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> MetricStore:
-    """The store in ``store_dir``, or else a new one with the per-metric tables of the input folder."""
+def open_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, metrics: Sequence[Metric] = STORED_METRICS
+) -> MetricStore:
+    """The store in ``store_dir``, or else a new one with the tables of ``metrics`` from the input folder."""
     if store_dir:
         return MetricStore.existing(spark, store_dir)
     store = MetricStore(spark, new_folder(spark, "store"))
-    store.write_metrics(Sources.read(spark, data_dir).shares())
+    store.write_metrics(Sources.read(spark, data_dir, metrics).shares())
     return store
 
 
@@ -188,17 +201,44 @@ def default_team_view(
     team: str = DEFAULT_TEAM,
     season: int | None = None,
     weeks: tuple[int, int] = REGULAR_SEASON,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """One view straight from the plays, without a store. The defaults give the dashboard's opening view."""
-    sources = Sources.read(spark, data_dir, [metric])
-    season = current_season(sources.pbp) if season is None else season
-    shares = sources.of_season(season).of_team(team).shares().where(F.col("team") == team)
-    rows = materialize(slices_of_weeks(shares, weeks), "slice")
-    ranked = rank_rows(with_rate_labels(rows, summarize_categories(rows)))
+    """One view with its rows numbered, from a store or else from the plays. The defaults give the opening view."""
+    season = current_season(read_table(spark, data_dir, "pbp")) if season is None else season
+    if season is None:
+        shares = no_rows(spark, SHARES)
+    elif store_dir:
+        shares = MetricStore.existing(spark, store_dir).read_season(metric.name, season)
+    else:
+        shares = Sources.read(spark, data_dir, [metric]).of_season(season).of_team(team).shares()
+    ranked = rank_rows(label_slices(slices_of_weeks(shares.where(F.col("team") == team), weeks)))
     shown = ["seas", "week", "opp", "category", "plays", "rate", "avg_rate", "rate2", "team_name", "row_rank"]
     return with_team_details(ranked, read_table(spark, data_dir, "teams")).select(*shown)
 
 
+def serve_view(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    metric: Metric = DEFAULT_METRIC,
+    team: str = DEFAULT_TEAM,
+    weeks: tuple[int, int] = REGULAR_SEASON,
+    season: int | None = None,
+) -> DataFrame:
+    """One interaction of the dashboard: a stored view with team details and scores, by default of the latest season.
+
+    It opens one metric's files of one season, needs only ``teams`` and ``schedules`` besides, and writes nothing.
+    """
+    store = MetricStore.existing(spark, store_dir)
+    teams, schedules = read_tables(spark, data_dir, "teams", "schedules")
+    season = current_season(schedules) if season is None else season
+    shares = no_rows(spark, SHARES) if season is None else store.read_season(metric.name, season)
+    rows = slices_of_weeks(shares.where(F.col("team") == team), weeks)
+    own_games = schedules.where((F.col("season") == season) & F.lit(team).isin(F.col("home_team"), F.col("away_team")))
+    played = with_games(with_rate_labels(rows, summarize_categories(rows)), own_games, rows)
+    return with_team_details(played, teams).select("seas", *SHOWN)
+
+
 def publish_team_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmix.operators.serials import repeated_serials
 from playmix.plans import (
     builds,
     charts,
@@ -19,9 +21,10 @@ from playmix.plans import (
     views,
 )
 from playmix.plans.steps import storage
+from playmix.sources import feeds
 from playmix.sources.store import MetricStore
-from playmix.sources.tables import read_table
-from tests.helpers import assert_same_rows, write_tables
+from playmix.sources.tables import read_table, read_tables
+from tests.helpers import assert_same_rows, values, write_tables
 
 # The play log is reduced to its repeated keys beforehand, so a metric's own plan must not read it again.
 SOURCES = ["charts", "games", "pbp"]
@@ -42,21 +45,6 @@ SINGLE_PASS_JOBS = {
 }
 
 
-@pytest.fixture
-def configure(spark):
-    """Change settings for one test."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        spark.conf.set(key, value)
-
-
 def executed_nodes(frame) -> list[str]:
     """Run a query and describe the operators that really ran. An exchange that is reused appears once."""
 
@@ -125,3 +113,46 @@ def test_a_hot_team_is_split_over_several_tasks(spark, tmp_path, configure):
     snaps = plays.with_weekly_snaps(read_table(spark, str(tmp_path), "pbp"))
     assert any("skew=true" in node for node in executed_nodes(snaps))
     assert_same_rows(snaps, expected)
+
+
+def test_a_popular_view_is_spread_over_tasks_without_broadcasts(spark, tmp_path, configure):
+    throws = [{"week": week, "air_yards": 1} for week in range(1, 9)]
+    data_dir = write_tables(tmp_path, pbp=throws, view_requests=[{}] * 20_000)
+    requests, teams, schedules, palette = read_tables(spark, data_dir, "view_requests", "teams", "schedules", "palette")
+    shares = metrics.metric_air_yards(spark, data_dir)
+    slices = views.requested_slices(shares, requests)
+    captions = charts.caption_table(slices, requests, teams)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"})
+    for rows in (
+        views.answer_requests(shares, requests, teams, schedules),
+        charts.footer_table(slices, requests, teams, schedules),
+        charts.segment_table(slices, charts.view_legends(slices, palette), captions),
+    ):
+        per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 160_000 and max(per_task) < 40_000
+
+
+def test_the_games_of_unwanted_teams_never_reach_the_join(spark, tmp_path):
+    schedules = read_table(spark, write_tables(tmp_path, schedules=[{"away_team": "OTH"}]), "schedules")
+    rows = spark.createDataFrame([("NYG", 2024, 1), ("OTH", 2024, 1)], "team STRING, seas INT, week INT")
+    joined = views.with_games(rows, schedules, rows.where("team = 'NYG'"))
+    assert values(joined, "team", "game_id") == [("NYG", 1), ("OTH", None)]
+
+
+def test_only_the_bodies_of_wanted_repeats_are_deduplicated(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    nodes = executed_nodes(feeds.read_feed(feeds.read_pages(spark, small_dir), feeds.CHARTS))
+    steps = [match[0] for node in nodes if (match := re.search("SortAggregate|LeftSemi", node))]
+    assert steps == ["LeftSemi", "SortAggregate", "SortAggregate", "LeftSemi"]
+
+
+def test_one_season_is_picked_out_before_any_play_is_counted(spark, tmp_path, configure):
+    rows = [{"gid": gid, "pid": 1} for gid in (1, 2, 3, 4)] * 2
+    games = [{"seas": season} for season in (2023, 2024, 2023, 2024)]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    season = metrics.Sources.read(spark, write_tables(tmp_path, charts=rows, plays=rows, games=games)).of_season(2024)
+    for table in (season.charts, season.plays):
+        counted = repeated_serials(table, ["gid"], "pid")
+        plan = "\n".join(executed_nodes(counted))
+        assert "GreaterThanOrEqual(gid,2)" in plan and plan.index("partial_count") < plan.index("LeftSemi")
+        assert values(counted, "gid") == [(2,), (4,)]

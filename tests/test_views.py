@@ -1,12 +1,15 @@
 """Hand-computed cases for team views and chart tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from playmix import catalog
 from playmix.functions.display import label_size, percent_label
 from playmix.plans import charts, charts_sql, metrics_sql, views
-from tests.helpers import assert_same_rows, frame, run_sql, values, write_tables
+from playmix.workspace import shared_folder
+from tests.helpers import assert_same_rows, files_under, frame, run_sql, values, write_tables
 
 FIRST_WEEK = [{"air_yards": depth} for depth in (-2, 0, 3, 5, 5, 5.5, 10, 21)]
 NOT_COUNTED = [{"air_yards": None}, {"air_yards": 1, "epa": None}, {"air_yards": 1, "pass": 0}]
@@ -69,6 +72,44 @@ def test_a_single_view_of_another_metric_team_and_season(spark, hostile_dir, met
     assert_same_rows(view.select(*columns.split(", ")), expected)
 
 
+@pytest.fixture(scope="module")
+def every_metric(spark, tmp_path_factory) -> tuple[str, str]:
+    """An input folder and its store, in which every menu metric counts one play of each side in two seasons."""
+    charted = {"concept": "Trap", "shell": "3", "rte": "9 - Go", "ttp": "2", "ttpr": "2", "qb_pos": "S"}
+    sides = [{"off": "NYG", "def": "MIN"}, {"off": "MIN", "def": "NYG"}]
+    public = [{"air_yards": 1, "rush": 1}, {"pass": 0, "rush": 1, "yards_gained": 1}]
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("every_metric"),
+        charts=[charted | side | {"gid": gid} for gid in (1, 2) for side in sides],
+        games=[{"seas": 2023}, {"week": 5}],
+        pbp=[play | when for play in public for when in ({"season": 2023}, {"week": 5})],
+    )
+    return data_dir, views.open_store(spark, data_dir).root
+
+
+@pytest.mark.parametrize("metric", catalog.MENU_METRICS, ids=lambda metric: metric.name)
+def test_every_menu_metric_opens_on_the_current_season(spark, every_metric, metric):
+    data_dir, store_dir = every_metric
+    (row,) = views.default_team_view(spark, data_dir, metric).collect()
+    assert (row.seas, row.week, row.opp, row.rate2) == (2024, 5, "MIN", "100%")
+    assert views.default_team_view(spark, data_dir, metric, store_dir=store_dir).collect() == [row]
+
+
+def test_a_view_is_served_from_the_store_without_any_plays(spark, two_weeks, tmp_path):
+    store = views.open_store(spark, two_weeks, metrics=[catalog.AIR_YARDS])
+    games = [{"home_score": 6, "away_score": 28}, {"home_team": "DAL", "away_team": "NYG"}, {"season": 2023, "week": 2}]
+    data_dir = write_tables(tmp_path / "no plays", schedules=games)
+    before = files_under(Path(shared_folder(spark).removeprefix("file:")))
+    served = views.serve_view(spark, data_dir, store.root).where("category = '21+'")
+    assert values(served, "seas", "week", "game_id", "avg_rate", "rate2", "result", "team_name") == [
+        (2024, 1, 1, 0.3125, "12%", "L", None),
+        (2024, 1, 2, 0.3125, "12%", "T", None),
+        (2024, 2, None, 0.3125, "50%", None, None),
+    ]
+    assert views.serve_view(spark, data_dir, store.root, catalog.DOWNS).isEmpty()
+    assert before and before == files_under(Path(shared_folder(spark).removeprefix("file:")))
+
+
 def test_results_and_scores(spark):
     games = [
         {"home_score": 6, "away_score": 28},
