@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmix.catalog import STORED_METRICS
+from playmix.catalog import CHARTED_METRICS, PBP_METRICS, STORED_METRICS
 from playmix.operators.joins import join_null_safe, union_all
-from playmix.operators.tally import Tally, metric_name, mix_distance
+from playmix.operators.shares import MATCHUP
+from playmix.operators.tally import Tally, assign_slots, metric_name, mix_distance
 from playmix.plans.corrections import latest_versions
 from playmix.plans.metrics import Sources
-from playmix.plans.plays import clean_charts
+from playmix.plans.plays import clean_charts, live_plays
 from playmix.plans.trends import KNOWN_TEAM_WEEK, TEAM_WEEK
-from playmix.plans.views import TEAM_METRIC, as_views
+from playmix.plans.views import TEAM_METRIC, as_views, read_requested_metrics
+from playmix.sources.store import MetricStore
 from playmix.sources.tables import read_tables
 
 
-def explain_empty_charts(weekly: list[Tally], requests: DataFrame, teams: DataFrame) -> DataFrame:
+def explain_empty_charts(played: DataFrame, requests: DataFrame, teams: DataFrame) -> DataFrame:
     """The requests whose slice has no rows, each with the first ``reason`` that applies.
 
-    ``weekly`` holds tallies by ``TEAM_WEEK``. They shrink to the list of weeks that each team has in each season.
+    ``played`` has a row, or several, for each week in which a team has shares of a metric.
     """
-    played = union_all(t.mixes().select(*TEAM_WEEK, metric_name(t.metrics).alias("metric_type")) for t in weekly)
     calendars = played.groupBy(*TEAM_METRIC).agg(F.collect_set("week").alias("weeks"))
     reason = (
         F.when(~F.col("metric_type").isin([metric.name for metric in STORED_METRICS]), "metric_not_stored")
@@ -33,10 +34,12 @@ def explain_empty_charts(weekly: list[Tally], requests: DataFrame, teams: DataFr
     return explained.where("reason IS NOT NULL").select("request_id", *TEAM_METRIC, "reason")
 
 
-def without_repeats(charts: DataFrame, plays: DataFrame, games: DataFrame, pbp: DataFrame) -> Sources:
-    """The sources with every play once: the latest charting of each, no copies, and no weight from the play log."""
+def tally_once(charts: DataFrame, plays: DataFrame, games: DataFrame, pbp: DataFrame) -> list[Tally]:
+    """Tallies by ``TEAM_WEEK`` of every play once: its latest charting, no copies, and no weight from the play log."""
     current = latest_versions(charts).unionByName(charts.where("pid IS NULL").distinct())
-    return Sources(clean_charts(current), plays.limit(0), games.distinct(), pbp.distinct())
+    charted = Sources(clean_charts(current), plays.limit(0), games.distinct(), pbp, CHARTED_METRICS)
+    slots = assign_slots(live_plays(pbp), PBP_METRICS, ["game_id", "play_id", *MATCHUP]).distinct()
+    return [*charted.tallies(by=TEAM_WEEK), Tally.of(slots, PBP_METRICS, TEAM_WEEK)]
 
 
 def compare_tallies(published: Tally, once: Tally) -> DataFrame:
@@ -60,14 +63,22 @@ def compare_tallies(published: Tally, once: Tally) -> DataFrame:
     )
 
 
-def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why some users got an empty chart: a bad request, or plays that the store lacks."""
-    weekly = Sources.read(spark, data_dir).tallies(by=TEAM_WEEK)
-    return explain_empty_charts(weekly, *read_tables(spark, data_dir, "view_requests", "teams"))
+def unanswered_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Why some users got an empty chart: a bad request, or plays that are missing.
+
+    With ``store_dir`` that means missing from the store, which may be stale. Otherwise it means from the sources.
+    """
+    requests, teams = read_tables(spark, data_dir, "view_requests", "teams")
+    if store_dir:
+        played = read_requested_metrics(MetricStore.existing(spark, store_dir), requests)
+    else:
+        weekly = Sources.read(spark, data_dir).tallies(by=TEAM_WEEK)
+        played = union_all(t.mixes().select(*TEAM_WEEK, metric_name(t.metrics).alias("metric_type")) for t in weekly)
+    return explain_empty_charts(played, requests, teams)
 
 
 def repeat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the published shares would move if repeated and re-charted plays counted once."""
     published = Sources.read(spark, data_dir).tallies(by=TEAM_WEEK)
-    once = without_repeats(*read_tables(spark, data_dir, "charts", "plays", "games", "pbp")).tallies(by=TEAM_WEEK)
+    once = tally_once(*read_tables(spark, data_dir, "charts", "plays", "games", "pbp"))
     return union_all(map(compare_tallies, published, once))
