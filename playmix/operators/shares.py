@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmix.functions.sql_text import sql_array, sql_literal, sql_rows
@@ -27,33 +27,45 @@ def category_shares(events: DataFrame, within: Sequence[str], category: str, cou
 
 
 def weekly_shares(matchups: Tally) -> DataFrame:
-    """The share rows of all metrics in a tally by ``MATCHUP``.
+    """The share rows of all metrics in a tally by ``MATCHUP``."""
+    return owner_shares(by_owner(matchups))
+
+
+def by_owner(matchups: Tally) -> Tally:
+    """A tally by ``MATCHUP`` with each row under every ``OWNER_WEEK`` that one of its metrics takes shares of."""
+    # Season and week pass through the generator so that a later filter on them stays above it. Pushed down in only
+    # one side of the join to the totals, it would keep Spark from sharing their scan of the plays.
+    owners = [[side, "seas", "week", f"'{side}'"] for side in sorted({m.total_side for m in matchups.metrics})]
+    return Tally(matchups.frame.selectExpr("* EXCEPT (seas, week)", sql_rows(OWNER_WEEK, owners)), matchups.metrics)
+
+
+def owner_shares(owned: Tally) -> DataFrame:
+    """The share rows of the owners' weeks in a tally from ``by_owner``.
 
     A rate is taken of the plays of a whole week, whatever the opponent. Most teams have one opponent in a week, so
     their row already holds that total. Only the others are summed and joined back, which keeps the joined side
     small and never gathers the thousands of matchups of a shared guest code in one task.
     """
-    metrics = matchups.metrics
-    # Season and week pass through the generator so that a later filter on them stays above it. Pushed down in only
-    # one side of the join, it would keep Spark from sharing their scan of the plays.
-    owners = [[side, "seas", "week", f"'{side}'"] for side in sorted({metric.total_side for metric in metrics})]
-    owned = matchups.frame.selectExpr("* EXCEPT (seas, week)", sql_rows(OWNER_WEEK, owners))
-    mixes = Tally(join_null_safe(owned, _busy_weeks(owned, metrics), OWNER_WEEK, "left"), metrics).mixes()
-
-    reports_offense = f"{sql_array(metric.side == OFFENSE for metric in metrics)}[metric]"
+    metrics = owned.metrics
+    mixes = owned.transform(join_null_safe, _busy_weeks(owned.frame, metrics), OWNER_WEEK, "left").mixes()
     own_mixes = mixes.where(f"side = {sql_array(sql_literal(metric.total_side) for metric in metrics)}[metric]")
-    sided = own_mixes.selectExpr(
-        "seas",
-        f"IF({reports_offense}, off, def) AS team",
-        f"IF({reports_offense}, def, off) AS opp",
-        "week",
-        "metric",
-        "counts",
-        "coalesce(week_totals[metric], total) AS total",
-    )
+    total = "coalesce(week_totals[metric], total) AS total"
+    sided = own_mixes.selectExpr("seas", *team_and_opponent(metrics), "week", "metric", "counts", total)
     return unpivot_mixes(sided, metrics).withColumn("rate", F.expr("plays / total")).selectExpr(*SHARE_COLUMNS)
 
 
+def team_and_opponent(metrics: Sequence[Metric]) -> list[str]:
+    """SQL for the ``team`` and ``opp`` of a mix by ``MATCHUP``, which depend on the side that its metric reports."""
+    reports_offense = f"{sql_array(metric.side == OFFENSE for metric in metrics)}[metric]"
+    return [f"IF({reports_offense}, off, def) AS team", f"IF({reports_offense}, def, off) AS opp"]
+
+
+def share_owner(metrics: Sequence[Metric]) -> Column:
+    """The team whose plays the rate of a share row is taken of."""
+    of_opponent = F.col("metric_type").isin([metric.name for metric in metrics if metric.of_opponent])
+    return F.when(of_opponent, F.col("opp")).otherwise(F.col("team"))
+
+
 def _busy_weeks(owned: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """The weeks in which no one matchup has all of an owner's plays, with ``week_totals`` by metric."""
     totals = {f"total_{index}": total_sql(metric) for index, metric in enumerate(metrics)}

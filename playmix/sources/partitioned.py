@@ -52,7 +52,7 @@ class PartitionedTable:
             for folder in self._folders(partitions)
             for file in glob(self.spark, f"{literal(folder)}/part-*", at_most=1)
         ]
-        self._write(rows)
+        self.write(rows)
         # Dynamic overwrite passes over a partition without new rows, which shows in an old file still being there.
         for file in witnesses:
             if exists(self.spark, file):
@@ -65,9 +65,10 @@ class PartitionedTable:
         ``rows`` is read several times, so pass a written table.
         """
         unchanged = join_null_safe(self.read(self.partitions_of(rows)), rows.select(*key), key, "left_anti")
-        self._write(unchanged.unionByName(rows))
+        self.write(unchanged.unionByName(rows))
 
-    def _write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame) -> None:
+        """Replace just the partitions that ``rows`` fall in."""
         # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

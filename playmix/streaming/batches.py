@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from playmix.operators.joins import join_null_safe
 from playmix.sources.files import glob, literal
+from playmix.sources.partitioned import Partition, PartitionedTable
 from playmix.sources.tables import no_rows
 from playmix.workspace import write_table
 
@@ -95,3 +96,32 @@ class History:
 
     def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._keys).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+class Ledger:
+    """Running figures in partitions, of which a batch reads and rewrites only those that it changes.
+
+    Each partition has two slots. A batch builds on the latest version from before it and writes into the other slot,
+    so a repeated batch finds the same starting point, and neither the work nor the space grows with the stream's age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        self._keys, self._columns = list(partition_by), schema.names
+        self._table = PartitionedTable(spark, path, f"{columns}, batch_id BIGINT, slot INT", (*partition_by, "slot"))
+
+    def before(self, batch_id: int, partitions: Sequence[Partition]) -> DataFrame:
+        """The rows of some partitions as the earlier batches left them."""
+        versions, latest = self._versions(batch_id, partitions)
+        return join_null_safe(versions, latest, latest.columns, "left_semi").select(*self._columns)
+
+    def save(self, rows: DataFrame, batch_id: int, partitions: Sequence[Partition]) -> None:
+        """Make ``rows`` this batch's version of the ``partitions`` that they fall in."""
+        _, latest = self._versions(batch_id, partitions)
+        stamp = {"slot": F.expr("coalesce(1 - slot, 0)"), "batch_id": F.lit(batch_id).cast("bigint")}
+        self._table.write(join_null_safe(rows, latest, self._keys, "left").withColumns(stamp))
+
+    def _versions(self, batch_id: int, partitions: Sequence[Partition]) -> tuple[DataFrame, DataFrame]:
+        """The earlier rows in both slots, and each partition's latest slot."""
+        versions = self._table.read(partitions).where(F.col("batch_id") < batch_id)
+        return versions, versions.groupBy(*self._keys).agg(F.max_by("slot", "batch_id").alias("slot"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmix.functions.cleaning import hours_between
 from playmix.operators.joins import join_null_safe
 from playmix.plans.plays import PLAY_KEY, offense_plays, with_standard_team_codes
+from playmix.session import LARGE_STATE, prefer
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.tables import stream_table
 from playmix.streaming.batches import BatchTable, History, run_batches
@@ -28,6 +29,7 @@ def follow_game_totals(pbp: DataFrame, folder: str, every: str | None = None) ->
     The state is the set of plays seen, so a repeat adds nothing however late it comes. Unlike ``dropDuplicates``, sets
     combine before the shuffle and take one row of state per side of a game instead of one per play.
     """
+    prefer(pbp.sparkSession, LARGE_STATE)
     table = PartitionedTable(pbp.sparkSession, f"{folder}/totals", BLOCK_TOTALS, ("seas", "week"))
     play = F.expr("struct(play_id, pass = 1 AS dropback, coalesce(yards_gained, 0) AS yards)")
     blocks = offense_plays(pbp).withColumn("block", F.shiftright("play_id", BLOCK_BITS))

@@ -1,25 +1,32 @@
 """Share tables that follow a stream of plays.
 
-Each batch is reduced to a tally and added to a ledger. The weeks it touches are then summed from the ledger and
-replaced in the share table. The table is thus always a function of the ledger, and a batch that is repeated after a
-crash ends in the same rows.
+Each batch is reduced to a tally and added to the running tallies in a ledger. Ledger and share table are partitioned
+by week and by a bucket of teams, and a batch replaces the partitions it touches in both. The shares are thus always a
+function of the ledger, and a batch that is repeated after a crash ends in the same rows.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.catalog import CHARTED_METRICS, PBP_METRICS, SHELL_COVERAGES
-from playmix.operators.shares import MATCHUP, weekly_shares
+from playmix.concurrency import side_by_side
+from playmix.operators.shares import OWNER_WEEK, by_owner, owner_shares, share_owner
 from playmix.operators.tally import Tally, assign_slots
 from playmix.plans.corrections import version
 from playmix.plans.metrics import GAME_SIDE, place_games, tally_charts, tally_pbp
 from playmix.plans.plays import PLAY_KEY, clean_charts, repeated_plays, sided_charts
-from playmix.sources.store import share_table
+from playmix.sources.files import glob, literal, touch
+from playmix.sources.partitioned import PartitionedTable
+from playmix.sources.schemas import SHARES
 from playmix.sources.tables import read_table, read_tables, stream_table
-from playmix.streaming.batches import History, run_batches
-from playmix.workspace import new_folder
+from playmix.streaming.batches import History, Ledger, run_batches
+from playmix.workspace import new_folder, write_table
+
+# The number of buckets that a new stream divides each week's teams into. Raise it with the number of leagues.
+BUCKETS_SETTING = "spark.playmix.stream.buckets"
+DEFAULT_BUCKETS = 4
 
 
 def follow_shares(
@@ -27,16 +34,38 @@ def follow_shares(
 ) -> DataFrame:
     """Keep ``folder/shares`` equal to the shares of all tallies by ``MATCHUP`` so far, and return it."""
     spark = stream.sparkSession
-    table = share_table(spark, f"{folder}/shares")
-    ledger = History(spark, f"{folder}/ledger", table.partition_by)
+    table = PartitionedTable(spark, f"{folder}/shares", f"{SHARES}, bucket INT", ("seas", "week", "bucket"))
+    buckets = _bucket_count(spark, folder)
+
+    def with_bucket(rows: DataFrame, owner: Column) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(owner), F.lit(buckets)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        added = tally_batch(batch, batch_id).transform(ledger.append, batch_id)
-        weeks = added.transform(DataFrame.unionByName, ledger.before(batch_id, added.frame)).regroup(MATCHUP)
-        table.replace(weekly_shares(weeks), table.partitions_of(added.frame))
+        added = by_owner(tally_batch(batch, batch_id)).transform(with_bucket, F.col("owner"))
+        added = added.transform(write_table, f"{folder}/last_batch")
+        touched = table.partitions_of(added.frame)
+        ledger = Ledger(spark, f"{folder}/ledger", added.frame.schema, table.partition_by)
+        totals = added.transform(DataFrame.unionByName, ledger.before(batch_id, touched))
+        totals = totals.regroup([*OWNER_WEEK, "off", "def", "bucket"]).transform(write_table, f"{folder}/last_totals")
+        side_by_side(
+            spark,
+            lambda: ledger.save(totals.frame, batch_id, touched),
+            lambda: table.replace(with_bucket(owner_shares(totals), share_owner(totals.metrics)), touched),
+        )
 
     run_batches(stream, update, folder, every)
-    return table.read()
+    return table.read().drop("bucket")
+
+
+def _bucket_count(spark: SparkSession, folder: str) -> int:
+    """The number of buckets, which is fixed when a stream first runs since its ledger depends on it."""
+    if marks := glob(spark, f"{literal(folder)}/buckets/*"):
+        return int(marks[0].rpartition("/")[2])
+    if glob(spark, f"{literal(folder)}/ledger/*"):
+        raise ValueError(f"The ledger in {folder} has no buckets. Start the stream again in a new folder.")
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    touch(spark, f"{folder}/buckets/{buckets}")
+    return buckets
 
 
 def follow_pbp(pbp: DataFrame, folder: str, every: str | None = None) -> DataFrame:

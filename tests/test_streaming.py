@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmix.plans import metrics_sql
+from playmix.session import HOT_KEYS, LARGE_STATE
 from playmix.sources.tables import stream_table
 from playmix.streaming import batches, feeds, feeds_sql, games, games_sql, shares, shares_sql
 from tests.helpers import KICKOFF, arrow_table, assert_same_rows, files_under, frame, run_sql, values
@@ -86,12 +87,39 @@ def test_a_blank_correction_takes_back_a_whole_week_and_no_other(spark, tmp_path
     assert second_week == files_under(tmp_path / "out/shares/seas=2024/week=2")
 
 
-def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
+def test_a_late_play_rewrites_only_its_teams_bucket(spark, tmp_path):
+    output = tmp_path / "out"
+    deliver(tmp_path, "pbp", [{"posteam": f"T{team}"} for team in range(30)])
+    shares.stream_pbp_metrics(spark, str(tmp_path), str(output))
+    before = {name: files_under(output / name) for name in ("shares", "ledger")}
+
+    deliver(tmp_path, "pbp", [{"posteam": "T7", "down": 2}])
+    downs = shares.stream_pbp_metrics(spark, str(tmp_path), str(output)).where("metric_type = 'Downs'")
+    assert values(downs.where("rate < 1"), "team", "rate") == [("T7", 0.5)] * 2 and downs.count() == 31
+    for name, files in before.items():
+        assert len(files) == shares.DEFAULT_BUCKETS and len(files_under(output / name) - files) == 1
+
+
+def test_after_fifty_batches_a_ledger_still_opens_two_folders_a_partition(spark, tmp_path):
+    ones = spark.createDataFrame([(1, 1), (None, 1)], "week INT, plays BIGINT")
+    ledger, weeks = batches.Ledger(spark, str(tmp_path), ones.schema, ["week"]), [{"week": 1}, {"week": None}]
+    ledger.save(ones, 0, weeks)
+    # The last batch comes twice, as it would after a crash.
+    for batch_id in [*range(1, 50), 49]:
+        ledger.save(ledger.before(batch_id, weeks[:1]).selectExpr("week", "plays + 1 AS plays"), batch_id, weeks[:1])
+    assert values(ledger.before(50, weeks), "week", "plays") == [(None, 1), (1, 50)]
+    assert len(ledger.before(50, weeks[:1]).inputFiles()) == 2 and len(files_under(tmp_path)) == 3
+
+
+def test_a_backlog_is_worked_off_in_several_batches_with_safe_settings_in_a_plain_session(spark, tmp_path):
     for play_id in (1, 2, 1):
         deliver(tmp_path, "pbp", [{"play_id": play_id, "yards_gained": 5}])
-    totals = games.follow_game_totals(stream_table(spark, str(tmp_path), "pbp", batch_bytes=1), str(tmp_path / "out"))
+    plain = spark.newSession()
+    totals = games.follow_game_totals(stream_table(plain, str(tmp_path), "pbp", batch_bytes=1), str(tmp_path / "out"))
     assert values(totals, "plays", "yards") == [(2, 10)]
     assert (tmp_path / "out/checkpoint/commits/2").exists()
+    assert all(plain.conf.get(key) == value for key, value in (HOT_KEYS | LARGE_STATE).items())
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/2").read_text()
 
 
 def test_a_history_opens_only_the_batches_that_hold_a_key(spark, tmp_path, monkeypatch):
