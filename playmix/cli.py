@@ -17,7 +17,9 @@ from playmix.plans import (
     dashboard_audits,
     estimates,
     feed_audits,
+    history,
     ingest,
+    linkage,
     metrics,
     personnel,
     plays,
@@ -36,7 +38,7 @@ from playmix.streaming import feeds, games, shares
 
 JOB_MODULES = (
     *(ingest, feed_audits, plays, metrics, personnel, builds, corrections, views, charts, quality, dashboard_audits),
-    *(seasons, trends, tendencies, estimates, ratings, styles),
+    *(history, linkage, seasons, trends, tendencies, estimates, ratings, styles),
     *(conversions, pass_calls, pressure, coverage, forecasts),
     *(feeds, shares, games),
     *(storage, counting, drawing),
@@ -84,7 +86,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     parts = typing.get_args(parameter.annotation) or (parameter.annotation,)
     options = {"type": metric_named if parts[0] is Metric else parts[0], "help": ARGUMENT_HELP.get(parameter.name)}
     if typing.get_origin(parameter.annotation) is tuple:
-        options["nargs"] = len(parts)
+        options["nargs"] = "+" if ... in parts else len(parts)
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, **options)
     else:

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, compared with that SQL as DuckDB runs it."""
 
 import inspect
+import re
 
 import pytest
 
@@ -15,6 +16,8 @@ from playmix.plans import (
     feed_audits_sql,
     ingest,
     ingest_sql,
+    linkage,
+    linkage_sql,
     metrics,
     metrics_sql,
     personnel,
@@ -36,6 +39,7 @@ from playmix.plans import (
 )
 from playmix.plans.models import conversions, conversions_sql
 from playmix.plans.steps import counting, counting_sql, drawing, drawing_sql, storage, storage_sql
+from playmix.sources.schemas import TABLES
 from playmix.streaming import feeds, feeds_sql, games, games_sql, shares, shares_sql
 from tests.helpers import assert_same_rows, run_sql
 
@@ -116,6 +120,7 @@ JOBS = {
     shares.stream_corrected_shares: shares_sql.CORRECTED_SHARES,
     ratings.schedule_groups: ratings_sql.SCHEDULE_GROUPS,
     conversions.series_conversion_odds: conversions_sql.CONVERSION_ODDS,
+    linkage.link_source_games: linkage_sql.GAME_LINKS,
     personnel.personnel_shares: personnel_sql.PERSONNEL_SHARES,
     dashboard_audits.unanswered_requests: dashboard_audits_sql.UNANSWERED_REQUESTS,
     dashboard_audits.repeat_impact: dashboard_audits_sql.REPEAT_IMPACT,
@@ -178,6 +183,9 @@ STEPS = {
     storage.flatten_json: ingest_sql.PARTICIPATION_RECORDS,
 }
 
+# What a job writes beside its result, where that needs further tables.
+ALSO_WRITTEN = {charts.chart_table: charts_sql.FOOTERS}
+
 
 def each(jobs: dict):
     return pytest.mark.parametrize(("job", "sql"), jobs.items(), ids=[job.__name__ for job in jobs])
@@ -191,11 +199,13 @@ def hostile_store(spark, hostile_dir, tmp_path_factory) -> str:
 
 
 @each(METRICS | JOBS | STEPS)
-def test_on_hostile_tables(spark, hostile_dir, hostile_store, job, sql):
+def test_on_just_the_hostile_tables_that_the_sql_reads(spark, hostile_dir, hostile_store, tmp_path, job, sql):
+    for name in TABLES.keys() & re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql + ALSO_WRITTEN.get(job, "")):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{hostile_dir}/{name}.parquet")
     options = {"store_dir": hostile_store} if "store_dir" in inspect.signature(job).parameters else {}
     expected = run_sql(hostile_dir, sql)
     assert expected.num_rows
-    assert_same_rows(job(spark, hostile_dir, **options), expected)
+    assert_same_rows(job(spark, str(tmp_path), **options), expected)
 
 
 @each(METRICS | JOBS)
