@@ -32,6 +32,12 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def encoded_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the bytes of ``text``, in a session that hands tasks only a few megabytes of them at a time."""
+    prefer(docs.sparkSession, HOT_KEYS | WIDE_ROWS)
+    return docs.select(F.col("doc_id").cast("bigint"), utf8(F.col("text")).alias("text"))
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in small letters. Unlike ``lower``, this depends on no locale or Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmix.llm.corpus import TERM, terms, utf8
+from playmix.llm.corpus import TERM, encoded_texts, terms
 from playmix.llm.tasks import cut_by_weight, meet, unroll
 from playmix.sources.files import literal
 from playmix.workspace import materialize, write_table
@@ -59,8 +59,7 @@ class PhraseIndex(NamedTuple):
         A null text has no terms, and a text is never divided between segments. Each row is indexed, even if it is
         repeated or has no id.
         """
-        texts = docs.select(F.col("doc_id").cast("bigint"), utf8(F.col("text")).alias("text"))
-        rows = texts.mapInArrow(partial(_index_texts, segment_bytes), from_arrow_schema(ROWS))
+        rows = encoded_texts(docs).mapInArrow(partial(_index_texts, segment_bytes), from_arrow_schema(ROWS))
         return cls(write_table(rows, f"{folder}/postings"))
 
     @classmethod

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmix.llm.corpus import utf8
+from playmix.llm.corpus import encoded_texts
 from playmix.llm.tasks import cut_by_weight
 from playmix.workspace import materialize
 
@@ -47,8 +47,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     stretches cut from the original as ``start`` and ``stop`` in characters. A null text stays null, and a full copy
     becomes empty. Rows that share an id are taken for one document and cut alike. A row without an id is left alone.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", utf8(F.col("text")).alias("text"))
+    texts = encoded_texts(docs).where("doc_id IS NOT NULL")
     spans = materialize(texts.mapInArrow(partial(_hash_spans, rule), SPANS), "sentence-spans")
 
     # Each task reduces a common span to one row before the shuffle, and adaptive execution splits it in the join.
@@ -58,7 +57,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     later = fresh.join(shared, SPAN_HASH).where("doc_id > first_id").drop("first_id").unionByName(spans.where("again"))
     cuts = later.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
 
-    marked = docs.withColumn("text", F.col("text").cast("binary")).join(cuts.hint("shuffle_hash"), "doc_id", "left")
+    originals = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    marked = originals.join(cuts.hint("shuffle_hash"), "doc_id", "left")
     result = "doc_id BIGINT, text STRING, removed_chars BIGINT, removed_spans ARRAY<STRUCT<start: INT, stop: INT>>"
     return marked.mapInArrow(_cut_texts, result)
 

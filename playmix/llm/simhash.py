@@ -5,10 +5,10 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmix.llm.corpus import utf8, without
+from playmix.llm.corpus import encoded_texts, without
 from playmix.llm.pigeonhole import link_fingerprints
 from playmix.operators.components import connected_components
 from playmix.operators.joins import join_null_safe, with_group_totals
@@ -18,29 +18,35 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 50_000
 
 
-def simhash(text: Column, shingle_words: int) -> Column:
+def simhash(text: bytes, shingle_words: int) -> int:
     """The fingerprint of a whole text as a signed number: the bits set in more than half of its shingles' XXH64.
 
     Words lie between ASCII white space, with A to Z lower-cased, and a repeated shingle votes again. A text of fewer
-    words than a shingle is one shingle. A null or blank text gives 0.
+    words than a shingle is one shingle. A text without words gives 0.
     """
-
-    @F.arrow_udf("BIGINT")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
-
-    return fingerprint(utf8(text))
+    words = text.lower().split()
+    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), itertools.repeat(HASH_SEED))
+    votes, voters = np.zeros(64, np.int64), 0
+    for some in itertools.batched(hashes, SHINGLES_AT_ONCE):
+        votes += np.unpackbits(np.frombuffer(b"".join(some), np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(some)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "big", signed=True)
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_id``, its ``fingerprint``, and the smallest id that a chain of links reaches, ``component_id``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Equal ones are merged before the search, so any
-    number of copies, or of texts without words, costs as much as one. Repeated rows each come back. A row without an
+    number of copies, or of null and empty texts, costs as much as one. Repeated rows each come back. A row without an
     id is grouped like any other, but cannot name its group.
     """
-    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    prints = materialize(docs.select("doc_id", fingerprint), "fingerprints")
+
+    @F.arrow_udf("BIGINT")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    prints = materialize(encoded_texts(docs).select("doc_id", fingerprint("text").alias("fingerprint")), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     nodes = distinct.withColumnRenamed("fingerprint", "node")
     components = materialize(connected_components(nodes, link_fingerprints(distinct, max_distance)), "components")
@@ -51,14 +57,3 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Of each group, the rows of ``docs`` with its smallest id. Rows without an id stay too."""
     return without(docs, group_near_duplicates(docs, shingle_words, max_distance).where("doc_id <> component_id"))
-
-
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), itertools.repeat(HASH_SEED))
-    votes, voters = np.zeros(64, np.int64), 0
-    for some in itertools.batched(hashes, SHINGLES_AT_ONCE):
-        votes += np.unpackbits(np.frombuffer(b"".join(some), np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        voters += len(some)
-    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "big", signed=True)

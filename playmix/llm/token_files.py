@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmix.llm.corpus import utf8
+from playmix.llm.corpus import encoded_texts
 from playmix.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from playmix.llm.task_files import open_file, publish, task_file_name
 from playmix.llm.tasks import cut_by_weight
@@ -58,8 +58,7 @@ def write_token_files(docs: DataFrame, folder: str, encode: Encoder, end_id: int
         percentile: How many in a hundred ids of a block fit its width. The others are stored as exceptions.
     """
     folder = claim_folder(docs.sparkSession, folder)
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8(F.col("text")).alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = encoded_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portions = _tokenize(batches, encode, end_id.to_bytes(4, "little"))
