@@ -1,21 +1,23 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 import itertools
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from playmix.llm.tasks import cut_by_weight
-
 # What a worker remembers: about 150 MB of words with their ids.
 KNOWN_WORDS = 1_000_000
 KNOWN_WORD_BYTES = 40
-TEXT_BYTES_AT_ONCE = 32 << 10
-NEW_WORDS_AT_ONCE = 512
+NEW_WORDS_AT_ONCE = 256
 
-SPACING_PROBE = " Two  words,\tit's 42\r\n\x0b\x0cÉté: 中文 end.\n"
+# Punctuation that follows a letter starts a word of its own, so that "end" and "end." are not learnt separately.
+MARK_AFTER_LETTER = re.compile(rb"([.,:;!?)*#$%&])(?<=[A-Za-z].)")
+SPLITTING_PROBE = " Two  words,\tit's 42\r\n\x0b\x0cÉté: 中文 a:b;c!!d?e)f*g#h$i%j&k end.\n"
 
 Encoder = Callable[[list[bytes]], list[bytes]]
 
@@ -23,14 +25,14 @@ Encoder = Callable[[list[bytes]], list[bytes]]
 def load_encoder(spark: SparkSession, tokenizer_file: str, by_word: bool) -> Encoder:
     """A function for tasks that gives the ids of UTF-8 texts as little-endian 32-bit integers, with none added.
 
-    The file is read here and broadcast, so executors need no copy. ``by_word`` is for tokenizers that split at white
-    space and drop it: a worker then asks the tokenizer only about words that it has not met, which gives the same ids
-    several times faster.
+    The file is read here and broadcast, so executors need no copy. ``by_word`` is for tokenizers that drop white space
+    and split at it and before punctuation: a worker then asks the tokenizer only about words that it has not met, which
+    gives the same ids several times faster.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = [SPACING_PROBE.encode()]
+    probe = [SPLITTING_PROBE.encode()]
     if by_word and _encode_words(probe, tokenizer, {}) != _encode_texts(probe, tokenizer):
         raise ValueError(f"White space matters to the tokenizer in {tokenizer_file}, so it cannot go word by word.")
     # A worker keeps a broadcast value from one task to the next, and with it the words it has learnt.
@@ -44,24 +46,30 @@ def _encode_texts(texts: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
 
 
 def _encode_words(texts: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
-    encoded = []
-    for some in cut_by_weight(np.array([len(text) for text in texts], int), TEXT_BYTES_AT_ONCE):
-        split = [text.split() for text in texts[some]]
-        new = set(itertools.filterfalse(known.__contains__, itertools.chain.from_iterable(split)))
-        for words in itertools.batched(new, NEW_WORDS_AT_ONCE):
-            known.update(zip(words, _ids_of_words(words, tokenizer)))
-        encoded += [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > KNOWN_WORD_BYTES:
-                del known[word]
-        if len(known) > KNOWN_WORDS:
-            # Common words turn up early, so it is the latest that make room.
-            while len(known) > 0.8 * KNOWN_WORDS:
-                known.popitem()
-    return encoded
-
-
-def _ids_of_words(words: tuple[bytes, ...], tokenizer: Tokenizer) -> Iterable[bytes]:
+    spaced = pa.array([MARK_AFTER_LETTER.sub(rb" \1", text) for text in texts], pa.binary())
+    split = pc.ascii_split_whitespace(spaced.view(pa.string()))
+    words = split.flatten().view(pa.binary()).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    ids = pa.array(_look_up(distinct, tokenizer, known), pa.binary()).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+
+def _look_up(words: np.ndarray, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
+    ids = list(map(known.get, words))
+    for places in itertools.batched([place for place, found in enumerate(ids) if found is None], NEW_WORDS_AT_ONCE):
+        new = words[list(places)]
+        for place, word, found in zip(places, new, _ids_of_words(new, tokenizer)):
+            ids[place] = found
+            if len(word) <= KNOWN_WORD_BYTES:
+                known[word] = found
+    if len(known) > KNOWN_WORDS:
+        # Common words turn up early, so it is the latest that make room.
+        while len(known) > 0.8 * KNOWN_WORDS:
+            known.popitem()
+    return ids
+
+
+def _ids_of_words(words: np.ndarray, tokenizer: Tokenizer) -> Iterable[bytes]:
     decoded = [word.decode(errors="replace") for word in words]
     encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
     ids = np.array(encoding.ids, "<u4").tobytes()
