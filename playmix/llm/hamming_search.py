@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmix.functions.sql_text import sql_array, sql_rows
+from playmix.functions.sql_text import sql_rows
 from playmix.llm.tasks import flip_masks, meet, unroll
 from playmix.operators.joins import join_null_safe, union_all
 from playmix.sources.tables import no_rows
 from playmix.workspace import materialize
 
-BUCKET_BITS = 12
-CODES_PER_SHARD = 8192
+# Cells hold up to so many codes on average. One that is crowded far beyond that is cut into shards.
+CODES_PER_CELL = 8192
+CODES_PER_SHARD = 12_288
 QUERIES_PER_CALL = 2048
 QUERIES_AT_ONCE = 64
 
@@ -35,11 +36,17 @@ FOUND = "code ARRAY<BIGINT>, distance INT, id BIGINT"
 
 
 class Segment(NamedTuple):
-    """``bits`` bits of one 64-bit ``word`` of a code, from bit ``low`` upwards."""
+    """``bits`` bits of one 64-bit ``word`` of a code, from bit ``low`` up. The top ``cell_bits`` name a cell."""
 
     word: int
     low: int
     bits: int
+    cell_bits: int
+
+    @property
+    def bucket_bits(self) -> int:
+        """The bits that are left to name a bucket within a cell."""
+        return self.bits - self.cell_bits
 
     def values(self, codes: np.ndarray) -> np.ndarray:
         """The segment of each code, as a number."""
@@ -47,7 +54,7 @@ class Segment(NamedTuple):
 
     def cell_sql(self) -> str:
         """The cell of the column ``code``."""
-        return f"shiftright(shiftright(code[{self.word}], {self.low}) & {(1 << self.bits) - 1}L, {BUCKET_BITS})"
+        return f"shiftright(code[{self.word}], {self.low + self.bucket_bits}) & {(1 << self.cell_bits) - 1}L"
 
 
 def sign_code(vector: Column) -> Column:
@@ -82,7 +89,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     segments = _segments(words, count)
     tables, shards = _build_tables(codes, segments)
     nothing_yet = F.expr("CAST(array() AS ARRAY<STRUCT<distance: INT, id: BIGINT>>)")
-    searching, retired = queries.select("code").distinct().withColumn("best", nothing_yet), []
+    searching = materialize(queries.select("code").distinct(), "query-codes").withColumn("best", nothing_yet)
+    retired = []
     for radius in itertools.count():
         probe = partial(_probe, segments=segments, radius=radius, k=k)
         visits = _visits(searching, shards, segments, radius, k)
@@ -107,12 +115,18 @@ def _segments(words: int, count: int) -> list[Segment]:
     """Segments of about log2(count) bits, at which a bucket holds a few codes."""
     per_word = math.ceil(64 / max(math.log2(count), 4))
     cuts = [64 * index // per_word for index in range(per_word + 1)]
-    return [Segment(word, low, high - low) for word in range(words) for low, high in itertools.pairwise(cuts)]
+    cell_bits = ((count - 1) // CODES_PER_CELL).bit_length()
+    spans = [(low, high - low, min(cell_bits, high - low)) for low, high in itertools.pairwise(cuts)]
+    return [Segment(word, *span) for word in range(words) for span in spans]
+
+
+def _with_cells(rows: DataFrame, segments: list[Segment]) -> DataFrame:
+    return rows.selectExpr("*", sql_rows(CELL, enumerate(segment.cell_sql() for segment in segments)))
 
 
 def _build_tables(codes: DataFrame, segments: list[Segment]) -> tuple[DataFrame, DataFrame]:
     """Every code under each of its cells, and the number of shards that keep each cell's pieces small."""
-    filed = codes.selectExpr("*", sql_rows(CELL, enumerate(segment.cell_sql() for segment in segments)))
+    filed = _with_cells(codes, segments)
     shards = materialize(filed.groupBy(*CELL).agg(F.ceil(F.count("*") / CODES_PER_SHARD).alias("shards")), "cells")
     sharded = filed.join(shards, CELL).withColumn("shard", F.pmod(F.xxhash64("id", "code"), "shards"))
     return materialize(sharded.drop("shards"), "hash-tables"), shards
@@ -120,13 +134,12 @@ def _build_tables(codes: DataFrame, segments: list[Segment]) -> tuple[DataFrame,
 
 def _visits(searching: DataFrame, shards: DataFrame, segments: list[Segment], radius: int, k: int) -> DataFrame:
     """A row for each query and each shard of a cell within the radius, with the distance that a find has to match."""
-    reach = [
-        (number, segment.cell_sql(), sql_array(f"{mask}L" for mask in flip_masks(segment.bits - BUCKET_BITS, radius)))
-        for number, segment in enumerate(segments)
-    ]
+    # Parsed from one string, even a hundred thousand masks are a single constant in the plan.
+    listed = ",".join(map(str, flip_masks(max(segment.cell_bits for segment in segments), radius)))
+    masks = F.split(F.lit(listed), ",").cast("array<bigint>")
     bound = f"coalesce(get(best, {k - 1}).distance, 64 * size(code)) AS bound"
-    homes = searching.selectExpr("code", bound).selectExpr("*", sql_rows(["segment", "home", "masks"], reach))
-    cells = homes.withColumn("mask", F.explode("masks")).selectExpr("code", "bound", "segment", "home ^ mask AS cell")
+    homes = _with_cells(searching.selectExpr("code", bound), segments)
+    cells = homes.withColumn("mask", F.explode(masks)).selectExpr("code", "bound", "segment", "cell ^ mask AS cell")
     return cells.join(shards, CELL).withColumn("shard", F.explode(F.expr("sequence(0L, shards - 1)"))).drop("shards")
 
 
@@ -142,11 +155,12 @@ def _probe(shard: pa.Table, visits: pa.Table, segments: list[Segment], radius: i
     number, ids, bounds = visits["segment"][0].as_py(), shard["id"].to_numpy(), visits["bound"].to_numpy()
     words = segments[-1].word + 1
     here, there = (side["code"].combine_chunks().flatten().to_numpy().reshape(-1, words) for side in (shard, visits))
-    buckets = np.arange(1 << min(segments[number].bits, BUCKET_BITS))
-    stored, wanted = segments[number].values(here) % len(buckets), segments[number].values(there)
+    own = segments[number]
+    buckets = np.arange(1 << own.bucket_bits)
+    stored, wanted = own.values(here) % len(buckets), own.values(there)
     by_bucket, sizes = np.argsort(stored), np.bincount(stored, minlength=len(buckets))
     starts = np.cumsum(sizes) - sizes
-    radius_left = radius - np.bitwise_count((wanted >> BUCKET_BITS) ^ visits["cell"][0].as_py())
+    radius_left = radius - np.bitwise_count((wanted >> own.bucket_bits) ^ visits["cell"][0].as_py())
 
     found = []
     for flips in np.unique(radius_left):

@@ -31,7 +31,8 @@ def test_the_embeddings_are_searched_exactly(spark, small_dir):
 
 
 def test_long_codes_with_crowds_of_copies_across_many_cells_shards_and_lanes(spark, monkeypatch):
-    for name, value in {"BUCKET_BITS": 7, "CODES_PER_SHARD": 150, "QUERIES_PER_CALL": 20, "QUERIES_AT_ONCE": 7}.items():
+    limits = {"CODES_PER_CELL": 120, "CODES_PER_SHARD": 150, "QUERIES_PER_CALL": 20, "QUERIES_AT_ONCE": 7}
+    for name, value in limits.items():
         monkeypatch.setattr(hamming_search, name, value)
     chance = random.Random(2)
     center = chance.getrandbits(128)
