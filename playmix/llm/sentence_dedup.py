@@ -33,8 +33,8 @@ class SpanRule(NamedTuple):
     """
 
     sentences: int = 3
-    words: int = 25
-    long_words: int = 40
+    words: int = 20
+    long_words: int = 30
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
