@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmix.llm.corpus import utf8
@@ -67,18 +68,14 @@ def train_quality_model(
         sample_bytes: The most text of each class that is collected to train its dictionary.
         seed: Chooses the sample.
     """
-    shuffled = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
+    shuffled = [F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.col("doc_id")]
     votes = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     usable = votes.where("quality IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = docs.select("doc_id", "text").join(F.broadcast(usable.orderBy(*shuffled).limit(sample_rows)), "doc_id")
     sample = materialize(chosen.groupBy("doc_id", "quality").agg(F.max("text").alias("text")), "labelled-sample")
 
-    in_turn = Window.partitionBy("quality").orderBy(*shuffled)
-    lengths = sample.select("doc_id", "quality", F.octet_length("text").alias("bytes"))
-    turns = lengths.where(F.col("bytes").between(1, sample_bytes)).withColumn("turn", F.row_number().over(in_turn))
-    fitting = turns.where("turn % 2 = 1").withColumn("held", F.sum("bytes").over(in_turn))
-    teaching = F.broadcast(fitting.where(F.col("held") <= sample_bytes).select("doc_id"))
-
+    lengths = sample.select(*shuffled, "quality", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    teaching = F.broadcast(docs.sparkSession.createDataFrame(_dictionary_ids(lengths.toArrow(), sample_bytes)))
     texts = sample.join(teaching, "doc_id").select(*shuffled, "quality", utf8(F.col("text"))).collect()
     by_class = ([text for *_, quality, text in sorted(texts) if quality == label] for label in (1, 0))
     model = QualityModel(*map(_train_dictionary, by_class))
@@ -92,6 +89,14 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
     return docs.where(model.score(F.col("text")) >= threshold)
 
 
+def _dictionary_ids(lengths: pa.Table, sample_bytes: int) -> pa.Table:
+    """Every other text of each class in the order of the draw, for as long as they fit ``sample_bytes``."""
+    usable = lengths.filter((pc.field("bytes") > 0) & (pc.field("bytes") <= sample_bytes)).sort_by("draw")
+    halves = (usable.filter(pc.field("quality") == label)[::2] for label in (1, 0))
+    fitting = (half.filter(np.cumsum(half["bytes"].to_numpy()) <= sample_bytes) for half in halves)
+    return pa.concat_tables(fitting).select(["doc_id"])
+
+
 def _pieces(text: bytes) -> list[bytes]:
     count = -(-len(text) // PIECE_BYTES)
     return [text[index * len(text) // count : (index + 1) * len(text) // count] for index in range(count)]
