@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmix.catalog import CHARTED_METRICS
 from playmix.functions.cleaning import is_present, nan_as_null
 from playmix.operators.alignment import partners
 from playmix.operators.joins import join_null_safe, with_group_totals
-from playmix.plans.plays import with_standard_team_codes
+from playmix.plans.corrections import latest_versions
+from playmix.plans.plays import PLAY_KEY, clean_charts, sided_charts, with_standard_team_codes
+from playmix.plans.tendencies import efficiency_by_category
 from playmix.session import WIDE_ROWS, prefer
 from playmix.sources.tables import read_tables
 from playmix.workspace import materialize
@@ -84,3 +87,16 @@ def link_source_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_source_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the provider's plays with the play-by-play, so that charted schemes can be judged by their outcomes."""
     return match_plays(*read_tables(spark, data_dir, "plays", "pbp"), link_source_games(spark, data_dir))
+
+
+def scheme_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each offence does with every charted scheme of its own, and against every coverage and front.
+
+    The charting has no outcomes and the play-by-play no schemes, so only linked plays count, each in its latest
+    charting and under the season of its scheduled game.
+    """
+    charts, schedules = read_tables(spark, data_dir, "charts", "schedules")
+    seasons = schedules.selectExpr("game_id", "season AS seas")
+    outcomes = link_source_plays(spark, data_dir).where("epa IS NOT NULL").join(seasons, "game_id")
+    charted = sided_charts(clean_charts(latest_versions(charts)))
+    return efficiency_by_category(charted.join(outcomes, PLAY_KEY), CHARTED_METRICS)

@@ -79,9 +79,9 @@ def cross_charted(sources: Sources, given: Metric, outcome: Metric) -> DataFrame
     return counts.repartition("seas", "team").withColumns({"share": share, "lift": lift})
 
 
-def efficiency_by_category(pbp: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+def efficiency_by_category(plays: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Mean expected points added, success rate and mean yards of each offence's plays in every category."""
-    labelled = label_plays(live_plays(pbp), metrics)
+    labelled = label_plays(plays, metrics)
     return labelled.groupBy("metric_type", "seas", F.col("off").alias("team"), "category").agg(
         F.count("*").alias("plays"),
         F.round(F.avg("epa"), 12).alias("mean_epa"),
@@ -129,7 +129,7 @@ def routes_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epa_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each offence does in each category of pass depth, run gap and dropback result."""
-    return efficiency_by_category(read_table(spark, data_dir, "pbp"), [AIR_YARDS, RUN_GAP, DROPBACK_RESULT])
+    return efficiency_by_category(live_plays(read_table(spark, data_dir, "pbp")), [AIR_YARDS, RUN_GAP, DROPBACK_RESULT])
 
 
 def play_call_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

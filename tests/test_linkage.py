@@ -2,9 +2,10 @@
 
 import itertools
 import random
+from datetime import timedelta
 
 from playmix.plans import linkage
-from tests.helpers import values, write_tables
+from tests.helpers import KICKOFF, values, write_tables
 
 
 def test_a_game_is_linked_only_if_both_sides_have_no_other_choice(spark, tmp_path):
@@ -60,3 +61,17 @@ def test_plays_get_the_longest_and_then_the_earliest_pairing(spark, tmp_path):
     weeks = [{"week": game, "home_team": "CLE"} for game in range(1, 150)]
     data_dir = write_tables(tmp_path, plays=plays, pbp=pbp, games=weeks, schedules=weeks)
     assert values(linkage.link_source_plays(spark, data_dir), "gid", "pid", "game_id", "play_id", "epa") == expected
+
+
+def test_a_scheme_is_judged_by_the_outcomes_of_its_linked_plays_as_last_charted(spark, tmp_path):
+    runs = [{"type": "RUSH", "concept": concept} for concept in ("Power", "Trap", "Power", "Power")]
+    data_dir = write_tables(
+        tmp_path,
+        charts=[*runs, runs[0] | {"pid": 2, "charted_at": KICKOFF + timedelta(days=1)}],
+        plays=[{"off": "NYG", "def": "MIN", "dwn": down} for down in (1, 2, 3, 4)],
+        pbp=[{"epa": 1.5, "yards_gained": 9}, {"down": 2, "epa": -0.5, "yards_gained": 0}, {"down": 4, "epa": None}],
+        games=[{}],
+        schedules=[{}],
+    )
+    concepts = linkage.scheme_outcomes(spark, data_dir).where("metric_type = 'Run Concepts'").drop("metric_type")
+    assert concepts.collect() == [(2024, "NYG", "Power", 2, 0.5, 0.5, 4.5)]
