@@ -26,9 +26,11 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 GZIP_LEVEL = 6
 
 ENTRIES = """
-    file STRING, offset BIGINT, gap_bytes BIGINT, damage STRING, record_type STRING, record_id STRING, url STRING,
-    page_id BIGINT, original_id STRING, payload_digest STRING, payload BINARY, fields MAP<STRING, STRING>
+    file STRING, offset BIGINT, inner_offset BIGINT, gap_bytes BIGINT, damage STRING,
+    record_type STRING, record_id STRING, url STRING, page_id BIGINT, original_id STRING, payload_digest STRING,
+    payload BINARY, fields MAP<STRING, STRING>
 """
+GAP_COLUMNS = ["inner_offset", "gap_bytes", "damage"]
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 2048
 
@@ -81,7 +83,8 @@ def write_archives(
 def scan_archives(spark: SparkSession, folder: str, max_block_bytes: int = 256 << 20) -> DataFrame:
     """One row for each sound record and each gap in the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
-    A gap has ``file``, ``offset``, ``gap_bytes`` and the reason as ``damage``; a record has null ``damage``. Files are
+    A gap has ``file``, ``offset``, ``gap_bytes`` and the reason as ``damage``, which is null for a record. One between
+    the records of a single gzip member also has an ``inner_offset``, and is measured in inflated bytes. Files are
     streamed, so a task holds one batch and one block. A block that claims more than ``max_block_bytes`` is a gap.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -105,8 +108,8 @@ def scan_archives(spark: SparkSession, folder: str, max_block_bytes: int = 256 <
 def quarantine_gaps(entries: DataFrame, output_dir: str) -> Salvage:
     """Run a ``scan_archives`` once into ``output_dir/entries``, and log its gaps in ``output_dir/quarantine``."""
     entries = write_table(entries, f"{output_dir}/entries")
-    gaps = entries.where("damage IS NOT NULL").select("file", "offset", "gap_bytes", "damage")
-    records = entries.where("damage IS NULL").drop("gap_bytes", "damage")
+    gaps = entries.where("damage IS NOT NULL").select("file", "offset", *GAP_COLUMNS)
+    records = entries.where("damage IS NULL").drop(*GAP_COLUMNS)
     return Salvage(records, write_table(gaps, f"{output_dir}/quarantine"))
 
 
@@ -144,7 +147,7 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
 
 def _entry_columns(entry: Record | Gap) -> dict:
     if isinstance(entry, Gap):
-        return {"gap_bytes": entry.length, "damage": entry.reason}
+        return {"inner_offset": entry.inner_offset, "gap_bytes": entry.length, "damage": entry.reason}
     fields = entry.fields
     stated_digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
     page_id = re.fullmatch(r"-?[0-9]{1,19}", fields.get("page-id", ""))

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import itertools
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -29,17 +30,25 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """A stretch of a file that failed the checks, with the first ``reason``."""
+    """A stretch of a file that failed the checks, with the first ``reason``.
+
+    With an ``inner_offset``, it is a stretch of the inflated bytes of the gzip member at ``offset``.
+    """
 
     offset: int
     length: int
     reason: str
+    inner_offset: int | None = None
 
 
 class Damage(Exception):
     """A check failed."""
 
 
+class BrokenMember(Exception):
+    """The rest of a gzip member cannot be inflated."""
+
+
 def sha1_base32(data: bytes) -> str:
     """The digest that web archives use."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -52,78 +61,118 @@ def frame_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([VERSION_LINES[-1], header.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def salvage(file: io.BufferedReader, max_block_bytes: int) -> Iterator[Record | Gap]:
+class _Member:
+    """The inflated bytes of the gzip member at a file's position. A ``seek`` forgets all that lies before it."""
+
+    def __init__(self, file: io.BufferedReader):
+        self.file, self.inflater = file, zlib.decompressobj(GZIP_FRAMING)
+        self.held, self.start, self.cursor = bytearray(), 0, 0
+
+    def tell(self) -> int:
+        return self.start + self.cursor
+
+    def seek(self, position: int) -> None:
+        del self.held[: position - self.start]
+        self.start, self.cursor = position, 0
+
+    def peek(self, size: int) -> bytes:
+        while len(self.held) < self.cursor + size and not self.inflater.eof:
+            self._inflate()
+        return bytes(self.held[self.cursor : self.cursor + size])
+
+    def read(self, size: int) -> bytes:
+        data = self.peek(size)
+        self.cursor += len(data)
+        return data
+
+    def readline(self, limit: int) -> bytes:
+        while (newline := self.held.find(b"\n", self.cursor, self.cursor + limit)) < 0:
+            if self.inflater.eof or len(self.held) >= self.cursor + limit:
+                return self.read(limit)
+            self._inflate()
+        return self.read(newline + 1 - self.cursor)
+
+    def _inflate(self) -> None:
+        deflated = self.inflater.unconsumed_tail or self.file.read(READ_BYTES)
+        if not deflated:
+            raise BrokenMember("gzip member is cut off")
+        try:
+            self.held += self.inflater.decompress(deflated, READ_BYTES)
+        except zlib.error as error:
+            raise BrokenMember("gzip member is corrupt") from error
+        if self.inflater.eof:
+            self.file.seek(-len(self.inflater.unused_data), io.SEEK_CUR)
+
+
+Stream = io.BufferedReader | _Member
+
+
+def salvage(stream: Stream, max_block_bytes: int) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped file and the gaps between them, in order.
 
     After a failed check the search goes on from the next byte, not from where the damaged record claims to end. A
-    gzip or version marker that turns out to be false only widens the gap.
+    gzip or version marker that turns out to be false only widens the gap. A member with several records is searched
+    in the same way. If it cannot be inflated to its end, all of it is logged, besides the records that it gave.
     """
-    size = file.seek(0, io.SEEK_END)
     offset, gap = 0, None
-    while offset < size:
+    while start := _look(stream, offset, len(GZIP_MAGIC)):
+        read = _read_member if start == GZIP_MAGIC and not isinstance(stream, _Member) else _read_record
         try:
-            for record in _records_at(file, offset, max_block_bytes):
+            for entry in read(stream, max_block_bytes):
                 if gap:
                     yield gap._replace(length=offset - gap.offset)
                     gap = None
-                yield record
-            offset = file.tell()
+                yield entry
+            offset = stream.tell()
         except Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            offset = _next_marker(file, offset + 1, size)
+            offset = _next_marker(stream, offset + 1)
     if gap:
-        yield gap._replace(length=size - gap.offset)
-
-
-def _next_marker(file: io.BufferedReader, offset: int, size: int) -> int:
-    for start in range(offset, size, READ_BYTES):
-        file.seek(start)
-        if marker := RECORD_START.search(file.read(READ_BYTES + len(VERSION_LINES[0]))):
-            return start + marker.start()
-    return size
+        yield gap._replace(length=offset - gap.offset)
 
 
-def _records_at(file: io.BufferedReader, offset: int, max_block_bytes: int) -> Iterator[Record]:
-    """One plain record, or those of one gzip member. The file is left just behind them."""
-    file.seek(offset)
-    gzipped = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-    file.seek(offset)
-    stream = io.BufferedReader(_Member(file), READ_BYTES) if gzipped else file
-    more = True
-    while more:
-        fields = _read_fields(stream)
-        payload = _read_payload(stream, fields, max_block_bytes)
-        # Looking ahead reaches the member's checksum before its last record is handed out.
-        more = gzipped and stream.peek(1)
-        yield Record(offset, fields, payload)
+def _look(stream: Stream, offset: int, size: int) -> bytes:
+    stream.seek(offset)
+    data = stream.read(size)
+    stream.seek(offset)
+    return data
 
 
-class _Member(io.RawIOBase):
-    """The inflated bytes of the gzip member at a file's position."""
-
-    def __init__(self, file: io.BufferedReader):
-        self.file, self.inflater = file, zlib.decompressobj(GZIP_FRAMING)
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        inflated = b""
-        while not inflated and not self.inflater.eof:
-            deflated = self.inflater.unconsumed_tail or self.file.read(READ_BYTES)
-            if not deflated:
-                raise Damage("gzip member is cut off")
-            try:
-                inflated = self.inflater.decompress(deflated, len(buffer))
-            except zlib.error as error:
-                raise Damage("gzip member is corrupt") from error
-            if self.inflater.eof:
-                self.file.seek(-len(self.inflater.unused_data), io.SEEK_CUR)
-        buffer[: len(inflated)] = inflated
-        return len(inflated)
-
-
-def _read_fields(stream: io.BufferedReader) -> dict[str, str]:
+def _next_marker(stream: Stream, offset: int) -> int:
+    """Where the next member or record may start, or else the end."""
+    for start in itertools.count(offset, READ_BYTES):
+        data = _look(stream, start, READ_BYTES + len(VERSION_LINES[0]))
+        if marker := RECORD_START.search(data):
+            return start + marker.start()
+        if len(data) <= READ_BYTES:
+            return start + len(data)
+
+
+def _read_member(file: io.BufferedReader, max_block_bytes: int) -> Iterator[Record | Gap]:
+    offset, gaps, recovered = file.tell(), [], False
+    try:
+        for entry in salvage(_Member(file), max_block_bytes):
+            if isinstance(entry, Gap):
+                gaps.append(entry._replace(offset=offset, inner_offset=entry.offset))
+            else:
+                yield from [*gaps, entry._replace(offset=offset)]
+                gaps, recovered = [], True
+    except BrokenMember as error:
+        raise Damage(str(error)) from error
+    if not recovered:
+        raise Damage(gaps[0].reason if gaps else "gzip member is empty")
+    yield from gaps
+
+
+def _read_record(stream: Stream, max_block_bytes: int) -> list[Record]:
+    offset, fields = stream.tell(), _read_fields(stream)
+    payload = _read_payload(stream, fields, max_block_bytes)
+    # Looking ahead reaches a member's checksum before its last record is handed out.
+    stream.peek(1)
+    return [Record(offset, fields, payload)]
+
+
+def _read_fields(stream: Stream) -> dict[str, str]:
     if stream.read(len(VERSION_LINES[0])) not in VERSION_LINES:
         raise Damage("no version line")
     fields, name, room = {}, None, MAX_HEADER_BYTES
@@ -145,7 +194,7 @@ def _read_fields(stream: io.BufferedReader) -> dict[str, str]:
     return fields
 
 
-def _read_payload(stream: io.BufferedReader, fields: Mapping[str, str], max_block_bytes: int) -> bytes:
+def _read_payload(stream: Stream, fields: Mapping[str, str], max_block_bytes: int) -> bytes:
     length = int(fields["content-length"])
     if length > max_block_bytes:
         raise Damage("block is too large")

@@ -57,6 +57,19 @@ def test_junk_of_any_length_is_one_gap(length):
     assert [gap.length for gap in gaps] == [length, length]
 
 
+def test_a_file_that_is_one_gzip_member_is_searched_within():
+    first, victim, *rest = map(record, PAYLOADS)
+    for length in range(1, len(victim)):
+        payloads, gaps = read(b"?" + gzip.compress(b"".join([first, victim[:length], *rest, bytes(50_000)])))
+        assert payloads == [PAYLOADS[0], *PAYLOADS[2:]]
+        inner_end = len(first) + length + len(b"".join(rest))
+        found = [(gap.offset, gap.inner_offset, gap.length) for gap in gaps]
+        assert found == [(0, None, 1), (1, len(first), length), (1, inner_end, 50_000)]
+
+    cut_off = gzip.compress(first + record(random.Random(1).randbytes(9000)))[:-4000]
+    assert read(cut_off) == ([PAYLOADS[0]], [Gap(0, len(cut_off), "gzip member is cut off")])
+
+
 def test_archives_of_other_writers():
     large = random.Random(1).randbytes(100_000) + bytes(300_000)
     assert read(gzip.compress(record(b"a") + record(large) + record(b"c"))) == ([b"a", large, b"c"], [])
