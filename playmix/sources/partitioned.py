@@ -78,5 +78,5 @@ class PartitionedTable:
             values = {column: partition.get(column, "*") for column in self.partition_by}
             return "/".join(f"{column}={NULL_FOLDER if value is None else value}" for column, value in values.items())
 
-        any_of = "{" + ",".join(map(pattern, partitions)) + "}"
+        any_of = "{" + ",".join(dict.fromkeys(map(pattern, partitions))) + "}"
         return glob(self.spark, f"{literal(self.path)}/{any_of}") if partitions else []

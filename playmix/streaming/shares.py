@@ -1,8 +1,8 @@
 """Share tables that follow a stream of plays.
 
-Each batch is reduced to a tally and added to the running tallies in a ledger. Ledger and share table are partitioned
-by week and by a bucket of teams, and a batch replaces the partitions it touches in both. The shares are thus always a
-function of the ledger, and a batch that is repeated after a crash ends in the same rows.
+Each batch is reduced to a tally and added to the running tallies in a ledger. Ledger and share table are divided into
+buckets of teams, the one by season and the other by week, and a batch replaces only the parts it touches. The shares
+are thus always a function of the ledger, and a batch that is repeated after a crash ends in the same rows.
 """
 
 from collections.abc import Callable
@@ -44,13 +44,14 @@ def follow_shares(
         added = by_owner(tally_batch(batch, batch_id)).transform(with_bucket, F.col("owner"))
         added = added.transform(write_table, f"{folder}/last_batch")
         touched = table.partitions_of(added.frame)
-        ledger = Ledger(spark, f"{folder}/ledger", added.frame.schema, table.partition_by)
+        ledger = Ledger(spark, f"{folder}/ledger", added.frame.schema, ["seas", "bucket"])
         totals = added.transform(DataFrame.unionByName, ledger.before(batch_id, touched))
         totals = totals.regroup([*OWNER_WEEK, "off", "def", "bucket"]).transform(write_table, f"{folder}/last_totals")
+        shares = owner_shares(totals.only(added.frame.select(*table.partition_by).distinct()))
         side_by_side(
             spark,
             lambda: ledger.save(totals.frame, batch_id, touched),
-            lambda: table.replace(with_bucket(owner_shares(totals), share_owner(totals.metrics)), touched),
+            lambda: table.replace(with_bucket(shares, share_owner(totals.metrics)), touched),
         )
 
     run_batches(stream, update, folder, every)
