@@ -18,13 +18,19 @@ WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "512", "spark.sql.exec
 # State that is never forgotten belongs on disk and not on the heap.
 LARGE_STATE = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
 
-# A micro-batch or a season of a backfill runs more generated classes than Spark keeps compiled by default.
-STARTUP = {"spark.sql.codegen.cache.maxEntries": "2000"}
+STARTUP = {
+    # A micro-batch or a season of a backfill runs more generated classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Most joins have one pre-aggregated side. Hashing it when it measures small spares sorting the plays.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Adaptive execution describes the whole plan anew after every stage, and the plans of wide tallies are long.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
