@@ -1,6 +1,7 @@
 """Removing passages that the corpus has already seen, by hashing sliding spans of sentences."""
 
 import bisect
+import heapq
 import itertools
 import re
 from collections.abc import Iterator
@@ -9,13 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmix.llm.corpus import encoded_texts
-from playmix.llm.tasks import cut_by_weight
 from playmix.workspace import materialize
 
 # A sentence owns its closing marks and the white space after them. A line break ends one too.
@@ -23,7 +22,7 @@ SENTENCE_END = re.compile(r"""[.!?…]["')\]”’»]*\s+|[。！？\n]\s*""")
 
 SPAN_HASH = ["hash_high", "hash_low"]
 SPANS = "doc_id BIGINT, hash_high BIGINT, hash_low BIGINT, start INT, stop INT, again BOOLEAN"
-TEXT_BYTES_AT_ONCE = 2 << 20
+SPANS_AT_ONCE = 50_000
 
 
 class SpanRule(NamedTuple):
@@ -84,29 +83,33 @@ def _shortest_runs(lengths: list[int], rule: SpanRule) -> Iterator[tuple[int, in
 def _spans_of(text: str, rule: SpanRule) -> Iterator[tuple[bytes, int, int, bool]]:
     """The hash and extent of the shortest runs that start or end at each sentence, and whether the text had it before.
 
-    Any longer run is covered by those of them that lie within it, so it need not be hashed itself.
+    Any longer run is covered by those of them that lie within it, so it need not be hashed itself. What the text had
+    before is cut in any case, so it needs no hash and comes in as few stretches as possible.
     """
     edges = sentence_edges(text)
-    sentences = [text[start:stop].lower().split() for start, stop in itertools.pairwise(edges)]
-    lengths, plain = list(map(len, sentences)), list(map(" ".join, sentences))
-    backwards = ((len(lengths) - stop, len(lengths) - first) for first, stop in _shortest_runs(lengths[::-1], rule))
-    seen = set()
-    for first, stop in sorted({*_shortest_runs(lengths, rule), *backwards}):
-        digest = xxhash.xxh3_128_digest("\n".join(plain[first:stop]).encode())
-        yield digest, edges[first], edges[stop], digest in seen
-        seen.add(digest)
+    sentences = [" ".join(text[start:stop].lower().split()) for start, stop in itertools.pairwise(edges)]
+    lengths = [sentence.count(" ") + 1 for sentence in sentences]
+    backwards = [(len(lengths) - stop, len(lengths) - first) for first, stop in _shortest_runs(lengths[::-1], rule)]
+    seen, repeats = set(), []
+    for (first, stop), _ in itertools.groupby(heapq.merge(_shortest_runs(lengths, rule), reversed(backwards))):
+        digest = xxhash.xxh3_128_digest("\n".join(sentences[first:stop]).encode())
+        if digest in seen:
+            _extend(repeats, edges[first], edges[stop])
+        else:
+            seen.add(digest)
+            yield digest, edges[first], edges[stop], False
+    for start, stop in repeats:
+        yield bytes(16), start, stop, True
 
 
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for some in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
-            docs = zip(batch["doc_id"][some].to_pylist(), batch["text"][some].to_pylist())
-            rows = [(doc_id, *span) for doc_id, text in docs for span in _spans_of(text.decode(errors="replace"), rule)]
-            if rows:
-                doc_ids, digests, starts, stops, again = zip(*rows)
-                hashes = dict(zip(SPAN_HASH, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T))
-                extents = {"start": pa.array(starts, pa.int32()), "stop": pa.array(stops, pa.int32())}
-                yield pa.record_batch({"doc_id": doc_ids, **hashes, **extents, "again": again})
+    docs = (doc for batch in batches for doc in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()))
+    rows = ((doc_id, *span) for doc_id, text in docs for span in _spans_of(text.decode(errors="replace"), rule))
+    for some in itertools.batched(rows, SPANS_AT_ONCE):
+        doc_ids, digests, starts, stops, again = zip(*some)
+        hashes = dict(zip(SPAN_HASH, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T))
+        extents = {"start": pa.array(starts, pa.int32()), "stop": pa.array(stops, pa.int32())}
+        yield pa.record_batch({"doc_id": doc_ids, **hashes, **extents, "again": again})
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +131,18 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merge(cuts: list[list[int]]) -> list[tuple[int, int]]:
     merged = []
     for start, stop in sorted(cuts):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], stop)
-        else:
-            merged.append((start, stop))
+        _extend(merged, start, stop)
     return merged
 
 
+def _extend(stretches: list[tuple[int, int]], start: int, stop: int) -> None:
+    """Add a stretch that starts no earlier than the others, merging it with the last one if they touch."""
+    if stretches and start <= stretches[-1][1]:
+        stretches[-1] = stretches[-1][0], max(stretches[-1][1], stop)
+    else:
+        stretches.append((start, stop))
+
+
 def _cut(encoded: bytes | None, cuts: list[tuple[int, int]]) -> str | None:
     """The text without the stretches. Lines that a stretch kept apart stay apart."""
     if encoded is None:
