@@ -39,7 +39,7 @@ ROWS = pa.schema(
         "first_position": pa.int64(),
     }
 )
-MATCHES = "doc_id BIGINT, phrase STRING, first_word BIGINT, last_word BIGINT"
+MATCHES = "doc_id BIGINT, phrase_id BIGINT, first_word BIGINT, last_word BIGINT"
 
 # Lower-cases A to Z, and turns every byte that cannot be part of a term into a space.
 TERM_BYTES = bytes(byte if re.match(TERM, chr(byte)) else ord(" ") for byte in bytes(range(256)).lower())
@@ -87,11 +87,13 @@ class PhraseIndex(NamedTuple):
         frequencies = materialize(presence.groupBy("term").agg(F.sum("n_words").alias("frequency")), "term-frequencies")
         counted = uses.join(frequencies, "term", "left").fillna({"frequency": 0})
         rarest = counted.groupBy("phrase").agg(F.min(F.struct("frequency", "term"))["term"].alias("term"))
-        anchored = materialize(phrases.join(rarest, "phrase"), "anchored-phrases")
-        visits = anchored.join(presence, "term").select("segment", "phrase", "terms")
+        numbered = phrases.join(rarest, "phrase").withColumn("phrase_id", F.monotonically_increasing_id())
+        anchored = materialize(numbered, "anchored-phrases")
+        visits = anchored.join(presence, "term").select("segment", "phrase_id", "terms")
 
         segments = postings.unionByName(self.rows.where("term IS NULL"))
-        return meet(segments, visits, ["segment"], PHRASES_PER_CALL, partial(_search_segment, slop), MATCHES)
+        matches = meet(segments, visits, ["segment"], PHRASES_PER_CALL, partial(_search_segment, slop), MATCHES)
+        return matches.join(anchored, "phrase_id").select("doc_id", "phrase", "first_word", "last_word")
 
 
 def _index_texts(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +177,7 @@ def _search_segment(slop: int, segment: pa.Table, visits: pa.Table) -> pa.Table:
     phrase, first, last = np.hstack(found)
     origins = documents["first_position"].to_numpy()
     doc = np.searchsorted(origins, first, side="right") - 1
-    matches = {"doc_id": documents["doc_id"].take(doc), "phrase": visits["phrase"].take(phrase)}
+    matches = {"doc_id": documents["doc_id"].take(doc), "phrase_id": visits["phrase_id"].take(phrase)}
     words = {"first_word": first - origins[doc], "last_word": last - origins[doc]}
     return pa.table(matches | words).filter(words["last_word"] < documents["n_words"].to_numpy()[doc])
 
