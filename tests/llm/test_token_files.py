@@ -17,7 +17,7 @@ from tests.helpers import values
 from tests.llm.helpers import ODD_TEXTS, frame, read_rows, token_listing, tokenizer_file, write_corpus
 
 COLUMNS = ["doc_id", "start", "n_tokens", "ids_crc32"]
-AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\u0323\u1100\u1161Σİß.,!#'", "'s", "a", "7", "<|endoftext|>", "x" * 50]
+AWKWARD = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\u0323\u1100\u1161Σİß.,!#'a7", "'s", "<|endoftext|>", "x" * 50]
 
 
 @settings(deadline=None, database=None, derandomize=True)
