@@ -37,7 +37,7 @@ FORMAT_NAME = b"PFORIDS1"
 
 MANIFEST = "file STRING, n_docs BIGINT, n_tokens BIGINT"
 # How many bytes of text, or how many ids, a task works on at once.
-PORTION = 4 << 20
+PORTION = 1 << 20
 
 # The index entries of a few documents, and their ids.
 Portion = tuple[np.ndarray, np.ndarray]
