@@ -23,7 +23,7 @@ from playmix.llm.tasks import cut_by_weight, meet, unroll
 from playmix.sources.files import literal
 from playmix.workspace import materialize, write_table
 
-SEGMENT_BYTES = 12 << 20
+SEGMENT_BYTES = 8 << 20
 PHRASES_PER_CALL = 50_000
 CANDIDATES_AT_ONCE = 1 << 19
 
