@@ -1,37 +1,47 @@
 """A quality classifier by compression.
 
 One Zstandard dictionary is trained on good texts and one on bad ones. A text's *margin* is the number of bytes that
-the good dictionary saves over the bad one, per byte of text. Platt scaling turns the margin into a probability.
+the good dictionary saves over the bad one, per byte of text. Platt scaling turns the margin into a probability. A few
+words say little either way, so the shorter a text, the more its score leans on how short texts were labelled.
 """
 
 import itertools
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmix.llm.corpus import utf8
+from playmix.operators.joins import union_all
 from playmix.workspace import materialize
 
 DICTIONARY_BYTES = 256 << 10
 LEVEL = 3
 # A long text soon serves as its own dictionary, which would shrink its margin. Pieces keep all lengths comparable.
 PIECE_BYTES = 1024
+# At this length, a text's own bytes weigh as much as the labels of other short texts.
+PRIOR_BYTES = 256
+CALIBRATION_FOLDS = 4
 # Keeps the slope finite when the margins separate the labels perfectly.
 RIDGE = 0.1
+# Margin and shortness are scaled as if they varied at least so much, or slight differences would earn steep slopes.
+LEAST_SPREAD = (0.001, 0.1)
+
+ROLES = pa.schema({"doc_id": pa.int64(), "fold": pa.int32(), "teaches": pa.bool_()})
 
 
 class QualityModel(NamedTuple):
-    """Two dictionaries of at most ``DICTIONARY_BYTES``, and the line from a margin to the log-odds of being good."""
+    """Two dictionaries of at most ``DICTIONARY_BYTES``, and the log-odds of being good by margin and shortness."""
 
     good: bytes
     bad: bytes
-    slope: float = 0.0
+    margin_slope: float = 0.0
+    shortness_slope: float = 0.0
     intercept: float = 0.0
 
     def margin(self, text: Column) -> Column:
@@ -47,8 +57,9 @@ class QualityModel(NamedTuple):
         return compression_margin(utf8(text))
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is good. It depends on nothing but the text, so equal texts tie."""
-        return 1 / (1 + F.exp(-(self.margin(text) * self.slope + self.intercept)))
+        """The probability that a text is good. Equal texts tie, and null scores like the empty text."""
+        log_odds = self.margin(text) * self.margin_slope + _shortness(text) * self.shortness_slope + self.intercept
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def train_quality_model(
@@ -56,10 +67,10 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model on a seeded sample of the labelled documents; the same rows always give the same model.
 
-    Every other text of each class goes into its dictionary. The rest calibrate the score, since a dictionary flatters
-    the texts that it was made from. Labels other than 0 and 1, labels that contradict each other, and those without
-    a document are ignored. Repeated rows count once. Without both classes to calibrate on, all texts get the smoothed
-    share of good labels, which is 0.5 if there are none.
+    A dictionary flatters the texts that it was made from, so the score is calibrated fold by fold, on margins from
+    dictionaries of the other folds. Labels other than 0 and 1, labels that contradict each other, and those without
+    a document are ignored. Repeated rows count once. Without both classes, all texts get the smoothed share of good
+    labels, which is 0.5 if there are none.
 
     Args:
         docs: ``doc_id`` and ``text``.
@@ -74,14 +85,22 @@ def train_quality_model(
     chosen = docs.select("doc_id", "text").join(F.broadcast(usable.orderBy(*shuffled).limit(sample_rows)), "doc_id")
     sample = materialize(chosen.groupBy("doc_id", "quality").agg(F.max("text").alias("text")), "labelled-sample")
 
-    lengths = sample.select(*shuffled, "quality", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
-    teaching = F.broadcast(docs.sparkSession.createDataFrame(_dictionary_ids(lengths.toArrow(), sample_bytes)))
-    texts = sample.join(teaching, "doc_id").select(*shuffled, "quality", utf8(F.col("text"))).collect()
-    by_class = ([text for *_, quality, text in sorted(texts) if quality == label] for label in (1, 0))
-    model = QualityModel(*map(_train_dictionary, by_class))
-    unseen = sample.join(teaching, "doc_id", "left_anti").select(model.margin(F.col("text")), "quality")
-    slope, intercept = _calibrate(*np.array(sorted(unseen.collect()), float).reshape(-1, 2).T)
-    return model._replace(slope=slope, intercept=intercept)
+    lengths = sample.select(*shuffled, "quality", F.length(utf8(F.col("text")))).collect()
+    roles = docs.sparkSession.createDataFrame(_deal_roles(sorted(lengths), sample_bytes))
+    sample = sample.join(F.broadcast(roles), "doc_id")
+    lessons = sorted(sample.where("teaches").select(*shuffled, "fold", "quality", utf8(F.col("text"))).collect())
+
+    def dictionaries(left_out: int | None) -> QualityModel:
+        kept = [(quality, text) for *_, fold, quality, text in lessons if fold != left_out]
+        by_class = ([text for quality, text in kept if quality == label] for label in (1, 0))
+        return QualityModel(*map(_train_dictionary, by_class))
+
+    def unflattered(fold: int) -> DataFrame:
+        measures = dictionaries(fold).margin(F.col("text")).alias("margin"), _shortness(F.col("text"))
+        return sample.where(F.col("fold") == fold).select(*measures, "quality")
+
+    points = np.array(sorted(union_all(map(unflattered, range(CALIBRATION_FOLDS))).collect()), float).reshape(-1, 3)
+    return QualityModel(*dictionaries(None)[:2], *_calibrate(points[:, :2], points[:, 2]))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -89,12 +108,15 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
     return docs.where(model.score(F.col("text")) >= threshold)
 
 
-def _dictionary_ids(lengths: pa.Table, sample_bytes: int) -> pa.Table:
-    """Every other text of each class in the order of the draw, for as long as they fit ``sample_bytes``."""
-    usable = lengths.filter((pc.field("bytes") > 0) & (pc.field("bytes") <= sample_bytes)).sort_by("draw")
-    halves = (usable.filter(pc.field("quality") == label)[::2] for label in (1, 0))
-    fitting = (half.filter(np.cumsum(half["bytes"].to_numpy()) <= sample_bytes) for half in halves)
-    return pa.concat_tables(fitting).select(["doc_id"])
+def _deal_roles(lengths: list[tuple], sample_bytes: int) -> pa.Table:
+    """Deal each class evenly into folds. A text ``teaches`` a dictionary if its class still has room for it."""
+    roles, dealt, taken = [], Counter(), Counter()
+    for _, doc_id, quality, length in lengths:
+        teaches = taken[quality] + length <= sample_bytes
+        roles.append({"doc_id": doc_id, "fold": dealt[quality] % CALIBRATION_FOLDS, "teaches": teaches})
+        dealt[quality] += 1
+        taken[quality] += length * teaches
+    return pa.Table.from_pylist(roles, ROLES)
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -117,22 +139,29 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _margin(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> float:
-    return sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text)) / max(len(text), 1)
+    saved = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text))
+    return saved / (len(text) + PRIOR_BYTES)
+
+
+def _shortness(text: Column) -> Column:
+    """From 1 for an empty text down towards 0: the weight that its margin leaves to the prior."""
+    return PRIOR_BYTES / (F.length(utf8(text)).cast("bigint") + PRIOR_BYTES)
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic regression of the labels on the margins."""
-    prior = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
-    if len(set(labels)) < 2 or len(set(margins)) < 2:
-        return 0.0, prior
-    center, scale = margins.mean(), margins.std()
-    features = np.column_stack([(margins - center) / scale, np.ones(len(margins))])
-    weights = np.array([0.0, prior])
+def _calibrate(measures: np.ndarray, labels: np.ndarray) -> list[float]:
+    """The slopes and then the intercept of a logistic regression of the labels on the columns of ``measures``."""
+    prior = np.append(np.zeros(measures.shape[1]), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    if len(set(labels)) < 2:
+        return prior.tolist()
+    center, scale = measures.mean(axis=0), np.maximum(measures.std(axis=0), LEAST_SPREAD)
+    features = np.column_stack([(measures - center) / scale, np.ones(len(labels))])
+    weights = prior.copy()
     for _ in range(100):
         expected = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (expected - labels) + RIDGE * (weights - [0, prior])
-        curvature = (features.T * expected * (1 - expected)) @ features + RIDGE * np.eye(2)
+        gradient = features.T @ (expected - labels) + RIDGE * (weights - prior)
+        curvature = (features.T * expected * (1 - expected)) @ features + RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         # Newton's method can overshoot far from the optimum, so no step is longer than 1.
         weights -= step / max(1, np.linalg.norm(step))
-    return float(weights[0] / scale), float(weights[1] - weights[0] * center / scale)
+    slopes = weights[:-1] / scale
+    return [*slopes.tolist(), float(weights[-1] - slopes @ center)]

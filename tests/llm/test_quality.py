@@ -1,5 +1,6 @@
 """The compression classifier on held-out labels, and on inputs that leave it little to learn from."""
 
+import random
 import zlib
 
 import numpy as np
@@ -54,17 +55,29 @@ def test_the_whole_of_a_long_text_counts_and_kept_rows_are_unchanged(spark):
     assert margins[3] > 0 > margins[4]
 
 
+@pytest.mark.parametrize("label_of_short", [0, 1])
+def test_texts_too_short_to_tell_follow_the_labels_of_their_kind(spark, label_of_short):
+    chance = random.Random(1)
+    stock = [[chance.randbytes(4).hex() for _ in range(50)] for _ in range(2)]
+    rows = [(n, " ".join(chance.choices(stock[n % 2], k=200)), n % 2) for n in range(100)]
+    rows += [(n, f"{n}", label_of_short) for n in range(100, 130)]
+    docs = frame(spark, "documents", [row[:2] for row in rows])
+    model = train_quality_model(docs, frame(spark, "labels", [row[::2] for row in rows]), sample_bytes=40_000)
+    unseen = frame(spark, "documents", [(0, " ".join(stock[0] * 4)), (1, " ".join(stock[1] * 4)), (2, "xyz")])
+    assert values(keep_good(unseen, model, 0.7), "doc_id") == [(1,), (2,)][: 1 + label_of_short]
+
+
 @pytest.mark.parametrize(
     "labels, score",
     [
         ([], 0.5),
         ([(None, 1), (1, None), (2, 7), (3, 0), (3, 1), (99, 0)], 0.5),
-        ([(0, 1), (4, 1), (4, 1), (5, 1)], 0.75),
+        ([(0, 1), (4, 1), (4, 1), (5, 1)], (3 + 1) / (3 + 2)),
     ],
     ids=["none", "unusable", "one class"],
 )
 def test_without_two_classes_every_text_gets_the_prior(spark, labels, score):
-    docs = frame(spark, "documents", list(enumerate(ODD_TEXTS)) * 2, "quality", "turn", "bytes")
+    docs = frame(spark, "documents", list(enumerate(ODD_TEXTS)) * 2, "quality", "fold", "teaches")
     model = train_quality_model(docs, frame(spark, "labels", labels, "text"))
     scores = docs.select(model.score(F.col("text"))).distinct().collect()
     assert [value for (value,) in scores] == pytest.approx([score])
