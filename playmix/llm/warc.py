@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from playmix.llm.corpus import utf8
 from playmix.llm.task_files import open_file, publish, task_file_name
 from playmix.llm.warc_format import Gap, Record, frame_record, salvage, sha1_base32
+from playmix.llm.warc_stretches import cut_into_stretches
 from playmix.operators.joins import join_null_safe
 from playmix.sources.files import claim_folder, literal
 from playmix.workspace import materialize, write_table
@@ -80,21 +81,26 @@ def write_archives(
     return materialize(owned.mapInArrow(write_file, "file STRING, records BIGINT"), "archives")
 
 
-def scan_archives(spark: SparkSession, folder: str, max_block_bytes: int = 256 << 20) -> DataFrame:
+def scan_archives(
+    spark: SparkSession, folder: str, max_block_bytes: int = 256 << 20, stretch_bytes: int = 1 << 30
+) -> DataFrame:
     """One row for each sound record and each gap in the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
     A gap has ``file``, ``offset``, ``gap_bytes`` and the reason as ``damage``, which is null for a record. One between
     the records of a single gzip member also has an ``inner_offset``, and is measured in inflated bytes. Files are
     streamed, so a task holds one batch and one block. A block that claims more than ``max_block_bytes`` is a gap.
+
+    A large file is shared among tasks in stretches of about ``stretch_bytes``, which has no effect on the rows. Only a
+    single gzip member cannot be divided.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for path, start, stop in (stretch.values() for batch in batches for stretch in batch.to_pylist()):
             with open_file(path) as file:
-                for entry in salvage(file, max_block_bytes):
+                for entry in salvage(file, max_block_bytes, start, stop):
                     rows.append({"file": path, "offset": entry.offset, **_entry_columns(entry)})
                     held += len(rows[-1].get("payload", b""))
                     if held >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
@@ -102,7 +108,8 @@ def scan_archives(spark: SparkSession, folder: str, max_block_bytes: int = 256 <
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return reader.load(literal(folder)).select("path").mapInArrow(read_files, ENTRIES)
+    files = reader.load(literal(folder)).select("path", "length")
+    return cut_into_stretches(files, stretch_bytes, max_block_bytes).mapInArrow(read_files, ENTRIES)
 
 
 def quarantine_gaps(entries: DataFrame, output_dir: str) -> Salvage:

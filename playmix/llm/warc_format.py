@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import itertools
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -107,16 +108,19 @@ class _Member:
 Stream = io.BufferedReader | _Member
 
 
-def salvage(stream: Stream, max_block_bytes: int) -> Iterator[Record | Gap]:
+def salvage(stream: Stream, max_block_bytes: int, start: int = 0, stop: float = math.inf) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped file and the gaps between them, in order.
 
     After a failed check the search goes on from the next byte, not from where the damaged record claims to end. A
     gzip or version marker that turns out to be false only widens the gap. A member with several records is searched
     in the same way. If it cannot be inflated to its end, all of it is logged, besides the records that it gave.
+
+    Reading ends with the first sound record or member that reaches ``stop``, and leaves the stream just behind it.
+    Starting again from there gives exactly what reading on would have given.
     """
-    offset, gap = 0, None
-    while start := _look(stream, offset, len(GZIP_MAGIC)):
-        read = _read_member if start == GZIP_MAGIC and not isinstance(stream, _Member) else _read_record
+    offset, gap = start, None
+    while (marker := _look(stream, offset, len(GZIP_MAGIC))) and (offset < stop or gap):
+        read = _read_member if marker == GZIP_MAGIC and not isinstance(stream, _Member) else _read_record
         try:
             for entry in read(stream, max_block_bytes):
                 if gap:

@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmix.llm import jobs, jobs_sql
 from playmix.llm.task_files import publish
@@ -81,6 +82,37 @@ def test_archives_of_other_writers():
     assert read(b"") == ([], [])
 
 
+def troubled_archive(seed: int) -> bytes:
+    """Plain and gzipped records among junk. Some are cut off, and some hold a whole archive as their payload."""
+    chance, parts = random.Random(seed), []
+    for number in range(40):
+        pack = chance.choice([bytes, gzip.compress, lambda data: gzip.compress(data, 0)])
+        quoted = b"".join(pack(record(b"quoted %d" % inner)) for inner in range(chance.choice([0, 0, 0, 9])))
+        whole = pack(record(b"%d %s" % (number, quoted)))
+        parts.append(chance.choice([whole, whole, whole, whole[: len(whole) // 2], chance.randbytes(900)]))
+    return b"".join(parts)
+
+
+@pytest.mark.parametrize("step", [1, 50, 333, 4000])
+def test_reading_can_stop_anywhere_and_be_resumed(step):
+    data, entries = troubled_archive(step), []
+    file = io.BufferedReader(io.BytesIO(data))
+    while (start := file.tell()) < len(data):
+        entries += salvage(file, 1 << 20, start, start + step)
+    assert entries == list(salvage(file, 1 << 20))
+
+
+def test_a_large_file_is_shared_among_tasks_with_the_same_result(spark, tmp_path):
+    (tmp_path / "large.warc").write_bytes(troubled_archive(7))
+    (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(troubled_archive(8)))
+    (tmp_path / "junk.warc").write_bytes(bytes(5000))
+    (tmp_path / "empty.warc").touch()
+    columns = ["file", "offset", "inner_offset", "gap_bytes", "damage", "payload_digest"]
+    shared = scan_archives(spark, str(tmp_path), stretch_bytes=1000)
+    assert values(shared, *columns) == values(scan_archives(spark, str(tmp_path)), *columns)
+    assert shared.where("endswith(file, 'large.warc')").select(F.spark_partition_id()).distinct().count() >= 3
+
+
 def test_pages_come_back_as_sql_describes_them(spark, tiny_dir, tmp_path):
     urls = itertools.cycle([None, "", "http://a.example/é x\r\nWARC-Type: forged"])
     odd = [(1000 + number, next(urls), html) for number, html in enumerate([*ODD_TEXTS, "\r\n\r\n"] * 3)]
