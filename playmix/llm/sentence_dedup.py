@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from playmix.workspace import materialize
 
 # A sentence owns its closing marks and the white space after them. A line break ends one too.
 SENTENCE_END = re.compile(r"""[.!?…]["')\]”’»]*\s+|[。！？\n]\s*""")
+# A longer sentence is a run-on, as in a transcript or a list. It counts as several of at most ``CLAUSE_WORDS``.
+RUN_ON_WORDS = 50
+CLAUSE_WORDS = 8
 
 SPAN_HASH = ["hash_high", "hash_low"]
 SPANS = "doc_id BIGINT, hash_high BIGINT, hash_low BIGINT, start INT, stop INT, again BOOLEAN"
@@ -40,7 +44,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Cut every sentence that lies in a run which meets ``rule`` and has occurred before.
 
     Earlier means a smaller ``doc_id``, or further up in the same text, so the first occurrence stays. Sentences are
-    compared without regard to case and spacing, by a 128-bit hash of each run.
+    compared without regard to case and spacing, by a 128-bit hash of each run. Under the default rule, a passage of
+    over ``RUN_ON_WORDS`` words without any closing mark is always found too, but up to 15 words at each end may stay.
 
     Each row comes back as ``doc_id``, what is left of its ``text``, ``removed_chars`` and ``removed_spans``, the
     stretches cut from the original as ``start`` and ``stop`` in characters. A null text stays null, and a full copy
@@ -66,7 +71,24 @@ def sentence_edges(text: str) -> list[int]:
     """Where each sentence starts, and then where the last one stops. A blank text has no sentence."""
     edges = [len(text) - len(text.lstrip())]
     edges += [end.end() for end in SENTENCE_END.finditer(text, edges[0])]
-    return edges if edges[-1] == len(text) else [*edges, len(text)]
+    if edges[-1] < len(text):
+        edges.append(len(text))
+    roomy = ((start, stop) for start, stop in itertools.pairwise(edges) if stop - start > 2 * RUN_ON_WORDS)
+    return sorted(edges + [start + edge for start, stop in roomy for edge in _clause_edges(text[start:stop])])
+
+
+def _clause_edges(sentence: str) -> list[int]:
+    """Where a run-on is divided: by winnowing (Schleimer and others, 2003), at the least hash among nearby word gaps.
+
+    Only the words around a gap decide, so a passage is divided alike wherever it stands.
+    """
+    words = sentence.lower().split()
+    if len(words) <= RUN_ON_WORDS:
+        return []
+    pairs = map(str.encode, map(" ".join, itertools.pairwise(words)))
+    windows = sliding_window_view(np.fromiter(map(xxhash.xxh32_intdigest, pairs), np.uint32), CLAUSE_WORDS)
+    gap_ends = np.fromiter((gap.end() for gap in re.finditer(r"\s+", sentence)), np.int64)
+    return gap_ends[np.unique(windows.argmin(axis=1) + np.arange(len(windows)))].tolist()
 
 
 def _shortest_runs(lengths: list[int], rule: SpanRule) -> Iterator[tuple[int, int]]:
