@@ -22,7 +22,8 @@ def spark():
         # A zone with daylight saving time shows up any result that depends on the session's clock.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
