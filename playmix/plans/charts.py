@@ -5,27 +5,26 @@ from pyspark.sql import functions as F
 
 from playmix.catalog import STORED_METRICS
 from playmix.concurrency import side_by_side
-from playmix.functions.display import chart_subtitle, chart_title, export_name, label_size, result_color
+from playmix.functions.display import chart_subtitle, chart_title, export_name, label_size, percent_label, result_color
 from playmix.functions.sql_text import sql_literal
-from playmix.operators.running import running_total
+from playmix.operators.joins import join_null_safe
 from playmix.plans.views import (
     BAR,
     RANK_DECIMALS,
     VIEW,
-    open_store,
     per_request,
     read_requested_metrics,
     read_slices,
     requested_slices,
     summarize_categories,
     with_games,
-    with_rate_labels,
     with_team_details,
 )
 from playmix.sources.tables import read_tables
 from playmix.workspace import materialize, new_folder, write_table
 
 ORDERED_METRICS = [metric for metric in STORED_METRICS if metric.ordered]
+LAYER = [*VIEW, "week", "category"]
 
 
 def fixed_rank() -> Column:
@@ -69,16 +68,24 @@ def week_extents(slices: DataFrame) -> DataFrame:
     return slices.groupBy(*VIEW).agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
 
 
-def stack_bars(ranked: DataFrame) -> DataFrame:
-    """Add each segment's ``bottom``, ``top`` and ``mid`` within its week's bar, with rank 1 on top.
+def stack_bars(slices: DataFrame, legends: DataFrame) -> DataFrame:
+    """Add each segment's legend entry, and its ``bottom``, ``top`` and ``mid`` in its week's bar, with rank 1 on top.
 
-    Plays are accumulated rather than rates, so a bar ends at exactly 1.
+    A category's segments in one bar form a *layer*. Only the layers' sums meet the legend and are put in order, so no
+    task holds a whole bar. Plays are accumulated rather than rates, so a bar ends at exactly 1.
     """
+    bar = Window.partitionBy(*VIEW, "week").orderBy(F.desc_nulls_first("category_rank"))
+    whole_bar = bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = slices.groupBy(*LAYER).agg(F.sum("plays").alias("height"))
+    layers = join_null_safe(sums, legends, [*VIEW, "category"]).withColumns(
+        {"base": F.sum("height").over(bar) - F.col("height"), "total": F.sum("height").over(whole_bar)}
+    )
+    rise = F.sum("plays").over(Window.partitionBy(*LAYER).orderBy(F.asc_nulls_last("opp")))
     return (
-        running_total(ranked, [*VIEW, "week"], [-F.col("category_rank")], [F.asc_nulls_last("opp")], F.col("plays"))
-        .withColumns({"bottom": F.expr("(running - plays) / total"), "top": F.expr("running / total")})
+        join_null_safe(slices.withColumn("rise", rise), layers, LAYER)
+        .withColumns({"bottom": F.expr("(base + rise - plays) / total"), "top": F.expr("(base + rise) / total")})
         .withColumn("mid", F.expr("(bottom + top) / 2"))
-        .drop("running", "total")
+        .drop("height", "base", "rise", "total")
     )
 
 
@@ -125,7 +132,8 @@ def footer_table(slices: DataFrame, requests: DataFrame, teams: DataFrame, sched
 
 def segment_table(slices: DataFrame, legends: DataFrame, captions: DataFrame) -> DataFrame:
     """One row per request and bar segment, from ``view_legends`` and ``caption_table``."""
-    segments = with_label_size(stack_bars(with_rate_labels(slices, legends)))
+    label = percent_label(F.col("rate"), F.col("top_rate"))
+    segments = with_label_size(stack_bars(slices, legends)).withColumn("rate2", label)
     values = ["request_id", "week", "opp", "category", "plays", "rate", "rate2"]
     drawing = ["category_rank", "fill", "bottom", "top", "mid", "label_size", "title", "subtitle"]
     return per_request(segments, captions).select(*values, *drawing)
@@ -173,5 +181,5 @@ def chart_table(
 ) -> DataFrame:
     """The whole dashboard job: from the metric store to the four tables that a renderer draws each chart from."""
     requests, *context = read_tables(spark, data_dir, "view_requests", "teams", "schedules", "palette")
-    shares = read_requested_metrics(open_store(spark, data_dir, store_dir), requests)
+    shares = read_requested_metrics(spark, data_dir, store_dir, requests)
     return write_charts(shares, requests, *context, output_dir or new_folder(spark, "charts"))

@@ -12,7 +12,6 @@ from playmix.plans.metrics import Sources
 from playmix.plans.plays import clean_charts, live_plays
 from playmix.plans.trends import KNOWN_TEAM_WEEK, TEAM_WEEK
 from playmix.plans.views import TEAM_METRIC, as_views, read_requested_metrics
-from playmix.sources.store import MetricStore
 from playmix.sources.tables import read_tables
 
 
@@ -70,7 +69,7 @@ def unanswered_requests(spark: SparkSession, data_dir: str, store_dir: str | Non
     """
     requests, teams = read_tables(spark, data_dir, "view_requests", "teams")
     if store_dir:
-        played = read_requested_metrics(MetricStore.existing(spark, store_dir), requests)
+        played = read_requested_metrics(spark, data_dir, store_dir, requests)
     else:
         weekly = Sources.read(spark, data_dir).tallies(by=TEAM_WEEK)
         played = union_all(t.mixes().select(*TEAM_WEEK, metric_name(t.metrics).alias("metric_type")) for t in weekly)

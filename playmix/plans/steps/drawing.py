@@ -25,8 +25,7 @@ def _summary(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataF
 
 
 def _labelled(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
-    slices = materialize(read_slices(spark, data_dir, store_dir), "slices")
-    return views.with_rate_labels(slices, charts.with_category_rank(summarize_categories(slices)))
+    return views.label_slices(read_slices(spark, data_dir, store_dir))
 
 
 def filter_team_weeks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -94,7 +93,9 @@ def sort_by_avg_rate(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def stack_offsets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Where each segment begins and ends within its bar."""
-    return charts.stack_bars(_labelled(spark, data_dir, store_dir)).select(*ROW, "bottom", "top", "mid")
+    slices = materialize(read_slices(spark, data_dir, store_dir), "slices")
+    legends = charts.with_category_rank(summarize_categories(slices))
+    return charts.stack_bars(slices, legends).select(*ROW, "bottom", "top", "mid")
 
 
 def category_total_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

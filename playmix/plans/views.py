@@ -168,17 +168,21 @@ def open_store(
     return store
 
 
-def read_requested_metrics(store: MetricStore, requests: DataFrame) -> DataFrame:
-    """The stored tables of just the metrics that the requests name."""
+def read_requested_metrics(spark: SparkSession, data_dir: str, store_dir: str | None, requests: DataFrame) -> DataFrame:
+    """The stored tables of just the metrics that the requests name. Without ``store_dir``, only those are built."""
     stored = requests.where(F.col("metric").isin([metric.name for metric in STORED_METRICS]))
-    return store.read_metrics([name for (name,) in stored.select("metric").distinct().collect()])
+    names = [name for (name,) in stored.select("metric").distinct().collect()]
+    if not names and not store_dir:
+        return no_rows(spark, SHARES)
+    metrics = [metric for metric in STORED_METRICS if metric.name in names]
+    return open_store(spark, data_dir, store_dir, metrics).read_metrics(names)
 
 
 def read_slices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The slice of every requested view, from a store if one is given and otherwise straight from the plays."""
     requests = read_table(spark, data_dir, "view_requests")
     if store_dir:
-        return requested_slices(read_requested_metrics(MetricStore.existing(spark, store_dir), requests), requests)
+        return requested_slices(read_requested_metrics(spark, data_dir, store_dir, requests), requests)
     return requested_slices(Sources.read(spark, data_dir).shares(), requests)
 
 
@@ -190,7 +194,7 @@ def team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_view(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer all dashboard requests at once from the metric store."""
     requests, teams, schedules = read_tables(spark, data_dir, "view_requests", "teams", "schedules")
-    shares = read_requested_metrics(open_store(spark, data_dir, store_dir), requests)
+    shares = read_requested_metrics(spark, data_dir, store_dir, requests)
     return answer_requests(shares, requests, teams, schedules)
 
 

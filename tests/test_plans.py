@@ -24,6 +24,7 @@ from playmix.plans.steps import storage
 from playmix.sources import feeds
 from playmix.sources.store import MetricStore
 from playmix.sources.tables import read_table, read_tables
+from playmix.workspace import write_table
 from tests.helpers import assert_same_rows, values, write_tables
 
 # The play log is reduced to its repeated keys beforehand, so a metric's own plan must not read it again.
@@ -132,6 +133,17 @@ def test_a_popular_view_is_spread_over_tasks_without_broadcasts(spark, tmp_path,
         assert sum(per_task) == 160_000 and max(per_task) < 40_000
 
 
+def test_segments_meet_the_legend_once(spark, tmp_path, configure):
+    data_dir = write_tables(tmp_path, pbp=[{"air_yards": 1}, {"air_yards": 30}], view_requests=[{}])
+    requests, palette = read_tables(spark, data_dir, "view_requests", "palette")
+    slices = views.requested_slices(views.read_requested_metrics(spark, data_dir, None, requests), requests)
+    legends = write_table(charts.view_legends(slices, palette), str(tmp_path / "legends"))
+    configure({"spark.sql.exchange.reuse": "false", "spark.sql.maxMetadataStringLength": "1000"})
+    stacked = charts.stack_bars(slices, legends)
+    assert sum("FileScan" in node and "/legends" in node for node in executed_nodes(stacked)) == 1
+    assert values(stacked, "bottom", "top") == [(0, 0.5), (0.5, 1)]
+
+
 def test_the_games_of_unwanted_teams_never_reach_the_join(spark, tmp_path):
     schedules = read_table(spark, write_tables(tmp_path, schedules=[{"away_team": "OTH"}]), "schedules")
     rows = spark.createDataFrame([("NYG", 2024, 1), ("OTH", 2024, 1)], "team STRING, seas INT, week INT")
