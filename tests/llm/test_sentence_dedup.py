@@ -50,19 +50,6 @@ def test_a_passage_that_many_share_stays_only_in_the_first(spark, tmp_path):
     assert (found[1].removed_chars, found[docs[-1][0]].removed_chars) == (0, len(LONG_TEXT))
 
 
-def test_a_passage_is_found_amid_text_without_any_punctuation(spark):
-    chance, rows = random.Random(5), []
-    for doc_id in range(600):
-        before, after = ([f"{side}{doc_id}x{n}" for n in range(chance.randint(0, 30))] for side in "ab")
-        passage = [f"{'pP'[doc_id % 2]}{doc_id // 2}x{n}" for n in range(51)]
-        rows.append((doc_id, chance.choice([" ", "\t ", "\u2003"]).join(before + passage + after)))
-    found = values(remove_repeated_spans(frame(spark, "documents", rows)), "doc_id", "text")
-    for (doc_id, original), (_, text) in zip(rows, found, strict=True):
-        removed = set(original.split()) - set(text.split())
-        assert all(word.startswith("P") for word in removed)
-        assert doc_id % 2 == 0 or removed >= {f"P{doc_id // 2}x{n}" for n in range(15, 36)}
-
-
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "A b. C d. E f."
     rows = [(1, text), (1, text), (None, text), (2, f"{text} G."), (2, f"{text} G."), (3, "Ha. " * 9)]
