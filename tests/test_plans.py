@@ -144,6 +144,12 @@ def test_segments_meet_the_legend_once(spark, tmp_path, configure):
     assert values(stacked, "bottom", "top") == [(0, 0.5), (0.5, 1)]
 
 
+@pytest.mark.parametrize("job", [views.team_view, charts.chart_table], ids=lambda job: job.__name__)
+def test_no_play_is_read_if_no_request_names_a_stored_metric(spark, tmp_path, monkeypatch, job):
+    monkeypatch.delattr(metrics.Sources, "read")
+    assert job(spark, write_tables(tmp_path, view_requests=[{"metric": "No Such Metric"}])).collect() == []
+
+
 def test_the_games_of_unwanted_teams_never_reach_the_join(spark, tmp_path):
     schedules = read_table(spark, write_tables(tmp_path, schedules=[{"away_team": "OTH"}]), "schedules")
     rows = spark.createDataFrame([("NYG", 2024, 1), ("OTH", 2024, 1)], "team STRING, seas INT, week INT")
