@@ -2,7 +2,7 @@
 
 A *pull* is one download of one feed (``run_id``, ``feed``). Its pages count from offset 0 up to the first that is
 absent, failed, malformed or empty. Which pages those are is worked out on a log that holds a few numbers per page;
-only the bodies of those are then parsed into records.
+only the bodies of those are then parsed into records, by the tasks that read them.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from playmix.functions.json_text import flatten_record, parse_records, record_count
 from playmix.operators.joins import join_null_safe, with_group_totals
+from playmix.operators.selection import select_rows
 from playmix.session import HOT_KEYS, prefer
 from playmix.sources.files import exists, literal
 from playmix.sources.tables import read_table
-from playmix.workspace import materialize
 
 PAGE_SIZE = 1000
 PAGED_FEEDS = ("charts", "plays", "participation")
@@ -150,15 +150,8 @@ def current_pages(log: DataFrame) -> DataFrame:
 
 
 def page_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The pages whose keys are in ``wanted``, each once.
-
-    Landings are counted on the keys alone and written down. If Spark finds that list small enough to broadcast, no
-    body is shuffled but those of the few wanted pages that landed twice.
-    """
-    landings = materialize(pages.groupBy(*PAGE).count().join(wanted.select(*PAGE), PAGE, "left_semi"), "landings")
-    bodies = pages.select(*PAGE_COLUMNS, "body")
-    once, repeated = (bodies.join(landings.where(count), PAGE, "left_semi") for count in ("count = 1", "count > 1"))
-    return once.unionByName(repeated.dropDuplicates(PAGE))
+    """The pages whose keys are in ``wanted``, each once. They are chosen by their places, so no body has to move."""
+    return select_rows(pages.select(*PAGE_COLUMNS, "body"), wanted, PAGE, once=True)
 
 
 def explode_records(pages: DataFrame, records: Column) -> DataFrame:

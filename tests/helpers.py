@@ -3,6 +3,7 @@
 import math
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -113,6 +114,46 @@ def files_under(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def executed_operators(frame: DataFrame) -> list:
+    """Run a query and return the JVM's operators that really ran. An exchange that is reused appears once."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from walk(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+            return
+        yield node
+        for below in (node.children(), node.subqueries()):
+            for index in range(below.size()):
+                yield from walk(below.apply(index))
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
+
+
+class Exchange(NamedTuple):
+    is_broadcast: bool
+    columns: list[str]
+    rows: int
+
+
+def exchanges(frame: DataFrame) -> list[Exchange]:
+    """Run a query and list what it shuffled and broadcast."""
+    found = []
+    for node in executed_operators(frame):
+        if metric := {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}.get(node.nodeName()):
+            # An aggregate just before the exchange sends its input on under other names.
+            sent = node.child().child() if node.child().nodeName().endswith("Aggregate") else node
+            rows = node.metrics().apply(metric).value()
+            found.append(Exchange(node.nodeName() != "Exchange", list(sent.schema().fieldNames()), rows))
+    return found
+
+
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Run a query and count the rows that took a column through an exchange."""
+    return sum(exchange.rows for exchange in exchanges(frame) if column in exchange.columns)
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).removeprefix("large_").split(",")[0] for field in table.schema}
 

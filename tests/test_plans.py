@@ -21,11 +21,10 @@ from playmix.plans import (
     views,
 )
 from playmix.plans.steps import storage
-from playmix.sources import feeds
 from playmix.sources.store import MetricStore
 from playmix.sources.tables import read_table, read_tables
 from playmix.workspace import write_table
-from tests.helpers import assert_same_rows, values, write_tables
+from tests.helpers import assert_same_rows, executed_operators, values, write_tables
 
 # The play log is reduced to its repeated keys beforehand, so a metric's own plan must not read it again.
 SOURCES = ["charts", "games", "pbp"]
@@ -47,20 +46,8 @@ SINGLE_PASS_JOBS = {
 
 
 def executed_nodes(frame) -> list[str]:
-    """Run a query and describe the operators that really ran. An exchange that is reused appears once."""
-
-    def walk(node):
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
-            yield from walk(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
-            return
-        yield node.simpleString(100)
-        for below in (node.children(), node.subqueries()):
-            for index in range(below.size()):
-                yield from walk(below.apply(index))
-
-    frame.collect()
-    return list(walk(frame._jdf.queryExecution().executedPlan()))
+    """Run a query and describe the operators that really ran."""
+    return [node.simpleString(100) for node in executed_operators(frame)]
 
 
 @pytest.mark.parametrize("job", SINGLE_PASS_JOBS, ids=lambda job: job.__name__)
@@ -157,13 +144,6 @@ def test_the_games_of_unwanted_teams_never_reach_the_join(spark, tmp_path):
     assert values(joined, "team", "game_id") == [("NYG", 1), ("OTH", None)]
 
 
-def test_only_the_bodies_of_wanted_repeats_are_deduplicated(spark, small_dir, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    nodes = executed_nodes(feeds.read_feed(feeds.read_pages(spark, small_dir), feeds.CHARTS))
-    steps = [match[0] for node in nodes if (match := re.search("SortAggregate|LeftSemi", node))]
-    assert steps == ["LeftSemi", "SortAggregate", "SortAggregate", "LeftSemi"]
-
-
 def test_one_season_is_picked_out_before_any_play_is_counted(spark, tmp_path, configure):
     rows = [{"gid": gid, "pid": 1} for gid in (1, 2, 3, 4)] * 2
     games = [{"seas": season} for season in (2023, 2024, 2023, 2024)]
