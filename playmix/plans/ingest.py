@@ -5,15 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmix.concurrency import side_by_side
 from playmix.operators.joins import union_all
 from playmix.plans.plays import clean_charts, current_season
 from playmix.sources import feeds
-from playmix.sources.feeds import PAGE_COLUMNS, SEASONAL_FEEDS, Feed, page_log, read_feed, read_pages
-from playmix.sources.files import literal, subfolder
-from playmix.sources.snapshots import overwriting, read_snapshot, write_snapshot
-from playmix.sources.tables import read_table
+from playmix.sources.commits import Commit, OutputFolder, Seasons
+from playmix.sources.feeds import PAGE_COLUMNS, SEASONAL_FEEDS, Feed, flat_records, page_log, read_feed, read_pages
+from playmix.sources.files import literal, plain_word
+from playmix.sources.schemas import TABLES
+from playmix.sources.snapshots import read_snapshot, stage_snapshot, write_snapshot
+from playmix.sources.tables import no_rows, read_table
 from playmix.workspace import materialize, new_folder
 
 
@@ -28,34 +31,41 @@ def ingest_feeds(
     - ``snapshots/FEED``: the records as received, in CSV;
     - ``bad_pages/FEED``: every failed or malformed page with its HTTP status, in CSV.
 
-    With a ``season``, only its pages are read and only its folders are replaced, even by nothing.
+    With a ``season``, only its pages are read and only its folders are replaced, even by nothing. All outputs of all
+    feeds are one commit, so a load that fails anywhere leaves every one of them as it was.
     """
-    pages = pages.where(F.col("feed").isin([feed.name for feed in wanted]))
+    pages, seasons = pages.where(F.col("feed").isin([plain_word(feed.name) for feed in wanted])), None
     if season is not None:
         if not all(feed.seasonal for feed in wanted):
             raise ValueError("A feed without seasons cannot be ingested for one season.")
-        pages = pages.where(F.col("season") == season)
-    log = materialize(page_log(pages), "page-log")
-    imports = [partial(_import_records, pages, log, feed, output_dir, season) for feed in wanted]
-    reports = [partial(_report_bad_pages, log, feed, output_dir, season) for feed in wanted]
-    return side_by_side(pages.sparkSession, *imports, *reports)[: len(wanted)]
+        pages, seasons = pages.where(F.col("season") == season), [season]
+    log, output = materialize(page_log(pages), "page-log"), OutputFolder(pages.sparkSession, output_dir)
+    with output.commit() as commit:
+        imports = [partial(_import_records, pages, log, feed, commit, seasons) for feed in wanted]
+        reports = [partial(_report_bad_pages, log, feed, commit, seasons) for feed in wanted]
+        schemas = side_by_side(pages.sparkSession, *imports, *reports)
+    return [stored_records(output, feed, schema) for feed, schema in zip(wanted, schemas)]
 
 
-def _report_bad_pages(log: DataFrame, feed: Feed, output_dir: str, season: int | None) -> None:
+def _report_bad_pages(log: DataFrame, feed: Feed, commit: Commit, seasons: Seasons) -> None:
     bad_pages = log.where((F.col("feed") == feed.name) & F.col("state").isin("failed", "malformed"))
-    write_snapshot(bad_pages.drop("records"), f"{output_dir}/bad_pages", feed.name, feed.folders, season)
+    stage_snapshot(commit, bad_pages.drop("records"), f"bad_pages/{feed.name}", feed.folders, seasons)
 
 
-def _import_records(pages: DataFrame, log: DataFrame, feed: Feed, output_dir: str, season: int | None) -> DataFrame:
-    parsed, table = read_feed(pages, feed, log), subfolder(f"{output_dir}/records", feed.name)
-    writer, path = overwriting(parsed, table, feed.folders, season)
-    writer.parquet(path)
-    stored = pages.sparkSession.read.schema(parsed.schema).parquet(literal(table))
+def _import_records(pages: DataFrame, log: DataFrame, feed: Feed, commit: Commit, seasons: Seasons) -> StructType:
+    parsed, draft = read_feed(pages, feed, log), commit.stage(f"records/{feed.name}", seasons)
+    parsed.write.partitionBy(*feed.folders).parquet(draft)
     if feed.snapshot:
-        fresh = stored if season is None else stored.where(F.col("season") == season)
+        fresh = pages.sparkSession.read.schema(parsed.schema).parquet(literal(draft))
         bookkeeping = [column for column in (*PAGE_COLUMNS, "position") if column not in ("league", *feed.folders)]
-        write_snapshot(fresh.drop(*bookkeeping), f"{output_dir}/snapshots", feed.name, feed.folders, season)
-    return with_plain_names(stored)
+        stage_snapshot(commit, fresh.drop(*bookkeeping), f"snapshots/{feed.name}", feed.folders, seasons)
+    return parsed.schema
+
+
+def stored_records(output: OutputFolder, feed: Feed, schema: StructType | None = None) -> DataFrame:
+    """A feed's records as the last finished load left them. Pass their ``schema`` if it is already at hand."""
+    schema = schema or flat_records(no_rows(output.spark, TABLES["feed_pages"]), feed).schema
+    return with_plain_names(output.read(f"records/{feed.name}", output.spark.read.format("parquet").schema(schema)))
 
 
 def list_records(records: Sequence[DataFrame]) -> DataFrame:
@@ -135,6 +145,19 @@ def ingest_season(
     return list_records(ingest_feeds(pages, [SEASONAL_FEEDS[name] for name in feed_names], output_dir, season))
 
 
+def undo_load(spark: SparkSession, data_dir: str, feed_names: tuple[str, ...] = tuple(SEASONAL_FEEDS)) -> DataFrame:
+    """Take back the last load into the folder ``data_dir``, and list the records that some feeds then have.
+
+    A download that broke off replaces a full season by a short one. This brings the earlier records, snapshots and
+    reports back by renaming their folders, without needing the pages that they came from.
+    """
+    output = OutputFolder(spark, data_dir)
+    wanted = [SEASONAL_FEEDS[name] for name in feed_names]
+    output.undo()
+    stored = [stored_records(output, feed) for feed in wanted if output.recover(f"records/{feed.name}")]
+    return list_records(stored or [flat_records(no_rows(spark, TABLES["feed_pages"]), feeds.GAMES)])
+
+
 def csv_snapshot_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the play log as a CSV snapshot and restore it from there, free-text notes and all."""
     plays = read_table(spark, data_dir, "plays").drop("loaded_at")

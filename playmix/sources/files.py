@@ -1,4 +1,4 @@
-"""Listing and marker files on whichever file system Spark is configured for. Nothing here deletes."""
+"""Listing, renaming and marker files on whichever file system Spark is configured for. Nothing here deletes."""
 
 import re
 from itertools import islice
@@ -11,11 +11,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def subfolder(folder: str, name: str) -> str:
-    """A path just inside ``folder``. Overwriting it can never reach the folder itself or anything outside."""
+def plain_word(name: str) -> str:
+    """A name that is fit for a table: replacing the table can never reach its folder or anything outside that."""
     if not re.fullmatch(r"\w[\w-]*", name):
         raise ValueError(f"A table's name must be a plain word, not {name!r}.")
-    return f"{folder}/{name}"
+    return name
 
 
 def glob(spark: SparkSession, pattern: str, at_most: int | None = None) -> list[str]:
@@ -36,6 +36,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    (file_system, old_path), (_, new_path) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new_path):
+        raise FileExistsError(f"There is already something at {target}.")
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(old_path, new_path):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every machine."""
     file_system, hadoop_path = _locate(spark, path)
@@ -46,8 +62,7 @@ def claim_folder(spark: SparkSession, path: str) -> str:
     """Make a folder for new files and return it ``qualified``. It is an error if it already holds anything."""
     if glob(spark, f"{literal(path)}/*", at_most=1):
         raise FileExistsError(f"The folder {path} is not empty.")
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.mkdirs(hadoop_path)
+    make_folder(spark, path)
     return qualified(spark, path)
 
 

@@ -5,10 +5,11 @@ Null is written as NA and empty text as "", so the only value that does not surv
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playmix.sources.files import literal, subfolder
+from playmix.sources.commits import Commit, OutputFolder, Seasons
+from playmix.sources.files import plain_word
 
 CSV_DIALECT = {
     "header": "true",
@@ -27,21 +28,29 @@ ROWS_PER_FILE = 2_000_000
 def write_snapshot(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), season: int | None = None
 ) -> None:
-    """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one, or just one season of it."""
-    writer, path = overwriting(rows, subfolder(folder, name), partition_by, season)
-    writer.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one, or just one season of it.
 
+    The earlier one stays in place until all rows are written, and is replaced even if there are none.
+    """
+    with OutputFolder(rows.sparkSession, folder).commit() as commit:
+        if season is None:
+            stage_snapshot(commit, rows, plain_word(name), partition_by)
+        else:
+            stage_snapshot(commit, rows, plain_word(name), ["season"], [season])
 
-def overwriting(
-    rows: DataFrame, path: str, partition_by: Sequence[str], season: int | None
-) -> tuple[DataFrameWriter, str]:
-    """A writer and its target that replace the table at ``path``, or else only the folder of one ``season`` in it."""
-    if season is not None:
-        return rows.drop("season").write.mode("overwrite"), f"{path}/season={season:d}"
-    return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static"), path
+
+def stage_snapshot(
+    commit: Commit, rows: DataFrame, table: str, partition_by: Sequence[str], seasons: Seasons = None
+) -> None:
+    """Write a snapshot that is to appear together with the other tables of a commit."""
+    writer = rows.write.partitionBy(*partition_by).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(commit.stage(table, seasons))
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
-    """The rows of a snapshot. A header or value that does not fit ``schema`` fails the read."""
+    """The rows of a snapshot. A header or value that does not fit ``schema`` fails the read.
+
+    ``folder`` is the one that was written to, so a snapshot from ingestion has a name such as ``snapshots/plays``.
+    """
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine="true", mode="FAILFAST", enforceSchema="false")
-    return reader.csv(literal(subfolder(folder, name)))
+    return OutputFolder(spark, folder).read(name, reader.format("csv"))
