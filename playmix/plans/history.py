@@ -31,6 +31,14 @@ def history_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/history", f"{SHARES}, valid_from DATE, valid_to DATE", ("seas",))
 
 
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that have been written to ``folder``. A mistyped folder is an error and not an empty history."""
+    table = history_table(spark, folder)
+    if not exists(spark, table.path):
+        raise FileNotFoundError(f"There is no history in {folder}.")
+    return table.read()
+
+
 def share_versions(sources: Sources) -> DataFrame:
     """Each share row once for every run of days with the same figures, from ``valid_from`` until before ``valid_to``.
 
@@ -83,8 +91,6 @@ def metric_store_history(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def store_as_of(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     """The store at the end of a UTC day such as '2024-11-03'. ``data_dir`` is where the history was written."""
-    table, date = history_table(spark, data_dir), F.to_date(F.lit(day))
-    if not exists(spark, table.path):
-        raise FileNotFoundError(f"There is no history in {data_dir}.")
+    date = F.to_date(F.lit(day))
     current = (F.col("valid_from") <= date) & (F.col("valid_to").isNull() | (F.col("valid_to") > date))
-    return table.read().where(current).select(*SHARE_COLUMNS)
+    return read_history(spark, data_dir).where(current).select(*SHARE_COLUMNS)

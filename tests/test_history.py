@@ -5,10 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from playmix.plans import history
+from playmix.plans import freshness, freshness_sql, history
 from playmix.plans.metrics_sql import STORED_SHARES
 from playmix.sources.schemas import SHARE_KEY
-from tests.helpers import KICKOFF, assert_same_rows, run_sql, write_tables
+from tests.helpers import KICKOFF, assert_same_rows, run_sql, values, write_tables
 from tests.hostile import Generator
 
 MIDNIGHT = KICKOFF.replace(hour=0)
@@ -40,3 +40,40 @@ def test_the_store_of_every_day_can_be_restored(spark, tmp_path):
 def test_a_mistyped_history_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no history"):
         history.store_as_of(spark, str(tmp_path), "2024-11-03")
+
+
+def test_a_chart_is_outdated_by_the_first_arrival_on_or_after_its_day(spark, tmp_path):
+    arrivals = [(ARRIVALS[0], 1), (ARRIVALS[1], 1), (ARRIVALS[3], 30), (ARRIVALS[3], 1)]
+    throws = [{"loaded_at": time, "air_yards": depth} for time, depth in arrivals]
+    throws.append({"loaded_at": ARRIVALS[0], "air_yards": 1, "week": 2})
+    requests = [{"requested_at": time} for time in (*ARRIVALS, ARRIVALS[3] + timedelta(1))]
+    data_dir = write_tables(tmp_path, pbp=throws, view_requests=[*requests, {"week_lo": 3}, {"team": "nyg"}])
+    found, days = freshness.chart_freshness(spark, data_dir), [time.date() for time in ARRIVALS]
+    assert values(found, *found.columns) == [
+        (1, 0, 3, 0, 1.0, days[0]),
+        (2, 2, 1, 1, 0.25, days[1]),
+        (3, 2, 1, 1, 0.25, days[3]),
+        (4, 2, 1, 1, 0.25, days[3]),
+        (5, 3, 0, 0, 0.0, None),
+    ]
+
+
+def test_freshness_from_a_written_history_for_requests_on_any_day(spark, tmp_path):
+    make, chance = Generator(seed=4), random.Random(4)
+
+    def arriving(rows: list[dict], column: str) -> list[dict]:
+        return [row | {column: chance.choice(ARRIVALS) + timedelta(chance.randrange(2))} for row in rows]
+
+    requests = arriving([make.request() for _ in range(400)], "requested_at")
+    data_dir = write_tables(
+        tmp_path / "all",
+        pbp=arriving(make.pbp()[:1500], "loaded_at"),
+        charts=arriving([make.chart() for _ in range(600)], "charted_at"),
+        plays=arriving([make.logged_play() for _ in range(2000)], "loaded_at"),
+        games=[make.game() for _ in range(45)],
+        view_requests=requests,
+    )
+    history.metric_store_history(spark, data_dir, str(tmp_path / "out"))
+    only_requests = write_tables(tmp_path / "requests", view_requests=requests)
+    found = freshness.chart_freshness(spark, only_requests, str(tmp_path / "out"))
+    assert_same_rows(found, run_sql(data_dir, freshness_sql.CHART_FRESHNESS))
