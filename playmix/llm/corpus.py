@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmix.llm.sidecars import with_notes
 from playmix.session import HOT_KEYS, WIDE_ROWS, prefer
 from playmix.sources.files import literal
 
@@ -20,6 +21,9 @@ TABLES = {
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# What tells rows apart even if their ids repeat or are null.
+TEXT_KEY = ["doc_id", "text_hash"]
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table, with its declared schema."""
@@ -38,6 +42,16 @@ def encoded_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), utf8(F.col("text")).alias("text"))
 
 
+def text_key() -> dict[str, Column]:
+    """The columns of ``TEXT_KEY`` for a table of documents."""
+    return {"doc_id": F.col("doc_id").cast("bigint"), "text_hash": F.xxhash64(utf8(F.col("text").cast("string")))}
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``encoded_texts`` with their ``TEXT_KEY``."""
+    return encoded_texts(docs).withColumns(text_key())
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in small letters. Unlike ``lower``, this depends on no locale or Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -54,7 +68,16 @@ def terms(text: Column) -> Column:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with all their columns. A null id always stays."""
-    # The ids grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
-    ids = unwanted.select("doc_id").hint("shuffle_hash")
-    return docs.select("doc_id", F.struct("*").alias("row")).join(ids, "doc_id", "left_anti").select("row.*")
+    """The rows of ``docs``, unchanged and unshuffled, that are not ``unwanted`` by the columns of its ``TEXT_KEY``."""
+    return _mark_listed(docs, unwanted).where("note IS NULL").select("row.*")
+
+
+def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that ``without`` would drop."""
+    return _mark_listed(docs, wanted).where("note").select("row.*")
+
+
+def _mark_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    keys = {name: column.alias(name) for name, column in text_key().items() if name in listed.columns}
+    notes = listed.select(*keys).distinct().select(F.struct(*keys).alias("key"), F.lit(True).alias("note"))
+    return with_notes(docs, F.struct(*keys.values()), notes)

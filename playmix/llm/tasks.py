@@ -5,18 +5,26 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmix.operators.joins import fan_out
 from playmix.workspace import materialize
 
+PACKS_PER_LANE = 32
+
+# Is given the rows that stay where they are and those that have come to them.
+Work = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def meet(
     hosts: DataFrame,
     guests: DataFrame,
     keys: Sequence[str],
     guests_per_call: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
+    work: Work,
     schema: str,
 ) -> DataFrame:
     """Call ``work`` with the hosts of each key that has guests, and with about ``guests_per_call`` of those at a time.
@@ -27,11 +35,59 @@ def meet(
     lanes = materialize(guests.groupBy(*keys).agg(F.ceil(F.count("*") / guests_per_call).alias("lanes")), "lanes")
     copies = hosts.join(lanes, list(keys)).withColumn("lane", F.explode(F.expr("sequence(0L, lanes - 1)")))
     dealt = guests.join(lanes, list(keys)).withColumn("lane", F.pmod(F.xxhash64(*guests.columns), "lanes"))
+    return _cogroup(copies, dealt, [*keys, "lane"], work, schema)
+
+
+def meet_all(
+    hosts: DataFrame, groups: DataFrame, queries: DataFrame, blocks: int, work: Work, schema: str
+) -> DataFrame:
+    """Call ``work`` with every group of ``hosts`` and every one of so many ``blocks`` of a set of queries.
+
+    ``groups`` has the distinct values of the one column that divides the hosts into groups of bounded size. Queries
+    are dealt by their first column, and a block of them travels as a single row.
+    """
+    (key,) = groups.columns
+    block = F.pmod(F.xxhash64(queries.columns[0]), F.lit(blocks)).alias("block")
+    packs = materialize(queries.groupBy(block).agg(F.collect_list(F.struct(*queries.columns)).alias("pack")), "packs")
+    every_block = F.explode(F.expr(f"sequence(0L, {blocks - 1})"))
+    visits = fan_out(packs, groups.withColumn("block", every_block), ["block"], key, PACKS_PER_LANE)
+
+    def unpack(here: pa.Table, visit: pa.Table) -> pa.Table:
+        return work(here, pa.Table.from_struct_array(visit["pack"][0].values)) if len(visit) else pa.table({})
+
+    return _cogroup(hosts.withColumn("block", every_block), visits, [key, "block"], unpack, schema)
+
+
+def _cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], work: Work, schema: str) -> DataFrame:
     # Both sides descend from one table, and Spark tells their columns apart only after they are named anew.
-    left, right = (side.toDF(*side.columns).groupBy(*keys, "lane") for side in (copies, dealt))
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
     return left.cogroup(right).applyInArrow(lambda here, visiting: work(here, visiting), schema)
 
 
+def cut_into_segments(
+    batches: Iterator[pa.RecordBatch], max_bytes: int, max_docs: int
+) -> Iterator[tuple[int, pa.Table]]:
+    """A task's documents in segments, each after a number that no other has. A ``text`` is never divided."""
+    numbers, waiting, held, count = itertools.count(TaskContext.get().partitionId() << 32), [], 0, 0
+    for batch in batches:
+        first = 0
+        for stop, size in enumerate(pc.binary_length(batch["text"]).to_numpy().tolist(), 1):
+            held, count = held + size, count + 1
+            if held >= max_bytes or count == max_docs:
+                yield next(numbers), pa.Table.from_batches([*waiting, batch[first:stop]])
+                waiting, held, count, first = [], 0, 0, stop
+        waiting.append(batch[first:])
+    if count:
+        yield next(numbers), pa.Table.from_batches(waiting)
+
+
+def sparse_batch(schema: pa.Schema, constants: dict, columns: dict) -> pa.RecordBatch:
+    """Rows with the given ``columns``, the same ``constants`` in each, and null in the schema's other fields."""
+    count = len(next(iter(columns.values())))
+    repeated = {field.name: pa.repeat(pa.scalar(constants.get(field.name), field.type), count) for field in schema}
+    return pa.record_batch(repeated | columns, schema=schema)
+
+
 def sum_counts(frame: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
     """The sum over all rows of ``count``, which gives ``size`` whole numbers for a batch. Only the sum is collected."""
 
