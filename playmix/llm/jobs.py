@@ -10,16 +10,20 @@ from playmix.llm.decontamination import ContaminationRule, measure_contamination
 from playmix.llm.hamming_search import nearest_codes, sign_code
 from playmix.llm.license_templates import FAMILIES, TEMPLATES
 from playmix.llm.licenses import scan_licenses
+from playmix.llm.minhash import group_similar
 from playmix.llm.mixing import count_copies, fill_targets, measure_documents, plan_repetitions, weights_in_turn
 from playmix.llm.phrase_index import PhraseIndex
 from playmix.llm.quality import QualityModel, train_quality_model
+from playmix.llm.ranked_search import RankedIndex, Scoring
 from playmix.llm.sentence_dedup import remove_repeated_spans
 from playmix.llm.simhash import group_near_duplicates
+from playmix.llm.similarity_sketch import Likeness
 from playmix.llm.token_files import read_token_files, write_token_files
 from playmix.llm.tokenizing import load_encoder
 from playmix.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from playmix.llm.warc import quarantine_gaps, scan_archives, with_originals, write_archives
-from playmix.workspace import new_folder
+from playmix.llm.whitening import fit_whitening, identity_error, quantize
+from playmix.workspace import materialize, new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -43,6 +47,12 @@ MAX_BIT_DISTANCE = 3
 
 CONTAMINATION = ContaminationRule(window_words=13, percent=5)
 
+LIKENESS = Likeness(shingle_words=2, percent=80)
+
+SCORING = Scoring(k1_tenths=8, b_percent=90)
+
+EMBEDDING_SCALE, EMBEDDING_OFFSET = 1024, 100_000
+
 
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fold whose labels are kept back to test the classifier."""
@@ -167,3 +177,39 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{labels('spans')} AS labels",
         "coalesce(array_max(spans.similarity), 0D) AS score",
     )
+
+
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group by shared pairs of words, and whether it is the one of its group to keep."""
+    groups = group_similar(read_corpus(spark, data_dir, "documents"), LIKENESS)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def rank_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Index all documents, and rank the ``k`` that fit each benchmark item best."""
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    index = RankedIndex.build(docs, output_dir or new_folder(spark, "ranked-index"))
+    ranked = index.search(benchmark.withColumnRenamed("item_id", "query_id"), k, SCORING)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Every usable embedding along its leading principal components, each scaled to a variance of 1.
+
+    ``deviation`` grows with the square of the number of rows, and is null once it exceeds 64 bits. The decimal
+    ``exact_deviation`` has room for any table.
+    """
+    vector = quantize(F.col("embedding"), EMBEDDING_SCALE, EMBEDDING_OFFSET).alias("vector")
+    vectors = materialize(read_corpus(spark, data_dir, "embeddings").select("vec_id", vector), "vectors")
+    model = fit_whitening(vectors, components)
+    whitened = materialize(model.apply(vectors), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened, len(model.variances))).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )

@@ -53,3 +53,42 @@ CONTAMINATION_REPORT = f"""
            sha256(coalesce(item_ids, '')) AS items_sha256, coalesce(20 * n_hit >= len(words), false) AS contaminated
     FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+SIMILAR_DOCUMENTS = rf"""
+    WITH RECURSIVE sets AS (
+        SELECT doc_id, regexp_extract_all({_LOWER.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words,
+               list_distinct([array_to_string(words[i:i + 1], ' ')
+                              FOR i IN range(1, greatest(len(words), 2)) IF len(words) > 0]) AS shingles
+        FROM documents
+    ), held AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.n, b.n
+        HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+    ), reached(doc_id, other) AS (
+        SELECT doc_id, doc_id FROM sets
+        UNION
+        SELECT l.doc_id, r.other FROM links l JOIN reached r ON r.doc_id = l.other WHERE r.other < l.doc_id
+    )
+    SELECT doc_id, len(shingles)::BIGINT AS n_shingles, component_id, doc_id = component_id AS kept
+    FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+"""
+
+DOCUMENT_RANKINGS = f"""
+    WITH docs AS (SELECT row_number() OVER () AS number, doc_id, {_TERMS} AS words FROM documents WHERE len(words) > 0),
+    counts AS (
+        SELECT number, doc_id, term, n_docs, m, count(*) AS tf
+        FROM (SELECT * EXCLUDE (words), unnest(words) AS term
+              FROM (SELECT *, count(*) OVER () AS n_docs,
+                           10 + 90 * len(words) * n_docs // (sum(len(words)) OVER ())::BIGINT AS m FROM docs))
+        GROUP BY ALL
+    ), weighted AS (
+        SELECT *, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w
+        FROM counts
+    ), scores AS (
+        SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+        FROM weighted JOIN (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark) USING (term)
+        GROUP BY item_id, number, doc_id
+    )
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
