@@ -17,11 +17,14 @@ from playmix.plans import (
     dashboard_audits,
     estimates,
     feed_audits,
+    feed_changes,
+    freshness,
     history,
     ingest,
     linkage,
     metrics,
     personnel,
+    phases,
     plays,
     quality,
     ratings,
@@ -38,7 +41,7 @@ from playmix.streaming import feeds, games, shares
 
 JOB_MODULES = (
     *(ingest, feed_audits, plays, metrics, personnel, builds, corrections, views, charts, quality, dashboard_audits),
-    *(history, linkage, seasons, trends, tendencies, estimates, ratings, styles),
+    *(feed_changes, history, freshness, linkage, seasons, trends, phases, tendencies, estimates, ratings, styles),
     *(conversions, pass_calls, pressure, coverage, forecasts),
     *(feeds, shares, games),
     *(storage, counting, drawing),

@@ -14,6 +14,10 @@ from playmix.plans import (
     dashboard_audits_sql,
     feed_audits,
     feed_audits_sql,
+    feed_changes,
+    feed_changes_sql,
+    freshness,
+    freshness_sql,
     ingest,
     ingest_sql,
     linkage,
@@ -22,6 +26,8 @@ from playmix.plans import (
     metrics_sql,
     personnel,
     personnel_sql,
+    phases,
+    phases_sql,
     plays,
     plays_sql,
     quality,
@@ -76,6 +82,9 @@ JOBS = {
     feed_audits.feed_pull_report: feed_audits_sql.PULL_REPORT,
     feed_audits.feed_schema_drift: feed_audits_sql.SCHEMA_DRIFT,
     feed_audits.feed_field_profile: feed_audits_sql.FIELD_PROFILE,
+    feed_changes.feed_change_log: feed_changes_sql.CHANGE_LOG,
+    freshness.chart_freshness: freshness_sql.CHART_FRESHNESS,
+    phases.tendency_phases: phases_sql.SEASON_PHASES,
     ingest.csv_snapshot_reload: ingest_sql.RELOADED_PLAYS,
     builds.build_metric_store: metrics_sql.STORED_SHARES,
     builds.build_store_from_feeds: builds_sql.SHARES_FROM_FEEDS,
