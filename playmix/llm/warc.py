@@ -29,11 +29,13 @@ GZIP_LEVEL = 6
 ENTRIES = """
     file STRING, offset BIGINT, inner_offset BIGINT, gap_bytes BIGINT, damage STRING,
     record_type STRING, record_id STRING, url STRING, page_id BIGINT, original_id STRING, payload_digest STRING,
-    payload BINARY, fields MAP<STRING, STRING>
+    payload_bytes BIGINT, payload BINARY, fields MAP<STRING, STRING>
 """
 GAP_COLUMNS = ["inner_offset", "gap_bytes", "damage"]
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 2048
+# No value in Spark can reach 2 GiB.
+LARGEST_VALUE = 2000 << 20
 
 
 class Salvage(NamedTuple):
@@ -82,34 +84,38 @@ def write_archives(
 
 
 def scan_archives(
-    spark: SparkSession, folder: str, max_block_bytes: int = 256 << 20, stretch_bytes: int = 1 << 30
+    spark: SparkSession, folder: str, buffer_bytes: int = 16 << 20, stretch_bytes: int = 1 << 30, payloads: bool = True
 ) -> DataFrame:
     """One row for each sound record and each gap in the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
     A gap has ``file``, ``offset``, ``gap_bytes`` and the reason as ``damage``, which is null for a record. One between
-    the records of a single gzip member also has an ``inner_offset``, and is measured in inflated bytes. Files are
-    streamed, so a task holds one batch and one block. A block that claims more than ``max_block_bytes`` is a gap.
+    the records of a single gzip member also has an ``inner_offset``, and is measured in inflated bytes.
+
+    No record is too large. Of one that is not yet known to be sound, a task holds only a few times ``buffer_bytes``.
+    Each has its ``payload_bytes`` and ``payload_digest``. The ``payload`` itself is null without ``payloads``, or if
+    it is larger than any value that Spark can hold; it can then be streamed from ``file`` at ``offset``.
 
     A large file is shared among tasks in stretches of about ``stretch_bytes``, which has no effect on the rows. Only a
     single gzip member cannot be divided.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
+    schema, largest_kept = to_arrow_schema(StructType.fromDDL(ENTRIES)), LARGEST_VALUE if payloads else -1
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for path, start, stop in (stretch.values() for batch in batches for stretch in batch.to_pylist()):
             with open_file(path) as file:
-                for entry in salvage(file, max_block_bytes, start, stop):
+                for entry in salvage(file, buffer_bytes, start, stop, largest_kept):
                     rows.append({"file": path, "offset": entry.offset, **_entry_columns(entry)})
-                    held += len(rows[-1].get("payload", b""))
+                    if isinstance(entry, Record):
+                        held += len(entry.payload or b"") + sum(map(len, entry.fields.values()))
                     if held >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = reader.load(literal(folder)).select("path", "length")
-    return cut_into_stretches(files, stretch_bytes, max_block_bytes).mapInArrow(read_files, ENTRIES)
+    return cut_into_stretches(files, stretch_bytes, buffer_bytes).mapInArrow(read_files, ENTRIES)
 
 
 def quarantine_gaps(entries: DataFrame, output_dir: str) -> Salvage:
@@ -164,7 +170,8 @@ def _entry_columns(entry: Record | Gap) -> dict:
         "url": fields.get("warc-target-uri"),
         "page_id": int(page_id[0]) if page_id and -(2**63) <= int(page_id[0]) < 2**63 else None,
         "original_id": fields.get("warc-refers-to") if fields["warc-type"] == "revisit" else None,
-        "payload_digest": stated_digest if fields["warc-type"] == "revisit" else sha1_base32(entry.payload),
+        "payload_digest": stated_digest if fields["warc-type"] == "revisit" else entry.payload_digest,
+        "payload_bytes": entry.payload_bytes,
         "payload": entry.payload,
         "fields": list(fields.items()),
     }

@@ -1,4 +1,8 @@
-"""WARC records (ISO 28500) as bytes: framing one, and finding the sound ones in a damaged file."""
+"""WARC records (ISO 28500) as bytes: framing one, and finding the sound ones in a damaged file.
+
+Size alone is never damage, and a stated size is never trusted. A record that outgrows the reader's buffer is checked as
+it streams past, and only once it has proved sound is it read again and kept.
+"""
 
 import base64
 import hashlib
@@ -17,8 +21,8 @@ RECORD_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))
 BLANK_LINE = b"\r\n\r\n"
 
 MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+CHECKED_FIELDS = MANDATORY_FIELDS | {"content-type", "warc-block-digest", "warc-payload-digest"}
 DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
-MAX_HEADER_BYTES = 16 << 20
 READ_BYTES = 16 << 10
 
 
@@ -27,7 +31,9 @@ class Record(NamedTuple):
 
     offset: int
     fields: dict[str, str]
-    payload: bytes
+    payload: bytes | None
+    payload_bytes: int
+    payload_digest: str
 
 
 class Gap(NamedTuple):
@@ -52,7 +58,7 @@ class BrokenMember(Exception):
 
 def sha1_base32(data: bytes) -> str:
     """The digest that web archives use."""
-    return base64.b32encode(hashlib.sha1(data).digest()).decode()
+    return _base32(hashlib.sha1(data).digest())
 
 
 def frame_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -63,18 +69,25 @@ def frame_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 class _Member:
-    """The inflated bytes of the gzip member at a file's position. A ``seek`` forgets all that lies before it."""
+    """The inflated bytes of the gzip member at a file's position. A ``seek`` forgets all that lies before it.
+
+    Of what has been read since, it holds about ``buffer_bytes``. Beyond that it keeps a bookmark to inflate again from.
+    """
 
-    def __init__(self, file: io.BufferedReader):
-        self.file, self.inflater = file, zlib.decompressobj(GZIP_FRAMING)
+    def __init__(self, file: io.BufferedReader, buffer_bytes: int):
+        self.file, self.inflater, self.buffer_bytes = file, zlib.decompressobj(GZIP_FRAMING), buffer_bytes
         self.held, self.start, self.cursor = bytearray(), 0, 0
+        self.bookmark, self.corrupt = None, False
 
     def tell(self) -> int:
         return self.start + self.cursor
 
     def seek(self, position: int) -> None:
+        if position < self.start:
+            file_position, self.inflater, self.held, self.start, self.corrupt = self.bookmark
+            self.file.seek(file_position)
         del self.held[: position - self.start]
-        self.start, self.cursor = position, 0
+        self.start, self.cursor, self.bookmark = position, 0, None
 
     def peek(self, size: int) -> bytes:
         while len(self.held) < self.cursor + size and not self.inflater.eof:
@@ -94,13 +107,17 @@ class _Member:
         return self.read(newline + 1 - self.cursor)
 
     def _inflate(self) -> None:
+        if self.cursor > self.buffer_bytes:
+            if not self.bookmark:
+                self.bookmark = self.file.tell(), self.inflater.copy(), self.held, self.start, self.corrupt
+            self.held, self.start, self.cursor = self.held[self.cursor :], self.tell(), 0
         deflated = self.inflater.unconsumed_tail or self.file.read(READ_BYTES)
-        if not deflated:
-            raise BrokenMember("gzip member is cut off")
         try:
             self.held += self.inflater.decompress(deflated, READ_BYTES)
-        except zlib.error as error:
-            raise BrokenMember("gzip member is corrupt") from error
+        except zlib.error:
+            self.corrupt = True
+        if self.corrupt or not deflated:
+            raise BrokenMember("gzip member is corrupt" if self.corrupt else "gzip member is cut off")
         if self.inflater.eof:
             self.file.seek(-len(self.inflater.unused_data), io.SEEK_CUR)
 
@@ -108,7 +125,9 @@ class _Member:
 Stream = io.BufferedReader | _Member
 
 
-def salvage(stream: Stream, max_block_bytes: int, start: int = 0, stop: float = math.inf) -> Iterator[Record | Gap]:
+def salvage(
+    stream: Stream, buffer_bytes: int, start: int = 0, stop: float = math.inf, largest_kept: float = math.inf
+) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped file and the gaps between them, in order.
 
     After a failed check the search goes on from the next byte, not from where the damaged record claims to end. A
@@ -117,12 +136,14 @@ def salvage(stream: Stream, max_block_bytes: int, start: int = 0, stop: float =
 
     Reading ends with the first sound record or member that reaches ``stop``, and leaves the stream just behind it.
     Starting again from there gives exactly what reading on would have given.
+
+    A record whose payload has more than ``largest_kept`` bytes comes with its length and digest, but without the bytes.
     """
     offset, gap = start, None
     while (marker := _look(stream, offset, len(GZIP_MAGIC))) and (offset < stop or gap):
         read = _read_member if marker == GZIP_MAGIC and not isinstance(stream, _Member) else _read_record
         try:
-            for entry in read(stream, max_block_bytes):
+            for entry in read(stream, buffer_bytes, largest_kept):
                 if gap:
                     yield gap._replace(length=offset - gap.offset)
                     gap = None
@@ -152,10 +173,10 @@ def _next_marker(stream: Stream, offset: int) -> int:
             return start + len(data)
 
 
-def _read_member(file: io.BufferedReader, max_block_bytes: int) -> Iterator[Record | Gap]:
+def _read_member(file: io.BufferedReader, buffer_bytes: int, largest_kept: float) -> Iterator[Record | Gap]:
     offset, gaps, recovered = file.tell(), [], False
     try:
-        for entry in salvage(_Member(file), max_block_bytes):
+        for entry in salvage(_Member(file, buffer_bytes), buffer_bytes, largest_kept=largest_kept):
             if isinstance(entry, Gap):
                 gaps.append(entry._replace(offset=offset, inner_offset=entry.offset))
             else:
@@ -168,55 +189,100 @@ def _read_member(file: io.BufferedReader, max_block_bytes: int) -> Iterator[Reco
     yield from gaps
 
 
-def _read_record(stream: Stream, max_block_bytes: int) -> list[Record]:
-    offset, fields = stream.tell(), _read_fields(stream)
-    payload = _read_payload(stream, fields, max_block_bytes)
-    # Looking ahead reaches a member's checksum before its last record is handed out.
-    stream.peek(1)
-    return [Record(offset, fields, payload)]
+def _read_record(stream: Stream, buffer_bytes: float, largest_kept: float) -> list[Record]:
+    offset = stream.tell()
+    try:
+        fields = _read_fields(stream, buffer_bytes)
+        whole_header = stream.tell() - offset <= buffer_bytes
+        payload, length, digest = _read_block(stream, fields, min(buffer_bytes, largest_kept))
+        # Looking ahead reaches a member's checksum before its last record is handed out.
+        stream.peek(1)
+    except BrokenMember as error:
+        # A false length may have led far beyond this record, past others that are sound.
+        raise Damage(str(error)) from error
+    if whole_header and (payload is not None or length > largest_kept):
+        return [Record(offset, fields, payload, length, digest)]
+    stream.seek(offset)
+    return _read_record(stream, math.inf, length if length <= largest_kept else -1)
 
 
-def _read_fields(stream: Stream) -> dict[str, str]:
+def _read_fields(stream: Stream, room: float) -> dict[str, str]:
+    """A header's fields. Once it has used up its ``room``, only as much is kept as the checks need."""
     if stream.read(len(VERSION_LINES[0])) not in VERSION_LINES:
         raise Damage("no version line")
-    fields, name, room = {}, None, MAX_HEADER_BYTES
-    while (line := stream.readline(room)) != b"\r\n":
-        if not line.endswith(b"\r\n"):
-            raise Damage("header is cut off")
+    lines, name = {}, None
+    while (line := _read_line(stream, room)) != b"\r\n":
         room -= len(line)
         text = line.decode(errors="replace")
         if name and text[0] in " \t":
-            fields[name] += " " + text.strip(" \t\r\n")
+            if room >= 0 or (name in CHECKED_FIELDS and sum(map(len, lines[name])) < READ_BYTES):
+                lines[name].append(text)
             continue
-        field = re.match(r"([\w.-]+):", text)
+        field = re.match(r"([\w.-]+)(:|\Z)", text)
         # A mandatory field comes twice when a header breaks off and runs into the next record's.
-        if not field or ((name := field[1].lower()) in fields and name in MANDATORY_FIELDS):
+        if not field or ((name := field[1].lower()) in lines and name in MANDATORY_FIELDS):
             raise Damage("header is malformed")
-        fields[name] = text[field.end() :].strip(" \t\r\n")
+        if room >= 0 or name in CHECKED_FIELDS:
+            lines[name] = [text[field.end() :]]
+    fields = {name: " ".join(part.strip(" \t\r\n") for part in parts) for name, parts in lines.items()}
     if not MANDATORY_FIELDS <= fields.keys() or not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise Damage("mandatory field is missing")
     return fields
 
 
-def _read_payload(stream: Stream, fields: Mapping[str, str], max_block_bytes: int) -> bytes:
-    length = int(fields["content-length"])
-    if length > max_block_bytes:
-        raise Damage("block is too large")
-    block = stream.read(length)
+def _read_line(stream: Stream, room: float) -> bytes:
+    """Pass a whole line, and return its first piece and as many more as there is ``room`` for."""
+    pieces = [piece := stream.readline(READ_BYTES)]
+    ending = piece[-2:]
+    while piece and not ending.endswith(b"\n"):
+        piece = stream.readline(READ_BYTES)
+        ending = (ending + piece)[-2:]
+        if len(pieces) * READ_BYTES <= room:
+            pieces.append(piece)
+    if ending != b"\r\n":
+        raise Damage("header is cut off")
+    return b"".join(pieces)
+
+
+def _read_block(stream: Stream, fields: Mapping[str, str], room: float) -> tuple[bytes | None, int, str]:
+    """Check a block piece by piece. Returns the payload if there is ``room`` for it, its length and its digest."""
+    stated, of_block = fields.get("warc-block-digest"), "warc-block-digest" in fields
+    if not of_block and fields["warc-type"] != "revisit":
+        stated = fields.get("warc-payload-digest")
+    algorithm, _, expected = (stated or "").lower().partition(":")
+    check = hashlib.new(algorithm) if algorithm in DIGEST_ALGORITHMS else None
+    in_head, unmatched = fields.get("content-type", "").lower().startswith("application/http"), b""
+
+    pieces, length, digest = [], 0, hashlib.sha1()
+    for piece in _block_pieces(stream, int(fields["content-length"])):
+        body = piece
+        if in_head:
+            head, end_of_head, body = (unmatched + piece).partition(BLANK_LINE)
+            in_head, unmatched = not end_of_head, head[1 - len(BLANK_LINE) :]
+        if check:
+            check.update(piece if of_block else body)
+        digest.update(body)
+        length += len(body)
+        if body and length <= room:
+            pieces.append(body)
+    if check and expected.rstrip("=") not in (check.hexdigest(), _base32(check.digest()).lower().rstrip("=")):
+        raise Damage("digest does not match")
+    return b"".join(pieces) if length <= room else None, length, _base32(digest.digest())
+
+
+def _block_pieces(stream: Stream, length: int) -> Iterator[bytes]:
+    start = stream.tell()
+    # In a plain file a false length shows without reading that far.
+    if length > READ_BYTES and not isinstance(stream, _Member):
+        if _look(stream, min(start + length, stream.seek(0, io.SEEK_END)), len(BLANK_LINE)) != BLANK_LINE:
+            raise Damage("block does not have its stated length")
+        stream.seek(start)
+    while piece := stream.read(min(length, READ_BYTES)):
+        length -= len(piece)
+        yield piece
     if stream.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("block does not have its stated length")
-    is_http = fields.get("content-type", "").lower().startswith("application/http")
-    payload = block.partition(BLANK_LINE)[2] if is_http else block
-    if "warc-block-digest" in fields:
-        _check_digest(fields["warc-block-digest"], block)
-    elif "warc-payload-digest" in fields and fields["warc-type"] != "revisit":
-        _check_digest(fields["warc-payload-digest"], payload)
-    return payload
-
-
-def _check_digest(labelled: str, data: bytes) -> None:
-    algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm in DIGEST_ALGORITHMS:
-        digest = hashlib.new(algorithm, data).digest()
-        if stated.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
-            raise Damage("digest does not match")
+
+
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()

@@ -18,13 +18,13 @@ STRETCH = ["path", "start", "stop"]
 TASK_BYTES = 128 << 20
 
 
-def cut_into_stretches(files: DataFrame, stretch_bytes: int, max_block_bytes: int) -> DataFrame:
+def cut_into_stretches(files: DataFrame, stretch_bytes: int, buffer_bytes: int) -> DataFrame:
     """The ``path``, ``start`` and ``stop`` of stretches that cover ``files``, dealt out over tasks.
 
     ``files`` has ``path`` and ``length``. A file gets a stretch for each whole ``stretch_bytes`` in it, and at least
     one unless it is empty. Proving the cuts reads all but the last stretch of each file, side by side.
     """
-    end = _end_of_reading(max_block_bytes).alias("end")
+    end = _end_of_reading(buffer_bytes).alias("end")
     pieces = files.selectExpr("*", f"explode(sequence(1L, greatest(length DIV {stretch_bytes}, 1))) AS piece")
     searches = pieces.where("piece > 1").withColumn("start", (F.col("piece") - 1) * stretch_bytes)
     guesses = _deal(searches.withColumn("stop", F.col("start") + 1)).select("path", "length", end)
@@ -53,12 +53,12 @@ def _deal(stretches: DataFrame) -> DataFrame:
     return stretches.repartitionByRange(max(min(count, wanted), 1), *STRETCH)
 
 
-def _end_of_reading(max_block_bytes: int) -> Column:
+def _end_of_reading(buffer_bytes: int) -> Column:
     """Where the salvage reader is left after a row's stretch."""
 
     def walk(path: str, start: int, stop: int) -> int:
         with open_file(path) as file:
-            deque(salvage(file, max_block_bytes, start, stop), maxlen=0)
+            deque(salvage(file, buffer_bytes, start, stop, largest_kept=-1), maxlen=0)
             return file.tell()
 
     @F.arrow_udf("BIGINT")

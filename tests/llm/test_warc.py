@@ -1,10 +1,12 @@
 """Writing and salvaging archives. The pages are made up, and the archives are corrupted on purpose."""
 
+import base64
 import gzip
 import hashlib
 import io
 import itertools
 import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -25,8 +27,12 @@ def record(payload: bytes) -> bytes:
     return frame_record({"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024"}, payload)
 
 
-def read(data: bytes, max_block_bytes: int = 1 << 20) -> tuple[list[bytes], list[Gap]]:
-    entries = list(salvage(io.BufferedReader(io.BytesIO(data)), max_block_bytes))
+def digest_of(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def read(data: bytes, buffer_bytes: int = 1 << 20) -> tuple[list[bytes], list[Gap]]:
+    entries = list(salvage(io.BufferedReader(io.BytesIO(data)), buffer_bytes))
     return [e.payload for e in entries if isinstance(e, Record)], [e for e in entries if isinstance(e, Gap)]
 
 
@@ -78,10 +84,37 @@ def test_archives_of_other_writers():
     digest = b"WARC-Payload-Digest: sha256:%s\r\nContent-Length: 2\r\n\r\n" % hashlib.sha256(b"ok").hexdigest().encode()
     assert read(header + digest + b"ok\r\n\r\n") == ([b"ok"], [])
     assert read(header + digest + b"no\r\n\r\n")[1][0].reason == "digest does not match"
-    assert read(record(large) + record(b"c"), max_block_bytes=9)[1][0].reason == "block is too large"
+    assert read(record(large) + record(b"c"), buffer_bytes=9) == ([large, b"c"], [])
     assert read(b"") == ([], [])
 
 
+@pytest.mark.parametrize("packing", [*PACKINGS, "one member"])
+def test_records_that_outgrow_the_buffer_come_back_exactly(packing):
+    fields = {"warc-type": "response", "warc-record-id": "<x>", "warc-date": "2024", "content-type": "application/http"}
+    made = []
+    for size in (0, *range(READ_BYTES - 9, READ_BYTES + 2), 200_000):
+        payload, own = random.Random(size).randbytes(size), {"url": "u" * size, **fields}
+        made.append((own, payload, frame_record(own, b"H" * size + b"\r\n\r\n" + payload)))
+    framed = [whole for *_, whole in made]
+    data = b"".join(map(PACKINGS[packing], framed)) if packing in PACKINGS else gzip.compress(b"".join(framed))
+    for buffer_bytes, largest_kept in itertools.product([9, READ_BYTES, 1 << 20], [-1, READ_BYTES, 1 << 20]):
+        entries = salvage(io.BufferedReader(io.BytesIO(data)), buffer_bytes, largest_kept=largest_kept)
+        for entry, (own, payload, _) in zip(entries, made, strict=True):
+            assert own.items() <= entry.fields.items()
+            assert entry[2:] == (payload if len(payload) <= largest_kept else None, len(payload), digest_of(payload))
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda data: gzip.compress(data + bytes(99_999))[:-9]])
+@pytest.mark.parametrize("forged", [b"X: ", *(b"Content-Length: %d\r\n\r\n" % size for size in (30 << 20, 10**17))])
+def test_a_forged_size_costs_bounded_memory_and_no_later_record(pack, forged):
+    data = pack(record(b"x").partition(b"Content-Length")[0] + forged + bytes(32 << 20) + record(b"after"))
+    tracemalloc.start()
+    payloads, gaps = read(data)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert payloads == [b"after"] and gaps and peak < 8 << 20
+
+
 def troubled_archive(seed: int) -> bytes:
     """Plain and gzipped records among junk. Some are cut off, and some hold a whole archive as their payload."""
     chance, parts = random.Random(seed), []
@@ -99,7 +132,7 @@ def test_reading_can_stop_anywhere_and_be_resumed(step):
     file = io.BufferedReader(io.BytesIO(data))
     while (start := file.tell()) < len(data):
         entries += salvage(file, 1 << 20, start, start + step)
-    assert entries == list(salvage(file, 1 << 20))
+    assert entries == list(salvage(file, 1 << 20)) == list(salvage(file, step))
 
 
 def test_a_large_file_is_shared_among_tasks_with_the_same_result(spark, tmp_path):
@@ -121,6 +154,30 @@ def test_pages_come_back_as_sql_describes_them(spark, tiny_dir, tmp_path):
     assert_same_rows(archived, run_sql(data_dir, jobs_sql.ARCHIVED_PAGES))
 
 
+def test_a_huge_header_and_a_huge_block_keep_their_revisits(spark, tmp_path):
+    chance, huge = random.Random(0), "x" * (17 << 20)
+    pages = [(page_id, "u", chance.choice([None, "", "a", "é", str(page_id)])) for page_id in range(-50, 50)]
+    pages += [(100, huge, "a"), (101, "u", huge), (102, "u", huge)]
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in pages}, []
+    for page_id, payload in payloads.items():
+        owner = max(other for other in payloads if payloads[other] == payload)
+        role = ("response", None) if owner == page_id else ("revisit", owner)
+        expected.append((page_id, len(payload), digest_of(payload), *role))
+    assert sorted(jobs.archive_pages(spark, write_corpus(tmp_path, pages=pages)).collect()) == expected
+
+
+def test_damage_in_archives_that_were_just_written_is_an_error(spark, tmp_path, monkeypatch):
+    def write_and_cut_off(pages, folder):
+        files = write_archives(pages, folder)
+        for path in Path(folder).glob("*.warc.gz"):
+            path.write_bytes(path.read_bytes()[:-20])
+        return files
+
+    monkeypatch.setattr(jobs, "write_archives", write_and_cut_off)
+    with pytest.raises(OSError, match="lack 1 records"):
+        jobs.archive_pages(spark, write_corpus(tmp_path, pages=[(1, "u", "a"), (2, "u", "b")]), str(tmp_path / "out"))
+
+
 def test_small_payloads_repeated_rows_and_rows_without_an_id(spark, tmp_path):
     rows = [(1, "u", "long"), (2, "u", "long"), (2, "u", "long"), (None, "u", "long"), (3, "a b", "x"), (4, None, "x")]
     write_archives(frame(spark, "pages", rows, "owner", "payload", "content"), str(tmp_path), min_revisit_bytes=2)
