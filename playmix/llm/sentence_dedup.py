@@ -14,21 +14,32 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmix.llm.corpus import encoded_texts
+from playmix.llm.corpus import TEXT_KEY, keyed_texts, text_key
+from playmix.llm.sidecars import with_notes
 from playmix.workspace import materialize
 
 # A sentence owns its closing marks and the white space after them. A line break ends one too.
-SENTENCE_END = re.compile(r"""[.!?…]["')\]”’»]*\s+|[。！？\n]\s*""")
+SENTENCE_END = re.compile(r"""[.!?…؟۔]["')\]”’»]*\s+|[。｡！？।။។\n]\s*""")
+
+# Scripts that put no spaces between words, and about so many of their characters as make one word: two of kana and
+# Han, or five of Thai, Lao, Tibetan, Myanmar and Khmer.
+WIDE_SCRIPTS = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+NARROW_SCRIPTS = r"\u0e00-\u109f\u1780-\u17ff"
+UNSPACED = re.compile(f"[{WIDE_SCRIPTS}{NARROW_SCRIPTS}]")
+UNSPACED_WORD = re.compile(f"[{WIDE_SCRIPTS}]{{1,2}}|[{NARROW_SCRIPTS}]{{1,5}}")
+# In any script, so many characters count as a word even without a space.
+LONGEST_WORD = 16
 
 SPAN_HASH = ["hash_high", "hash_low"]
-SPANS = "doc_id BIGINT, hash_high BIGINT, hash_low BIGINT, start INT, stop INT, again BOOLEAN"
+SPANS = "doc_id BIGINT, text_hash BIGINT, hash_high BIGINT, hash_low BIGINT, start INT, stop INT, again BOOLEAN"
 SPANS_AT_ONCE = 50_000
 
 
 class SpanRule(NamedTuple):
     """When a run of sentences is too long to repeat by chance.
 
-    It needs ``sentences`` sentences with ``words`` words between them, or else ``long_words`` words.
+    It needs ``sentences`` sentences with ``words`` words between them, or else ``long_words`` words. Text
+    without spaces is measured by its characters, so a passage counts about the same in any language.
     """
 
     sentences: int = 3
@@ -44,9 +55,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Each row comes back as ``doc_id``, what is left of its ``text``, ``removed_chars`` and ``removed_spans``, the
     stretches cut from the original as ``start`` and ``stop`` in characters. A null text stays null, and a full copy
-    becomes empty. Rows that share an id are taken for one document and cut alike. A row without an id is left alone.
+    becomes empty. Each row is cut by its own text, and rows that share an id do not count as earlier than each other.
+    A row without an id is left alone.
     """
-    texts = encoded_texts(docs).where("doc_id IS NOT NULL")
+    texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     spans = materialize(texts.mapInArrow(partial(_hash_spans, rule), SPANS), "sentence-spans")
 
     # Each task reduces a common span to one row before the shuffle, and adaptive execution splits it in the join.
@@ -54,10 +66,11 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     holders = fresh.groupBy(*SPAN_HASH).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = materialize(holders.where("first_id < last_id").drop("last_id"), "shared-spans")
     later = fresh.join(shared, SPAN_HASH).where("doc_id > first_id").drop("first_id").unionByName(spans.where("again"))
-    cuts = later.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
+    cuts = later.groupBy(*TEXT_KEY).agg(F.collect_set(F.array("start", "stop")).alias("note"))
 
-    originals = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    marked = originals.join(cuts.hint("shuffle_hash"), "doc_id", "left")
+    originals = docs.select("doc_id", "text").withColumns(text_key())
+    noted = with_notes(originals, F.struct(*TEXT_KEY), cuts.select(F.struct(*TEXT_KEY).alias("key"), "note"))
+    marked = noted.selectExpr("row.doc_id", "binary(row.text) AS text", "note AS cuts")
     result = "doc_id BIGINT, text STRING, removed_chars BIGINT, removed_spans ARRAY<STRUCT<start: INT, stop: INT>>"
     return marked.mapInArrow(_cut_texts, result)
 
@@ -88,7 +101,9 @@ def _spans_of(text: str, rule: SpanRule) -> Iterator[tuple[bytes, int, int, bool
     """
     edges = sentence_edges(text)
     sentences = [" ".join(text[start:stop].lower().split()) for start, stop in itertools.pairwise(edges)]
-    lengths = [sentence.count(" ") + 1 for sentence in sentences]
+    lengths = [max(sentence.count(" ") + 1, len(sentence) // LONGEST_WORD) for sentence in sentences]
+    if not text.isascii() and UNSPACED.search(text):
+        lengths = [max(length, len(UNSPACED_WORD.findall(sentence))) for length, sentence in zip(lengths, sentences)]
     backwards = [(len(lengths) - stop, len(lengths) - first) for first, stop in _shortest_runs(lengths[::-1], rule)]
     seen, repeats = set(), []
     for (first, stop), _ in itertools.groupby(heapq.merge(_shortest_runs(lengths, rule), reversed(backwards))):
@@ -103,13 +118,13 @@ def _spans_of(text: str, rule: SpanRule) -> Iterator[tuple[bytes, int, int, bool
 
 
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    docs = (doc for batch in batches for doc in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()))
-    rows = ((doc_id, *span) for doc_id, text in docs for span in _spans_of(text.decode(errors="replace"), rule))
+    docs = (doc for batch in batches for doc in zip(*(batch[name].to_pylist() for name in ("text", *TEXT_KEY))))
+    rows = ((*key, *span) for text, *key in docs for span in _spans_of(text.decode(errors="replace"), rule))
     for some in itertools.batched(rows, SPANS_AT_ONCE):
-        doc_ids, digests, starts, stops, again = zip(*some)
+        *keys, digests, starts, stops, again = zip(*some)
         hashes = dict(zip(SPAN_HASH, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T))
         extents = {"start": pa.array(starts, pa.int32()), "stop": pa.array(stops, pa.int32())}
-        yield pa.record_batch({"doc_id": doc_ids, **hashes, **extents, "again": again})
+        yield pa.record_batch({**dict(zip(TEXT_KEY, keys)), **hashes, **extents, "again": again})
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from playmix.llm import jobs
 from playmix.llm.sentence_dedup import SpanRule, remove_repeated_spans, sentence_edges
 from tests.helpers import values
@@ -16,27 +18,42 @@ def test_where_sentences_end():
     assert sentence_edges("") == [0] and sentence_edges(" \n") == [2]
 
 
-def test_exactly_the_sentences_of_repeated_runs_go(spark):
+@pytest.mark.parametrize("word, between, end", [("{}", " ", ". "), ("{}字", "", "。")], ids=["spaced", "unspaced"])
+def test_exactly_the_sentences_of_repeated_runs_go(spark, word, between, end):
     chance, rule = random.Random(3), SpanRule(sentences=3, words=7, long_words=10)
-    stock = ["a.", "b.", "c c.", "d d d.", "e e e e.", "f f f f f f."]
-    docs = {n: chance.choices([*stock, f"own{n}."], k=chance.randint(0, 14)) for n in chance.sample(range(999), 120)}
+    stock = list(zip("abcdef" if between else "甲乙丙あいカ", [1, 1, 2, 3, 4, 6]))
+    ids = chance.sample(range(999), 120)
+    docs = {n: chance.choices([*stock, (f"own{n}", 1)], k=chance.randint(0, 14)) for n in ids}
+
+    def written(sentences) -> str:
+        return "".join(between.join([word.format(stem)] * count) + end for stem, count in sentences)
 
     seen, expected = set(), []
     for doc_id, sentences in sorted(docs.items()):
         covered = set()
         for first, stop in itertools.combinations(range(len(sentences) + 1), 2):
             run = tuple(sentences[first:stop])
-            length = len(" ".join(run).split())
+            length = sum(count for _, count in run)
             if run in seen and ((len(run) >= rule.sentences and length >= rule.words) or length >= rule.long_words):
                 covered.update(range(first, stop))
             seen.add(run)
-        expected.append((doc_id, "".join(f"{s} " for place, s in enumerate(sentences) if place not in covered)))
+        expected.append((doc_id, written(s for place, s in enumerate(sentences) if place not in covered)))
 
-    rows = [(doc_id, "".join(f"{sentence} " for sentence in sentences)) for doc_id, sentences in docs.items()]
+    rows = [(doc_id, written(sentences)) for doc_id, sentences in docs.items()]
     assert values(remove_repeated_spans(frame(spark, "documents", rows), rule), "doc_id", "text") == expected
     assert 10 < len(set(rows) - set(expected)) < 110
 
 
+def test_copies_without_spaces_go_and_a_text_that_only_shares_their_id_stays(spark, tmp_path):
+    sentences = ["这是为了测试而编写的第{}个句子。", "これはテストのための{}番目の文です。", "นี่คือประโยคที่แต่งขึ้น{}\n", "/made/up/{}" * 9 + "\n"]
+    texts = ["".join(sentence.replace("{}", str(n)) for n in range(6)) for sentence in sentences]
+    docs = [*enumerate(texts), *enumerate(texts, 10), (10, "A text of its own."), (20, "好。"), (21, "好。")]
+    data_dir = write_corpus(tmp_path, documents=docs)
+    expected = sorted((doc_id, "" if doc_id >= 10 and text in texts else text) for doc_id, text in docs)
+    assert values(jobs.remove_repeated_passages(spark, data_dir), "doc_id", "text") == expected
+    assert values(jobs.remove_repeated_passages(spark, data_dir, (1, 1, 1)), "doc_id", "removed_chars")[-1] == (21, 2)
+
+
 def test_a_passage_that_many_share_stays_only_in_the_first(spark, tmp_path):
     passage = " ".join(f"Sentence {n} of the made-up passage goes on for a while, é." for n in range(5))
     docs = [(n, f"Opening {n}. {passage.upper() if n % 2 else passage}\nClosing {n}.") for n in range(1, 400)]
