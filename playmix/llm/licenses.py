@@ -2,25 +2,66 @@
 
 A k-gram that a document shares with a template votes for a *diagonal*: its position in the document less its position
 in the template. A verbatim quotation puts all its votes on one diagonal, and each added or dropped word moves the rest
-to a neighbouring one. Chance hits scatter.
+to a neighbouring one. Chance hits scatter. So neighbouring diagonals are merged into *bands*, and the words around a
+band with enough votes are aligned with the template from every possible start.
 """
 
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmix.functions.sql_text import sql_literal
-from playmix.llm.corpus import TERM, terms
+from playmix.llm.corpus import TERM, TEXT_KEY, terms, text_key
+from playmix.operators.joins import join_null_safe
+from playmix.operators.selection import select_rows
 from playmix.workspace import materialize
 
 # Templates of up to so many characters in all are broadcast. More are joined through a shuffle.
 BROADCAST_CHARS = 2_000_000
-MIN_VOTES = 2
 
-MATCH = ["doc_id", "template", "label", "length", "min_similarity"]
+# What a template's length and least similarity allow. A span has at most `reach` words more or fewer than the
+# template, and each word added or dropped spoils at most k - 1 further votes.
+LIMITS = {
+    "reach": "int(floor(length / min_similarity - length + 1e-9))",
+    "needed": "int(ceil(length * min_similarity - 1e-9))",
+    "min_votes": "needed - ({k} - 1) * (1 + length - 2 * needed + floor(needed / min_similarity + 1e-9))",
+}
+
+# The alignment of a template's `words` with all spans of a `region` at once (Alves, Cáceres and Song, 2008). For each
+# word of the region it gives the earliest start from which that word adds a match. The table is filled by
+# antidiagonals, because their cells do not depend on each other and so are one `transform` of the cells before.
+EARLIEST_STARTS = """
+    aggregate(
+        sequence(1, size(region) + length),
+        struct(transform(words, word -> struct(0 AS across, 0 AS down)) AS cells, array_repeat(0, 0) AS bottom),
+        (so_far, step) -> struct(
+            transform(so_far.cells, (cell, place) -> CASE
+                WHEN words[place] = get(region, step - place - 1) OR cell.across > {above}
+                THEN struct({above} AS across, cell.across AS down)
+                ELSE struct(cell.across AS across, {above} AS down) END) AS cells,
+            concat(so_far.bottom, array(so_far.cells[length - 1].down)) AS bottom),
+        filled -> slice(filled.bottom, length + 1, size(region)))
+""".format(above="coalesce(get(so_far.cells, place - 1).down, step)")
+
+# The best span from `start`, and of equally good ones the shortest. Its n-th match lengthens it to the word `stop`.
+BEST_SPAN = """
+    array_max(transform(
+        filter(sequence(start + 1, size(earliest)), stop -> earliest[stop - 1] <= start),
+        (stop, n) -> struct((n + 1) / greatest(length, stop - start) AS similarity, -stop AS minus_stop)))
+"""
+
+# Spans are sorted by template and start, so those that start within half a template of one are that near in the array.
+UNBEATEN = """
+    filter(spans, (span, place) -> span.similarity = 1 OR NOT exists(
+        transform(sequence(place - span.half, place + span.half), near -> get(spans, near)),
+        rival -> (rival.template = span.template AND abs(rival.first_word - span.first_word) <= span.half
+                  AND (rival.similarity, rival.first_word) > (span.similarity, span.first_word)) IS TRUE))
+"""
+
+SPAN = ["first_word", "last_word", "template", "label", "similarity"]
 
 
 class Template(NamedTuple):
@@ -35,26 +76,39 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template], k: int = 2) ->
     """Each ``doc_id`` with the ``n_words`` of its ``text`` and all its verified ``spans`` in order.
 
     A span has ``first_word`` and ``last_word`` from 0, the number of its ``template``, its ``label``, and its
-    ``similarity``: the matching words over the length of the template or of the span, whichever is longer. Texts are
-    compared by their terms, so case and punctuation do not matter. Spans may overlap or start together.
+    ``similarity``: the most words that match in order, over the length of the template or of the span, whichever is
+    longer. Texts are compared by their terms, so case and punctuation do not matter. Every verbatim span is listed.
+    An edited one is left out if a better one starts within half a template of it. No span that reaches its template's
+    similarity is missed, as long as it has one run of ``k`` words intact.
 
-    A null or empty text has no words and no spans. Rows that share an id, null included, are taken for one document
-    and give one row. Every template needs at least ``k`` terms.
+    A null or empty text has no words and no spans. Each text is judged by itself, even if its id is null or shared
+    with another, and a repeated row gives one row. Every template needs at least ``k`` terms.
     """
-    grams = _grams(docs.select("doc_id", "text"), k)
-    hits = grams.join(_template_grams(docs.sparkSession, templates, k), "hash", "left")
+    texts, listed = docs.select("doc_id", "text").withColumns(text_key()), _list(docs.sparkSession, templates, k)
+    strategy = "broadcast" if sum(len(template.text) for template in templates) <= BROADCAST_CHARS else "merge"
+    wanted = _grams(listed.select("template", "text"), k).where(f"position + {k} <= n_words")
+    wanted = wanted.selectExpr("hash", "template", "position AS offset", "gram AS wanted")
+    hits = _grams(texts, k).join(wanted.hint(strategy), "hash", "left")
     # Each text's first gram is kept whether it hits or not, so that one pass over the texts also counts their words.
-    first = F.expr("coalesce(position, 0) = 0")
-    kept = hits.where(F.col("template").isNotNull() | first)
-    hits = materialize(kept.selectExpr(*MATCH, "n_words", "position", "offset", "gram = wanted AS genuine"), "hits")
-
-    spans = _verify(_merge_diagonals(_vote(hits, k)), k)
-    span = F.struct("first_word", "last_word", "template", "label", "similarity")
-    found = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
-    rows = hits.where(first).select("doc_id", "n_words").unionByName(found, allowMissingColumns=True)
-    return rows.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.coalesce(F.first("spans", ignorenulls=True), F.array()).alias("spans")
-    )
+    votes = ["IF(gram = wanted, template, NULL) AS template", "position - offset AS diagonal"]
+    hits = hits.selectExpr(*TEXT_KEY, "n_words", "coalesce(position, 0) AS position", *votes)
+    hits = materialize(hits.where("template IS NOT NULL OR position = 0"), "hits")
+
+    listed = listed.drop("text").hint(strategy)
+    bands = materialize(_merge_diagonals(hits.where("template IS NOT NULL"), listed), "bands")
+    # A template that allows no edit needs every vote on one diagonal, and those were compared word for word.
+    verbatim = ["low AS first_word", "low + length - 1 AS last_word", "1D AS similarity"]
+    spans = bands.where("reach = 0").selectExpr(*TEXT_KEY, "template", *verbatim)
+    if not bands.where("reach > 0").isEmpty():
+        spans = spans.unionByName(_align(_regions(bands.where("reach > 0"), texts), listed))
+
+    extents = {name: F.col(name).cast("bigint") for name in ("first_word", "last_word")}
+    spans = spans.join(listed, "template").withColumns(extents | {"half": F.expr("int(length DIV 2)")})
+    span = F.struct("template", "first_word", "last_word", "label", "similarity", "half").alias("span")
+    rows = hits.where("position = 0").select(*TEXT_KEY, "n_words").unionByName(spans.select(*TEXT_KEY, span), True)
+    found = rows.groupBy(*TEXT_KEY).agg(F.max("n_words").alias("n_words"), F.collect_set("span").alias("spans"))
+    in_order = f"array_sort(transform({UNBEATEN}, span -> struct({', '.join(f'span.{n} AS {n}' for n in SPAN)})))"
+    return found.withColumn("spans", F.array_sort("spans")).selectExpr("doc_id", "n_words", f"{in_order} AS spans")
 
 
 def _grams(texts: DataFrame, k: int) -> DataFrame:
@@ -65,7 +119,8 @@ def _grams(texts: DataFrame, k: int) -> DataFrame:
     return rolling.drop("text").withColumn("hash", F.xxhash64("gram"))
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
+def _list(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
+    """The templates as a table, with their ``words``, their ``length`` and the ``LIMITS``."""
     if not templates or any(len(re.findall(TERM, template.text.lower())) < k for template in templates):
         raise ValueError(f"A scan needs templates, each of at least {k} words.")
     rows = (
@@ -73,41 +128,38 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
         for number, (label, text, min_similarity) in enumerate(templates)
     )
     listed = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS templates(template, label, text, min_similarity)")
-    grams = _grams(listed, k).where(f"position + {k} <= n_words")
-    grams = grams.withColumnsRenamed({"n_words": "length", "position": "offset", "gram": "wanted"})
-    return grams.hint("broadcast" if sum(len(template.text) for template in templates) <= BROADCAST_CHARS else "merge")
-
-
-def _vote(hits: DataFrame, k: int) -> DataFrame:
-    """The diagonals with more than a stray hit, and their ``votes``."""
-    diagonals = hits.where("template IS NOT NULL").groupBy(*MATCH, F.expr("position - offset AS diagonal"))
-    votes = diagonals.agg(F.collect_set(F.struct("position", "offset", "genuine")).alias("votes"))
-    return votes.where(f"size(votes) >= least({MIN_VOTES}, length - {k} + 1)")
-
-
-def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
-    """Pool the votes of diagonals that lie no further apart than the number of edits their template allows."""
-    in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    allowed_edits = F.expr("length * (1 - min_similarity) + 1e-9")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > allowed_edits
-    banded = diagonals.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(in_order))
-    return banded.groupBy(*MATCH, "band").agg(F.array_sort(F.flatten(F.collect_list("votes"))).alias("votes"))
-
-
-def _verify(bands: DataFrame, k: int) -> DataFrame:
-    """Walk along each band, counting the words that really are the template's and that come in its order."""
-
-    def extend(chain: Column, vote: Column) -> Column:
-        advance = F.least(vote.position - chain.position, vote.offset - chain.offset, F.lit(k))
-        longer = _chain(F.coalesce(chain.first, vote.position), vote.position, vote.offset, chain.matched + advance)
-        return F.when(vote.genuine & (advance > 0), longer).otherwise(chain)
-
-    nowhere = F.lit(None).cast("int")
-    chains = bands.withColumn("chain", F.aggregate("votes", _chain(nowhere, nowhere, nowhere, F.lit(0)), extend))
-    extent = {"first_word": F.expr("bigint(chain.first)"), "last_word": F.expr(f"bigint(chain.position) + {k - 1}")}
-    similarity = F.expr("chain.matched / greatest(length, last_word - first_word + 1)")
-    return chains.withColumns(extent).withColumn("similarity", similarity).where("similarity >= min_similarity")
-
-
-def _chain(first: Column, position: Column, offset: Column, matched: Column) -> Column:
-    return F.struct(first.alias("first"), position.alias("position"), offset.alias("offset"), matched.alias("matched"))
+    limits = (f"{sql.format(k=k)} AS {name}" for name, sql in LIMITS.items())
+    return listed.withColumn("words", terms(F.col("text"))).selectExpr("*", "size(words) AS length", *limits)
+
+
+def _merge_diagonals(hits: DataFrame, listed: DataFrame) -> DataFrame:
+    """The bands, from diagonal ``low`` to ``high``, that have as many votes as the worst span that would still do."""
+    diagonals = hits.groupBy(*TEXT_KEY, "template", "diagonal").agg(F.size(F.collect_set("position")).alias("votes"))
+    in_order = Window.partitionBy(*TEXT_KEY, "template").orderBy("diagonal")
+    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("reach")
+    banded = diagonals.join(listed, "template").withColumn("apart", apart)
+    banded = banded.withColumn("band", F.count_if("apart").over(in_order))
+    extent = F.min("diagonal").alias("low"), F.max("diagonal").alias("high"), F.sum("votes").alias("votes")
+    bands = banded.groupBy(*TEXT_KEY, "template", "length", "reach", "min_votes", "band").agg(*extent)
+    return bands.where("votes >= min_votes")
+
+
+def _regions(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each band in bounded pieces: a ``region`` of words from ``origin`` on, with room for so many ``starts``."""
+    origins = F.expr("explode(sequence(greatest(low - reach, 0), high + reach, 2 * length))")
+    pieces = bands.where("high + reach >= 0").withColumn("origin", origins)
+    pieces = pieces.withColumn("starts", F.expr("least(2 * length, high + reach + 1 - origin)"))
+    piece = F.struct("template", "origin", "starts", F.expr("starts + length + reach - 1 AS size"))
+    by_text = pieces.groupBy(*TEXT_KEY).agg(F.collect_list(piece).alias("pieces"))
+    needed = join_null_safe(select_rows(texts, bands, ["doc_id"]), by_text, TEXT_KEY)
+    cut = needed.withColumn("text", terms(F.col("text"))).select(*TEXT_KEY, "text", F.inline_outer("pieces"))
+    return materialize(cut.withColumn("region", F.expr("slice(text, origin + 1, size)")).drop("text"), "regions")
+
+
+def _align(regions: DataFrame, listed: DataFrame) -> DataFrame:
+    """The best span from every start of every region, if it is similar enough."""
+    aligned = regions.where("size(region) > 0").join(listed, "template").withColumn("earliest", F.expr(EARLIEST_STARTS))
+    each_start = f"transform(sequence(0, least(starts, size(region)) - 1), start -> {BEST_SPAN})"
+    spans = aligned.selectExpr("*", f"posexplode_outer({each_start}) AS (start, best)")
+    span = ["origin + start AS first_word", "origin - best.minus_stop - 1 AS last_word", "best.similarity"]
+    return spans.where("best.similarity >= min_similarity").selectExpr(*TEXT_KEY, "template", *span)

@@ -43,6 +43,8 @@ def test_edits_shift_the_diagonal_but_keep_the_span(spark, monkeypatch, k, broad
         ([*notice[:7], "x", "y", *notice[7:14], "z", *notice[14:]], [(0, 22, 20 / 23)]),
         (notice[:8] + notice[11:], [(0, 16, 17 / 20)]),
         ([*notice[:9], "x", *notice[10:]], [(0, 19, 19 / 20)]),
+        (notice[:10] + ["x"] * 5 + notice[10:], [(0, 24, 0.8)]),
+        (notice[:4] * 2 + notice + notice[-4:], [(8, 27, 1.0)]),
         (notice[:16], [(0, 15, 0.8)]),
         (notice[:15], []),
         (notice[10:] + notice[:10], []),
@@ -54,6 +56,52 @@ def test_edits_shift_the_diagonal_but_keep_the_span(spark, monkeypatch, k, broad
     assert found == [spans for _, spans in cases]
 
 
+def aligned_spans(text: list[str], notice: list[str]) -> list[tuple[int, int, float]]:
+    """The spans that a plain alignment from every start finds."""
+    spans = []
+    for first in range(len(text)):
+        row, scored = [0] * (len(notice) + 1), []
+        for last, word in enumerate(text[first : first + 2 * len(notice)], first):
+            above, row = row, [0]
+            for place, wanted in enumerate(notice):
+                row.append(above[place] + 1 if word == wanted else max(above[place + 1], row[-1]))
+            scored.append((first, last, row[-1] / max(len(notice), last - first + 1)))
+        spans.append(max(scored, key=lambda span: span[2]))
+    good = [span for span in spans if span[2] >= 0.8]
+    rivals = {span: [other[::-2] for other in good if abs(other[0] - span[0]) <= len(notice) // 2] for span in good}
+    return [span for span in good if span[2] == 1 or span[::-2] == max(rivals[span])]
+
+
+def test_random_edits_and_fragments_agree_with_a_plain_alignment(spark, tmp_path):
+    chance, notices = random.Random(5), [terms(text) for text in [*NOTICE_TEXTS.values(), "a b a b b a a b a b b b"]]
+
+    def part(notice: list[str]) -> list[str]:
+        cut, edited = chance.randrange(len(notice)), list(notice)
+        for _ in range(chance.randint(0, len(notice) // 3)):
+            place = chance.randrange(len(edited))
+            edited[place : place + chance.randint(0, 1)] = chance.choices([*notice, "x", "y"], k=chance.randint(0, 2))
+        return chance.choice([notice, edited, edited, edited, notice[:cut], notice[cut:], ["x"] * cut])
+
+    texts = [[word for _ in range(chance.randint(1, 4)) for word in part(notice)] for notice in notices * 30]
+    data_dir = write_corpus(tmp_path, documents=list(enumerate(map(" ".join, texts))))
+    templates = [Template("any", " ".join(notice), 0.8) for notice in notices]
+    similarities = set()
+    for doc_id, _, spans in scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), templates).collect():
+        own = [(s.first_word, s.last_word, s.similarity) for s in spans if s.template == doc_id % len(notices)]
+        assert own == aligned_spans(texts[doc_id], notices[doc_id % len(notices)])
+        similarities |= {similarity for *_, similarity in own}
+    assert len(similarities) > 20
+
+
+def test_a_verbatim_notice_scores_one_among_its_fragments_and_texts_never_mix(spark, tmp_path):
+    docs = [(n, f"{text[:40]}. " * 2 + f"{text} {text[-40:]}") for n, text in enumerate(NOTICE_TEXTS.values())]
+    docs += [(9, "GNU General Public x"), (9, "x x Public License too")]
+    found = jobs.find_licenses(spark, write_corpus(tmp_path, documents=docs))
+    *notices, one, other = values(found, "doc_id", "n_words", "labels", "score")
+    assert all(label in labels.split(",") and score == 1 for label, (*_, labels, score) in zip(NOTICE_TEXTS, notices))
+    assert (one, other) == ((9, 4, "", 0), (9, 5, "", 0))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = frame(spark, "documents", [(1, "a cc by"), (1, "a cc by"), (None, "cc by")], "hash", "label", "position")
     scanned = scan_licenses(docs, [Template("cc", "CC BY")]).selectExpr("doc_id", "n_words", "spans.first_word AS at")
