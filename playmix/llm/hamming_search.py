@@ -4,13 +4,15 @@ Codes are cut into m segments, each with its own hash table. A code that differs
 every segment is at least m (r + 1) bits away. So the radius r grows, and a query retires as soon as its k-th verified
 neighbour is closer than that.
 
-The tables are distributed: a segment's high bits name a cell, and its low bits a bucket in the cell. A query travels
-only to the cells within the radius, and spends what is left of the radius on their buckets.
+The tables are distributed: a segment's high bits name a cell, and its low bits a bucket in the cell. Each cell is
+shuffled once and stored, sorted by bucket, in the shared folder. After that only queries travel: those of one cell go
+as a single row to the cells within the radius, and spend what is left of the radius on their buckets.
 """
 
 import itertools
 import math
-from functools import partial
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +21,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmix.functions.sql_text import sql_rows
-from playmix.llm.tasks import flip_masks, meet, unroll
-from playmix.operators.joins import join_null_safe, union_all
+from playmix.llm.task_files import open_file, publish
+from playmix.llm.tasks import cut_by_weight, flip_masks, unroll
+from playmix.operators.joins import join_null_safe, spread, union_all
+from playmix.session import HOT_KEYS, WIDE_ROWS, prefer
+from playmix.sources.files import claim_folder
 from playmix.sources.tables import no_rows
-from playmix.workspace import materialize
+from playmix.workspace import materialize, new_folder
 
 # Cells hold up to so many codes on average. One that is crowded far beyond that is cut into shards.
-CODES_PER_CELL = 8192
-CODES_PER_SHARD = 12_288
-QUERIES_PER_CALL = 2048
-QUERIES_AT_ONCE = 64
+CODES_PER_CELL = 32_768
+CODES_PER_SHARD = 49_152
+# A cell's queries go in as many lanes as keep them this few, and each lane reads a shard once in a round.
+QUERIES_PER_CALL = 32_768
+QUERIES_AT_ONCE = 256
+CANDIDATES_AT_ONCE = 1 << 17
 
 CELL = ["segment", "cell"]
+SHARD = [*CELL, "shard"]
 NEIGHBORS = "query_id BIGINT, rank INT, neighbor_id BIGINT, distance INT"
 FOUND = "code ARRAY<BIGINT>, distance INT, id BIGINT"
 
@@ -57,12 +65,24 @@ class Segment(NamedTuple):
         return f"shiftright(code[{self.word}], {self.low + self.bucket_bits}) & {(1 << self.cell_bits) - 1}L"
 
 
+class Shard(NamedTuple):
+    """Some ``codes`` of a cell with their ``ids``, sorted by bucket, and the ``edges`` between the buckets."""
+
+    ids: np.ndarray
+    codes: np.ndarray
+    edges: np.ndarray
+
+
 def sign_code(vector: Column) -> Column:
-    """One bit per element, set if it is positive, in 64-bit words. Null and NaN give 0, and no elements give null."""
+    """A code in which bit ``i % 64`` of word ``i // 64`` is set if element ``i`` is positive.
+
+    Null and NaN give 0, as do the elements that a shorter vector lacks. A vector without elements gives null.
+    """
 
     def pack(first: Column) -> Column:
         bits = F.transform(F.slice(vector, first, 64), lambda x: F.when((x > 0) & ~F.isnan(x), 1).otherwise(0))
-        return F.aggregate(bits, F.lit(0).cast("bigint"), lambda word, bit: F.shiftleft(word, 1).bitwiseOR(bit))
+        empty = F.lit(0).cast("bigint")
+        return F.aggregate(F.reverse(bits), empty, lambda word, bit: F.shiftleft(word, 1).bitwiseOR(bit))
 
     return F.when(F.size(vector) > 0, F.transform(F.sequence(F.lit(1), F.size(vector), F.lit(64)), pack))
 
@@ -70,31 +90,31 @@ def sign_code(vector: Column) -> Column:
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` codes nearest to each query: ``query_id``, ``rank`` from 1, ``neighbor_id`` and Hamming ``distance``.
 
-    Both tables have ``id`` and ``code``, an array of 64-bit words of one common length. Ties go to the smaller id,
-    and a query that is among the codes finds itself. With fewer than ``k`` codes, all are returned. Repeated rows
-    count once. Rows without an id or a complete code neither search nor are found.
+    Both tables have ``id`` and ``code``, an array of 64-bit words. A code with fewer words than the longest is filled
+    up with zeros. Ties go to the smaller id, and a query that is among the codes finds itself. With fewer than ``k``
+    codes, all are returned. Repeated rows count once. Rows without an id or a complete code take no part.
     """
+    spark, codes, queries = codes.sparkSession, _complete(codes), _complete(queries)
+    prefer(spark, HOT_KEYS | WIDE_ROWS)
+    both = materialize(codes.selectExpr("*", "true AS indexed").union(queries.selectExpr("*", "false")), "given-codes")
+    words = both.agg(F.max(F.size("code"))).first()[0] or 0
+    both = both.withColumn("code", F.expr(f"concat(code, array_repeat(0L, {words} - size(code)))"))
     # Of the rows with one code only the k smallest ids can ever win, and Spark applies this limit before the shuffle.
     place = F.dense_rank().over(Window.partitionBy("code").orderBy("id"))
-    contenders = _complete(codes).withColumn("place", place).where(F.col("place") <= k)
-    codes = materialize(contenders.drop("place").distinct(), "codes")
-    queries = materialize(_complete(queries).distinct(), "queries")
-    both = union_all([codes.selectExpr("code", "1 AS indexed"), queries.selectExpr("code", "0 AS indexed")])
-    count, shortest, words = both.agg(F.sum("indexed"), F.min(F.size("code")), F.max(F.size("code"))).first()
-    if shortest != words:
-        raise ValueError(f"All codes must be equally long, but they have {shortest} to {words} words.")
+    contenders = both.where("indexed").withColumn("place", place).where(F.col("place") <= k)
+    codes = materialize(contenders.select("id", "code").distinct(), "codes")
+    queries, count = both.where("NOT indexed").select("id", "code").distinct(), codes.count()
     if not count:
-        return no_rows(codes.sparkSession, NEIGHBORS)
+        return no_rows(spark, NEIGHBORS)
 
-    segments = _segments(words, count)
-    tables, shards = _build_tables(codes, segments)
+    segments, folder = _segments(words, count), claim_folder(spark, new_folder(spark, "hash-tables"))
+    shards = _store_tables(codes, segments, folder)
     nothing_yet = F.expr("CAST(array() AS ARRAY<STRUCT<distance: INT, id: BIGINT>>)")
     searching = materialize(queries.select("code").distinct(), "query-codes").withColumn("best", nothing_yet)
     retired = []
     for radius in itertools.count():
-        probe = partial(_probe, segments=segments, radius=radius, k=k)
-        visits = _visits(searching, shards, segments, radius, k)
-        found = meet(tables, visits, [*CELL, "shard"], QUERIES_PER_CALL, probe, FOUND)
+        probe = partial(_probe_shards, folder=folder, segments=segments, radius=radius, k=k)
+        found = _visits(searching, shards, segments, radius, k).mapInArrow(probe, FOUND)
         state = materialize(_keep_best(searching, found, k), "best-codes")
         nearest_unseen = len(segments) * (radius + 1)
         covered = F.expr(f"(get(best, {k - 1}).distance < {nearest_unseen}) IS TRUE OR size(best) = {count}")
@@ -124,23 +144,45 @@ def _with_cells(rows: DataFrame, segments: list[Segment]) -> DataFrame:
     return rows.selectExpr("*", sql_rows(CELL, enumerate(segment.cell_sql() for segment in segments)))
 
 
-def _build_tables(codes: DataFrame, segments: list[Segment]) -> tuple[DataFrame, DataFrame]:
-    """Every code under each of its cells, and the number of shards that keep each cell's pieces small."""
+def _store_tables(codes: DataFrame, segments: list[Segment], folder: str) -> DataFrame:
+    """Write every code under each of its cells, in shards that keep a cell's pieces small, and list the shards."""
+
+    def store(shard: pa.Table) -> pa.Table:
+        name = shard.select(SHARD)[:1]
+        words = shard["code"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+        by_bucket = np.argsort(segments[name["segment"][0].as_py()].values(words))
+        with publish(folder, _file_name(*name.to_pylist()[0].values())) as file:
+            file.write(np.column_stack([shard["id"].to_numpy(), words])[by_bucket].astype("<i8").tobytes())
+        return name
+
     filed = _with_cells(codes, segments)
-    shards = materialize(filed.groupBy(*CELL).agg(F.ceil(F.count("*") / CODES_PER_SHARD).alias("shards")), "cells")
-    sharded = filed.join(shards, CELL).withColumn("shard", F.pmod(F.xxhash64("id", "code"), "shards"))
-    return materialize(sharded.drop("shards"), "hash-tables"), shards
+    sizes = filed.groupBy(*CELL).agg(F.ceil(F.count("*") / CODES_PER_SHARD).alias("shards"))
+    crowded, shards = materialize(sizes.where("shards > 1"), "crowded-cells"), F.lit(1)
+    if not crowded.isEmpty():
+        filed, shards = filed.join(crowded, CELL, "left"), F.coalesce("shards", shards)
+    sharded = filed.withColumn("shard", F.pmod(F.xxhash64("id", "code"), shards)).groupBy(*SHARD)
+    return materialize(sharded.applyInArrow(store, "segment INT, cell BIGINT, shard BIGINT"), "shards")
+
+
+def _file_name(segment: int, cell: int, shard: int) -> str:
+    return f"{segment}-{cell}-{shard}.codes"
 
 
 def _visits(searching: DataFrame, shards: DataFrame, segments: list[Segment], radius: int, k: int) -> DataFrame:
-    """A row for each query and each shard of a cell within the radius, with the distance that a find has to match."""
+    """A row for each pack of ``queries`` and each shard within the radius of their cell, in the order of the shards.
+
+    A pack holds the words of one code after another, each followed by the distance that a find has to match.
+    """
     # Parsed from one string, even a hundred thousand masks are a single constant in the plan.
     listed = ",".join(map(str, flip_masks(max(segment.cell_bits for segment in segments), radius)))
     masks = F.split(F.lit(listed), ",").cast("array<bigint>")
-    bound = f"coalesce(get(best, {k - 1}).distance, 64 * size(code)) AS bound"
-    homes = _with_cells(searching.selectExpr("code", bound), segments)
-    cells = homes.withColumn("mask", F.explode(masks)).selectExpr("code", "bound", "segment", "cell ^ mask AS cell")
-    return cells.join(shards, CELL).withColumn("shard", F.explode(F.expr("sequence(0L, shards - 1)"))).drop("shards")
+    query = f"array_append(code, bigint(coalesce(get(best, {k - 1}).distance, 64 * size(code)))) AS query"
+    homes = _with_cells(searching.selectExpr("code", query), segments).drop("code")
+    lanes = homes.groupBy(*CELL).agg(F.ceil(F.count("*") / QUERIES_PER_CALL).alias("lanes"))
+    dealt = homes.join(materialize(lanes, "lanes"), CELL).withColumn("lane", F.pmod(F.xxhash64("query"), "lanes"))
+    packs = dealt.groupBy(*CELL, "lane").agg(F.flatten(F.collect_list("query")).alias("queries"))
+    sent = packs.withColumn("mask", F.explode(masks)).selectExpr("segment", "cell ^ mask AS cell", "lane", "queries")
+    return spread(sent.join(shards, CELL), [*SHARD, "lane"]).sortWithinPartitions(*SHARD)
 
 
 def _keep_best(searching: DataFrame, found: DataFrame, k: int) -> DataFrame:
@@ -150,33 +192,48 @@ def _keep_best(searching: DataFrame, found: DataFrame, k: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= k).groupBy("code").agg(best.alias("best"))
 
 
-def _probe(shard: pa.Table, visits: pa.Table, segments: list[Segment], radius: int, k: int) -> pa.Table:
-    """For each query, the best ``k`` of a shard's codes that differ by exactly ``radius`` bits in its segment."""
-    number, ids, bounds = visits["segment"][0].as_py(), shard["id"].to_numpy(), visits["bound"].to_numpy()
+def _probe_shards(
+    batches: Iterator[pa.RecordBatch], folder: str, segments: list[Segment], radius: int, k: int
+) -> Iterator[pa.RecordBatch]:
     words = segments[-1].word + 1
-    here, there = (side["code"].combine_chunks().flatten().to_numpy().reshape(-1, words) for side in (shard, visits))
-    own = segments[number]
-    buckets = np.arange(1 << own.bucket_bits)
-    stored, wanted = own.values(here) % len(buckets), own.values(there)
-    by_bucket, sizes = np.argsort(stored), np.bincount(stored, minlength=len(buckets))
-    starts = np.cumsum(sizes) - sizes
-    radius_left = radius - np.bitwise_count((wanted >> own.bucket_bits) ^ visits["cell"][0].as_py())
-
-    found = []
+
+    @lru_cache(maxsize=1)
+    def open_shard(segment: int, cell: int, shard: int) -> Shard:
+        with open_file(f"{folder}/{_file_name(segment, cell, shard)}") as file:
+            rows, own = np.frombuffer(file.read(), "<i8").reshape(-1, 1 + words), segments[segment]
+        buckets = (cell << own.bucket_bits) + np.arange((1 << own.bucket_bits) + 1)
+        return Shard(rows[:, 0], rows[:, 1:].copy(), np.searchsorted(own.values(rows[:, 1:]), buckets))
+
+    for batch in batches:
+        for pack, segment, cell, shard in zip(batch["queries"], *(batch[name].to_pylist() for name in SHARD)):
+            queries, opened = pack.values.to_numpy().reshape(-1, words + 1), open_shard(segment, cell, shard)
+            found = _probe(opened, queries, segments, segment, cell, radius, k)
+            query, distance, neighbor = map(np.concatenate, zip(*found))
+            codes = pa.ListArray.from_arrays(np.arange(len(query) + 1) * words, queries[query, :-1].ravel())
+            yield pa.record_batch({"code": codes, "distance": distance, "id": neighbor})
+
+
+def _probe(
+    shard: Shard, queries: np.ndarray, segments: list[Segment], number: int, cell: int, radius: int, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each query, the best ``k`` of a shard's codes that differ by exactly ``radius`` bits in its segment."""
+    own, there, bounds, sizes = segments[number], queries[:, :-1].copy(), queries[:, -1], np.diff(shard.edges)
+    buckets, wanted = np.arange(len(sizes)), own.values(there)
+    radius_left = radius - np.bitwise_count((wanted >> own.bucket_bits) ^ cell)
     for flips in np.unique(radius_left):
         masks, asking = buckets[np.bitwise_count(buckets) == flips], np.flatnonzero(radius_left == flips)
         for some in np.array_split(asking, math.ceil(len(asking) / QUERIES_AT_ONCE)):
-            probed = ((wanted[some] % len(buckets))[:, None] ^ masks).ravel()
-            probes, places = unroll(starts[probed], sizes[probed])
-            query, code = np.repeat(some, len(masks))[probes], by_bucket[places]
-            differing = here[code] ^ there[query]
-            distance = np.bitwise_count(differing.view(np.uint64)).sum(axis=1, dtype=np.int32)
-            close = np.flatnonzero(distance <= bounds[query])
-            # A code is reported only by the first segment in which it is nearest, so it is never found twice.
-            by_segment = [np.bitwise_count(segment.values(differing[close])) for segment in segments]
-            new = close[np.argmin(by_segment, axis=0) == number]
-            new = new[np.lexsort((ids[code[new]], distance[new], query[new]))]
-            new = new[np.arange(len(new)) - np.searchsorted(query[new], query[new]) < k]
-            found.append((query[new], distance[new], ids[code[new]]))
-    query, distance, neighbor = map(np.concatenate, zip(*found))
-    return pa.table({"code": visits["code"].take(query), "distance": distance, "id": neighbor})
+            probed = (wanted[some] % len(buckets))[:, None] ^ masks
+            candidates = sizes[probed].sum(axis=1)
+            for few in cut_by_weight(candidates, CANDIDATES_AT_ONCE):
+                _, code = unroll(shard.edges[probed[few].ravel()], sizes[probed[few].ravel()])
+                query = np.repeat(some[few], candidates[few])
+                differing = shard.codes.take(code, axis=0) ^ there.take(query, axis=0)
+                distance = np.bitwise_count(differing.view(np.uint64)).sum(axis=1, dtype=np.int32)
+                close = np.flatnonzero(distance <= bounds[query])
+                # A code is reported only by the first segment in which it is nearest, so it is never found twice.
+                by_segment = [np.bitwise_count(segment.values(differing[close])) for segment in segments]
+                new = close[np.argmin(by_segment, axis=0) == number]
+                new = new[np.lexsort((shard.ids[code[new]], distance[new], query[new]))]
+                new = new[np.arange(len(new)) - np.searchsorted(query[new], query[new]) < k]
+                yield query[new], distance[new], shard.ids[code[new]]

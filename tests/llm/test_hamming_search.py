@@ -2,14 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from playmix.llm import hamming_search, jobs
 from playmix.llm.hamming_search import nearest_codes, sign_code
-from tests.helpers import values
-from tests.llm.helpers import frame, read_rows
+from tests.helpers import exchanges, values
+from tests.llm.helpers import frame, read_rows, write_corpus
 
 COLUMNS = ["query_id", "rank", "neighbor_id", "distance"]
 CODES = "id BIGINT, code ARRAY<BIGINT>"
@@ -55,8 +55,29 @@ def test_fewer_codes_than_asked_for_with_nulls_repeats_and_clashing_columns(spar
     found = nearest_codes(codes, codes.where("id IS DISTINCT FROM 2"), 10)
     assert values(found, *COLUMNS) == [(1, 1, 1, 0), (1, 2, 2, 64)]
     assert nearest_codes(codes, codes.limit(0), 10).isEmpty()
-    with pytest.raises(ValueError, match="equally long"):
-        nearest_codes(codes, spark.createDataFrame([(1, [0, 0])], CODES), 10)
+    longer = nearest_codes(codes, spark.createDataFrame([(7, [0, 3])], CODES), 1)
+    assert values(longer, *COLUMNS) == [(7, 1, 1, 2)]
+
+
+def test_vectors_of_different_lengths_are_compared_element_by_element(spark, tmp_path):
+    whole = [1.0, -1.0] * 32
+    vectors = {0: whole, 1: whole[:63], 2: whole[:61], 3: [*whole, 1.0, 1.0], 4: [-x for x in whole[:63]]}
+    found = jobs.search_embeddings(spark, write_corpus(tmp_path, embeddings=list(vectors.items())), k=4)
+    assert values(found, "neighbor_id", "distance") == [(0, 0), (1, 0), (2, 1), (3, 2)]
+
+
+def test_the_codes_are_shuffled_once_and_after_that_only_packs_of_queries(spark, monkeypatch):
+    moved, materialize = Counter(), hamming_search.materialize
+
+    def count_and_materialize(rows, purpose):
+        if purpose in ("shards", "best-codes"):
+            moved[purpose] += sum(exchange.rows for exchange in exchanges(rows) if not exchange.is_broadcast)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(hamming_search, "materialize", count_and_materialize)
+    codes = spark.range(20_000).selectExpr("id", "array(xxhash64(id)) AS code")
+    assert nearest_codes(codes, codes.where("id < 50"), 3).count() == 150
+    assert moved["shards"] == 5 * 20_000 and moved["best-codes"] < 5000
 
 
 def test_sign_codes(spark):
