@@ -30,23 +30,23 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def measure_contamination(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """Each indexed row's ``doc_id``, ``n_words``, ``n_hit``, sorted ``items`` and whether it is ``contaminated``.
+    """Each of the index's ``documents`` with its ``n_hit``, its sorted ``items`` and whether it is ``contaminated``.
 
     A word is hit if it lies within any occurrence of a window, and counts once however many cover it. Null and empty
     texts have no words, in the corpus as in the benchmark. Repeated items count once, and an item without an id hits
-    words but is not listed. Rows that share an id are taken for one document. A row without an id has no hits.
+    words but is not listed. Each row is judged by its own text, even if its id is null or repeats.
     """
     windows = materialize(benchmark_windows(benchmark, rule.window_words), "benchmark-windows")
-    matches = materialize(index.search(windows, rule.slop).where("doc_id IS NOT NULL"), "matches")
+    matches = materialize(index.search_rows(windows, rule.slop), "matches")
 
-    earlier = Window.partitionBy("doc_id").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("row_id").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
     covered_up_to = F.greatest(F.max("last_word").over(earlier), F.col("first_word") - 1)
-    gains = matches.select("doc_id", F.greatest(F.col("last_word") - covered_up_to, F.lit(0)).alias("gain"))
-    hits = gains.groupBy("doc_id").agg(F.sum("gain").alias("n_hit"))
-    quoted = matches.select("doc_id", "phrase").distinct().join(windows, "phrase")
-    items = quoted.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    gains = matches.select("row_id", F.greatest(F.col("last_word") - covered_up_to, F.lit(0)).alias("gain"))
+    hits = gains.groupBy("row_id").agg(F.sum("gain").alias("n_hit"))
+    quoted = matches.select("row_id", "phrase").distinct().join(windows, "phrase")
+    items = quoted.groupBy("row_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
 
-    report = index.documents().join(hits, "doc_id", "left").join(items, "doc_id", "left")
+    report = index.documents().join(hits, "row_id", "left").join(items, "row_id", "left")
     report = report.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", F.array())})
     enough = 100 * F.col("n_hit") >= rule.percent * F.col("n_words")
     return report.withColumn("contaminated", (F.col("n_hit") > 0) & enough)

@@ -1,11 +1,12 @@
 """A positional inverted index of a corpus, for finding exact phrases and phrases with a few words in between.
 
 The index is partitioned by document. A *segment* holds a bounded amount of text and one posting list for each of its
-terms, so even the commonest word is spread evenly, and building the index needs no shuffle. A phrase is sent only to
-the segments that hold its rarest term.
+terms, so even the commonest word is spread evenly, and building the index needs no shuffle. A segment also has a Bloom
+filter of its terms and pairs of neighbouring terms. A phrase is sent only to the segments whose filter lets it pass,
+which are seldom more than those that hold it.
 """
 
-import re
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -13,36 +14,45 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmix.llm.corpus import TERM, encoded_texts, terms
-from playmix.llm.tasks import cut_by_weight, meet, unroll
+from playmix.llm.corpus import TEXT_KEY, keyed_texts, terms
+from playmix.llm.phrase_filters import build_filter, passing_phrases, term_ids
+from playmix.llm.tasks import cut_by_weight, cut_into_segments, meet, meet_all, sparse_batch, unroll
+from playmix.llm.words import TERM_BYTES, split_words
 from playmix.sources.files import literal
-from playmix.workspace import materialize, write_table
+from playmix.workspace import materialize
 
 SEGMENT_BYTES = 8 << 20
+SEGMENT_DOCS = 1 << 17
 PHRASES_PER_CALL = 50_000
 CANDIDATES_AT_ONCE = 1 << 19
+# So many bytes of filters, which stand for about 400 MB of text, meet so many terms of phrases in one call.
+FILTER_BYTES_PER_CALL = 32 << 20
+TERMS_PER_CALL = 1 << 22
 
-# A row is either a term's postings or, with a null term, one of the segment's documents. Positions run through the
-# whole segment, and a list stores the gaps between them as little-endian 32-bit integers.
+# A row is of one of three kinds, which are stored apart: a term's "postings", one of the "documents", or the segment's
+# "filter". Positions run through the whole segment, and a list stores the gaps between them as little-endian 32-bit
+# integers. Each document has a `row_id` of its own, whatever its `doc_id` is.
 ROWS = pa.schema(
     {
         "segment": pa.int64(),
         "term": pa.string(),
         "n_words": pa.int64(),
         "gaps": pa.binary(),
+        "row_id": pa.int64(),
         "doc_id": pa.int64(),
+        "text_hash": pa.int64(),
         "first_position": pa.int64(),
+        "bits": pa.binary(),
+        "n_bytes": pa.int64(),
+        "kind": pa.string(),
     }
 )
-MATCHES = "doc_id BIGINT, phrase_id BIGINT, first_word BIGINT, last_word BIGINT"
+MATCHES = "row_id BIGINT, doc_id BIGINT, phrase_id BIGINT, first_word BIGINT, last_word BIGINT"
 
-# Lower-cases A to Z, and turns every byte that cannot be part of a term into a space.
-TERM_BYTES = bytes(byte if re.match(TERM, chr(byte)) else ord(" ") for byte in bytes(range(256)).lower())
 POSITION_BITS = 32
 NOWHERE = 1 << (POSITION_BITS - 1)
 
@@ -59,8 +69,11 @@ class PhraseIndex(NamedTuple):
         A null text has no terms, and a text is never divided between segments. Each row is indexed, even if it is
         repeated or has no id.
         """
-        rows = encoded_texts(docs).mapInArrow(partial(_index_texts, segment_bytes), from_arrow_schema(ROWS))
-        return cls(write_table(rows, f"{folder}/postings"))
+        texts = keyed_texts(docs).withColumn("row_id", F.monotonically_increasing_id())
+        rows = texts.mapInArrow(partial(_index_texts, segment_bytes), from_arrow_schema(ROWS))
+        writer = rows.write.partitionBy("kind").mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{folder}/postings")
+        return cls.open(docs.sparkSession, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "PhraseIndex":
@@ -68,8 +81,8 @@ class PhraseIndex(NamedTuple):
         return cls(spark.read.schema(from_arrow_schema(ROWS)).parquet(literal(f"{folder}/postings")))
 
     def documents(self) -> DataFrame:
-        """The ``doc_id`` and ``n_words`` of each indexed row."""
-        return self.rows.where("term IS NULL").select("doc_id", "n_words")
+        """The ``row_id``, ``TEXT_KEY`` and ``n_words`` of each indexed row."""
+        return self.rows.where("kind = 'documents'").select("row_id", *TEXT_KEY, "n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of each distinct ``phrase``: ``doc_id``, ``phrase``, ``first_word`` and ``last_word``.
@@ -77,60 +90,56 @@ class PhraseIndex(NamedTuple):
         The phrase's terms must come in order within one document, with at most ``slop`` other words among them. An
         occurrence that contains a shorter one is not reported. Words count from 0. A phrase without terms never occurs.
         """
-        split = phrases.select("phrase").distinct().withColumn("terms", terms(F.col("phrase")))
-        phrases = materialize(split.where("size(terms) > 0"), "phrases")
-        uses = phrases.select("phrase", F.explode(F.array_distinct("terms")).alias("term"))
-        postings = self.rows.join(materialize(uses.select("term").distinct(), "phrase-terms"), "term", "left_semi")
-        presence = materialize(postings.select("term", "segment", "n_words"), "term-segments")
+        return self.search_rows(phrases, slop).drop("row_id")
+
+    def search_rows(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """Like ``search``, but with the ``row_id`` that tells apart documents which share an id or have none."""
+        split = phrases.select("phrase").distinct().withColumn("terms", terms(F.col("phrase"))).where("size(terms) > 0")
+        phrases = materialize(split.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
+        visits = materialize(self.route(phrases, slop), "visits")
+        sought = phrases.join(visits.select("phrase_id").distinct(), "phrase_id").select("phrase_id", "terms")
+        needed = materialize(sought.select(F.explode("terms").alias("term")).distinct(), "phrase-terms")
+
+        postings = self.rows.where("kind = 'postings'").join(needed, "term", "left_semi")
+        segments = postings.unionByName(self.rows.where("kind = 'documents'"))
+        hosts, guests = segments.drop("kind", "bits", "n_bytes", "text_hash"), visits.join(phrases, "phrase_id")
+        find = partial(_search_segment, slop)
+        matches = meet(hosts, guests.drop("phrase"), ["segment"], PHRASES_PER_CALL, find, MATCHES)
+        return matches.join(phrases, "phrase_id").select("row_id", "doc_id", "phrase", "first_word", "last_word")
+
+    def route(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """Each ``phrase_id`` of a written table with every ``segment`` in which its ``terms`` may occur together."""
+        filters = self.rows.where("kind = 'filter'")
+        groups = math.ceil((filters.agg(F.sum("n_bytes")).first()[0] or 1) / FILTER_BYTES_PER_CALL)
+        blocks = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / TERMS_PER_CALL)
+        filters = filters.select("segment", "bits", F.pmod(F.xxhash64("segment"), F.lit(groups)).alias("group"))
+        numbered = phrases.select("phrase_id", term_ids(F.col("terms")).alias("ids"))
+        work, schema = partial(passing_phrases, slop=slop), "segment BIGINT, phrase_id BIGINT"
+        return meet_all(filters, filters.select("group").distinct(), numbered, blocks, work, schema)
 
-        # A term that the corpus lacks is the rarest of all, and sends its phrase nowhere.
-        frequencies = materialize(presence.groupBy("term").agg(F.sum("n_words").alias("frequency")), "term-frequencies")
-        counted = uses.join(frequencies, "term", "left").fillna({"frequency": 0})
-        rarest = counted.groupBy("phrase").agg(F.min(F.struct("frequency", "term"))["term"].alias("term"))
-        numbered = phrases.join(rarest, "phrase").withColumn("phrase_id", F.monotonically_increasing_id())
-        anchored = materialize(numbered, "anchored-phrases")
-        visits = anchored.join(presence, "term").select("segment", "phrase_id", "terms")
 
-        segments = postings.unionByName(self.rows.where("term IS NULL"))
-        matches = meet(segments, visits, ["segment"], PHRASES_PER_CALL, partial(_search_segment, slop), MATCHES)
-        return matches.join(anchored, "phrase_id").select("doc_id", "phrase", "first_word", "last_word")
+def _index_texts(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for segment, docs in cut_into_segments(batches, segment_bytes, SEGMENT_DOCS):
+        for kind, columns in _segment_rows(docs):
+            yield sparse_batch(ROWS, {"segment": segment, "kind": kind}, columns)
 
 
-def _index_texts(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segment, doc_ids, texts, held = TaskContext.get().partitionId() << 32, [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            doc_ids.append(doc_id)
-            texts.append(text.as_py().translate(TERM_BYTES).strip())
-            # Even a text without terms takes up room.
-            held += len(texts[-1]) + 64
-            if held >= segment_bytes:
-                yield from _segment_rows(segment, doc_ids, texts)
-                segment, doc_ids, texts, held = segment + 1, [], [], 0
-    if doc_ids:
-        yield from _segment_rows(segment, doc_ids, texts)
-
-
-def _segment_rows(segment: int, doc_ids: list[int], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-    split = pc.ascii_split_whitespace(pa.array([text or None for text in texts], pa.binary()).view(pa.string()))
-    lengths = split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-    yield _rows(segment, lengths, doc_id=doc_ids, first_position=np.cumsum(lengths) - lengths)
-
-    words = split.flatten().dictionary_encode()
-    numbers = words.indices.to_numpy()
-    positions = np.sort(numbers.astype(np.int64) << POSITION_BITS | np.arange(len(numbers))).astype("<u4")
-    counts = np.bincount(numbers)
+def _segment_rows(docs: pa.Table) -> Iterator[tuple[str, dict]]:
+    words = split_words(docs["text"].to_pylist(), TERM_BYTES)
+    names = {name: docs[name].combine_chunks() for name in ("row_id", *TEXT_KEY)}
+    yield "documents", names | {"n_words": words.lengths, "first_position": np.cumsum(words.lengths) - words.lengths}
+
+    bits = build_filter(words)
+    yield "filter", {"bits": [bits], "n_bytes": [len(bits)]}
+
+    positions = np.sort(words.numbers << POSITION_BITS | np.arange(len(words.numbers))).astype("<u4")
+    counts = np.bincount(words.numbers)
     edges = np.concatenate([[0], np.cumsum(counts)])
     gaps = np.diff(positions, prepend=np.uint32(0))
     gaps[edges[:-1]] = positions[edges[:-1]]
     buffers = [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(gaps)]
-    yield _rows(segment, counts, term=words.dictionary, gaps=pa.Array.from_buffers(pa.binary(), len(counts), buffers))
-
-
-def _rows(segment: int, n_words: np.ndarray, **columns) -> pa.RecordBatch:
-    given = {"segment": np.full(len(n_words), segment), "n_words": n_words, **columns}
-    filled = [given.get(field.name, pa.nulls(len(n_words), field.type)) for field in ROWS]
-    return pa.record_batch(filled, schema=ROWS)
+    packed = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+    yield "postings", {"n_words": counts, "term": words.vocabulary, "gaps": packed}
 
 
 class _Postings:
@@ -177,7 +186,8 @@ def _search_segment(slop: int, segment: pa.Table, visits: pa.Table) -> pa.Table:
     phrase, first, last = np.hstack(found)
     origins = documents["first_position"].to_numpy()
     doc = np.searchsorted(origins, first, side="right") - 1
-    matches = {"doc_id": documents["doc_id"].take(doc), "phrase_id": visits["phrase_id"].take(phrase)}
+    matches = {name: documents[name].take(doc) for name in ("row_id", "doc_id")}
+    matches["phrase_id"] = visits["phrase_id"].take(phrase)
     words = {"first_word": first - origins[doc], "last_word": last - origins[doc]}
     return pa.table(matches | words).filter(words["last_word"] < documents["n_words"].to_numpy()[doc])
 

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from playmix.llm import jobs, jobs_sql, phrase_index
+from playmix.llm.corpus import read_corpus
 from playmix.llm.decontamination import ContaminationRule, drop_contaminated
 from playmix.llm.phrase_index import PhraseIndex
 from tests.helpers import assert_same_rows, values
@@ -70,4 +71,28 @@ def test_dropping_with_a_long_text_repeated_rows_null_ids_and_clashing_columns(s
     docs = frame(spark, "documents", rows + rows[:1], "n_words", "contaminated", "term", "row")
     benchmark = frame(spark, "benchmark", [(1, "v59998 v59999")], "phrase", "terms")
     kept = drop_contaminated(docs, benchmark, ContaminationRule(percent=0, slop=1))
-    assert kept.columns == docs.columns and values(kept, "doc_id") == [(None,), (2,), (2,), (3,)]
+    assert kept.columns == docs.columns and values(kept, "doc_id") == [(2,), (2,), (3,)]
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_texts(spark, tmp_path):
+    item = " ".join(f"q{n}" for n in range(15))
+    docs = [(doc_id, text) for doc_id in (None, 1) for text in ("clean", item)]
+    data_dir = write_corpus(tmp_path, documents=docs, benchmark=[(1, item)])
+    report = values(jobs.find_contamination(spark, data_dir), "doc_id", "n_words", "n_hit")
+    assert report == [(None, 1, 0), (None, 15, 15), (1, 1, 0), (1, 15, 15)]
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    kept = drop_contaminated(docs, benchmark, ContaminationRule())
+    assert values(kept, "doc_id", "text") == [(None, "clean"), (1, "clean")]
+
+
+@pytest.mark.parametrize("absent", [50, 5000])
+def test_phrases_of_common_words_go_to_few_segments_besides_their_own(spark, tmp_path, monkeypatch, absent):
+    monkeypatch.setattr(phrase_index, "FILTER_BYTES_PER_CALL", 9000)
+    monkeypatch.setattr(phrase_index, "TERMS_PER_CALL", 20_000)
+    chance, stock = random.Random(0), [f"w{n}" for n in range(300)]
+    texts = [chance.choices(stock, k=2000) for _ in range(40)]
+    index = PhraseIndex.build(frame(spark, "documents", list(enumerate(map(" ".join, texts)))), str(tmp_path), 1)
+    phrases = [text[50:63] for text in texts] + [chance.choices(stock, k=13) for _ in range(absent)]
+    visits = index.route(spark.createDataFrame(enumerate(phrases), "phrase_id BIGINT, terms ARRAY<STRING>"))
+    visitors = [phrase_id for (phrase_id,) in values(visits, "phrase_id")]
+    assert set(visitors) >= set(range(len(texts))) and len(visitors) <= len(texts) + 2
