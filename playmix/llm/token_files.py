@@ -1,6 +1,6 @@
 """The corpus as one stream of token ids, in compressed files that a trainer can enter at any position.
 
-A folder holds ``part-N.pfor`` files in stream order, and a Parquet ``manifest`` of them that is written last. Each
+A folder holds ``part-N-M.pfor`` files in stream order, and a Parquet ``manifest`` of them that is written last. Each
 file is little-endian and has four sections:
 
     blocks      its ids in patched frame-of-reference blocks, the last one filled up with its final id
@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from playmix.llm.corpus import encoded_texts
 from playmix.llm.pfor import BLOCK, decode_blocks, encode_blocks
+from playmix.llm.sidecars import with_notes
 from playmix.llm.task_files import open_file, publish, task_file_name
 from playmix.llm.tasks import cut_by_weight
 from playmix.llm.tokenizing import Encoder
 from playmix.operators.joins import spread
+from playmix.operators.running import running_total
+from playmix.operators.selection import file_place
 from playmix.sources.files import claim_folder, literal, qualified
-from playmix.workspace import write_table
+from playmix.workspace import materialize, write_table
 
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("has_id", "?")])
 FOOTER = "<qq8s"
@@ -38,12 +41,23 @@ FORMAT_NAME = b"PFORIDS1"
 MANIFEST = "file STRING, n_docs BIGINT, n_tokens BIGINT"
 # How many bytes of text, or how many ids, a task works on at once.
 PORTION = 1 << 20
+# A file takes documents until it has so many ids, of which each counts as at least a block. That bounds its indexes,
+# which a writer or reader holds, to about 25 MB.
+FILE_TOKENS = 1 << 28
 
 # The index entries of a few documents, and their ids.
 Portion = tuple[np.ndarray, np.ndarray]
 
 
-def write_token_files(docs: DataFrame, folder: str, encode: Encoder, end_id: int, percentile: float = 90) -> DataFrame:
+def write_token_files(
+    docs: DataFrame,
+    folder: str,
+    encode: Encoder,
+    end_id: int,
+    percentile: float = 90,
+    seed: int | None = None,
+    file_tokens: int = FILE_TOKENS,
+) -> DataFrame:
     """Write the ids of every ``text`` and then ``end_id``, by ascending ``doc_id``, and return the manifest.
 
     The manifest has each ``file`` with its ``n_docs``, its ``n_tokens`` and its ``start`` in the stream. A null or
@@ -52,25 +66,44 @@ def write_token_files(docs: DataFrame, folder: str, encode: Encoder, end_id: int
 
     Args:
         docs: ``doc_id`` and ``text``.
-        folder: Where the files go, one for each range of ids. It must not hold anything yet.
+        folder: Where the files go. It must not hold anything yet.
         encode: From ``load_encoder``.
         end_id: The id that closes a document.
         percentile: How many in a hundred ids of a block fit its width. The others are stored as exceptions.
+        seed: If given, the rows go in the random order of ``with_draws`` and not by id.
+        file_tokens: A file ends with the document that brings it to so many ids.
     """
-    folder = claim_folder(docs.sparkSession, folder)
-    ordered = encoded_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = _tokenize(batches, encode, end_id.to_bytes(4, "little"))
-        if first := next(portions, None):
-            name = task_file_name(".pfor")
+    folder, texts, order = claim_folder(docs.sparkSession, folder), encoded_texts(docs), ["doc_id"]
+    if seed is not None:
+        texts, order = with_draws(texts, seed), ["draw", "doc_id"]
+    ordered = texts.repartitionByRange(order[0]).sortWithinPartitions(*order, "text")
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt = _deal_into_files(_tokenize(batches, encode, end_id.to_bytes(4, "little")), file_tokens)
+        for number, portions in itertools.groupby(dealt, key=lambda pair: pair[0]):
+            name = task_file_name(f"-{number:06d}.pfor")
             with publish(folder, name) as file:
-                lengths = _write_sections(file, itertools.chain([first], portions), percentile)
+                lengths = _write_sections(file, (portion for _, portion in portions), percentile)
             yield pa.record_batch({"file": [name], "n_docs": [len(lengths)], "n_tokens": [lengths.sum()]})
 
-    # The one unpartitioned window is over a single row per task.
+    # The one unpartitioned window is over a single row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    return write_table(ordered.mapInArrow(write_file, MANIFEST).withColumn("start", start), f"{folder}/manifest")
+    return write_table(ordered.mapInArrow(write_files, MANIFEST).withColumn("start", start), f"{folder}/manifest")
+
+
+def with_draws(texts: DataFrame, seed: int) -> DataFrame:
+    """Add a ``draw`` that depends only on the seed, the ``doc_id`` and on which of that id's rows this is.
+
+    Ordering by it spreads the repetitions of a document over the whole stream, in the same way however the rows lie in
+    files. They are numbered by their places, so that no text moves for it.
+    """
+    texts = texts if file_place(texts) else materialize(texts, "texts")
+    place = F.struct(*(column.alias(name) for name, column in file_place(texts)._asdict().items()))
+    ids = texts.select("doc_id", place.alias("key"))
+    numbered = running_total(ids, ["doc_id"], [F.col("key.block")], [F.col("key.slot")], F.lit(1))
+    noted = with_notes(texts, place, numbered.where("running > 1").selectExpr("key", "running AS note"))
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), "row.doc_id", F.coalesce("note", F.lit(1)))
+    return noted.select("row.*", draw.alias("draw"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +152,17 @@ def _tokenize(batches: Iterable[pa.RecordBatch], encode: Encoder, end: bytes) ->
             yield np.array(entries, DOCUMENT), np.frombuffer(end.join([*encoded, b""]), "<u4")
 
 
+def _deal_into_files(portions: Iterable[Portion], file_tokens: int) -> Iterator[tuple[int, Portion]]:
+    """Portions that lie within one file, after its number. A retried task cuts in the same places."""
+    before = 0
+    for documents, ids in portions:
+        weights, edges = np.maximum(documents["n_tokens"], BLOCK), np.append(0, np.cumsum(documents["n_tokens"]))
+        numbers, firsts = np.unique((before + np.cumsum(weights) - weights) // file_tokens, return_index=True)
+        for number, (first, stop) in zip(numbers.tolist(), itertools.pairwise([*firsts, len(documents)])):
+            yield number, (documents[first:stop], ids[edges[first] : edges[stop]])
+        before += weights.sum()
+
+
 def _write_sections(file: BinaryIO, portions: Iterable[Portion], percentile: float) -> np.ndarray:
     """Write one file, and return the lengths of its documents."""
     entries, block_lengths, waiting = [], [[0]], np.zeros(0, "<u4")

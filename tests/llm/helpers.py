@@ -143,10 +143,11 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_listing(docs: list[tuple]) -> list[tuple]:
+def token_listing(docs: list[tuple], by_id: bool = True) -> list[tuple]:
     """Each document's id, start, length and checksum, from tokenizing its whole text in one piece."""
     tokenizer, listing, start = Tokenizer.from_file(tokenizer_file()), [], 0
-    for doc_id, text, *_ in sorted(docs, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    in_order = sorted(docs, key=lambda row: (row[0] is not None, row[0], row[1] or "")) if by_id else docs
+    for doc_id, text, *_ in in_order:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         listing.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)

@@ -1,6 +1,7 @@
 """Exact round trips of blocks and files, and ids that equal the tokenizer's own."""
 
 import io
+import itertools
 import struct
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from playmix.llm import jobs, tokenizing
 from playmix.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from playmix.llm.token_files import TokenFile, read_token_files, write_token_files
+from playmix.llm.token_files import TokenFile, read_token_files, with_draws, write_token_files
 from playmix.llm.tokenizing import load_encoder
 from tests.helpers import values
 from tests.llm.helpers import ODD_TEXTS, frame, read_rows, token_listing, tokenizer_file, write_corpus
@@ -69,6 +70,24 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert values(listed, *COLUMNS) == token_listing(rows)
 
 
+def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path):
+    docs = [(n, "word " * (n * 37 % 700)) for n in range(60)]
+    rows, encode = frame(spark, "documents", docs), load_encoder(spark, tokenizer_file(), by_word=True)
+    manifest = write_token_files(rows, str(tmp_path), encode, end_id=2, file_tokens=1000).collect()
+    assert len(manifest) > 15 and all(file.n_tokens < 1700 and file.n_docs <= 4 for file in manifest)
+    read = read_token_files(spark, str(tmp_path)).selectExpr("*", "length(ids) DIV 4 n_tokens", "crc32(ids) ids_crc32")
+    assert values(read, *COLUMNS) == token_listing(docs)
+
+
+def test_a_seed_spreads_repetitions_in_the_same_way_however_the_rows_lie(spark):
+    docs = frame(spark, "documents", [(doc_id, f"text {doc_id}") for doc_id in (None, *range(200)) for _ in range(3)])
+    one, same, other = (
+        [doc_id for _, doc_id in values(with_draws(rows, seed), "draw", "doc_id")]
+        for rows, seed in [(docs, 1), (docs.orderBy("doc_id").coalesce(1), 1), (docs, 2)]
+    )
+    assert one == same != other and len(one) == 603 and sum(a == b for a, b in itertools.pairwise(one)) < 9
+
+
 def test_any_stretch_of_a_file_is_read_from_its_own_blocks(spark, tmp_path):
     text, path = " ".join(map(str, range(2000))), tokenizer_file("byte_bpe_50k.json")
     expected = [*Tokenizer.from_file(path).encode(text).ids, 50256]
