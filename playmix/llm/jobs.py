@@ -15,7 +15,7 @@ from playmix.llm.mixing import count_copies, fill_targets, measure_documents, pl
 from playmix.llm.phrase_index import PhraseIndex
 from playmix.llm.quality import QualityModel, train_quality_model
 from playmix.llm.ranked_search import RankedIndex, Scoring
-from playmix.llm.sentence_dedup import remove_repeated_spans
+from playmix.llm.sentence_dedup import SpanRule, remove_repeated_spans
 from playmix.llm.simhash import group_near_duplicates
 from playmix.llm.similarity_sketch import Likeness
 from playmix.llm.token_files import read_token_files, write_token_files
@@ -41,6 +41,7 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+STREAM_SEED = 0
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
@@ -70,27 +71,36 @@ def mix_recipe(sized: DataFrame) -> DataFrame:
     return plan_repetitions(sized, targets, MIX_SEED)
 
 
-def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` as token files in ``output_dir/tokens``, and describe each document as it is read back.
+def export_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None, seed: int | None = None
+) -> DataFrame:
+    """Write ``docs`` as token files in ``folder``, by id or shuffled by a ``seed``, and describe each as read back.
 
     The tokenizer is looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
     """
     spark, tokenizer_dir = docs.sparkSession, tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise ValueError(f"Pass the folder that holds {TOKENIZER_FILE}, or set TOKENIZER_DIR to it.")
-    folder = f"{output_dir or new_folder(spark, 'tokenized')}/tokens"
-    write_token_files(docs, folder, load_encoder(spark, f"{tokenizer_dir}/{TOKENIZER_FILE}", by_word=True), END_ID)
+    encode = load_encoder(spark, f"{tokenizer_dir}/{TOKENIZER_FILE}", by_word=True)
+    folder = folder or new_folder(spark, "tokens")
+    write_token_files(docs, folder, encode, END_ID, seed=seed)
     return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive every page as a WARC record, and list what the salvage reader gets back from the files."""
+    """Archive every page as a WARC record, and list what the salvage reader gets back from the files.
+
+    Files that were just written should be sound, so it is an error if they have a gap or give fewer records.
+    """
     output_dir = output_dir or new_folder(spark, "archived")
-    write_archives(read_corpus(spark, data_dir, "pages"), f"{output_dir}/warc")
-    entries = scan_archives(spark, f"{output_dir}/warc").withColumn("payload_bytes", F.length("payload").cast("bigint"))
+    files = write_archives(read_corpus(spark, data_dir, "pages"), f"{output_dir}/warc")
+    entries = scan_archives(spark, f"{output_dir}/warc", payloads=False)
     salvaged = quarantine_gaps(entries.drop("payload", "fields"), output_dir)
+    lost = (files.agg(F.sum("records")).first()[0] or 0) - salvaged.records.count()
+    if lost or not salvaged.quarantine.isEmpty():
+        raise OSError(f"The new archives are damaged and lack {lost} records; see {output_dir}/quarantine.")
     return with_originals(salvaged.records, "page_id", "payload_bytes").selectExpr(
         "page_id",
         "IF(record_type = 'revisit', original.payload_bytes, payload_bytes) AS payload_bytes",
@@ -131,7 +141,8 @@ def tokenize_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as read back."""
-    return export_tokens(read_corpus(spark, data_dir, "documents"), output_dir, tokenizer_dir)
+    folder = f"{output_dir}/tokens" if output_dir else None
+    return export_tokens(read_corpus(spark, data_dir, "documents"), folder, tokenizer_dir)
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +151,12 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that occur earlier in the corpus, and what was cut from it."""
-    return remove_repeated_spans(read_corpus(spark, data_dir, "documents"))
+def remove_repeated_passages(spark: SparkSession, data_dir: str, rule: tuple[int, int, int] = SpanRule()) -> DataFrame:
+    """Every document without the passages that occur earlier in the corpus, and what was cut from it.
+
+    By the ``rule``, a passage has at least so many sentences and so many words, or else the third number of words.
+    """
+    return remove_repeated_spans(read_corpus(spark, data_dir, "documents"), SpanRule(*rule))
 
 
 def find_contamination(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -54,13 +54,16 @@ CONTAMINATION_REPORT = f"""
     FROM docs LEFT JOIN hits USING (doc_id)
 """
 
-SIMILAR_DOCUMENTS = rf"""
-    WITH RECURSIVE sets AS (
-        SELECT doc_id, regexp_extract_all({_LOWER.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words,
-               list_distinct([array_to_string(words[i:i + 1], ' ')
-                              FOR i IN range(1, greatest(len(words), 2)) IF len(words) > 0]) AS shingles
-        FROM documents
-    ), held AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+_WORDS = rf"""regexp_extract_all({_LOWER.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+')"""
+
+SIMILAR_DOCUMENTS = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER (PARTITION BY doc_id ORDER BY place)) AS shingle
+        FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM (SELECT doc_id, {_WORDS} AS words FROM documents))
+        QUALIFY place < n OR n = 1
+    ), sets AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    held AS (FROM shingles JOIN sets USING (doc_id)),
     links AS (
         SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.n, b.n
         HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
@@ -69,7 +72,7 @@ SIMILAR_DOCUMENTS = rf"""
         UNION
         SELECT l.doc_id, r.other FROM links l JOIN reached r ON r.doc_id = l.other WHERE r.other < l.doc_id
     )
-    SELECT doc_id, len(shingles)::BIGINT AS n_shingles, component_id, doc_id = component_id AS kept
+    SELECT doc_id, n AS n_shingles, component_id, doc_id = component_id AS kept
     FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
 

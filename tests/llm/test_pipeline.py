@@ -1,5 +1,6 @@
 """Each stage of the pipeline judged on its own input, and every job on empty tables."""
 
+import itertools
 from collections import Counter
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 import corpus_pipeline
 from playmix.cli import find_jobs
 from playmix.llm import jobs
+from playmix.llm.token_files import read_token_files
 from playmix.workspace import materialize
-from tests.helpers import values
+from tests.helpers import exchanges, values
 from tests.llm import helpers
 
 
@@ -19,7 +21,10 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, small_dir):
     docs = helpers.frame(spark, "documents", rows, "score", "fingerprint", "n_words", "copies", "row")
     columns, outputs = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, docs, small_dir), name)
+        result = stage(spark, docs, small_dir)
+        if outputs:
+            assert not any({"text", "row"} & set(exchange.columns) for exchange in exchanges(result))
+        docs = materialize(result, name)
         outputs.append(docs)
     assert all(output.columns == columns for output in outputs[:-1])
     good, unique, clean, mix = (sorted(row[:5] for row in output.collect()) for output in outputs[:-1])
@@ -41,7 +46,33 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, small_dir):
         largest = max(size * clean.count(row) for row, size in sizes.items())
         assert abs(sum(sizes.get(row, 0) for row in mix) - target) <= largest / 2
 
-    assert values(outputs[-1], "doc_id", "start", "n_tokens", "ids_crc32") == helpers.token_listing(mix)
+    stream, texts = outputs[-1].orderBy("start").collect(), {row[0]: row[1] for row in mix}
+    order = [row.doc_id for row in stream]
+    assert sorted(order) == [row[0] for row in mix]
+    assert stream == helpers.token_listing([(doc_id, texts[doc_id]) for doc_id in order], by_id=False)
+    assert sum(one == other for one, other in itertools.pairwise(order)) < (len(order) - len(texts)) / 10
+
+
+def test_a_stopped_run_carries_on_and_leaves_its_token_files_in_the_output_folder(spark, tmp_path, monkeypatch):
+    data_dir, output = helpers.write_corpus(tmp_path, documents=[(n, f"text {n}") for n in range(9)]), tmp_path / "out"
+    calls = []
+
+    def keep_even(_, docs, __):
+        calls.append(None)
+        return docs.where("doc_id % 2 = 0")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), corpus_pipeline.STAGES[-1]])
+    # A made-up failure after the token files are written, but before their stage is finished.
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(jobs, "read_token_files", lambda *_: 1 / 0)
+        corpus_pipeline.run(spark, data_dir, str(output))
+    assert (output / "even").exists() and not (output / "tokens").exists()
+
+    listed = values(corpus_pipeline.run(spark, data_dir, str(output)), "doc_id", "start")
+    assert len(calls) == 1 and [doc_id for doc_id, _ in listed] == [0, 2, 4, 6, 8]
+    assert values(read_token_files(spark, str(output / "tokens")), "doc_id", "start") == listed
+    with pytest.raises(ValueError, match="another input folder or seed"):
+        corpus_pipeline.run(spark, data_dir, str(output), seed=1)
 
 
 @pytest.mark.parametrize("job", [*find_jobs([jobs]).values(), corpus_pipeline.run], ids=lambda job: job.__name__)

@@ -1,13 +1,16 @@
 """The compression classifier on held-out labels, and on inputs that leave it little to learn from."""
 
+import math
 import random
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from playmix.llm import jobs
+from playmix.llm.corpus import read_corpus
 from playmix.llm.quality import keep_good, train_quality_model
 from tests.helpers import values
 from tests.llm.helpers import ODD_TEXTS, frame, read_rows, write_corpus
@@ -31,6 +34,21 @@ def test_held_out_labels_are_predicted_and_the_scores_are_calibrated(scored, sma
     assert np.mean((scores - labels) ** 2) <= labels.var() / 4
 
 
+def test_every_score_follows_from_compressing_the_text_with_both_dictionaries(spark, scored, small_dir):
+    model = jobs.fit_quality(*(read_corpus(spark, small_dir, name) for name in ("documents", "labels")))
+    good, bad = (
+        zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        for dictionary in (model.good, model.bad)
+    )
+    for doc_id, text, *_ in read_rows(small_dir, "documents"):
+        data = text.encode()
+        count = math.ceil(len(data) / 1024)
+        pieces = [data[n * len(data) // count : (n + 1) * len(data) // count] for n in range(count)]
+        saved = sum(len(bad.compress(piece)) for piece in pieces) - sum(len(good.compress(piece)) for piece in pieces)
+        log_odds = (model.margin_slope * saved + model.shortness_slope * 256) / (len(data) + 256) + model.intercept
+        assert scored[doc_id].score == pytest.approx(1 / (1 + math.exp(-log_odds)), rel=1e-9)
+
+
 def test_scores_depend_on_nothing_but_the_text_and_the_training_labels(spark, scored, small_dir, tmp_path):
     texts = {doc_id: text for doc_id, text, *_ in read_rows(small_dir, "documents")}
     docs = [*reversed(texts.items()), (5000, texts[0]), *enumerate(ODD_TEXTS, 6000)]
