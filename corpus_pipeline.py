@@ -1,8 +1,12 @@
 """From raw documents to token files: keep the good ones, once each and free of benchmark text, mix them, encode them.
 
-Every stage is a function of the session, the documents that the stage before it kept, and the input folder.
+Every stage is a function of the session, the documents that the stage before it kept, and the input folder. Each works
+on whole texts of any length, leaves other columns as they are whatever their names, and gives no rows for no rows. The
+filters and the mix decide where the texts lie, so those are shuffled only once, into the order of the token stream.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmix.llm import jobs
@@ -11,32 +15,52 @@ from playmix.llm.decontamination import drop_contaminated
 from playmix.llm.mixing import measure_documents, repeat_documents
 from playmix.llm.quality import keep_good
 from playmix.llm.simhash import drop_near_duplicates
-from playmix.workspace import materialize
+from playmix.sources.commits import OutputFolder
+from playmix.sources.files import glob, literal, qualified, touch
+from playmix.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the compression classifier accepts."""
+    """Keep the documents that the compression classifier accepts.
+
+    Only the text counts, so repeated rows share one fate and a null id does not matter. Null scores like an empty text.
+    """
     return keep_good(docs, jobs.fit_quality(docs, read_corpus(spark, sf_dir, "labels")), jobs.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and blank texts form one group. Rows that tie for the smallest id all stay, and so does a row without an id.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which too much quotes the benchmark."""
+    """Drop the documents of which too much quotes the benchmark.
+
+    Each row is judged by its own text, even if its id is null or repeats. Null and empty texts are clean.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), jobs.CONTAMINATION)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes as often as the mix takes it, each time under its own id."""
+    """Bring the sources to their weights. A document comes as often as the mix takes it, each time under its own id.
+
+    Null is a source like any other. Null and empty texts have no size. Rows with one id and source come equally often.
+    """
     return repeat_documents(docs, jobs.mix_recipe(measure_documents(docs)))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return the place, length and checksum of each document in them."""
-    return jobs.export_tokens(docs)
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None, seed: int = jobs.STREAM_SEED
+) -> DataFrame:
+    """Write the token files into ``folder``, and return the place, length and checksum of each document in them.
+
+    Every row, also a repeated one or one without an id, gets a place of its own by the ``seed``, so the repetitions of
+    a document lie far apart. A null or empty text is just the end id.
+    """
+    return jobs.export_tokens(docs, folder, seed=seed)
 
 
 STAGES = [
@@ -48,9 +72,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder, where the next stage reads it."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, seed: int = jobs.STREAM_SEED) -> DataFrame:
+    """Apply all stages to ``documents``, and return the last one's result.
+
+    Each result becomes a Parquet table under its stage's name in ``output_dir``, and the token files go to ``tokens``
+    in there. Either appears only when it is complete, so a run that was stopped carries on after the last stage that it
+    finished. A folder that was begun with another input folder or seed is refused.
+    """
+    output = OutputFolder(spark, output_dir or new_folder(spark, "pipeline"))
+    _claim(output, f"{qualified(spark, sf_dir)} {seed}")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not output.recover(name):
+            with output.commit() as commit:
+                options = {"folder": commit.stage("tokens"), "seed": seed} if stage is tokenize else {}
+                stage(spark, docs, sf_dir, **options).write.parquet(commit.stage(name))
+        docs = output.read(name, spark.read.format("parquet"))
     return docs
+
+
+def _claim(output: OutputFolder, arguments: str) -> None:
+    mark, folder = hashlib.sha256(arguments.encode()).hexdigest(), f"{output.root}/_arguments"
+    if any(not path.endswith(mark) for path in glob(output.spark, f"{literal(folder)}/*")):
+        raise ValueError(f"The run in {output.root} was begun with another input folder or seed.")
+    touch(output.spark, f"{folder}/{mark}")
