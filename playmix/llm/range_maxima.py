@@ -18,8 +18,9 @@ DOC_BITS = 12
 SEGMENT_DOCS = 1 << DOC_BITS
 LAST_DOC = SEGMENT_DOCS - 1
 WORDS_PER_LIST = SEGMENT_DOCS // 64 + 1
-# Each step opens so many times more intervals of a query than the one before, to keep the arrays long.
+# Each step opens so many times more intervals of a query than the one before, until it looks up so many ranges.
 WIDENING = 1.25
+RANGES_AT_ONCE = 1 << 16
 
 
 class ImpactLists:
@@ -83,6 +84,7 @@ def top_documents(lists: ImpactLists, queries: Queries, n_docs: int, k: int) ->
         return intervals[:, bound + (first < best_docs[query, -1]) > best_scores[query, -1]]
 
     waiting, width = assess(np.arange(count), np.zeros(count, int), np.full(count, n_docs)), 1
+    widest = math.ceil(RANGES_AT_ONCE / len(queries.lists))
     while (waiting := promising(waiting)).size:
         waiting = waiting[:, np.lexsort((-waiting[3], waiting[0]))]
         now = _rank_in_group(waiting[0]) < width
@@ -95,7 +97,7 @@ def top_documents(lists: ImpactLists, queries: Queries, n_docs: int, k: int) ->
         _, best_scores, best_docs = results[:, _rank_in_group(results[0]) < k].reshape(3, count, k)
 
         sides = assess(np.tile(query, 2), np.concatenate([first, peak + 1]), np.concatenate([peak, stop]))
-        waiting, width = np.hstack([waiting[:, ~now], sides]), min(math.ceil(width * WIDENING), n_docs)
+        waiting, width = np.hstack([waiting[:, ~now], sides]), min(math.ceil(width * WIDENING), widest)
     query, place = np.nonzero(best_docs < n_docs)
     return np.stack([query, best_docs[query, place], best_scores[query, place]])
 
