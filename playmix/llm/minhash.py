@@ -6,6 +6,9 @@ Texts that agree in a band share a *bucket* and are candidates for a link. Pairs
 1. Every text sits with those that agree most with the same text. That joins a crowd of any size in linear time.
 2. Where a bucket still holds several groups, the members of the smaller ones visit the others. That settles every
    candidate which could still change the result.
+
+A passage that many texts share fills buckets with texts that are not alike. Those do not all visit each other. They
+meet only where they also share one of their rarest shingles, as any two that are alike must (Xiao and others, 2008).
 """
 
 import math
@@ -16,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmix.llm.corpus import TEXT_KEY, keyed_texts, only
@@ -32,6 +35,8 @@ TILE_BYTES = 2 << 20
 LEAST_WEIGHT = 2 << 10
 # Tiles are filled at random with parties of related texts, which are small enough for that to come out even.
 PARTIES_PER_TILE = 4
+# A bucket that would cause more visits than this is first divided by rare shingles.
+VISITS_PER_BUCKET = 4096
 
 DIGEST = ["digest_high", "digest_low"]
 SKETCHES = """
@@ -88,7 +93,8 @@ def _link(texts: DataFrame, sets: DataFrame, members: DataFrame, likeness: Liken
     homes = materialize(connected_components(homes, first_links), "first-groups")
 
     groups = homes.selectExpr("node AS member", "least_id", "component AS node")
-    merged = connected_components(groups, confirm(_seat_visitors(homes, members)))
+    visitors = _seat_visitors(homes, _open_buckets(homes, members, texts, likeness))
+    merged = connected_components(groups, confirm(visitors))
     return materialize(merged.selectExpr("member AS node", "least_id", "component"), "groups")
 
 
@@ -106,16 +112,58 @@ def _seat_by_anchor(nodes: DataFrame, tiles: int) -> DataFrame:
     return parties.withColumn("tiles", F.array_distinct(dealt))
 
 
-def _seat_visitors(homes: DataFrame, members: DataFrame) -> DataFrame:
-    """Seats by ``tile`` and ``lane`` that bring together any two nodes which share a bucket but not yet a group."""
+def _open_buckets(homes: DataFrame, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Buckets in which any two candidates of different groups that are alike meet as ``guest`` and ``host``."""
     sized = with_group_totals(homes, ["component"], size=F.count("*"))
     ranked = members.drop("leader").join(sized.selectExpr("node", "tile", "(size, component) AS rank"), "node")
-    mixed = ranked.groupBy("bucket").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high")
-    unsettled = materialize(join_null_safe(ranked, mixed, ["bucket"]), "unsettled-buckets")
+    unsettled = _unsettled(ranked.selectExpr("*", "true AS guest", "true AS host"))
+    visits = (F.count_if("guest") * F.approx_count_distinct("tile")).alias("visits")
+    crowded = materialize(unsettled.groupBy("bucket").agg(visits).where(f"visits > {VISITS_PER_BUCKET}"), "crowds")
+    if crowded.isEmpty():
+        return unsettled
+    crowd = unsettled.join(crowded, "bucket", "left_semi").select("node", "tile", "rank").distinct()
+    crowd = join_null_safe(crowd.join(homes.select("node", *TEXT_KEY), "node"), texts, TEXT_KEY)
+    divided = _unsettled(_rare_buckets(crowd, likeness))
+    return materialize(unsettled.join(crowded, "bucket", "left_anti").unionByName(divided), "divided-buckets")
+
+
+def _unsettled(entries: DataFrame) -> DataFrame:
+    """The guests whose bucket has a host of a higher ``rank``, and the hosts that have such a guest."""
+    bounds = F.expr("min(IF(guest, rank, NULL)) AS low"), F.expr("max(IF(host, rank, NULL)) AS high")
+    mixed = join_null_safe(entries, entries.groupBy("bucket").agg(*bounds).where("low < high"), ["bucket"])
+    roles = {"guest": F.expr("guest AND rank < high"), "host": F.expr("host AND rank > low")}
+    return materialize(mixed.withColumns(roles).drop("low", "high").where("guest OR host"), "unsettled-buckets")
+
+
+def _rare_buckets(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """Entries of the nodes under their rarest shingles.
+
+    With all sets ordered from rare to common, all that two of them share comes from their first shared shingle on. If
+    they are alike, that leaves it among the first few of either set, and in the still shorter ``core`` of the smaller.
+    """
 
-    hosts = unsettled.where("rank > low")
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = hashed_sets(split_words(texts.to_pylist(), WORD_BYTES), likeness.shingle_words)
+        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+    held = crowd.select("node", "tile", "rank", F.explode_outer(shingles("text")).alias("shingle"))
+    counted = with_group_totals(materialize(held, "crowd-shingles"), ["shingle"], holders=F.count("*"))
+    own = Window.partitionBy("node")
+    left, size = F.row_number().over(own.orderBy(F.desc("holders"), "shingle")), F.count("*").over(own)
+    placed = counted.withColumns({"left": left.cast("bigint"), "size": size})
+    rare = placed.where(f"holders > 1 AND 100 * left >= {likeness.percent} * size")
+    rare = rare.withColumn("core", F.expr(f"{100 + likeness.percent} * left >= {2 * likeness.percent} * size"))
+    # In one bucket those with the shingle in their core call on all, and in another the rest call on those.
+    roles = "stack(2, xxhash64(shingle, 0), core, true, xxhash64(shingle, 1), NOT core, core) AS (bucket, guest, host)"
+    return materialize(rare.selectExpr("node", "tile", "rank", roles), "rare-shingles")
+
+
+def _seat_visitors(homes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Seats by ``tile`` and ``lane`` that bring each guest of a bucket together with its hosts of a higher rank."""
+    hosts = buckets.where("host")
     doors = hosts.groupBy("bucket", "tile").agg(F.max("rank").alias("host_rank"))
-    calls = join_null_safe(unsettled.where("rank < high").drop("tile"), doors, ["bucket"]).where("rank < host_rank")
+    calls = join_null_safe(buckets.where("guest").drop("tile"), doors, ["bucket"]).where("rank < host_rank")
     details = homes.selectExpr("node", *TEXT_KEY, "weight", "component AS label")
     guests = materialize(calls.select("node", "tile").distinct().join(details, "node"), "visits")
 

@@ -10,7 +10,7 @@ from playmix.llm import jobs, jobs_sql, minhash
 from playmix.llm.minhash import group_similar
 from playmix.llm.similarity_sketch import HASH_BITS, ROUND_STEP, Likeness, band_keys, sketch
 from playmix.llm.words import scramble
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, values
 from tests.llm.helpers import LONG_TEXT, ODD_TEXTS, frame, read_rows, run_sql, words, write_corpus
 
 
@@ -59,9 +59,10 @@ def test_the_documents_with_odd_texts_and_pairs_on_either_side_of_the_threshold(
     assert groups[docs[-1][0]] == 1006
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(shingle_words=2)], ids=["five words", "two words"])
-def test_crowds_and_chains_across_many_tiles_with_repeated_and_null_ids(spark, monkeypatch, likeness):
+@pytest.mark.parametrize("likeness, visits", [(Likeness(), 10**9), (Likeness(shingle_words=2), 5)], ids=["five", "two"])
+def test_crowds_and_chains_across_many_tiles_with_repeated_and_null_ids(spark, monkeypatch, likeness, visits):
     monkeypatch.setattr(minhash, "TILE_BYTES", 40 * minhash.LEAST_WEIGHT)
+    monkeypatch.setattr(minhash, "VISITS_PER_BUCKET", visits)
     chance, length = random.Random(1), 25 * likeness.shingle_words
 
     def edited(stem: str, edits: int) -> str:
@@ -75,3 +76,20 @@ def test_crowds_and_chains_across_many_tiles_with_repeated_and_null_ids(spark, m
     rows += [rows[0], (rows[1][0], texts[-50]), (None, texts[2]), (None, "alone"), (None, None), (5, None)]
     found = group_similar(frame(spark, "documents", rows, "node", "text_hash", "weight", "row", "note"), likeness)
     assert Counter(map(tuple, found.collect())) == Counter(brute_force(rows, likeness.shingle_words))
+
+
+def test_texts_that_only_share_a_long_passage_do_not_visit_each_other(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "TILE_BYTES", 50 * minhash.LEAST_WEIGHT)
+    tables, materialize = {}, minhash.materialize
+
+    def remember(rows, purpose):
+        tables[purpose] = materialize(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(minhash, "materialize", remember)
+    passage = " ".join(f"shared{place}" for place in range(80))
+    rows = [(n, " ".join([passage, *(f"own{n}-{place}" for place in range(15))])) for n in range(3000)]
+    rows += [(3000 + n, text.replace("-10 ", "-x ").replace("shared9 ", "")) for n, text in rows[:40]]
+    found = group_similar(frame(spark, "documents", rows), Likeness(shingle_words=2))
+    assert values(found, "doc_id", "component_id") == [(doc_id, doc_id % 3000) for doc_id, _ in rows]
+    assert tables["visits"].count() < 1000
