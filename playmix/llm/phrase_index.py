@@ -23,7 +23,7 @@ from playmix.llm.phrase_filters import build_filter, passing_phrases, term_ids
 from playmix.llm.tasks import cut_by_weight, cut_into_segments, meet, meet_all, sparse_batch, unroll
 from playmix.llm.words import TERM_BYTES, split_words
 from playmix.sources.files import literal
-from playmix.workspace import materialize
+from playmix.workspace import materialize, write_table
 
 SEGMENT_BYTES = 8 << 20
 SEGMENT_DOCS = 1 << 17
@@ -33,9 +33,9 @@ CANDIDATES_AT_ONCE = 1 << 19
 FILTER_BYTES_PER_CALL = 32 << 20
 TERMS_PER_CALL = 1 << 22
 
-# A row is of one of three kinds, which are stored apart: a term's "postings", one of the "documents", or the segment's
-# "filter". Positions run through the whole segment, and a list stores the gaps between them as little-endian 32-bit
-# integers. Each document has a `row_id` of its own, whatever its `doc_id` is.
+# A row is a term's postings or, with a null term, one of the segment's documents or its filter. Positions run through
+# the whole segment, and a list stores the gaps between them as little-endian 32-bit integers. Each document has a
+# `row_id` of its own, whatever its `doc_id` is.
 ROWS = pa.schema(
     {
         "segment": pa.int64(),
@@ -48,7 +48,6 @@ ROWS = pa.schema(
         "first_position": pa.int64(),
         "bits": pa.binary(),
         "n_bytes": pa.int64(),
-        "kind": pa.string(),
     }
 )
 MATCHES = "row_id BIGINT, doc_id BIGINT, phrase_id BIGINT, first_word BIGINT, last_word BIGINT"
@@ -60,29 +59,33 @@ NOWHERE = 1 << (POSITION_BITS - 1)
 class PhraseIndex(NamedTuple):
     """A stored index. Build it once, and search it for any number of test sets."""
 
-    rows: DataFrame
+    postings: DataFrame
+    segments: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
-        """Index every term of every ``text`` under its ``doc_id``, in ``folder/postings``.
+        """Index every term of every ``text`` under its ``doc_id``, in ``folder/postings`` and ``folder/segments``.
 
         A null text has no terms, and a text is never divided between segments. Each row is indexed, even if it is
         repeated or has no id.
         """
         texts = keyed_texts(docs).withColumn("row_id", F.monotonically_increasing_id())
         rows = texts.mapInArrow(partial(_index_texts, segment_bytes), from_arrow_schema(ROWS))
-        writer = rows.write.partitionBy("kind").mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{folder}/postings")
+        written = write_table(rows, f"{folder}/postings")
+        # Documents and filters are copied out, so that reading them never scans the postings.
+        write_table(written.where("term IS NULL").drop("term", "gaps"), f"{folder}/segments")
         return cls.open(docs.sparkSession, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "PhraseIndex":
         """The index that was built in ``folder``."""
-        return cls(spark.read.schema(from_arrow_schema(ROWS)).parquet(literal(f"{folder}/postings")))
+        reader = spark.read.schema(from_arrow_schema(ROWS))
+        postings, segments = (reader.parquet(literal(f"{folder}/{name}")) for name in cls._fields)
+        return cls(postings.where("term IS NOT NULL").select("segment", "term", "n_words", "gaps"), segments)
 
     def documents(self) -> DataFrame:
         """The ``row_id``, ``TEXT_KEY`` and ``n_words`` of each indexed row."""
-        return self.rows.where("kind = 'documents'").select("row_id", *TEXT_KEY, "n_words")
+        return self.segments.where("row_id IS NOT NULL").select("row_id", *TEXT_KEY, "n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of each distinct ``phrase``: ``doc_id``, ``phrase``, ``first_word`` and ``last_word``.
@@ -100,16 +103,15 @@ class PhraseIndex(NamedTuple):
         sought = phrases.join(visits.select("phrase_id").distinct(), "phrase_id").select("phrase_id", "terms")
         needed = materialize(sought.select(F.explode("terms").alias("term")).distinct(), "phrase-terms")
 
-        postings = self.rows.where("kind = 'postings'").join(needed, "term", "left_semi")
-        segments = postings.unionByName(self.rows.where("kind = 'documents'"))
-        hosts, guests = segments.drop("kind", "bits", "n_bytes", "text_hash"), visits.join(phrases, "phrase_id")
-        find = partial(_search_segment, slop)
-        matches = meet(hosts, guests.drop("phrase"), ["segment"], PHRASES_PER_CALL, find, MATCHES)
+        documents = self.segments.where("row_id IS NOT NULL").drop("bits", "n_bytes", "text_hash")
+        hosts = self.postings.join(needed, "term", "left_semi").unionByName(documents, allowMissingColumns=True)
+        guests = visits.join(phrases, "phrase_id").drop("phrase")
+        matches = meet(hosts, guests, ["segment"], PHRASES_PER_CALL, partial(_search_segment, slop), MATCHES)
         return matches.join(phrases, "phrase_id").select("row_id", "doc_id", "phrase", "first_word", "last_word")
 
     def route(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Each ``phrase_id`` of a written table with every ``segment`` in which its ``terms`` may occur together."""
-        filters = self.rows.where("kind = 'filter'")
+        filters = self.segments.where("n_bytes IS NOT NULL")
         groups = math.ceil((filters.agg(F.sum("n_bytes")).first()[0] or 1) / FILTER_BYTES_PER_CALL)
         blocks = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / TERMS_PER_CALL)
         filters = filters.select("segment", "bits", F.pmod(F.xxhash64("segment"), F.lit(groups)).alias("group"))
@@ -120,17 +122,17 @@ class PhraseIndex(NamedTuple):
 
 def _index_texts(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment, docs in cut_into_segments(batches, segment_bytes, SEGMENT_DOCS):
-        for kind, columns in _segment_rows(docs):
-            yield sparse_batch(ROWS, {"segment": segment, "kind": kind}, columns)
+        for columns in _segment_rows(docs):
+            yield sparse_batch(ROWS, {"segment": segment}, columns)
 
 
-def _segment_rows(docs: pa.Table) -> Iterator[tuple[str, dict]]:
+def _segment_rows(docs: pa.Table) -> Iterator[dict]:
     words = split_words(docs["text"].to_pylist(), TERM_BYTES)
     names = {name: docs[name].combine_chunks() for name in ("row_id", *TEXT_KEY)}
-    yield "documents", names | {"n_words": words.lengths, "first_position": np.cumsum(words.lengths) - words.lengths}
+    yield names | {"n_words": words.lengths, "first_position": np.cumsum(words.lengths) - words.lengths}
 
     bits = build_filter(words)
-    yield "filter", {"bits": [bits], "n_bytes": [len(bits)]}
+    yield {"bits": [bits], "n_bytes": [len(bits)]}
 
     positions = np.sort(words.numbers << POSITION_BITS | np.arange(len(words.numbers))).astype("<u4")
     counts = np.bincount(words.numbers)
@@ -139,7 +141,7 @@ def _segment_rows(docs: pa.Table) -> Iterator[tuple[str, dict]]:
     gaps[edges[:-1]] = positions[edges[:-1]]
     buffers = [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(gaps)]
     packed = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
-    yield "postings", {"n_words": counts, "term": words.vocabulary, "gaps": packed}
+    yield {"n_words": counts, "term": words.vocabulary, "gaps": packed}
 
 
 class _Postings:

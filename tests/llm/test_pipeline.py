@@ -78,3 +78,10 @@ def test_a_stopped_run_carries_on_and_leaves_its_token_files_in_the_output_folde
 @pytest.mark.parametrize("job", [*find_jobs([jobs]).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, helpers.write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", [jobs.find_contamination, jobs.rank_documents], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("text, items", [("one word", []), (None, [(1, "one word")])], ids=["no items", "no words"])
+def test_a_search_with_nothing_on_one_side_finds_nothing(spark, tmp_path, job, text, items):
+    found = job(spark, helpers.write_corpus(tmp_path, documents=[(1, text)], benchmark=items)).collect()
+    assert [row.n_hit for row in found] == ([0] if job is jobs.find_contamination else [])
