@@ -51,6 +51,7 @@ ARGUMENT_HELP = {
     "data_dir": "folder of the input tables",
     "output_dir": "folder for what the job writes; a new one in the shared checkpoint folder if left out",
     "store_dir": "folder of the metric store",
+    "history_dir": "folder in which metric_store_history has written the history",
     "season": "the one season to work on",
     "metric": "a metric's display name, such as 'Air Yards'",
     "every": "keep running and look for new files this often, such as '5 minutes'",
