@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmix.llm.corpus import TEXT_KEY, keyed_texts, terms
 from playmix.llm.phrase_filters import build_filter, passing_phrases, term_ids
-from playmix.llm.tasks import cut_by_weight, cut_into_segments, meet, meet_all, sparse_batch, unroll
+from playmix.llm.tasks import cut_by_weight, cut_into_segments, meet, meet_all, release_memory, sparse_batch, unroll
 from playmix.llm.words import TERM_BYTES, split_words
 from playmix.sources.files import literal
 from playmix.workspace import materialize, write_table
@@ -123,7 +123,9 @@ class PhraseIndex(NamedTuple):
 def _index_texts(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment, docs in cut_into_segments(batches, segment_bytes, SEGMENT_DOCS):
         for columns in _segment_rows(docs):
+            release_memory()
             yield sparse_batch(ROWS, {"segment": segment}, columns)
+    release_memory()
 
 
 def _segment_rows(docs: pa.Table) -> Iterator[dict]:

@@ -1,6 +1,8 @@
 """Handing bounded pieces of work to NumPy inside tasks."""
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -81,6 +83,13 @@ def cut_into_segments(
         yield next(numbers), pa.Table.from_batches(waiting)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and the C library have freed but still hold. A worker would keep it for all later jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def sparse_batch(schema: pa.Schema, constants: dict, columns: dict) -> pa.RecordBatch:
     """Rows with the given ``columns``, the same ``constants`` in each, and null in the schema's other fields."""
     count = len(next(iter(columns.values())))

@@ -25,7 +25,7 @@ from playmix.llm.corpus import encoded_texts
 from playmix.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from playmix.llm.sidecars import with_notes
 from playmix.llm.task_files import open_file, publish, task_file_name
-from playmix.llm.tasks import cut_by_weight
+from playmix.llm.tasks import cut_by_weight, release_memory
 from playmix.llm.tokenizing import Encoder
 from playmix.operators.joins import spread
 from playmix.operators.running import running_total
@@ -85,6 +85,7 @@ def write_token_files(
             with publish(folder, name) as file:
                 lengths = _write_sections(file, (portion for _, portion in portions), percentile)
             yield pa.record_batch({"file": [name], "n_docs": [len(lengths)], "n_tokens": [lengths.sum()]})
+        release_memory()
 
     # The one unpartitioned window is over a single row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -115,6 +116,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with open_file(f"{folder}/{entry['file']}") as file:
                 yield from _document_batches(TokenFile(file), entry["start"])
+        release_memory()
 
     return spread(manifest, ["file"]).mapInArrow(read_files, "doc_id BIGINT, start BIGINT, ids BINARY")
 

@@ -2,7 +2,8 @@
 
 import itertools
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# What a worker remembers: about 150 MB of words with their ids.
+from playmix.llm.known_words import KnownWords
+
 KNOWN_WORDS = 1_000_000
-KNOWN_WORD_BYTES = 40
 NEW_WORDS_AT_ONCE = 256
 
 # Punctuation that follows a letter starts a word of its own, so that "end" and "end." are not learnt separately.
@@ -33,11 +34,17 @@ def load_encoder(spark: SparkSession, tokenizer_file: str, by_word: bool) -> Enc
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = [SPLITTING_PROBE.encode()]
-    if by_word and _encode_words(probe, tokenizer, {}) != _encode_texts(probe, tokenizer):
+    if by_word and _encode_words(probe, tokenizer, KnownWords(1)) != _encode_texts(probe, tokenizer):
         raise ValueError(f"White space matters to the tokenizer in {tokenizer_file}, so it cannot go word by word.")
     # A worker keeps a broadcast value from one task to the next, and with it the words it has learnt.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
-    return lambda texts: _encode_words(texts, *shared.value) if by_word else _encode_texts(texts, shared.value[0])
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        if by_word and "known" not in shared.value:
+            shared.value["known"] = KnownWords(KNOWN_WORDS)
+        return (_encode_words if by_word else _encode_texts)(texts, **shared.value)
+
+    return encode
 
 
 def _encode_texts(texts: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
@@ -45,33 +52,20 @@ def _encode_texts(texts: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
     return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
 
-def _encode_words(texts: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
+def _encode_words(texts: list[bytes], tokenizer: Tokenizer, known: KnownWords) -> list[bytes]:
     spaced = pa.array([MARK_AFTER_LETTER.sub(rb" \1", text) for text in texts], pa.binary())
     split = pc.ascii_split_whitespace(spaced.view(pa.string()))
     words = split.flatten().view(pa.binary()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    ids = pa.array(_look_up(distinct, tokenizer, known), pa.binary()).take(words.indices)
+    ids = known.look_up(words.dictionary, partial(_ids_of_words, tokenizer)).take(words.indices)
     return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
 
-def _look_up(words: np.ndarray, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
-    ids = list(map(known.get, words))
-    for places in itertools.batched([place for place, found in enumerate(ids) if found is None], NEW_WORDS_AT_ONCE):
-        new = words[list(places)]
-        for place, word, found in zip(places, new, _ids_of_words(new, tokenizer)):
-            ids[place] = found
-            if len(word) <= KNOWN_WORD_BYTES:
-                known[word] = found
-    if len(known) > KNOWN_WORDS:
-        # Common words turn up early, so it is the latest that make room.
-        while len(known) > 0.8 * KNOWN_WORDS:
-            known.popitem()
-    return ids
-
-
-def _ids_of_words(words: np.ndarray, tokenizer: Tokenizer) -> Iterable[bytes]:
-    decoded = [word.decode(errors="replace") for word in words]
-    encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, "<u4").tobytes()
-    cuts = 4 * np.searchsorted(np.array(encoding.word_ids, int), np.arange(len(words) + 1))
-    return (ids[start:stop] for start, stop in itertools.pairwise(cuts.tolist()))
+def _ids_of_words(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.BinaryArray:
+    ids, counts = [], [[0]]
+    for some in itertools.batched(words.to_numpy(zero_copy_only=False), NEW_WORDS_AT_ONCE):
+        decoded = [word.decode(errors="replace") for word in some]
+        encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, "<u4").tobytes())
+        counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+    edges = 4 * np.cumsum(np.concatenate(counts), dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (edges, b"".join(ids)))])

@@ -5,12 +5,14 @@ import itertools
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from playmix.llm import jobs, tokenizing
+from playmix.llm.known_words import KEY_BYTES, KnownWords
 from playmix.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from playmix.llm.token_files import TokenFile, read_token_files, with_draws, write_token_files
 from playmix.llm.tokenizing import load_encoder
@@ -41,6 +43,23 @@ def test_the_bytes_of_a_block_with_one_outlier():
     assert encode_blocks(np.full(BLOCK, 7), 90)[0].tobytes() == struct.pack("<IBBB", 7, 0, 0, 0)
 
 
+@pytest.mark.parametrize("capacity", [1, 64, 4096])
+def test_known_words_equal_a_dictionary_and_keep_the_earliest_when_full(capacity):
+    chance, known, asked = np.random.default_rng(0), KnownWords(capacity), []
+    odd = [b"", b"\0", b"\0" * KEY_BYTES, b"\xff", b"x" * KEY_BYTES, b"x" * (KEY_BYTES + 1)]
+    ids = {word: chance.bytes(4 * chance.integers(12)) for word in [*odd, *(b"w%d" % n for n in range(300))]}
+
+    def tokenize(words: pa.Array) -> pa.Array:
+        asked.extend(words.to_pylist())
+        return pa.array([ids[word] for word in words.to_pylist()], pa.binary())
+
+    for count in [0, *chance.integers(0, 30, 200)]:
+        words = [b"", *(list(ids)[1 + place] for place in chance.choice(len(ids) - 1, count, replace=False))]
+        assert known.look_up(pa.array(words, pa.binary()), tokenize).to_pylist() == [ids[word] for word in words]
+    assert asked.count(b"") == (201 if capacity == 1 else 1)
+    assert (len(asked) < 2 * len(ids)) == (capacity > len(ids))
+
+
 def test_going_word_by_word_gives_the_ids_of_the_whole_text(spark, monkeypatch):
     monkeypatch.setattr(tokenizing, "KNOWN_WORDS", 20)
     by_word, whole = (load_encoder(spark, tokenizer_file(), by_word) for by_word in (True, False))
