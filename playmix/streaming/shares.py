@@ -1,8 +1,8 @@
 """Share tables that follow a stream of plays.
 
 Each batch is reduced to a tally and added to the running tallies in a ledger. Ledger and share table are divided into
-buckets of teams, the one by season and the other by week, and a batch replaces only the parts it touches. The shares
-are thus always a function of the ledger, and a batch that is repeated after a crash ends in the same rows.
+weeks and buckets of teams, and a batch reads and replaces only the parts it touches. The shares are thus always a
+function of the ledger, and a batch that is repeated after a crash ends in the same rows.
 """
 
 from collections.abc import Callable
@@ -44,14 +44,13 @@ def follow_shares(
         added = by_owner(tally_batch(batch, batch_id)).transform(with_bucket, F.col("owner"))
         added = added.transform(write_table, f"{folder}/last_batch")
         touched = table.partitions_of(added.frame)
-        ledger = Ledger(spark, f"{folder}/ledger", added.frame.schema, ["seas", "bucket"])
+        ledger = Ledger(spark, f"{folder}/ledger", added.frame.schema, table.partition_by)
         totals = added.transform(DataFrame.unionByName, ledger.before(batch_id, touched))
         totals = totals.regroup([*OWNER_WEEK, "off", "def", "bucket"]).transform(write_table, f"{folder}/last_totals")
-        shares = owner_shares(totals.only(added.frame.select(*table.partition_by).distinct()))
         side_by_side(
             spark,
             lambda: ledger.save(totals.frame, batch_id, touched),
-            lambda: table.replace(with_bucket(shares, share_owner(totals.metrics)), touched),
+            lambda: table.replace(with_bucket(owner_shares(totals), share_owner(totals.metrics)), touched),
         )
 
     run_batches(stream, update, folder, every)
@@ -60,10 +59,11 @@ def follow_shares(
 
 def _bucket_count(spark: SparkSession, folder: str) -> int:
     """The number of buckets, which is fixed when a stream first runs since its ledger depends on it."""
+    seasons = f"{literal(folder)}/ledger/[^._]*"
+    if glob(spark, seasons, at_most=1) and not glob(spark, f"{seasons}/week=*/bucket=*", at_most=1):
+        raise ValueError(f"The ledger in {folder} is not by week and bucket. Start the stream again in a new folder.")
     if marks := glob(spark, f"{literal(folder)}/buckets/*"):
         return int(marks[0].rpartition("/")[2])
-    if glob(spark, f"{literal(folder)}/ledger/*"):
-        raise ValueError(f"The ledger in {folder} has no buckets. Start the stream again in a new folder.")
     buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
     touch(spark, f"{folder}/buckets/{buckets}")
     return buckets

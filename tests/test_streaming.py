@@ -87,17 +87,25 @@ def test_a_blank_correction_takes_back_a_whole_week_and_no_other(spark, tmp_path
     assert second_week == files_under(tmp_path / "out/shares/seas=2024/week=2")
 
 
-def test_a_late_play_rewrites_only_its_teams_bucket(spark, tmp_path):
+def test_a_late_play_rewrites_only_its_teams_bucket_of_its_week(spark, tmp_path):
     output = tmp_path / "out"
-    deliver(tmp_path, "pbp", [{"posteam": f"T{team}"} for team in range(30)])
+    deliver(tmp_path, "pbp", [{"posteam": f"T{team}", "week": week} for team in range(30) for week in (1, 2, 3)])
     shares.stream_pbp_metrics(spark, str(tmp_path), str(output))
     before = {name: files_under(output / name) for name in ("shares", "ledger")}
 
     deliver(tmp_path, "pbp", [{"posteam": "T7", "down": 2}])
     downs = shares.stream_pbp_metrics(spark, str(tmp_path), str(output)).where("metric_type = 'Downs'")
-    assert values(downs.where("rate < 1"), "team", "rate") == [("T7", 0.5)] * 2 and downs.count() == 31
+    assert values(downs.where("rate < 1"), "team", "rate") == [("T7", 0.5)] * 2 and downs.count() == 91
     for name, files in before.items():
-        assert len(files) == shares.DEFAULT_BUCKETS and len(files_under(output / name) - files) == 1
+        (written,) = files_under(output / name) - files
+        assert len(files) == 3 * shares.DEFAULT_BUCKETS and "week=1" in written.parts
+
+
+def test_a_ledger_in_another_layout_is_refused(spark, tmp_path):
+    deliver(tmp_path, "pbp", [{}])
+    (tmp_path / "out/ledger/seas=2024/bucket=0/slot=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not by week and bucket"):
+        shares.stream_pbp_metrics(spark, str(tmp_path), str(tmp_path / "out"))
 
 
 def test_after_fifty_batches_a_ledger_still_opens_two_folders_a_partition(spark, tmp_path):
