@@ -50,6 +50,23 @@ def fan_out(shared: DataFrame, takers: DataFrame, keys: Sequence[str], salt: str
     return left.join(right, [*keys, "_lane"]).drop("_lane")
 
 
+def left_join_in_lanes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salt: str, rows_per_lane: int
+) -> DataFrame:
+    """An ordinary left join, in which null matches nothing, for keys that may have very many rows on the right.
+
+    Adaptive execution splits only the left side of a left join. So a crowded key's right rows are dealt into lanes by
+    their ``salt`` column, and its left rows visit every lane. All other keys have a single lane.
+    """
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    left, right = (join_null_safe(side, sizes.where("_lanes > 1").dropna(), keys, "left") for side in (left, right))
+    copies = left.withColumn("_lane", F.expr("explode(sequence(0L, coalesce(_lanes, 1) - 1))"))
+    dealt = right.withColumn("_lane", F.pmod(F.xxhash64(salt), F.expr("coalesce(_lanes, 1)"))).drop("_lanes")
+    joined = copies.join(dealt.withColumn("_found", F.lit(True)), [*keys, "_lane"], "left")
+    # A lane can be empty by chance, but a crowded key always has a match in another.
+    return joined.where("_found OR _lanes IS NULL").drop("_lanes", "_lane", "_found")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. Differing columns are an error."""
     return reduce(DataFrame.unionByName, frames)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmix.catalog import AIR_YARDS, MENU_METRICS, STORED_METRICS
 from playmix.functions.display import game_result, percent_label, score_text
 from playmix.operators.classify import Metric
-from playmix.operators.joins import fan_out, join_null_safe
+from playmix.operators.joins import fan_out, join_null_safe, left_join_in_lanes
 from playmix.operators.running import running_total
 from playmix.operators.shares import SHARE_COLUMNS
 from playmix.plans.metrics import Sources
@@ -40,6 +40,7 @@ SHOWN = ["week", "opp", "category", "game_id", "plays", "rate", "avg_rate", "rat
 RANK_DECIMALS = 9
 
 REQUESTS_PER_LANE = 256
+GAMES_PER_LANE = 256
 
 PUBLISHED_VIEWS = f"""
     {SHARES}, game_id BIGINT, avg_rate DOUBLE, rate2 STRING, team_name STRING, result STRING, score_text STRING
@@ -112,11 +113,12 @@ def with_team_details(frame: DataFrame, teams: DataFrame) -> DataFrame:
 def with_games(frame: DataFrame, schedules: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add every game that ``team`` played that week: two games double a row, and none leaves nulls.
 
-    ``wanted`` must hold every ``team`` of the frame. The other teams' games are dropped first, because the right side
-    of a left join cannot be split, and all guest games of a week would meet in one task.
+    ``wanted`` must hold every ``team`` of the frame. The other teams' games are dropped first. If the guests' shared code
+    is wanted, its many games of a week are dealt over several tasks.
     """
     games = join_null_safe(games_by_team(schedules), wanted.select("team").distinct(), ["team"], "left_semi")
-    return frame.join(games.withColumnRenamed("season", "seas"), ["team", "seas", "week"], "left")
+    games = games.withColumnRenamed("season", "seas")
+    return left_join_in_lanes(frame, games, ["team", "seas", "week"], "game_id", GAMES_PER_LANE)
 
 
 def label_slices(slices: DataFrame) -> DataFrame:

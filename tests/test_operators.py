@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmix.operators.components import connected_components
-from playmix.operators.joins import union_all
+from playmix.operators.joins import left_join_in_lanes, union_all
 from playmix.operators.linear import solve
 from playmix.operators.logistic import INTERCEPT, fit_logistic
 from playmix.operators.neighbors import nearest_neighbors
@@ -29,6 +29,13 @@ def test_running_totals_by_blocks_equal_one_window_over_each_group(spark):
     assert_same_rows(running_total(rows, ["key"], blocks, [F.desc("position")], F.col("plays")), expected)
 
 
+@pytest.mark.parametrize("rows_per_lane", [1, 7, 1000])
+def test_a_left_join_in_lanes_equals_a_plain_one(spark, rows_per_lane):
+    left = spark.range(40).selectExpr("nullif(id % 20, 5) AS key", "id % 30 AS own")
+    right = spark.range(90).selectExpr("IF(id % 3 = 0, 0, nullif(id % 11, 4)) AS key", "nullif(id % 80, 3) AS other")
+    assert_same_rows(left_join_in_lanes(left, right, ["key"], "other", rows_per_lane), left.join(right, "key", "left"))
+
+
 def test_running_totals_start_no_job(spark):
     unreadable = spark.range(1).where("raise_error('computed too early') IS NULL")
     assert "running" in running_total(unreadable, [], [F.col("id")], [F.col("id")], F.lit(1)).columns

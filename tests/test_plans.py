@@ -144,6 +144,15 @@ def test_the_games_of_unwanted_teams_never_reach_the_join(spark, tmp_path):
     assert values(joined, "team", "game_id") == [("NYG", 1), ("OTH", None)]
 
 
+def test_the_guests_games_of_one_week_are_joined_in_several_tasks(spark, tmp_path, configure):
+    schedules = read_table(spark, write_tables(tmp_path, schedules=[{"away_team": "OTH"}] * 10_000), "schedules")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.createDataFrame([("OTH", 2024, 1), ("OTH", 2024, 2)], "team STRING, seas INT, week INT")
+    joined = views.with_games(rows, schedules, rows)
+    by_task = [count for (count,) in values(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(by_task) == 10_001 and max(by_task) < 5000
+
+
 def test_one_season_is_picked_out_before_any_play_is_counted(spark, tmp_path, configure):
     rows = [{"gid": gid, "pid": 1} for gid in (1, 2, 3, 4)] * 2
     games = [{"seas": season} for season in (2023, 2024, 2023, 2024)]
