@@ -14,6 +14,7 @@ led to the old parts, and the next writer moves them back. Nothing is ever delet
 back in the same way.
 """
 
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -31,6 +32,9 @@ SEASON_FOLDER = "/season="
 # Some seasons of a table, in which None is the unknown season. None in place of the list is the whole table.
 Seasons = Sequence[int | None] | None
 
+# The tables of a commit are staged by several threads, which would otherwise all revert the same dead commit at once.
+_RECOVERY = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -126,20 +130,21 @@ class OutputFolder:
 
     def recover(self, table: str) -> bool:
         """As a table's writer, revert any commit that died while swapping it. Returns whether the table then exists."""
-        for commit in self._commits(SWAPPING):
-            if commit.parts(table):
-                commit.revert()
+        with _RECOVERY:
+            for commit in self._commits(SWAPPING):
+                if commit.parts(table):
+                    commit.revert()
         return exists(self.spark, f"{self.root}/{table}")
 
     def undo(self) -> None:
         """Take back the latest commit that has changed anything. Doing so again takes back the one before it."""
-        if unfinished := self._commits(SWAPPING):
-            unfinished[-1].revert()
-        elif finished := self._commits(DONE):
-            finished[-1].change_state(DONE, SWAPPING)
-            finished[-1].revert()
-        else:
+        finished = self._commits(DONE)
+        latest = max(finished + self._commits(SWAPPING), key=lambda commit: commit.folder, default=None)
+        if latest is None:
             raise FileNotFoundError(f"There is no commit to take back in {self.root}.")
+        if latest in finished:
+            latest.change_state(DONE, SWAPPING)
+        latest.revert()
 
     def _commits(self, state: str) -> list[Commit]:
         markers = sorted(glob(self.spark, f"{literal(self.root)}/_commits/*/{state}"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playmix.sources.commits import Commit, OutputFolder, Seasons
-from playmix.sources.files import plain_word
+from playmix.sources.files import glob, literal, plain_word
 
 CSV_DIALECT = {
     "header": "true",
@@ -30,21 +30,28 @@ def write_snapshot(
 ) -> None:
     """Write ``rows`` as the snapshot ``name`` in ``folder``, replacing an earlier one, or just one season of it.
 
-    The earlier one stays in place until all rows are written, and is replaced even if there are none.
+    The earlier one stays in place until all rows are written, and is replaced even if there are none. With a
+    ``season``, only its rows are taken, and ``partition_by`` divides the season's folder further.
     """
+    seasons = None
+    if season is not None:
+        rows, seasons = rows.where(rows["season"] == season), [season]
+        partition_by = list(dict.fromkeys(["season", *partition_by]))
     with OutputFolder(rows.sparkSession, folder).commit() as commit:
-        if season is None:
-            stage_snapshot(commit, rows, plain_word(name), partition_by)
-        else:
-            stage_snapshot(commit, rows, plain_word(name), ["season"], [season])
+        stage_snapshot(commit, rows, plain_word(name), partition_by, seasons)
 
 
 def stage_snapshot(
     commit: Commit, rows: DataFrame, table: str, partition_by: Sequence[str], seasons: Seasons = None
 ) -> None:
-    """Write a snapshot that is to appear together with the other tables of a commit."""
-    writer = rows.write.partitionBy(*partition_by).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(commit.stage(table, seasons))
+    """Write a snapshot that is to appear together with the other tables of a commit.
+
+    Some ``seasons`` are refused unless the rest is divided by the same columns, as no reader could take in both.
+    """
+    draft = commit.stage(table, seasons)
+    if seasons is not None and _layout(commit.spark, f"{commit.root}/{table}") not in (None, list(partition_by)):
+        raise ValueError(f"The snapshot {table} is not divided by {' and '.join(partition_by)}, so replace all of it.")
+    rows.write.partitionBy(*partition_by).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(draft)
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
@@ -54,3 +61,14 @@ def read_snapshot(spark: SparkSession, folder: str, name: str, schema: StructTyp
     """
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine="true", mode="FAILFAST", enforceSchema="false")
     return OutputFolder(spark, folder).read(name, reader.format("csv"))
+
+
+def _layout(spark: SparkSession, folder: str) -> list[str] | None:
+    """The columns by which a table's folders are nested; None if it has no files."""
+    columns, pattern = [], literal(folder)
+    while found := glob(spark, f"{pattern}/{{part-*,*=*}}", at_most=1):
+        column, is_folder, _ = found[0].rpartition("/")[2].partition("=")
+        if not is_folder:
+            return columns
+        columns, pattern = [*columns, column], f"{pattern}/*=*"
+    return None

@@ -3,10 +3,13 @@
 import csv
 import itertools
 import json
+import time
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from playmix.concurrency import side_by_side
 from playmix.plans import ingest
 from playmix.sources import commits, feeds
 from playmix.sources.commits import OutputFolder
@@ -104,6 +107,56 @@ def test_commits_are_taken_back_in_turn_even_if_that_is_interrupted(spark, tmp_p
         output.undo()
 
 
+def test_tables_that_are_staged_side_by_side_recover_a_dead_commit_once(spark, tmp_path, monkeypatch):
+    output, tables, move = OutputFolder(spark, str(tmp_path)), ["first", "second"], commits.move
+
+    def load(note: str) -> None:
+        rows = rows_of(spark, s2024=note)
+        with output.commit() as commit:
+            side_by_side(spark, *(partial(stage_snapshot, commit, rows, table, []) for table in tables))
+
+    def slow_move(*arguments):
+        time.sleep(0.1)
+        move(*arguments)
+
+    load("old")
+    with monkeypatch.context() as patch, pytest.raises(Death):
+        fail_after(patch, 4, Death)
+        load("lost")
+    monkeypatch.setattr(commits, "move", slow_move)
+    load("new")
+    assert [notes(spark, tmp_path, table) for table in tables] == [[(2024, "new")]] * 2
+    output.undo()
+    assert [notes(spark, tmp_path, table) for table in tables] == [[(2024, "old")]] * 2
+
+
+def test_the_latest_commit_is_taken_back_although_an_earlier_one_died(spark, tmp_path, monkeypatch):
+    write_snapshot(rows_of(spark, s2024="old"), str(tmp_path), "notes")
+    with monkeypatch.context() as patch, pytest.raises(Death):
+        fail_after(patch, 1, Death)
+        write_snapshot(rows_of(spark, s2024="lost"), str(tmp_path), "other")
+    write_snapshot(rows_of(spark, s2024="new"), str(tmp_path), "notes")
+    OutputFolder(spark, str(tmp_path)).undo()
+    assert notes(spark, tmp_path) == [(2024, "old")]
+
+
+def test_one_season_is_refused_for_a_snapshot_that_is_not_divided_by_season(spark, tmp_path):
+    write_snapshot(rows_of(spark, s2023="a", s2024="b"), str(tmp_path), "notes")
+    with pytest.raises(ValueError, match="not divided by season"):
+        write_snapshot(rows_of(spark, s2024="c"), str(tmp_path), "notes", season=2024)
+    assert notes(spark, tmp_path) == [(2023, "a"), (2024, "b")]
+
+
+def test_one_season_keeps_the_folders_within_it_and_takes_no_other_seasons_rows(spark, tmp_path):
+    def write(rows, **options) -> None:
+        write_snapshot(rows.withColumn("league", F.lit("A")), str(tmp_path), "notes", ["season", "league"], **options)
+
+    write(rows_of(spark, s2023="a", s2024="b"))
+    write(rows_of(spark, s2023="c", s2024="d"), season=2024)
+    assert notes(spark, tmp_path) == [(2023, "a"), (2024, "d")]
+    assert len(files_under(tmp_path)) == 3
+
+
 def pull(run_id: int, season: int, feed: str, **columns) -> dict:
     body = json.dumps([{"gid": run_id, "pid": 1}])
     return {"run_id": run_id, "season": season, "feed": feed, "start": 0, "body": body, **columns}
