@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmix.llm.corpus import encoded_texts, terms
+from playmix.llm.query_blocks import sweep
 from playmix.llm.range_maxima import DOC_BITS, LAST_DOC, SEGMENT_DOCS, ImpactLists, Queries, top_documents
-from playmix.llm.tasks import cut_by_weight, cut_into_segments, meet_all, sparse_batch
+from playmix.llm.tasks import cut_by_weight, cut_into_segments, sparse_batch
 from playmix.llm.words import TERM_BYTES, split_words
 from playmix.operators.joins import join_null_safe
 from playmix.sources.files import literal
@@ -26,7 +27,7 @@ from playmix.sources.tables import no_rows
 from playmix.workspace import materialize
 
 SEGMENT_BYTES = 8 << 20
-# How many terms of queries travel to a segment together, and how many of them are searched for side by side.
+# How many terms of queries a task reads together, and how many of them are searched for side by side.
 TERMS_PER_BLOCK = 200_000
 TERMS_AT_ONCE = 2048
 # One segment in so many is searched first. The scores found there spare the others most of their work.
@@ -101,7 +102,9 @@ class RankedIndex(NamedTuple):
         Each of a query's terms counts once, and rows that share an id, null included, are one query. Only scores above
         0 are returned, so a query without known terms has no rows. Equal scores go by ascending id, with null last.
         """
-        n_docs, n_terms = (total or 0 for total in self.documents.agg(F.sum("n_docs"), F.sum("n_terms")).first())
+        pilot = F.xxhash64("segment") % PILOT_STEP == 0
+        totals = self.documents.agg(F.sum("n_docs"), F.sum("n_terms"), F.count_if(pilot), F.count_if(~pilot))
+        n_docs, n_terms, *wave_sizes = (total or 0 for total in totals.first())
         uses = queries.select("query_id", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).distinct()
         wanted = materialize(uses.select("term").distinct(), "query-terms")
         lists = materialize(self.postings.join(wanted, "term", "left_semi"), "posting-lists")
@@ -114,12 +117,11 @@ class RankedIndex(NamedTuple):
         work = partial(_search_segment, k=k, scoring=scoring, n_docs=n_docs, n_terms=n_terms)
         segments = lists.unionByName(self.documents, allowMissingColumns=True)
         rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-        best, pilot = no_rows(queries.sparkSession, f"{FOUND}, rank INT"), F.xxhash64("segment") % PILOT_STEP == 0
-        for wave in (pilot, ~pilot):
+        best = no_rows(queries.sparkSession, f"{FOUND}, rank INT")
+        for wave, n_segments in zip((pilot, ~pilot), wave_sizes):
             floors = best.where(F.col("rank") == k).selectExpr("number", "score AS floor")
             guests = asked.join(floors, "number", "left").selectExpr("number", "terms", "coalesce(floor, 1) AS floor")
-            searched = self.documents.select("segment").where(wave)
-            found = best.drop("rank").union(meet_all(segments.where(wave), searched, guests, blocks, work, FOUND))
+            found = best.drop("rank").union(sweep(segments.where(wave), n_segments, guests, blocks, work, FOUND))
             best = materialize(found.withColumn("rank", rank).where(F.col("rank") <= k), "best-documents")
         return asked.join(best, "number").select("query_id", "rank", "doc_id", "score")
 

@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playmix.llm import jobs, jobs_sql, ranked_search
+from playmix.llm.query_blocks import sweep
 from playmix.llm.range_maxima import SEGMENT_DOCS, ImpactLists, Queries, top_documents
 from playmix.llm.ranked_search import RankedIndex, Scoring
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, shuffled_rows
 from tests.llm.helpers import ODD_TEXTS, frame, read_rows, run_sql, terms, write_corpus
 
 
@@ -48,6 +50,19 @@ def test_intervals_without_the_rare_term_are_never_opened(monkeypatch):
     assert set(docs % 400) == {7} and sum(asked) < 200
 
 
+@pytest.mark.parametrize("n_segments, copies", [(6, 1), (2, 2)], ids=["more segments than cores", "fewer"])
+def test_every_query_meets_every_segment_once_and_the_index_is_not_copied_for_each_block(spark, n_segments, copies):
+    def work(segment: pa.Table, block: pa.Table) -> pa.Table:
+        own = {"segment": segment["segment"][0].as_py(), "lists": len(segment)}
+        return pa.Table.from_pylist([own | {"query": query} for query in block["id"].to_pylist()])
+
+    index = spark.range(5 * n_segments).selectExpr("id DIV 5 AS segment", "id AS postings")
+    # There are more blocks than queries, so some stay empty.
+    met = sweep(index, n_segments, spark.range(20), 30, work, "segment BIGINT, lists BIGINT, query BIGINT")
+    assert shuffled_rows(met, "postings") == 5 * n_segments * copies
+    assert sorted(met.collect()) == [(segment, 5, query) for segment in range(n_segments) for query in range(20)]
+
+
 def test_the_benchmark_ranks_the_documents_as_sql_does(spark, tiny_dir, tmp_path):
     odd = list(enumerate([*ODD_TEXTS, *ODD_TEXTS], 1000))
     items = read_rows(tiny_dir, "benchmark") + odd[: len(ODD_TEXTS)] + [(None, "the"), (0, "one"), (0, "one")]
