@@ -154,6 +154,17 @@ def test_pages_come_back_as_sql_describes_them(spark, tiny_dir, tmp_path):
     assert_same_rows(archived, run_sql(data_dir, jobs_sql.ARCHIVED_PAGES))
 
 
+def test_the_largest_id_of_each_payload_is_the_response_that_the_others_revisit(spark, tmp_path):
+    chance, stock = random.Random(3), [None, "", "a", "A", "\xe9", "e\u0301", *map(str, range(40))]
+    pages = [(page_id, "https://example.com/", chance.choice(stock)) for page_id in chance.sample(range(-99, 999), 200)]
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in pages}, []
+    for page_id, payload in sorted(payloads.items()):
+        response = max(other for other, theirs in payloads.items() if theirs == payload)
+        role = ("response", None) if page_id == response else ("revisit", response)
+        expected.append((page_id, len(payload), digest_of(payload), *role))
+    assert sorted(jobs.archive_pages(spark, write_corpus(tmp_path, pages=pages)).collect()) == expected
+
+
 def test_a_huge_header_and_a_huge_block_keep_their_revisits(spark, tmp_path):
     chance, huge = random.Random(0), "x" * (17 << 20)
     pages = [(page_id, "u", chance.choice([None, "", "a", "é", str(page_id)])) for page_id in range(-50, 50)]
