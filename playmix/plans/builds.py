@@ -15,6 +15,7 @@ from playmix.plans.ingest import ingest_feeds
 from playmix.plans.metrics import Sources, tally_pbp
 from playmix.plans.plays import clean_charts, current_season, is_late
 from playmix.sources import feeds
+from playmix.sources.committed import CommittedTable
 from playmix.sources.partitioned import PartitionedTable
 from playmix.sources.schemas import SHARE_KEY
 from playmix.sources.store import MetricStore
@@ -32,8 +33,8 @@ def refresh_season(store: MetricStore, sources: Sources, season: int | None = No
 def fill_seasons(store: MetricStore, sources: Sources) -> Iterator[int | None]:
     """Store the seasons that are not yet finished, oldest first, yielding each once it is recorded as finished.
 
-    The caller may stop at any point. A season that was only half written has no record, so the next run replaces
-    it. The sources are scanned once for all seasons, as charted plays cannot be read by season.
+    The caller may stop at any point. A season appears together with its record or not at all, so the next run
+    writes the rest. The sources are scanned once for all seasons, as charted plays cannot be read by season.
     """
 
     def keep_pending(rows: DataFrame) -> DataFrame:
@@ -45,8 +46,7 @@ def fill_seasons(store: MetricStore, sources: Sources) -> Iterator[int | None]:
     pending = union_all(tally.frame.select("seas") for tally in tallies).distinct()
     for (season,) in pending.orderBy(F.asc_nulls_last("seas")).collect():
         of_season = [tally.transform(DataFrame.where, F.col("seas").eqNullSafe(season)) for tally in tallies]
-        store.replace_season(union_all(map(weekly_shares, of_season)), season)
-        store.mark_finished(season)
+        store.replace_season(union_all(map(weekly_shares, of_season)), season, finished=True)
         yield season
 
 
@@ -69,10 +69,17 @@ def describe_store(shares: DataFrame) -> DataFrame:
 
 
 def merge_late_plays(table: PartitionedTable, pbp: DataFrame, late: DataFrame) -> DataFrame:
-    """Bring a share table up to date with the ``late`` rows of ``pbp`` and return the share rows that changed.
+    """Bring a share table up to date with the ``late`` rows of ``pbp`` and return the share rows that changed."""
+    changes = late_changes(table, pbp, late)
+    table.upsert(changes.select(*SHARE_COLUMNS), SHARE_KEY)
+    return changes
+
+
+def late_changes(table: PartitionedTable | CommittedTable, pbp: DataFrame, late: DataFrame) -> DataFrame:
+    """The share rows that the ``late`` rows of ``pbp`` would change in a share table, as a written table.
 
     The team-weeks that the late rows touch are counted afresh rather than added to, so applying a batch twice
-    changes nothing. Only their weeks are read from ``pbp`` and rewritten in the table.
+    changes nothing. Only their weeks are read, from ``pbp`` as from the table.
     """
     touched = materialize(late.selectExpr("posteam AS team", "season AS seas", "week").distinct(), "late-team-weeks")
     partitions = table.partitions_of(touched)
@@ -81,9 +88,7 @@ def merge_late_plays(table: PartitionedTable, pbp: DataFrame, late: DataFrame) -
     nearby = pbp.where(F.col("season").isin(seasons) & F.col("week").isin(weeks))
     new = weekly_shares(tally_pbp(nearby, PBP_METRICS).only(touched.withColumnRenamed("team", "off")))
     old = join_null_safe(table.read(partitions), touched, touched.columns, "left_semi")
-    changes = materialize(changed_shares(old, new), "changes")
-    table.upsert(changes.select(*SHARE_COLUMNS), SHARE_KEY)
-    return changes
+    return materialize(changed_shares(old, new), "changes")
 
 
 def changed_shares(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -148,11 +153,18 @@ def upsert_store(spark: SparkSession, data_dir: str, store_dir: str, loaded_sinc
     late = pbp.where(F.col("loaded_at") >= F.to_timestamp(F.lit(loaded_since)) if loaded_since else is_late())
     if not loaded_since and (merged := store.merged_up_to()) is not None:
         late = late.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(merged)))
-    newest = dict(late.groupBy("season").agg(F.max(F.unix_micros("loaded_at"))).collect())
-    changes = merge_late_plays(store.combined, pbp, late)
-    # Going by the plays and not the changes lets a rerun finish the work of a run that died at this point.
-    for season in newest:
-        store.publish_season(season, [metric.name for metric in PBP_METRICS])
-    if newest and not loaded_since:
-        store.mark_merged(max(newest.values()))
+    newest = None if loaded_since else late.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    changes = late_changes(store.combined, pbp, late)
+    store.upsert(changes.select(*SHARE_COLUMNS), newest)
     return changes
+
+
+def undo_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the last build, refresh or merge of the store in ``data_dir``, and return the store.
+
+    A refresh from a short or wrong delivery puts bad shares on the dashboard. This brings the earlier ones back by
+    renaming folders, without needing the plays that they were counted from. Run it again to go further back.
+    """
+    store = MetricStore(spark, data_dir)
+    store.undo()
+    return store.combined.read()

@@ -79,9 +79,9 @@ def union_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the combined table of a new store, and read it back."""
-    combined = MetricStore(spark, new_folder(spark, "store")).combined
-    combined.overwrite(union_metrics(spark, data_dir))
-    return combined.read()
+    store = MetricStore(spark, new_folder(spark, "store"))
+    store.write_combined(union_metrics(spark, data_dir))
+    return store.combined.read()
 
 
 def sink_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:

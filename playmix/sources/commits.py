@@ -14,11 +14,13 @@ led to the old parts, and the next writer moves them back. Nothing is ever delet
 back in the same way.
 """
 
+import re
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +51,21 @@ class Commit:
 
         With ``seasons``, the draft must be partitioned by season, and one that it has no rows for becomes empty.
         """
-        OutputFolder(self.spark, self.root).recover(table)
         folders = [""] if seasons is None else [f"{SEASON_FOLDER}{NULL_FOLDER if s is None else s}" for s in seasons]
+        return self.stage_folders(table, folders)
+
+    def stage_folders(self, table: str, folders: Iterable[str]) -> str:
+        """Like ``stage``, for any partitions of a table, such as ``/seas=2024/week=3``. Calling it again adds more."""
+        OutputFolder(self.spark, self.root, log=self.folder.split("/")[-2]).recover(table)
         for folder in folders:
-            touch(self.spark, f"{self.folder}/parts/{(table + folder).replace('/', '+')}")
+            touch(self.spark, f"{self.folder}/parts/{quote(table + folder, safe='/=').replace('/', '+')}")
         return f"{self.folder}/new/{table}"
 
     def parts(self, table: str | None = None) -> list[str]:
         """The folders that it replaces, of all tables or of one, relative to ``root``."""
         markers = glob(self.spark, f"{literal(self.folder)}/parts/*")
-        parts = (marker.rpartition("/")[2].replace("+", "/") for marker in markers)
-        return [part for part in parts if table in (None, part.partition(SEASON_FOLDER)[0])]
+        parts = (unquote(marker.rpartition("/")[2].replace("+", "/")) for marker in markers)
+        return [part for part in parts if table in (None, re.split(r"/\w+=", part)[0])]
 
     def publish(self) -> None:
         """Swap all drafts in."""
@@ -101,32 +107,43 @@ class Commit:
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """A folder of tables in any format that change only by commits. Each table takes one writer at a time."""
+    """A folder of tables in any format that change only by commits. Each table takes one writer at a time.
+
+    Commits are kept in the subfolder ``log``. Tables with a log of their own are taken back apart from the others.
+    """
 
     spark: SparkSession
     root: str
+    log: str = "_commits"
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """A commit that is published when the block ends. If the block fails, no table has changed."""
-        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{literal(self.root)}/_commits/[0-9]*-*"))
+        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{literal(self.root)}/{self.log}/[0-9]*-*"))
         serial = max((int(name.partition("-")[0]) for name in names), default=0) + 1
-        commit = Commit(self.spark, self.root, f"{self.root}/_commits/{serial:08d}-{uuid.uuid4().hex[:8]}")
+        commit = Commit(self.spark, self.root, f"{self.root}/{self.log}/{serial:08d}-{uuid.uuid4().hex[:8]}")
         yield commit
-        commit.publish()
+        if commit.parts():
+            commit.publish()
 
     def read(self, table: str, reader: DataFrameReader) -> DataFrame:
         """A table as the last finished commit left it, by a reader that has its format and schema. Moves nothing."""
-        live = f"{self.root}/{table}"
+        live, (displaced, old) = f"{self.root}/{table}", self.displaced(table)
+        if not displaced or table in displaced:
+            return reader.load(literal(old))
+        season = F.coalesce(F.col("season").cast("string"), F.lit(NULL_FOLDER))
+        rows = reader.load(literal(live)).where(~F.concat(F.lit(table + SEASON_FOLDER), season).isin(displaced))
+        return rows.unionByName(reader.load(literal(old))) if exists(self.spark, old) else rows
+
+    def displaced(self, table: str) -> tuple[list[str], str]:
+        """The parts of a table that an unfinished commit has swapped, and the folder under which their old rows lie.
+
+        If there are none, that is the table's usual path.
+        """
         for commit in self._commits(SWAPPING):
-            displaced, old = list(filter(commit.has_displaced, commit.parts(table))), f"{commit.folder}/old/{table}"
-            if table in displaced:
-                return reader.load(literal(old))
-            if displaced:
-                season = F.coalesce(F.col("season").cast("string"), F.lit(NULL_FOLDER))
-                rows = reader.load(literal(live)).where(~F.concat(F.lit(table + SEASON_FOLDER), season).isin(displaced))
-                return rows.unionByName(reader.load(literal(old))) if exists(self.spark, old) else rows
-        return reader.load(literal(live))
+            if parts := list(filter(commit.has_displaced, commit.parts(table))):
+                return parts, f"{commit.folder}/old/{table}"
+        return [], f"{self.root}/{table}"
 
     def recover(self, table: str) -> bool:
         """As a table's writer, revert any commit that died while swapping it. Returns whether the table then exists."""
@@ -147,5 +164,5 @@ class OutputFolder:
         latest.revert()
 
     def _commits(self, state: str) -> list[Commit]:
-        markers = sorted(glob(self.spark, f"{literal(self.root)}/_commits/*/{state}"))
+        markers = sorted(glob(self.spark, f"{literal(self.root)}/{self.log}/*/{state}"))
         return [Commit(self.spark, self.root, marker.rpartition("/")[0]) for marker in markers]

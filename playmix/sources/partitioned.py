@@ -30,7 +30,11 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or only some partitions; no rows where nothing has been written yet."""
-        folders = glob(self.spark, literal(self.path)) if partitions is None else self._folders(partitions)
+        folders = glob(self.spark, literal(self.path)) if partitions is None else self.folders(partitions)
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's ``folders``."""
         declared = no_rows(self.spark, self.schema)
         if not folders:
             return declared
@@ -49,7 +53,7 @@ class PartitionedTable:
         """Make ``rows`` the content of ``partitions``, emptying those that get no rows. Others are not touched."""
         witnesses = [
             file
-            for folder in self._folders(partitions)
+            for folder in self.folders(partitions)
             for file in glob(self.spark, f"{literal(folder)}/part-*", at_most=1)
         ]
         self.write(rows)
@@ -73,7 +77,9 @@ class PartitionedTable:
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _folders(self, partitions: Sequence[Partition]) -> list[str]:
+    def folders(self, partitions: Sequence[Partition]) -> list[str]:
+        """The full paths of the innermost folders that exist for some partitions."""
+
         def pattern(partition: Partition) -> str:
             values = {column: partition.get(column, "*") for column in self.partition_by}
             return "/".join(f"{column}={NULL_FOLDER if value is None else value}" for column, value in values.items())

@@ -7,6 +7,10 @@
     finished/2024                        a backfill has completed this season
     merged/1730566800000000              late plays have been merged up to this time, in microseconds
     manifest/                            what the store held after the last backfill
+    _builds/                             the log of commits, with all that each has replaced
+
+Every change is one commit of both tables and of the marks that go with it. So the two always hold the same rows, a
+job that dies at any point leaves the earlier store, and a change that has succeeded can be taken back.
 """
 
 from collections.abc import Sequence
@@ -15,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmix.functions.display import storage_name
-from playmix.sources.files import exists, glob, literal, touch
+from playmix.sources.commits import OutputFolder
+from playmix.sources.committed import CommittedTable
+from playmix.sources.files import glob, literal, make_folder
 from playmix.sources.partitioned import Partition, PartitionedTable
-from playmix.sources.schemas import SHARES
+from playmix.sources.schemas import SHARE_KEY, SHARES
 
 NO_SEASON = "none"
 
@@ -33,37 +39,61 @@ class MetricStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.combined = share_table(spark, f"{root}/combined")
-        self._by_metric = PartitionedTable(spark, f"{root}/metrics", f"{SHARES}, name STRING", ("name", "seas"))
+        self._output = OutputFolder(spark, root, log="_builds")
+        self.combined = CommittedTable(self._output, "combined", SHARES, ("seas", "week"))
+        self._by_metric = CommittedTable(self._output, "metrics", f"{SHARES}, name STRING", ("name", "seas"))
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "MetricStore":
         """A store that has been built before, so that a mistyped folder is an error and not an empty chart."""
-        if not exists(spark, f"{root}/metrics"):
+        store = cls(spark, root)
+        if not store._by_metric.exists():
             raise FileNotFoundError(f"There is no metric store in {root}.")
-        return cls(spark, root)
+        return store
 
     def write(self, shares: DataFrame) -> None:
         """Replace all rows. ``shares`` is computed once; the metric tables are cut from the combined one."""
-        self.combined.overwrite(shares)
-        self.write_metrics(self.combined.read())
+        with self._output.commit() as commit:
+            self._by_metric.stage(commit, _with_name(self.combined.stage(commit, shares)))
+
+    def write_combined(self, shares: DataFrame) -> None:
+        """Replace only the combined table, which is all that a store for export needs."""
+        with self._output.commit() as commit:
+            self.combined.stage(commit, shares)
 
     def write_metrics(self, shares: DataFrame) -> None:
         """Replace only the per-metric tables, which is all that a store for the dashboard needs."""
-        self._by_metric.overwrite(_with_name(shares))
-
-    def replace_season(self, shares: DataFrame, season: int | None) -> None:
-        """Replace one season of every metric, also of those that are now empty. None is the unknown season."""
-        self.combined.replace(shares.where(F.col("seas").eqNullSafe(season)), [{"seas": season}])
-        self.publish_season(season)
-
-    def publish_season(self, season: int | None, names: Sequence[str] | None = None) -> None:
-        """Bring one season of the per-metric tables, or of those named, in line with the combined table."""
-        shares, partitions = self.combined.read([{"seas": season}]), [{"seas": season}]
-        if names is not None:
-            shares = shares.where(F.col("metric_type").isin(*names))
-            partitions = [_partition(name, season) for name in names]
-        self._by_metric.replace(_with_name(shares), partitions)
+        with self._output.commit() as commit:
+            self._by_metric.stage(commit, _with_name(shares))
+
+    def replace_season(self, shares: DataFrame, season: int | None, finished: bool = False) -> None:
+        """Replace one season of every metric, also of those that are now empty. None is the unknown season.
+
+        If it is ``finished``, the same commit adds it to ``finished_seasons``.
+        """
+        with self._output.commit() as commit:
+            draft = self.combined.stage(commit, shares.where(F.col("seas").eqNullSafe(season)), [{"seas": season}])
+            self._by_metric.stage(commit, _with_name(draft), [{"seas": season}])
+            if finished:
+                commit.stage(f"finished/{NO_SEASON if season is None else season}")
+        # A first season without rows still makes a store.
+        make_folder(self.spark, f"{self.root}/metrics")
+
+    def upsert(self, shares: DataFrame, up_to: int | None = None) -> None:
+        """Put a written table of share rows in place of those with the same key, rewriting only their partitions.
+
+        The same commit advances ``merged_up_to`` to a time in microseconds.
+        """
+        merged = self.merged_up_to()
+        with self._output.commit() as commit:
+            self.combined.stage_upsert(commit, shares, SHARE_KEY)
+            self._by_metric.stage_upsert(commit, _with_name(shares), SHARE_KEY)
+            if up_to is not None and (merged is None or up_to > merged):
+                commit.stage(f"merged/{up_to}")
+
+    def undo(self) -> None:
+        """Take back the latest change with its marks, so that a backfill or merge would do that work again."""
+        self._output.undo()
 
     def read_metrics(self, names: Sequence[str]) -> DataFrame:
         """The tables of the metrics with these display names. No other metric's files are opened."""
@@ -74,23 +104,18 @@ class MetricStore:
         """One season of one metric. No other folder is even listed."""
         return self._by_metric.read([_partition(name, season)]).where(F.col("metric_type") == name).drop("name")
 
-    def mark_merged(self, micros: int) -> None:
-        """Record that both tables hold the late plays that were loaded up to a time."""
-        touch(self.spark, f"{self.root}/merged/{micros}")
-
     def merged_up_to(self) -> int | None:
-        """The latest time recorded by ``mark_merged``."""
-        marks = glob(self.spark, f"{literal(self.root)}/merged/*")
-        return max((int(mark.rpartition("/")[2]) for mark in marks), default=None)
-
-    def mark_finished(self, season: int | None) -> None:
-        """Record that both tables hold all of a season."""
-        touch(self.spark, f"{self.root}/finished/{NO_SEASON if season is None else season}")
+        """For the store's writer: the time up to which both tables hold the late plays."""
+        return max(map(int, self._marks("merged")), default=None)
 
     def finished_seasons(self) -> set[int | None]:
-        """The seasons recorded by ``mark_finished``."""
-        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{literal(self.root)}/finished/*"))
-        return {None if name == NO_SEASON else int(name) for name in names}
+        """For the store's writer: the seasons that a backfill has completed."""
+        return {None if name == NO_SEASON else int(name) for name in self._marks("finished")}
+
+    def _marks(self, kind: str) -> list[str]:
+        # A commit that died may have swapped its mark in already.
+        names = (path.rpartition("/")[2] for path in glob(self.spark, f"{literal(self.root)}/{kind}/*"))
+        return [name for name in names if self._output.recover(f"{kind}/{name}")]
 
 
 def _with_name(shares: DataFrame) -> DataFrame:

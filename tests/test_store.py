@@ -63,10 +63,11 @@ def test_a_backfill_resumes_and_redoes_a_half_written_season(spark, hostile_dir,
     assert next(seasons) == 2021
     first_season = files_under(tmp_path)
 
-    monkeypatch.setattr(store, "publish_season", lambda season: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("playmix.sources.store._with_name", lambda shares: 1 / 0)
         next(seasons)
     assert store.finished_seasons() == {2021}
+    assert values(store.combined.read().select("seas").distinct(), "seas") == [(2021,)]
 
     assert_same_rows(builds.backfill_store(spark, hostile_dir, str(tmp_path)), run_sql(hostile_dir, STORE_MANIFEST))
     assert_store_holds(spark, tmp_path, run_sql(hostile_dir, STORED_SHARES))
