@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmix.llm.corpus import TEXT_KEY, keyed_texts, terms
 from playmix.llm.phrase_filters import build_filter, passing_phrases, term_ids
-from playmix.llm.tasks import cut_by_weight, cut_into_segments, meet, meet_all, release_memory, sparse_batch, unroll
+from playmix.llm.query_blocks import sweep
+from playmix.llm.tasks import cut_by_weight, cut_into_segments, meet, release_memory, sparse_batch, unroll
 from playmix.llm.words import TERM_BYTES, split_words
 from playmix.sources.files import literal
 from playmix.workspace import materialize, write_table
@@ -110,14 +111,19 @@ class PhraseIndex(NamedTuple):
         return matches.join(phrases, "phrase_id").select("row_id", "doc_id", "phrase", "first_word", "last_word")
 
     def route(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Each ``phrase_id`` of a written table with every ``segment`` in which its ``terms`` may occur together."""
+        """Each ``phrase_id`` of a written table with every ``segment`` in which its ``terms`` may occur together.
+
+        The filters are shuffled once, into groups of bounded size and at least one for each core. Every group then
+        reads the stored blocks of phrases in turn, so neither side is shuffled again for the other.
+        """
+        cores = phrases.sparkSession.sparkContext.defaultParallelism
         filters = self.segments.where("n_bytes IS NOT NULL")
-        groups = math.ceil((filters.agg(F.sum("n_bytes")).first()[0] or 1) / FILTER_BYTES_PER_CALL)
+        groups = max(math.ceil((filters.agg(F.sum("n_bytes")).first()[0] or 0) / FILTER_BYTES_PER_CALL), cores)
         blocks = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / TERMS_PER_CALL)
         filters = filters.select("segment", "bits", F.pmod(F.xxhash64("segment"), F.lit(groups)).alias("group"))
         numbered = phrases.select("phrase_id", term_ids(F.col("terms")).alias("ids"))
         work, schema = partial(passing_phrases, slop=slop), "segment BIGINT, phrase_id BIGINT"
-        return meet_all(filters, filters.select("group").distinct(), numbered, blocks, work, schema)
+        return sweep(filters, groups, numbered, blocks, work, schema, by="group")
 
 
 def _index_texts(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,11 +18,14 @@ from playmix.sources.tables import no_rows
 from playmix.workspace import new_folder
 
 
-def sweep(index: DataFrame, n_segments: int, queries: DataFrame, blocks: int, work: Work, schema: str) -> DataFrame:
-    """Call ``work`` with the rows of every ``segment`` of an index and every one of so many ``blocks`` of queries.
-
-    The caller bounds a segment's size, and queries are dealt by their first column. The index crosses the network once.
-    Only one with fewer segments than the cluster has cores is copied, into lanes that share the blocks among them.
+def sweep(
+    index: DataFrame, n_segments: int, queries: DataFrame, blocks: int, work: Work, schema: str, by: str = "segment"
+) -> DataFrame:
+    """Call ``work`` with the rows of every segment of an index and every one of so many ``blocks`` of queries.
+
+    The caller bounds the size of a segment, whose rows agree in the column ``by``. Queries are dealt by their first
+    column. The index crosses the network once. Only one with fewer segments than the cluster has cores is copied, into
+    lanes that share the blocks among them.
     """
     spark, files = index.sparkSession, _store_blocks(queries, blocks) if n_segments else []
     if not files:
@@ -37,7 +40,7 @@ def sweep(index: DataFrame, n_segments: int, queries: DataFrame, blocks: int, wo
             yield from work(segment, block).to_batches()
 
     copies = index.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return copies.groupBy("segment", "lane").applyInArrow(search, schema)
+    return copies.groupBy(by, "lane").applyInArrow(search, schema)
 
 
 def _store_blocks(queries: DataFrame, blocks: int) -> list[str]:

@@ -9,7 +9,7 @@ from playmix.llm import jobs, jobs_sql, phrase_index
 from playmix.llm.corpus import read_corpus
 from playmix.llm.decontamination import ContaminationRule, drop_contaminated
 from playmix.llm.phrase_index import PhraseIndex
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, shuffled_rows, values
 from tests.llm.helpers import ODD_TEXTS, frame, read_rows, run_sql, terms, write_corpus
 
 
@@ -96,3 +96,4 @@ def test_phrases_of_common_words_go_to_few_segments_besides_their_own(spark, tmp
     visits = index.route(spark.createDataFrame(enumerate(phrases), "phrase_id BIGINT, terms ARRAY<STRING>"))
     visitors = [phrase_id for (phrase_id,) in values(visits, "phrase_id")]
     assert set(visitors) >= set(range(len(texts))) and len(visitors) <= len(texts) + 2
+    assert shuffled_rows(visits, "bits") == len(texts)
