@@ -2,33 +2,39 @@
 
 No day's store is ever built. Each delivery is counted once, on the UTC day from which it counts, and the versions
 follow from running sums over those days.
+
+There are far more versions than deliveries: one late play of a guest team changes the rates of all guests' games that
+week. So only tallies are shuffled, and the versions are spelled out by the tasks that write them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmix.catalog import CHARTED_METRICS, PBP_METRICS
 from playmix.functions.cleaning import utc_day
+from playmix.functions.sql_text import sql_array
+from playmix.operators.classify import OTHER_SIDE
 from playmix.operators.joins import join_null_safe, union_all
-from playmix.operators.shares import MATCHUP, SHARE_COLUMNS, share_owner, team_and_opponent
-from playmix.operators.tally import Tally, assign_slots, unpivot_mixes
+from playmix.operators.shares import MATCHUP, SHARE_COLUMNS
+from playmix.operators.tally import Tally, assign_slots, total_plays, unpivot_mixes
 from playmix.plans.metrics import GAME_SIDE, Sources, place_games
 from playmix.plans.plays import PLAY_KEY, live_plays, repeated_plays, sided_charts
 from playmix.sources.files import exists
 from playmix.sources.partitioned import PartitionedTable
-from playmix.sources.schemas import SHARE_KEY, SHARES
+from playmix.sources.schemas import SHARES
 from playmix.workspace import materialize, new_folder
 
 MATCHUP_DAY = (*MATCHUP, "day")
-# The share rows that divide one total among them.
-DENOMINATOR = ["owner", "seas", "week", "metric_type"]
+# The share rows of a metric that divide one total among them.
+DENOMINATOR = ["seas", "owner", "week"]
 
 
 def history_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The table of versions in ``folder``."""
-    return PartitionedTable(spark, f"{folder}/history", f"{SHARES}, valid_from DATE, valid_to DATE", ("seas",))
+    schema = f"{SHARES}, valid_from DATE, valid_to DATE"
+    return PartitionedTable(spark, f"{folder}/history", schema, ("seas",), rebalance=False)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +53,8 @@ def share_versions(sources: Sources) -> DataFrame:
     """
     pbp_slots = assign_slots(live_plays(sources.pbp).withColumn("day", utc_day("loaded_at")), PBP_METRICS, MATCHUP_DAY)
     tallies = [_charted_by_day(sources), Tally.of(pbp_slots, PBP_METRICS, MATCHUP_DAY)]
-    gains = materialize(union_all(map(_daily_gains, tallies)), "daily-gains")
-
-    counts = _accumulate(gains, SHARE_KEY).withColumnsRenamed({"day": "since", "next_day": "until"})
-    totals = _accumulate(gains.groupBy(*DENOMINATOR, "day").agg(F.sum("plays").alias("plays")), DENOMINATOR)
-    totals = totals.withColumnsRenamed({"plays": "total", "day": "valid_from", "next_day": "valid_to"})
-    in_force = "since <= valid_from AND (until IS NULL OR valid_from < until)"
-    versions = join_null_safe(counts, totals, DENOMINATOR).where(in_force)
-    return versions.withColumn("rate", F.expr("plays / total")).select(*SHARE_COLUMNS, "valid_from", "valid_to")
+    written = [tally.transform(materialize, "daily-gains") for tally in tallies]
+    return union_all(_versions(_counts(gains), _totals(gains)) for tally in written for gains in _by_sides(tally))
 
 
 def _charted_by_day(sources: Sources) -> Tally:
@@ -72,14 +72,47 @@ def _charted_by_day(sources: Sources) -> Tally:
     return place_games(Tally.of(counted, CHARTED_METRICS, [*GAME_SIDE, "day"], "weight"), sources.games, MATCHUP_DAY)
 
 
-def _daily_gains(tally: Tally) -> DataFrame:
-    mixes = tally.mixes().selectExpr(*team_and_opponent(tally.metrics), "seas", "week", "day", "metric", "counts")
-    return unpivot_mixes(mixes, tally.metrics).drop("slot").withColumn("owner", share_owner(tally.metrics))
+def _by_sides(tally: Tally) -> Iterator[Tally]:
+    """Split a tally by ``MATCHUP_DAY`` into sets of metrics that have the same ``team``, ``opp`` and ``owner``."""
+    for side, owner in sorted({(m.side, m.total_side) for m in tally.metrics}):
+        metrics = [m for m in tally.metrics if (m.side, m.total_side) == (side, owner)]
+        teams = [f"{side} AS team", f"{OTHER_SIDE[side]} AS opp", f"{owner} AS owner"]
+        yield Tally(tally.frame.selectExpr(*teams, "seas", "week", "day", *(f"`{m.name}`" for m in metrics)), metrics)
+
 
+def _counts(gains: Tally) -> Tally:
+    """All plays that a matchup has from day ``since`` until before day ``until``."""
+    by_day = "OVER (PARTITION BY seas, week, team, opp ORDER BY day)"
+    counts = [
+        f"{sql_array(f'sum(`{m.name}`[{slot}]) {by_day}' for slot in range(len(m.labels)))} AS `{m.name}`"
+        for m in gains.metrics
+    ]
+    period = ["day AS since", f"lead(day) {by_day} AS until"]
+    return Tally(gains.frame.selectExpr(*DENOMINATOR, "team", "opp", *period, *counts), gains.metrics)
 
-def _accumulate(gains: DataFrame, keys: Sequence[str]) -> DataFrame:
-    by_day = Window.partitionBy(*keys).orderBy("day")
-    return gains.withColumns({"plays": F.sum("plays").over(by_day), "next_day": F.lead("day").over(by_day)})
+
+def _totals(gains: Tally) -> DataFrame:
+    """The denominators that are new on day ``valid_from``: their ``totals`` and the days of their ``ends``, by metric.
+
+    A metric that gains no play on that day has a null total.
+    """
+    added = {f"added_{index}": F.sum(total_plays(metric)) for index, metric in enumerate(gains.metrics)}
+    days = gains.frame.groupBy(*DENOMINATOR, "day").agg(*(plays.alias(name) for name, plays in added.items()))
+    by_day = f"OVER (PARTITION BY {', '.join(DENOMINATOR)} ORDER BY day)"
+    totals = sql_array(f"IF({name} > 0, sum({name}) {by_day}, NULL)" for name in added)
+    ends = sql_array(f"lead(IF({name} > 0, day, NULL)) IGNORE NULLS {by_day}" for name in added)
+    return days.selectExpr(*DENOMINATOR, "day AS valid_from", f"{totals} AS totals", f"{ends} AS ends")
+
+
+def _versions(counts: Tally, totals: DataFrame) -> DataFrame:
+    """Divide the counts in force by each new denominator."""
+    # Tallies are many times larger in memory than in their files, by which Spark would judge them fit to broadcast.
+    joined = join_null_safe(counts.frame, totals.hint("merge"), DENOMINATOR)
+    in_force = joined.where("since <= valid_from AND (until IS NULL OR valid_from < until)")
+    own = {"total": F.expr("totals[metric]"), "valid_to": F.expr("ends[metric]")}
+    mixes = Tally(in_force, counts.metrics).mixes().withColumns(own).where("total IS NOT NULL")
+    versions = unpivot_mixes(mixes, counts.metrics).withColumn("rate", F.expr("plays / total"))
+    return versions.select(*SHARE_COLUMNS, "valid_from", "valid_to")
 
 
 def metric_store_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 Each group of settings is applied by the code that needs it, so a job is as safe in a session made by its caller.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,9 @@ WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "512", "spark.sql.exec
 # State that is never forgotten belongs on disk and not on the heap.
 LARGE_STATE = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
 
+# A task keeps a file open for each partition. It sorts its rows, and may spill them, only if it meets more than these.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 STARTUP = {
     # A micro-batch or a season of a backfill runs more generated classes than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -41,6 +45,18 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``prefer``, but only until the end of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    prefer(spark, settings)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and the cluster's own configuration both win over ``TUNING``."""
     builder = SparkSession.builder.appName("playmix").config(map={**STARTUP, **(settings or {})})

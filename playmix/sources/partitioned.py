@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playmix.operators.joins import join_null_safe
+from playmix.session import OPEN_FILES, preferring
 from playmix.sources.files import exists, glob, literal
 from playmix.sources.tables import no_rows
 
@@ -21,12 +22,16 @@ class PartitionedTable:
 
     Every write is a dynamic partition overwrite, so the old files stay in place until the job that replaces them
     has succeeded, and losing an executor only costs a retry.
+
+    Without ``rebalance``, rows are neither shuffled nor sorted, and each task writes a file to every partition that it
+    has rows for. That suits a table with a few large partitions.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...]
+    rebalance: bool = True
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or only some partitions; no rows where nothing has been written yet."""
@@ -74,8 +79,10 @@ class PartitionedTable:
     def write(self, rows: DataFrame) -> None:
         """Replace just the partitions that ``rows`` fall in."""
         # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        placed = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+        writer = placed.write.partitionBy(*self.partition_by)
+        with preferring(rows.sparkSession, {} if self.rebalance else OPEN_FILES):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def folders(self, partitions: Sequence[Partition]) -> list[str]:
         """The full paths of the innermost folders that exist for some partitions."""

@@ -6,9 +6,11 @@ from datetime import timedelta
 import pytest
 
 from playmix.plans import freshness, freshness_sql, history
+from playmix.plans.metrics import Sources
 from playmix.plans.metrics_sql import STORED_SHARES
+from playmix.session import OPEN_FILES
 from playmix.sources.schemas import SHARE_KEY
-from tests.helpers import KICKOFF, assert_same_rows, run_sql, values, write_tables
+from tests.helpers import KICKOFF, assert_same_rows, exchanges, files_under, run_sql, values, write_tables
 from tests.hostile import Generator
 
 MIDNIGHT = KICKOFF.replace(hour=0)
@@ -37,6 +39,36 @@ def test_the_store_of_every_day_can_be_restored(spark, tmp_path):
     assert versions.count() == versions.select(*SHARE_KEY, "plays", "rate").distinct().count()
 
 
+def guest_throws(games: int) -> list[dict]:
+    """The guests' games of one week, each of which arrives on a day of its own."""
+    return [
+        {"posteam": "OTH", "defteam": f"T{game}", "air_yards": depth, "loaded_at": KICKOFF + timedelta(game)}
+        for game in range(games)
+        for depth in (1, 30)
+    ]
+
+
+def test_versions_are_spelled_out_after_the_last_shuffle(spark, tmp_path):
+    versions = history.share_versions(Sources.read(spark, write_tables(tmp_path, pbp=guest_throws(30))))
+    moved = exchanges(versions)
+    assert max(exchange.rows for exchange in moved) == 30
+    assert not any(exchange.is_broadcast for exchange in moved)
+    deep = versions.where("opp = 'T0' AND category = '21+'")
+    days = [KICKOFF.date() + timedelta(game) for game in range(30)] + [None]
+    assert values(deep, "valid_from", "valid_to", "plays", "rate") == [
+        (days[game], days[game + 1], 1, 1 / (2 * game + 2)) for game in range(30)
+    ]
+
+
+def test_versions_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 3).selectExpr("int(2023 + id % 2) AS seas", "id AS plays")
+    table = history.history_table(spark, str(tmp_path))
+    table.overwrite(rows)
+    assert len(files_under(tmp_path)) == 3 * 2
+    assert values(table.read(), "seas", "plays") == values(rows, "seas", "plays")
+    assert all(spark.conf.get(key, None) is None for key in OPEN_FILES)
+
+
 def test_a_mistyped_history_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no history"):
         history.store_as_of(spark, str(tmp_path), "2024-11-03")
