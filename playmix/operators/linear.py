@@ -3,6 +3,8 @@
 The method is the conjugate gradient with one reduction per step (Chronopoulos and Gear, 1989), preconditioned by
 Chebyshev sweeps. A sweep needs no global sum, so a run of them is one lazy plan. Only the few outer steps write a
 table and fetch three numbers.
+
+Every join asks for a shuffle. A broadcast would take a row for each node through the driver, anew in every sweep.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ MAX_STEPS = 500
 # Sums z over each node's links. A node's own columns travel along its link to itself, so the input appears once and
 # a chain of sweeps grows linearly. The null-safe join shuffles both sides, which lets adaptive execution split a hub.
 NEIGHBOR_SUM = """
-SELECT l.other AS node, sum(l.weight * s.z) AS neighbors, max(l.diagonal) AS diagonal,
+SELECT /*+ SHUFFLE_HASH(s) */ l.other AS node, sum(l.weight * s.z) AS neighbors, max(l.diagonal) AS diagonal,
        max(IF(l.diagonal > 0, s.residual, NULL)) AS residual, max(IF(l.diagonal > 0, s.z, NULL)) AS z,
        max(IF(l.diagonal > 0, s.last_z, NULL)) AS last_z, max(s.omega) AS omega
 FROM (%s) s JOIN {links} l ON l.node <=> s.node
@@ -37,7 +39,7 @@ def solve(unknowns: DataFrame, links: DataFrame, tolerance: float = 1e-9) -> Dat
     unknowns = write_table(unknowns, f"{folder}/unknowns")
     loops = unknowns.selectExpr("node", "node AS other", "0D AS weight", "double(diagonal)", "double(rhs)")
     links = write_table(loops.unionByName(links.select("node", "other", "weight"), True), f"{folder}/links")
-    return unknowns.join(_iterate(links, folder, tolerance), "node")
+    return unknowns.join(_iterate(links, folder, tolerance).hint("shuffle_hash"), "node")
 
 
 def _iterate(links: DataFrame, folder: str, tolerance: float) -> DataFrame:
@@ -50,8 +52,9 @@ def _iterate(links: DataFrame, folder: str, tolerance: float) -> DataFrame:
     state = nodes.selectExpr("node", "diagonal", "diagonal - pull AS margin", "rhs AS residual", *zeros)
     gamma, alpha = 0.0, 1.0
     for step in range(MAX_STEPS):
+        swept = _precondition(state, links, radius).hint("shuffle_hash")
         # Two tables take turns, so that a step never overwrites what it reads.
-        state = write_table(state.join(_precondition(state, links, radius), "node"), f"{folder}/state-{step % 2}")
+        state = write_table(state.join(swept, "node"), f"{folder}/state-{step % 2}")
         sums = state.selectExpr("sum(residual * z)", "sum(az * z)", "max(abs(residual - az) / margin)")
         new_gamma, delta, error = sums.first()
         if error is None or error <= tolerance:

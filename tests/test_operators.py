@@ -16,7 +16,8 @@ from playmix.operators.neighbors import nearest_neighbors
 from playmix.operators.running import running_total
 from playmix.operators.sequences import consecutive_pairs
 from playmix.operators.serials import count_serials
-from tests.helpers import assert_same_rows, values
+from playmix.workspace import write_table
+from tests.helpers import assert_same_rows, exchanges, values
 
 
 def test_running_totals_by_blocks_equal_one_window_over_each_group(spark):
@@ -85,6 +86,20 @@ def test_the_solver_copes_with_a_hub_and_a_pair_that_dwarfs_the_rest(spark):
     assert [value for _, value in solved] == pytest.approx(np.linalg.solve(np.diag(diagonal) - weights, rhs), abs=1e-9)
 
 
+def test_the_solver_takes_no_table_through_the_driver(spark, monkeypatch):
+    moved = []
+
+    def watch_and_write(rows, path):
+        moved.extend(exchanges(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr("playmix.operators.linear.write_table", watch_and_write)
+    unknowns = spark.range(6).selectExpr("id AS node", "100 AS diagonal", "99 AS rhs")
+    solved = solve(unknowns, spark.range(6).selectExpr("id AS node", "5 - id AS other", "1 AS weight"))
+    assert moved and not any(exchange.is_broadcast for exchange in moved + exchanges(solved))
+    assert [value for (value,) in values(solved, "value")] == pytest.approx([1] * 6, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def cloud(spark):
     """Scattered points, a crowd of identical ones, a group of three and a group of one."""
