@@ -60,5 +60,7 @@ def chart_freshness(spark: SparkSession, data_dir: str, history_dir: str | None
 
     With a ``history_dir`` that ``metric_store_history`` has written, no play is read.
     """
-    versions = read_history(spark, history_dir) if history_dir else share_versions(Sources.read(spark, data_dir))
-    return freshness(versions, read_table(spark, data_dir, "view_requests"))
+    requests = read_table(spark, data_dir, "view_requests")
+    if history_dir:
+        return freshness(read_history(spark, history_dir), requests)
+    return freshness(share_versions(Sources.read(spark, data_dir), as_views(requests)), requests)

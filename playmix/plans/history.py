@@ -7,7 +7,7 @@ There are far more versions than deliveries: one late play of a guest team chang
 week. So only tallies are shuffled, and the versions are spelled out by the tasks that write them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,16 +45,19 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def share_versions(sources: Sources) -> DataFrame:
+def share_versions(sources: Sources, wanted: DataFrame | None = None) -> DataFrame:
     """Each share row once for every run of days with the same figures, from ``valid_from`` until before ``valid_to``.
 
     Counts only grow, so a row changes on exactly the days on which its denominator does. Every window here holds one
     row per day.
+
+    With ``wanted``, only the versions of its combinations of ``team``, ``seas`` and ``metric_type`` are made. Their
+    rates are still shares of all plays.
     """
     pbp_slots = assign_slots(live_plays(sources.pbp).withColumn("day", utc_day("loaded_at")), PBP_METRICS, MATCHUP_DAY)
     tallies = [_charted_by_day(sources), Tally.of(pbp_slots, PBP_METRICS, MATCHUP_DAY)]
-    written = [tally.transform(materialize, "daily-gains") for tally in tallies]
-    return union_all(_versions(_counts(gains), _totals(gains)) for tally in written for gains in _by_sides(tally))
+    parts = [gains for tally in tallies for gains in _by_sides(tally.transform(materialize, "daily-gains"))]
+    return union_all(_versions(_counts(_only(gains, wanted)), _totals(gains)) for gains in parts)
 
 
 def _charted_by_day(sources: Sources) -> Tally:
@@ -80,6 +83,17 @@ def _by_sides(tally: Tally) -> Iterator[Tally]:
         yield Tally(tally.frame.selectExpr(*teams, "seas", "week", "day", *(f"`{m.name}`" for m in metrics)), metrics)
 
 
+def _only(gains: Tally, wanted: DataFrame | None) -> Tally:
+    """The rows of the ``wanted`` teams and seasons, with null for the metrics that are not wanted of them."""
+    if wanted is None:
+        return gains
+    names = [metric.name for metric in gains.metrics]
+    known = wanted.where(F.col("metric_type").isin(names))
+    lists = known.groupBy("team", "seas").agg(F.collect_set("metric_type").alias("wanted"))
+    kept = {name: F.when(F.array_contains("wanted", name), F.col(f"`{name}`")) for name in names}
+    return Tally(_join(gains, lists, ["team", "seas"]).withColumns(kept).drop("wanted"), gains.metrics)
+
+
 def _counts(gains: Tally) -> Tally:
     """All plays that a matchup has from day ``since`` until before day ``until``."""
     by_day = "OVER (PARTITION BY seas, week, team, opp ORDER BY day)"
@@ -106,15 +120,18 @@ def _totals(gains: Tally) -> DataFrame:
 
 def _versions(counts: Tally, totals: DataFrame) -> DataFrame:
     """Divide the counts in force by each new denominator."""
-    # Tallies are many times larger in memory than in their files, by which Spark would judge them fit to broadcast.
-    joined = join_null_safe(counts.frame, totals.hint("merge"), DENOMINATOR)
-    in_force = joined.where("since <= valid_from AND (until IS NULL OR valid_from < until)")
+    in_force = _join(counts, totals, DENOMINATOR).where("since <= valid_from AND (until IS NULL OR valid_from < until)")
     own = {"total": F.expr("totals[metric]"), "valid_to": F.expr("ends[metric]")}
     mixes = Tally(in_force, counts.metrics).mixes().withColumns(own).where("total IS NOT NULL")
     versions = unpivot_mixes(mixes, counts.metrics).withColumn("rate", F.expr("plays / total"))
     return versions.select(*SHARE_COLUMNS, "valid_from", "valid_to")
 
 
+def _join(tally: Tally, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Tallies are many times larger in memory than in their files, by which Spark would judge them fit to broadcast.
+    return join_null_safe(tally.frame, other.hint("merge"), keys)
+
+
 def metric_store_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all versions of all stored shares to ``output_dir/history``, in place of earlier ones, and return it."""
     table = history_table(spark, output_dir or new_folder(spark, "store-history"))

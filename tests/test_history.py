@@ -109,3 +109,23 @@ def test_freshness_from_a_written_history_for_requests_on_any_day(spark, tmp_pat
     only_requests = write_tables(tmp_path / "requests", view_requests=requests)
     found = freshness.chart_freshness(spark, only_requests, str(tmp_path / "out"))
     assert_same_rows(found, run_sql(data_dir, freshness_sql.CHART_FRESHNESS))
+
+
+def test_freshness_moves_no_versions_that_nobody_asked_for(spark, tmp_path, configure):
+    throws = [*guest_throws(30), {"air_yards": 1}, {"air_yards": 30}]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = freshness.chart_freshness(spark, write_tables(tmp_path, pbp=throws, view_requests=[{}]))
+    assert max(exchange.rows for exchange in exchanges(found) if "category" in exchange.columns) == 2
+    assert [tuple(row) for row in found.collect()] == [(1, 0, 2, 0, 0.5, KICKOFF.date())]
+
+
+def test_wanted_shares_are_taken_of_the_plays_of_unwanted_teams_too(spark, tmp_path):
+    late = KICKOFF + timedelta(3)
+    charts = [{"shell": "3"}, {"shell": "3", "def": "DAL", "charted_at": late}]
+    data_dir = write_tables(tmp_path, charts=charts, games=[{}])
+    wanted = spark.createDataFrame([("MIN", 2024, "Shell Coverages")] * 2, "team STRING, seas INT, metric_type STRING")
+    versions = history.share_versions(Sources.read(spark, data_dir), wanted)
+    assert values(versions, "team", "category", "rate", "valid_from", "valid_to") == [
+        ("MIN", "Cover 3", 0.5, late.date(), None),
+        ("MIN", "Cover 3", 1.0, KICKOFF.date(), late.date()),
+    ]
